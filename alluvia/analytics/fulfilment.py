@@ -25,7 +25,8 @@ def status_transitions(order_log: DataFrame) -> DataFrame:
     """
     order = KeyOrder(order_log, "orderid", "seq")
     rows = order_log.select("orderid", "seq", "landed_at", "status").dropna().distinct()
-    entered = order.scan(rows, from_status=previous("status")).where(differs("status", "from_status"))
+    steps = order.scan(rows, from_status=previous("status"))
+    entered = steps.where(differs("status", "from_status"))
     took = F.greatest(seconds_between(F.col("since"), F.col("landed_at")), F.lit(0))
     return (
         order.scan(entered, since=previous("landed_at"))
@@ -42,7 +43,7 @@ def status_transitions(order_log: DataFrame) -> DataFrame:
 def stage_durations(order_log: DataFrame, stages: Sequence[str]) -> DataFrame:
     """The ``seconds`` from each order's time until it first landed with the status ``stage``.
 
-    Orders whose insert is not in the log may have reached a stage before it began, and are left out.
+    Orders without a logged insert may have reached a stage before the log began, and are left out.
     """
     landed = F.col("landed_at")
     reached = (

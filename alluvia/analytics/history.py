@@ -10,8 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions import numbers
-from alluvia.functions.numbers import money
+from alluvia.functions.numbers import STOCK_STATUSES, money, out_of_stock, stock_status, whole_units
 from alluvia.functions.text import differs
 from alluvia.layers.measures import HORIZON_DAYS, dated_orders
 from alluvia.model import DATE, LONG, OPEN_STATUSES, Entity, schema
@@ -42,9 +41,8 @@ def version_history(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
 
 def price_changes(product_log: DataFrame) -> DataFrame:
     """Each product's first known price and every change to it. A missing price is no change."""
-    prices = product_log.where(F.col("price").isNotNull()).select(
-        "productid", "seq", F.col("landed_at").alias("changed_at"), F.col("price").alias("new_price")
-    )
+    prices = product_log.select("productid", "seq", "landed_at", "price").dropna()
+    prices = prices.withColumnsRenamed({"landed_at": "changed_at", "price": "new_price"})
     ratio = F.try_divide("new_price", "old_price").alias("price_ratio")
     return (
         KeyOrder(product_log, "productid", "seq")
@@ -60,7 +58,7 @@ def stockout_episodes(product_log: DataFrame) -> DataFrame:
     The rows of a run and the row that ends it have the same number of in-stock rows before them.
     """
     levels = product_log.select("productid", "seq", "landed_at", "stocklevel").dropna().distinct()
-    out = numbers.out_of_stock(F.col("stocklevel"))
+    out = out_of_stock(F.col("stocklevel"))
     return (
         KeyOrder(product_log, "productid", "seq")
         .scan(levels, episode=running_sum((~out).cast("int"), before=True))
@@ -147,12 +145,13 @@ def inventory_by_day(
     product_log: DataFrame, earlier: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Products, units and their value in each stock status at the end of each day."""
-    stock = numbers.whole_units("stocklevel")
-    measures = {"product_count": F.lit(1), "units": stock.cast(LONG), "value": stock * money("price")}
+    stock = whole_units("stocklevel")
+    value = stock * money("price")
+    measures = {"product_count": F.lit(1), "units": stock.cast(LONG), "value": value}
     spans = daily_spells(product_log, "productid", first, last, earlier).withColumns(
-        {"stock_status": numbers.stock_status(stock), **measures}
+        {"stock_status": stock_status(stock), **measures}
     )
-    totals = daily_totals(spans, "stock_status", numbers.STOCK_STATUSES, list(measures), first, last)
+    totals = daily_totals(spans, "stock_status", STOCK_STATUSES, list(measures), first, last)
     return totals.select(
         F.col("day").alias("stock_date"),
         "stock_status",

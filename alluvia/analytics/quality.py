@@ -22,7 +22,7 @@ from alluvia.sources.table import Table
 def reconcile(silver: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The keys that only one side has or whose ``columns`` differ, with the values of both."""
     sides = {"silver": silver, "source": source}
-    ours, theirs = (rows.select(key, F.struct(*columns).alias(side)) for side, rows in sides.items())
+    ours, theirs = (sides[side].select(key, F.struct(*columns).alias(side)) for side in sides)
     finding = (
         F.when(F.col("source").isNull(), "only_in_silver")
         .when(F.col("silver").isNull(), "only_in_source")
@@ -112,8 +112,8 @@ def daily_sales_drift(
 ) -> DataFrame:
     """Each date's figures as the rolling refresh froze them, beside the true ones.
 
-    A date is frozen at the end of the day ``refresh_days`` later, so it shows the versions that were
-    current then. The truth is the versions that are current still.
+    A date is frozen at the end of the day ``refresh_days`` later, so it shows the versions that
+    were current then. The truth is the versions that are current still.
     """
     versions = dated_orders(daily_spells(order_log, "orderid", first), first)
     frozen_on = F.date_add("order_date", refresh_days)

@@ -25,10 +25,10 @@ def resolve_markers(runs: DataFrame, lookbacks: Lookbacks = Lookbacks()) -> Data
     state = F.when(saved.isNotNull(), "ok").when(marker.isNull(), "missing").otherwise("damaged")
     lookback = F.when(marker.isNull(), lookbacks.missing).otherwise(lookbacks.damaged)
     return (
-        runs.withColumn("saved", parse_object(marker, schema(last_processed=TEXT))["last_processed"])
-        .withColumn("saved", parse_iso(saved))
+        runs.withColumn("fields", parse_object(marker, schema(last_processed=TEXT)))
+        .withColumn("saved", parse_iso("fields.last_processed"))
         .withColumns({"marker_state": state, "scan_from": F.coalesce(saved, started - lookback)})
-        .drop("marker", "saved")
+        .drop("marker", "fields", "saved")
     )
 
 

@@ -84,7 +84,7 @@ def top_products(orders: DataFrame, count: int = 10) -> DataFrame:
 
 
 def stock_cover(orders: DataFrame, products: DataFrame, today: date, days: int = 30) -> DataFrame:
-    """Each product's sales in the ``days`` ending today, and how long its stock lasts at that rate."""
+    """Each product's sales in the ``days`` ending today, and how long its stock will last."""
     sold = (
         dated_orders(orders, today - timedelta(days - 1), today)
         .select("customerid", F.explode(entries("productids")).alias("productid"))
@@ -102,7 +102,7 @@ def stock_cover(orders: DataFrame, products: DataFrame, today: date, days: int =
 
 
 def daily_series(orders: DataFrame, measure: Column, first: date, last: date) -> DataFrame:
-    """The aggregate ``measure`` as ``value`` for each region with orders and every date, 0 in gaps."""
+    """``measure`` as ``value`` for each region with orders and every date, 0 where it has none."""
     daily = (
         with_known_region(dated_orders(orders, first, last))
         .groupBy("region", "order_date")
@@ -114,7 +114,8 @@ def daily_series(orders: DataFrame, measure: Column, first: date, last: date) ->
         daily.groupBy("region")
         .agg(by_date.alias("by_date"))
         .withColumn("order_date", each_day(first, last))
-        .select("region", "order_date", or_zero(F.col("by_date")[F.col("order_date")]).alias("value"))
+        .withColumn("value", or_zero(F.col("by_date")[F.col("order_date")]))
+        .drop("by_date")
     )
 
 

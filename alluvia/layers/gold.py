@@ -127,20 +127,19 @@ def refresh_daily_sales(
 def refresh_touched_dates(
     gold: Gold, before: DataFrame, after: DataFrame, changed: DataFrame, now: datetime
 ) -> None:
-    """Recompute just the dates that the ``changed`` orders had ``before`` a merge or have ``after``.
+    """Recompute only the dates that the ``changed`` orders have ``before`` or ``after`` a merge.
 
     Unlike the rolling refresh this leaves the table equal to a full rebuild, however late an order
     is or however far its date moved.
     """
     ids = changed.select("orderid").distinct()
-    versions = stack(side.select("orderid", "orderdate") for side in (before, after))
-    touched = measures.dated_orders(versions.join(ids, "orderid", "left_semi"))
-    with cached(touched.select("order_date").distinct()) as dates:
-        # At most one row per calendar day.
-        dates = F.broadcast(dates)
-        due = measures.dated_orders(after).join(dates, "order_date", "left_semi")
-        kept = gold.daily_sales.read(missing_ok=True).join(dates, "order_date", "left_anti")
-        gold.daily_sales.replace(kept.unionByName(_stamped(measures.daily_sales(due), now)))
+    versions = stack(measures.dated_orders(side) for side in (before, after))
+    # At most one per calendar day. As literals they let the scan below skip the other dates.
+    dates = versions.join(ids, "orderid", "left_semi").select("order_date").distinct().collect()
+    is_touched = F.col("order_date").isin([day for (day,) in dates])
+    fresh = measures.daily_sales(measures.with_order_time(after).where(is_touched))
+    stored = gold.daily_sales.read(missing_ok=True)
+    gold.daily_sales.replace(replace_where(stored, _stamped(fresh, now), is_touched))
 
 
 def refresh_product_performance(gold: Gold, products: DataFrame, now: datetime) -> None:
@@ -178,5 +177,5 @@ def run_gold(
 ) -> LeftOut:
     """The gold job: :func:`refresh_gold` from the stored silver layer."""
     silver = Silver(spark, silver_path)
-    orders, products = silver.read(ORDERS), silver.read(PRODUCTS)
+    orders, products = silver.table(ORDERS).read(), silver.table(PRODUCTS).read()
     return refresh_gold(Gold(spark, gold_path), orders, products, now, refresh_days, strict)

@@ -19,8 +19,13 @@ HORIZON_DAYS = (7, 30, 90)
 
 
 def with_order_time(orders: DataFrame) -> DataFrame:
-    """Add ``ordered_at`` and ``order_date``, null if unreadable."""
+    """Add ``ordered_at`` and ``order_date``, null if unreadable.
+
+    An ``order_date`` that silver has stored is kept, so that conditions on it reach the files.
+    """
     timed = orders.withColumn("ordered_at", parse_time("orderdate"))
+    if "order_date" in orders.columns:
+        return timed
     return timed.withColumn("order_date", F.col("ordered_at").cast("date"))
 
 
@@ -35,7 +40,7 @@ def dated_orders(
         orders = orders.where(F.col("orderdate") >= first.isoformat())
     if last is not None:
         orders = orders.where(F.col("orderdate") <= f"{last.isoformat()} 23:59:59")
-    return with_order_time(orders).where(F.col("ordered_at").isNotNull())
+    return with_order_time(orders).where(F.col("order_date").isNotNull())
 
 
 def with_known_region(orders: DataFrame) -> DataFrame:

@@ -1,23 +1,27 @@
 """Silver: one current row per order, product and customer, kept by upsert.
 
 Nothing is ever deleted, and an order keeps the customer name and region it was given when it last
-changed. Beside its declared columns each row records the ``seq`` of the change it came from.
+changed. Beside its declared columns each row records the ``seq`` of the change it came from. Orders
+also record their parsed ``order_date`` and are sorted by it, so that a refresh of recent dates
+skips the rest of each file.
 """
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alluvia.functions.images import entity_name
 from alluvia.functions.numbers import or_zero, whole_units
 from alluvia.functions.text import differs, is_filled, or_blank
 from alluvia.functions.times import iso_stamp
 from alluvia.layers.bronze import decode_batches
-from alluvia.model import CUSTOMERS, ENTITIES, LONG, ORDERS, PRODUCTS, TEXT, Entity, schema
+from alluvia.layers.measures import with_order_time
+from alluvia.model import CUSTOMERS, DATE, ENTITIES, LONG, ORDERS, PRODUCTS, TEXT, Entity, schema
 from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import latest_per_key, stack
 from alluvia.sources.bronze_log import BronzeSource, entity_label
@@ -34,6 +38,11 @@ class MissingKeys(ValueError):
     """Some changes have no key, so they could never be matched or replaced."""
 
 
+def _stored_schema(entity: Entity) -> StructType:
+    columns = schema(entity.silver_schema, seq=LONG)
+    return schema(columns, order_date=DATE) if entity is ORDERS else columns
+
+
 @dataclass(frozen=True)
 class Silver:
     """The silver layer in the folder ``path``."""
@@ -45,9 +54,9 @@ class Silver:
         return Table(
             self.spark,
             f"{self.path}/{entity.name}_enriched",
-            schema(entity.silver_schema, seq=LONG),
+            _stored_schema(entity),
             key=[entity.key],
-            sort_by=["orderdate"] if entity is ORDERS else [],
+            sort_by=["order_date"] if entity is ORDERS else [],
         )
 
     @property
@@ -60,13 +69,21 @@ class Silver:
         return Table(self.spark, f"{self.path}/keyless", KEYLESS, key=["entity", "seq"])
 
     def read(self, entity: Entity) -> DataFrame:
-        return self.table(entity).read().drop("seq")
+        return self.table(entity).read().select(*entity.silver_schema.names)
 
     def load(self, entity: Entity, rows: DataFrame) -> None:
         """Create a table from rows already in silver shape. An existing table is left alone."""
         table = self.table(entity)
         if not table.exists():
-            table.replace(rows.withColumn("seq", F.lit(None).cast(LONG)))
+            rows = rows.withColumn("seq", F.lit(None).cast(LONG))
+            table.replace(with_order_time(rows) if entity is ORDERS else rows)
+
+    def compact(self) -> list[str]:
+        """Fold each table's upserts into one write, and list the folders that are then unused."""
+        tables = [self.table(entity) for entity in ENTITIES]
+        for table in tables:
+            table.compact()
+        return [folder for table in tables for folder in table.superseded_folders()]
 
     def views(self) -> dict[str, DataFrame]:
         """The tables that exist, under the names that SQL knows them by."""
@@ -86,24 +103,32 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def change_columns(*entities: Entity) -> list[str]:
+    """The columns of a change that silver has a use for."""
+    changes = schema(*(entity.log_schema for entity in entities))
+    kept = schema(*map(_stored_schema, entities), table_name=TEXT)
+    return [name for name in changes.names if name in kept.names]
+
+
 def to_silver(
     entity: Entity,
     changes: DataFrame,
     processed_at: datetime,
     customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Each key's latest change in silver shape, with its ``seq``. Missing numbers become 0.
+    """Each key's latest change as silver stores it. Missing numbers become 0.
 
     Orders need ``customers``. They are enriched after older versions are dropped, not before.
     """
     rows = latest_per_key(changes, entity.key)
     if entity is ORDERS:
-        rows = enrich_orders(rows, customers).withColumn("totalamount", or_zero("totalamount"))
+        rows = with_order_time(enrich_orders(rows, customers))
+        rows = rows.withColumn("totalamount", or_zero("totalamount"))
     elif entity is PRODUCTS:
         rows = rows.withColumn("price", or_zero("price"))
         rows = rows.withColumn("stocklevel", whole_units("stocklevel"))
     stamped = rows.withColumn("processing_timestamp", F.lit(iso_stamp(processed_at)))
-    return stamped.select(*entity.silver_schema.names, "seq")
+    return stamped.select(*_stored_schema(entity).names)
 
 
 def newer_than_stored(changes: DataFrame, table: Table) -> DataFrame:
@@ -112,13 +137,11 @@ def newer_than_stored(changes: DataFrame, table: Table) -> DataFrame:
     Only a stored row at least as new as the oldest change can stand in the way. That bound goes
     into the scan, so a batch of recent changes skips almost all of the table.
     """
-    if not table.exists():
-        return changes
     oldest = changes.agg(F.min("seq")).first()[0]
-    rivals = table.read(missing_ok=True).where(F.col("seq") >= oldest)
+    rivals = table.read().where(F.col("seq") >= oldest)
     stored = rivals.select(*table.key, F.col("seq").alias("stored_seq"))
     return (
-        changes.join(stored, list(table.key), "left")
+        hot_join(changes, stored, table.key, "left")
         .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
         .drop("stored_seq")
     )
@@ -131,21 +154,19 @@ def merge(
     processed_at: datetime,
     customers: DataFrame | None = None,
     newer_only: bool = False,
-) -> None:
-    """Upsert an entity's changes, creating its table if need be. Doing it twice changes nothing.
+) -> DataFrame:
+    """Upsert an entity's changes, creating its table if need be, and return the rows written.
 
     A key's latest change replaces the stored row, even a newer one, unless ``newer_only`` is set.
-    Orders are enriched from ``customers`` or, without those, from the silver customers.
+    Orders are enriched from ``customers`` or, without those, from the silver customers. Merging
+    the same changes again alters no business value.
     """
     if entity is ORDERS and customers is None:
         customers = silver.table(CUSTOMERS).read(missing_ok=True)
     table = silver.table(entity)
-    rows = to_silver(entity, changes, processed_at, customers)
     if newer_only and table.exists():
-        with cached(rows):
-            table.upsert(newer_than_stored(rows, table))
-    else:
-        table.upsert(rows)
+        changes = newer_than_stored(changes, table)
+    return table.upsert(to_silver(entity, changes, processed_at, customers))
 
 
 def merge_order(has_live_customers: bool) -> tuple[Entity, ...]:
@@ -155,28 +176,31 @@ def merge_order(has_live_customers: bool) -> tuple[Entity, ...]:
 
 @dataclass(frozen=True)
 class EntityCounts:
+    """What a run did for one entity. ``records_merged`` is what de-duplication left."""
+
     files_read: int = 0
     records_read: int = 0
-    records_merged: int = 0
     records_keyless: int = 0
+    first_seq: int | None = None
+    records_merged: int = 0
 
 
 def count_changes(changes: Mapping[Entity, DataFrame]) -> dict[str, EntityCounts]:
-    """Files, records, distinct keys and keyless records of each entity, from one job."""
-    rows = stack(each.select(*entity_label(entity), "file_id") for entity, each in changes.items())
-    has_key = is_filled("entity_key")
+    """What there is to merge for each entity, from one job that shuffles a row per file."""
+    rows = stack(
+        each.select(*entity_label(entity), "file_id", "seq") for entity, each in changes.items()
+    )
+    keyless = ~is_filled("entity_key")
     totals = rows.groupBy("entity").agg(
-        F.count_distinct("file_id"),
-        F.count("*"),
-        F.count_distinct(F.when(has_key, F.col("entity_key"))),
-        F.count_if(~has_key),
+        F.count_distinct("file_id"), F.count("*"), F.count_if(keyless), F.min("seq")
     )
     found = {name: EntityCounts(*counts) for name, *counts in totals.collect()}
     return {entity.name: found.get(entity.name, EntityCounts()) for entity in changes}
 
 
 def set_aside_keyless(silver: Silver, entity: Entity, changes: DataFrame) -> None:
-    content = F.to_json(F.struct("table_name", "event_timestamp", *entity.source_schema.names))
+    """Record the changes that lack their key. Their ``seq`` leads to the whole row in bronze."""
+    content = F.to_json(F.struct(*change_columns(entity)))
     rows = changes.where(~is_filled(entity.key)).select(
         F.lit(entity.name).alias("entity"), "seq", content.alias("content")
     )
@@ -205,7 +229,7 @@ def refresh_silver(
     after = silver.cursor.scan_from(started_at, lookbacks)
     if after is not None and started_at < after:
         raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
-    due = {entity: bronze.landed(entity, after, started_at) for entity in ENTITIES}
+    due = bronze.landed(after, started_at)
     report = count_changes(due)
     keyless = sum(counts.records_keyless for counts in report.values())
     if keyless and not tolerate_keyless:
@@ -213,12 +237,16 @@ def refresh_silver(
 
     for entity in merge_order(has_live_customers=customers is not None):
         counts = report[entity.name]
+        # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
+        changes = due[entity].where(F.col("seq") >= counts.first_seq)
         if counts.records_keyless:
-            set_aside_keyless(silver, entity, due[entity])
-        if counts.records_merged:
-            keyed = due[entity].where(is_filled(entity.key))
-            merge(silver, entity, keyed, started_at, customers, newer_only)
-        silver.table(entity).ensure()
+            set_aside_keyless(silver, entity, changes)
+        if counts.records_read > counts.records_keyless:
+            keyed = changes.where(is_filled(entity.key))
+            merged = merge(silver, entity, keyed, started_at, customers, newer_only)
+            report[entity.name] = replace(counts, records_merged=merged.count())
+        else:
+            silver.table(entity).ensure()
         if after_merge:
             after_merge(entity)
     silver.cursor.save(started_at)
@@ -246,7 +274,8 @@ def bootstrap(
     silver.load(entity, to_silver(entity, snapshot.withColumns(unlogged), processed_at, customers))
 
     own = (entity_name("table_name") == entity.name) & is_filled(entity.key)
-    merge(silver, entity, decode_batches(batches).where(own), processed_at, customers, True)
+    with cached(decode_batches(batches).where(own).select(*change_columns(entity))) as changes:
+        merge(silver, entity, changes, processed_at, customers, newer_only=True)
 
     cursor = Cursor(silver.spark, f"{silver.path}/{entity.name}_bootstrap_cursor")
     reached = batches.agg(F.max("received_at")).first()[0]
@@ -274,10 +303,8 @@ def repair_enrichment(silver: Silver, customers: DataFrame, processed_at: dateti
                 "processing_timestamp": F.lit(iso_stamp(processed_at)),
             }
         )
-        .select(*table.schema.names)
     )
-    table.upsert(repaired)
-    return repaired.drop("seq")
+    return table.upsert(repaired).select(*ORDERS.silver_schema.names)
 
 
 def change_feed(stored: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -62,7 +62,8 @@ def apply_status_updates(orders: DataFrame, requests: DataFrame) -> DataFrame:
         "status": F.when(applies, F.col("new_status")).otherwise(F.col("status")),
         "updates_applied": F.when(applies, F.col("applied")).otherwise(0),
     }
-    return orders.join(outcome, "orderid", "left").withColumns(updated).drop("new_status", "applied")
+    joined = orders.join(outcome, "orderid", "left")
+    return joined.withColumns(updated).drop("new_status", "applied")
 
 
 def apply_stock_changes(products: DataFrame, requests: DataFrame) -> DataFrame:

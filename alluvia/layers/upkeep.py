@@ -3,14 +3,16 @@
 Both jobs write new tables and leave their input where it is, so a stop midway loses nothing.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alluvia.functions.text import differs
 from alluvia.model import DATE, Entity, schema
-from alluvia.operators.joins import hot_join
+from alluvia.operators.versions import earliest_per_key
 from alluvia.sources.scratch import checkpointed
 from alluvia.sources.table import Table
 
@@ -38,38 +40,52 @@ def compact_log(
     result is published only if every day has all its rows. Returns one report row per day.
     """
     log = log.withColumn("landed_date", F.col("landed_at").cast("date"))
-    before = checkpointed(
-        log.groupBy("landed_date").agg(
-            F.count_distinct("file_id").alias("files_before"),
-            F.count("*").alias("rows_before"),
-            F.count_distinct("seq").alias("distinct_rows"),
-        )
-    )
-    files_per_row = log_bytes / max(log.count(), 1) / target_file_bytes
-    wanted = F.greatest(F.ceil(F.col("distinct_rows") * files_per_row), F.lit(1))
-    # At most one row per calendar day.
-    plan = F.broadcast(before.select("landed_date", F.least(wanted, "files_before").alias("files")))
-    tasks = max(log.sparkSession.sparkContext.defaultParallelism, 2 * log_bytes // target_file_bytes)
-    rows = (
-        log.dropDuplicates(["seq"])
-        .join(plan, "landed_date")
-        .repartition(tasks, "landed_date", F.pmod(F.xxhash64("seq"), F.col("files")))
-    )
-
+    days = checkpointed(_describe_log(log))
     reports = []
 
     def check(stored: DataFrame) -> None:
-        report = checkpointed(before.join(_describe_days(stored), "landed_date", "full"))
-        short = report.where(~F.equal_null("distinct_rows", "rows_after")).first()
+        report = checkpointed(days.join(_describe_compacted(stored), "landed_date", "full"))
+        short = report.where(differs("distinct_rows", "rows_after")).first()
         if short:
             raise RowCountMismatch(f"compaction into {target.path} went wrong: {short}")
-        reports.append(report.drop("distinct_rows"))
+        reports.append(report.drop("distinct_rows", "most_copies"))
 
-    target.replace(rows, check)
+    target.replace(_in_files(log, days, log_bytes / target_file_bytes), check)
     return reports[0]
 
 
-def _describe_days(stored: DataFrame) -> DataFrame:
+def _in_files(log: DataFrame, days: DataFrame, total_files: float) -> DataFrame:
+    """The distinct rows, shuffled so that each file to be written is whole in one task."""
+    rows, most_copies = days.agg(F.sum("rows_before"), F.max("most_copies")).fillna(0).first()
+    files_per_row = total_files / max(rows, 1)
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, 2 * math.ceil(total_files))
+    # Copies meet in their file's task anyway. Only a row with enough of them to overload that task
+    # is worth a shuffle of its own, which merges them where they are read.
+    if most_copies > max(rows / tasks, 1):
+        log = log.distinct()
+
+    wanted = F.greatest(F.ceil(F.col("distinct_rows") * files_per_row), F.lit(1))
+    # At most one row per calendar day.
+    plan = F.broadcast(days.select("landed_date", F.least(wanted, "files_before").alias("files")))
+    return (
+        log.join(plan, "landed_date")
+        .withColumn("file", F.pmod(F.xxhash64("seq"), F.col("files")))
+        .repartition(tasks, "landed_date", "file")
+        .distinct()
+    )
+
+
+def _describe_log(log: DataFrame) -> DataFrame:
+    copies = log.groupBy("landed_date", "file_id", "seq").count()
+    return copies.groupBy("landed_date").agg(
+        F.count_distinct("file_id").alias("files_before"),
+        F.sum("count").alias("rows_before"),
+        F.count("*").alias("distinct_rows"),
+        F.max("count").alias("most_copies"),
+    )
+
+
+def _describe_compacted(stored: DataFrame) -> DataFrame:
     return stored.groupBy("landed_date").agg(
         F.count("*").alias("rows_after"),
         F.min("seq").alias("min_seq"),
@@ -100,10 +116,9 @@ class TieredLog:
         The archive is complete before the live log is replaced, and is keyed by ``seq``, so a rerun
         after a stop between the two steps neither loses nor doubles a row.
         """
-        key = self.entity.key
-        newest = log.groupBy(key).agg(F.max("seq").alias("newest_seq"))
-        rows = hot_join(log, newest, key)
+        newest = log.groupBy(self.entity.key).agg(F.max("seq").alias("seq")).select("seq")
         is_old = F.col("landed_at").cast("date") < today - timedelta(days)
-        expired = is_old & (F.col("seq") < F.col("newest_seq"))
-        self.archive.upsert(rows.where(expired).dropDuplicates(["seq"]))
-        self.live.replace(rows.where(~expired).dropDuplicates(["seq"]))
+        old = earliest_per_key(log.where(is_old), "seq")
+        self.archive.upsert(old.join(newest, "seq", "left_anti"))
+        recent = earliest_per_key(log.where(~is_old), "seq")
+        self.live.replace(recent.unionByName(old.join(newest, "seq", "left_semi")))

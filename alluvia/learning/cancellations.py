@@ -24,7 +24,7 @@ _NIGHT_ENDS_AT = 7
 
 
 def openings(order_log: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order as first inserted, with its customer's details and whether it ended ``cancelled``."""
+    """Each order as first inserted, with customer details and whether it ended ``cancelled``."""
     opening = F.struct(
         "landed_at", "customerid", "orderdate", "totalamount", "productids", "shippingaddress"
     )

@@ -57,7 +57,7 @@ class CategoryModel:
             self._counts.replace(counts.dropna().withColumn("vocabulary", vocabulary))
 
     def predict(self, products: DataFrame, trained_on: bool = False) -> DataFrame:
-        """Each product's ``known_category`` and ``predicted_category``, null if nothing was learned.
+        """Each product's ``known_category`` and ``predicted_category``, null without any labels.
 
         Set ``trained_on`` for the very products given to :meth:`train`, to leave each one out of
         its own prediction.
@@ -86,8 +86,9 @@ class CategoryModel:
         uses = documents.select(
             "productid", "known_category", F.size("terms").alias("length"), F.explode("terms")
         ).withColumnRenamed("col", "term")
+        is_prior = F.col("term") == _ANY
+        weight = F.when(is_prior, F.log(others)).otherwise(F.log1p(others / _SMOOTHING))
         # Decimal sums do not depend on their order, so a tie falls the same way in every run.
-        weight = F.when(F.col("term") == _ANY, F.log(others)).otherwise(F.log1p(others / _SMOOTHING))
         evidence = (
             hot_join(uses, counts, "term")
             .where(others > 0)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -28,7 +29,7 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, cases: DataFrame, features: Mapping[str, Column], label: Column) -> "LogisticModel":
+    def fit(cls, cases: DataFrame, features: Mapping[str, Column], label: Column) -> Self:
         """Learn from ``cases``. Without both outcomes, every case gets the smoothed base rate."""
         vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
         examples = cases.select(vector.alias("features"), label.cast("double").alias("label"))
@@ -53,7 +54,7 @@ class LogisticModel:
         return spark.range(1, numPartitions=1).select(F.explode(pairs).alias(*WEIGHTS.names))
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> "LogisticModel":
+    def from_rows(cls, rows: DataFrame) -> Self:
         weights = dict(sorted(rows.select(*WEIGHTS.names).collect()))
         return cls(weights.pop(_INTERCEPT), weights)
 

@@ -9,7 +9,7 @@ the most popular that the customer lacks are the only other candidates.
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import or_zero
@@ -24,7 +24,7 @@ from alluvia.sources.scratch import checkpointed
 from alluvia.sources.table import Table
 
 # A rule must rest on this many orders, and hold in this share of the orders it could hold in.
-MIN_RULE_ORDERS = 2
+MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.02
 # Popularity has as much say as this many products of the customer's own.
 POPULARITY_WEIGHT = 3.0
@@ -42,7 +42,7 @@ def _purchases(orders: DataFrame) -> DataFrame:
 def _rules(orders: DataFrame) -> DataFrame:
     """The share of the orders of an ``owned`` product that also have ``productid``."""
 
-    def rule(owned: str, product: str, support: str):
+    def rule(owned: str, product: str, support: str) -> Column:
         confidence = (F.col("together") / F.col(support)).cast("decimal(8,7)")
         parts = {"owned": F.col(owned), "productid": F.col(product), "confidence": confidence}
         return F.struct(*(value.alias(name) for name, value in parts.items()))
@@ -68,7 +68,8 @@ def _most_popular_lacking(purchases: DataFrame, popularity: DataFrame, count: in
     """
     places = popularity.select("productid", "place")
     starts = purchases.select("customerid").distinct().withColumn("place", F.lit(0))
-    taken = checkpointed(stack([starts, hot_join(purchases, places, "productid").drop("productid")]))
+    owned_places = hot_join(purchases, places, "productid").drop("productid")
+    taken = checkpointed(stack([starts, owned_places]))
     gaps = KeyOrder(taken, "customerid", "place").scan(
         taken, number=position(), next_place=following("place")
     )
@@ -114,8 +115,8 @@ class Recommender:
         )
         score = F.col("evidence") + POPULARITY_WEIGHT * F.col("share")
         scored = hot_join(candidates, popularity, "productid").withColumn("score", score)
-        order = [F.desc("score"), "place"]
-        self.recommendations.replace(top_per_key(scored, "customerid", order, count, "product_rank"))
+        best = top_per_key(scored, "customerid", [F.desc("score"), "place"], count, "product_rank")
+        self.recommendations.replace(best)
 
     def evaluate(self, orders: DataFrame, since: date) -> None:
         """Save how many products of each list their customers ordered from ``since`` on."""

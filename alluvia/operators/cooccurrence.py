@@ -8,7 +8,7 @@ up in it. What is still matched is matched in tiles, so no basket is left to one
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import or_zero
@@ -24,7 +24,7 @@ ITERATIONS_PER_WRITE = 5
 
 
 def memberships(rows: DataFrame, basket: str, items: str) -> DataFrame:
-    """One row per ``basket`` and ``item`` of the list column ``items``, with the basket's ``width``.
+    """One row per ``basket`` and ``item`` of the list ``items``, with the basket's ``width``.
 
     Rows with the same set of items become one basket, whose ``weight`` says how many they were.
     """
@@ -114,6 +114,17 @@ def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
     return _find_pairs(members, min_support).frequent
 
 
+def _extend(pairs: DataFrame, prefix: Column) -> DataFrame:
+    """Write a pair as a set: its item joins the ``prefix``, and its partner is the last item."""
+    return pairs.withColumns(
+        {
+            "prefix": F.concat(prefix, F.array("item")),
+            "item": F.col("partner"),
+            "support": F.col("partner_support"),
+        }
+    )
+
+
 def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """Each set of two to ``max_size`` ``items`` that is ``together`` in enough baskets.
 
@@ -122,9 +133,8 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     sharing fifty items would have it list 2**50 sets.
     """
     pairs = _find_pairs(members, min_support)
-    grown = {"prefix": F.array("item"), "item": F.col("partner"), "support": F.col("partner_support")}
-    sightings = pairs.sightings.withColumns(grown)
-    frequent = pairs.frequent.withColumns(grown).select("prefix", "item", "together")
+    sightings = _extend(pairs.sightings, F.array())
+    frequent = _extend(pairs.frequent, F.array()).select("prefix", "item", "together")
 
     levels = []
     siblings = Window.partitionBy("basket", "prefix")
@@ -136,9 +146,7 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
             .withColumn("width", F.count("*").over(siblings))
             .where("width > 1")
         )
-        sightings = _rarer_first_pairs(tails, ["basket", "prefix"]).withColumns(
-            {**grown, "prefix": F.array_append("prefix", F.col("item"))}
-        )
+        sightings = _extend(_rarer_first_pairs(tails, ["basket", "prefix"]), F.col("prefix"))
         totals = sightings.groupBy("prefix", "item").agg(F.sum("weight").alias("together"))
         frequent = totals.where(F.col("together") >= min_support)
     items = F.sort_array(F.array_append("prefix", F.col("item")))

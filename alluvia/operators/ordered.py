@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from alluvia.functions.numbers import or_zero
 from alluvia.operators.versions import Names, as_list
+from alluvia.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never cut.
 MIN_SLICE_ROWS = "spark.alluvia.minSliceRows"
@@ -148,9 +149,9 @@ class KeyOrder:
 
     def _plan_slices(self, rows: DataFrame) -> Column | None:
         """A row's slice number, null unless its key is cut; None if no key needs cutting."""
-        conf = rows.sparkSession.conf
-        slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        least_rows = int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        spark = rows.sparkSession
+        slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        least_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
         total = rows.count()
         slice_rows = max(least_rows, total // slices)
         if total <= slice_rows:

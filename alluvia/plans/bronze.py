@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.text import comma_list
-from alluvia.layers import bronze, sql, upkeep
-from alluvia.model import ENTITIES, ORDERS
+from alluvia.layers import bronze, upkeep
+from alluvia.model import ENTITIES, ORDERS, Entity
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
+from alluvia.session import side_by_side
 from alluvia.sources import bronze_files
 from alluvia.sources.bronze_log import ChangeLog, route
 from alluvia.sources.files import size_in_bytes
@@ -50,12 +51,11 @@ def bronze_partition_scan(
     """Store the order log in day folders, and query it as a table, reading only the given days."""
     folder = new_folder(spark, "order-days")
     bronze_files.write_day_folders(Shop(spark, data_dir).log(ORDERS), folder)
-    statement = """
-        SELECT seq, event_name, event_timestamp, orderid, customerid, status, totalamount,
-            year, month, day
-        FROM orders"""
-    orders = bronze_files.read_day_folders(spark, ORDERS.log_schema, folder)
-    return sql.query(spark, {"orders": orders}, statement).where(bronze_files.on_days(first, last))
+    table = bronze_files.offer_day_folders(spark, "order_log_by_day", ORDERS.log_schema, folder)
+    header = ["seq", "event_name", "event_timestamp"]
+    return table.where(bronze_files.on_days(first, last)).select(
+        *header, "orderid", "customerid", "status", "totalamount", "year", "month", "day"
+    )
 
 
 def bronze_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,14 @@ def bronze_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each log as a few files per day without repeats, and report on every day."""
     logs, folder = Shop(spark, data_dir).logs, new_folder(spark, "compacted")
-    reports = []
-    for entity, path in logs.paths.items():
+
+    def compact(entity: Entity) -> DataFrame:
         target = upkeep.compacted_log(spark, folder, entity)
-        report = upkeep.compact_log(logs.read(entity), target, size_in_bytes(spark, path))
-        reports.append(report.select(F.lit(entity.name).alias("entity"), "*"))
-    return stack(reports)
+        size = size_in_bytes(spark, logs.paths[entity])
+        report = upkeep.compact_log(logs.read(entity), target, size)
+        return report.select(F.lit(entity.name).alias("entity"), "*")
+
+    return stack(side_by_side(spark, compact, ENTITIES))
 
 
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:

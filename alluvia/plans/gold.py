@@ -15,6 +15,7 @@ from alluvia.layers.sql import run_statement
 from alluvia.model import ENTITIES, ORDERS, PRODUCTS
 from alluvia.operators.versions import stack, upsert
 from alluvia.plans import dates
+from alluvia.session import side_by_side
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
 
@@ -66,7 +67,8 @@ def daily_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily table for all history, from stored and logged orders."""
     shop, gold = Shop(spark, data_dir), new_gold(spark)
-    orders = upsert(shop.stored(ORDERS), _logged_orders(shop).drop("seq"), ORDERS.key)
+    stored = shop.stored(ORDERS)
+    orders = upsert(stored, _logged_orders(shop).select(*stored.columns), ORDERS.key)
     jobs.refresh_daily_sales(gold, orders, dates.LOG_END, refresh_days=None)
     return gold.daily_sales.read().drop("computed_at")
 
@@ -78,12 +80,13 @@ def daily_sales_touched_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     is_early = F.col("landed_at") < moment(dates.EARLY_RUN)
 
     merge(silver, ORDERS, shop.log(ORDERS).where(is_early), dates.EARLY_RUN, customers)
-    before = silver.read(ORDERS)
+    orders = silver.table(ORDERS)
+    before = orders.read()
     jobs.refresh_daily_sales(gold, before, dates.EARLY_RUN, refresh_days=None)
 
     arrivals = shop.log(ORDERS).where(~is_early)
     merge(silver, ORDERS, arrivals, dates.FINAL_RUN, customers, newer_only=True)
-    jobs.refresh_touched_dates(gold, before, silver.read(ORDERS), arrivals, dates.FINAL_RUN)
+    jobs.refresh_touched_dates(gold, before, orders.read(), arrivals, dates.FINAL_RUN)
     refreshed = F.col("computed_at") == moment(dates.FINAL_RUN)
     return gold.daily_sales.read().withColumn("refreshed", refreshed).drop("computed_at")
 
@@ -135,7 +138,6 @@ def scheduled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"))
-    for entity in ENTITIES:
-        lake.silver.load(entity, shop.stored(entity))
+    side_by_side(spark, lambda entity: lake.silver.load(entity, shop.stored(entity)), ENTITIES)
     lake.start(shop.path("change_batches"), CATCH_UP, clock=lambda: dates.DELIVERIES_END)
     return _all_gold_rows(lake.gold)

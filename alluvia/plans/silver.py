@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import money, or_zero
-from alluvia.functions.times import moment
+from alluvia.functions.times import in_range, moment
 from alluvia.layers import silver as jobs
 from alluvia.layers.deletes import Replica
 from alluvia.layers.silver import Silver
 from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
+from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import entity_label
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
@@ -32,8 +33,7 @@ log = logging.getLogger(__name__)
 def stored_silver(shop: Shop, *entities: Entity) -> Silver:
     """A new silver layer that holds the shop's stored tables of the given entities."""
     silver = Silver(shop.spark, new_folder(shop.spark, "silver"))
-    for entity in entities:
-        silver.load(entity, shop.stored(entity))
+    side_by_side(shop.spark, lambda entity: silver.load(entity, shop.stored(entity)), entities)
     return silver
 
 
@@ -114,10 +114,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         except _Interrupted as error:
             log.error("silver run %d failed: %s", number, error)
 
-        due = stack(
-            shop.logs.landed(entity, scan_from, started_at).select(*entity_label(entity), "seq")
-            for entity in ENTITIES
-        )
+        due = shop.logs.landings().where(in_range(F.col("landed_at"), scan_from, started_at))
         run = {"run_number": F.lit(number), "cursor_at": moment(silver.cursor.load())}
         facts.append(stack([entities, due, all_silver_rows(silver)]).withColumns(run))
 

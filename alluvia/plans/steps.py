@@ -152,7 +152,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _silver_batch(shop: Shop, entity: Entity) -> DataFrame:
     rows = silver.to_silver(entity, shop.log(entity), dates.FINAL_RUN, shop.live_customers())
-    return rows.drop("seq")
+    return rows.select(*entity.silver_schema.names)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The stateful streaming jobs, each run until it has caught up with the shop's tables."""
+"""The stateful streaming jobs over the shop's tables.
+
+By default a job gets a new folder, catches up with the tables and returns its result. Given the
+``path`` of an earlier run it carries on from there, and given ``every`` it runs until stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,51 +18,65 @@ from alluvia.streaming.stock_alerts import StockAlerts
 from alluvia.streaming.traffic import IngestWindows, UniqueChanges
 
 
-def _caught_up(job: StreamJob, changes: DataFrame) -> DataFrame:
-    job.start(changes).awaitTermination()
+def _run(job: StreamJob, changes: DataFrame, every: str | None) -> DataFrame:
+    job.start(changes, every).awaitTermination()
     return job.read()
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """Daily sales by region, taking back an order's earlier contribution when it changes."""
     shop = Shop(spark, data_dir)
-    job = DailySalesStream(spark, new_folder(spark, "daily-sales"), shop.live_customers)
-    return _caught_up(job, shop.logs.follow(ORDERS))
+    job = DailySalesStream(spark, path or new_folder(spark, "daily-sales"), shop.live_customers)
+    return _run(job, shop.logs.follow(ORDERS), every)
 
 
-def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_dedup(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every delivered change exactly once, however often and however late it came again."""
-    job = UniqueChanges(spark, new_folder(spark, "unique-changes"))
-    changes = _caught_up(job, Shop(spark, data_dir).stream("change_batches"))
+    job = UniqueChanges(spark, path or new_folder(spark, "unique-changes"))
+    changes = _run(job, Shop(spark, data_dir).stream("change_batches"), every)
     return changes.select("seq", "event_name", "table_name", "item_key")
 
 
-def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_windows(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """Change traffic per entity, in one-hour windows that start every half hour."""
-    job = IngestWindows(spark, new_folder(spark, "ingest-windows"))
-    return _caught_up(job, Shop(spark, data_dir).logs.stream())
+    job = IngestWindows(spark, path or new_folder(spark, "ingest-windows"))
+    return _run(job, Shop(spark, data_dir).logs.stream(), every)
 
 
-def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_alerts(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """An alert whenever a product's stock status moves between Good, Low and Critical."""
-    shop, job = Shop(spark, data_dir), StockAlerts(spark, new_folder(spark, "stock-alerts"))
+    shop, job = Shop(spark, data_dir), StockAlerts(spark, path or new_folder(spark, "stock-alerts"))
     job.load(shop.stored(PRODUCTS))
-    return _caught_up(job, shop.logs.follow(PRODUCTS))
+    return _run(job, shop.logs.follow(PRODUCTS), every)
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """An alert for each new order that is not shipped, delivered or cancelled in three days."""
-    job = OverdueOrders(spark, new_folder(spark, "overdue-orders"))
-    return _caught_up(job, Shop(spark, data_dir).logs.follow(ORDERS))
+    job = OverdueOrders(spark, path or new_folder(spark, "overdue-orders"))
+    return _run(job, Shop(spark, data_dir).logs.follow(ORDERS), every)
 
 
-def stream_oversold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_oversold_orders(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """New orders for products that were out of stock at that moment."""
-    job = OversoldOrders(spark, new_folder(spark, "oversold-orders"))
-    return _caught_up(job, Shop(spark, data_dir).logs.stream())
+    job = OversoldOrders(spark, path or new_folder(spark, "oversold-orders"))
+    return _run(job, Shop(spark, data_dir).logs.stream(), every)
 
 
-def stream_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_double_orders(
+    spark: SparkSession, data_dir: str, path: str | None = None, every: str | None = None
+) -> DataFrame:
     """Orders of the same basket by the same customer within ten minutes of the one before."""
-    job = DoubleOrders(spark, new_folder(spark, "double-orders"))
-    return _caught_up(job, Shop(spark, data_dir).logs.follow(ORDERS))
+    job = DoubleOrders(spark, path or new_folder(spark, "double-orders"))
+    return _run(job, Shop(spark, data_dir).logs.follow(ORDERS), every)

@@ -4,17 +4,20 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alluvia.functions.times import day_parts, to_utc
 from alluvia.model import TEXT, schema
+from alluvia.session import shuffle_partitions
 from alluvia.sources.files import read_parquet
 
 DAY_FOLDERS = schema(year=TEXT, month=TEXT, day=TEXT)
 
-# A file without rows is a footer and nothing else, so one beyond this size is damaged.
+# A file without rows is little more than a footer, so one beyond this size is damaged.
 _LARGEST_EMPTY_FILE = 16 * 1024 * 1024
 
 log = logging.getLogger(__name__)
@@ -22,17 +25,22 @@ log = logging.getLogger(__name__)
 
 def write_day_folders(rows: DataFrame, path: str, time: str = "landed_at") -> None:
     """Append a whole log under year / month / day. A busy day is shared by several tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.repartitionByRange(tasks, time, "seq")
-        .withColumns(day_parts(F.col(time)))
-        .write.parquet(path, mode="append", partitionBy=DAY_FOLDERS.names, compression="snappy")
+    # Copies of a row differ only in where they were read, and that is enough to spread them.
+    by_time = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(
+        shuffle_partitions(rows.sparkSession), time, "seq", "_split"
     )
+    by_time.drop("_split").withColumns(day_parts(F.col(time))).write.parquet(
+        path, mode="append", partitionBy=DAY_FOLDERS.names, compression="snappy"
+    )
+
 
+def offer_day_folders(spark: SparkSession, name: str, columns: StructType, path: str) -> DataFrame:
+    """Enter day folders in the session's catalog as the table ``name``, and return that table.
 
-def read_day_folders(spark: SparkSession, columns: StructType, path: str) -> DataFrame:
-    """Day folders as one table. Declaring the folder columns as text keeps their zero padding."""
-    return read_parquet(spark, schema(columns, DAY_FOLDERS), path)
+    Declaring the folder columns as text keeps their zero padding.
+    """
+    read_parquet(spark, schema(columns, DAY_FOLDERS), path).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def on_days(first: date, last: date) -> Column:
@@ -116,24 +124,25 @@ def _damaged_files(
     if not suspects:
         return []
 
-    rowless = (
+    rowless = _rowless_files(spark, paths, suspects)
+    return [name for name in suspects if name not in rowless]
+
+
+def _rowless_files(spark: SparkSession, paths: tuple[str, ...], suspects: list[str]) -> set[str]:
+    """The suspects that gave no rows simply because they are sound files without any."""
+
+    @F.udf("boolean")
+    def is_rowless(content):
+        try:
+            return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
+        except (pa.ArrowException, OSError):
+            return False
+
+    file = _file(F.col("_metadata.file_path"))
+    verdicts = (
         _parquet_files(spark)
         .load(list(paths), format="binaryFile")
         .where(file.isin(suspects) & (F.col("length") <= _LARGEST_EMPTY_FILE))
-        .select(file, "content")
-        .where(_is_rowless_parquet(F.col("content")))
-    )
-    healthy = {row["file"] for row in rowless.select("file").collect()}
-    return [name for name in suspects if name not in healthy]
-
-
-def _is_rowless_parquet(content: Column) -> Column:
-    """Whether a file is just the two Parquet marks around a footer and the footer's length."""
-    mark = F.lit(b"PAR1")
-    length_bytes = F.concat(*(F.substring(content, place, 1) for place in (-5, -6, -7, -8)))
-    footer_length = F.conv(F.hex(length_bytes), 16, 10).try_cast("long")
-    return (
-        (F.substring(content, 1, 4) == mark)
-        & (F.substring(content, -4, 4) == mark)
-        & (footer_length + 12 == F.length(content))
+        .select(file, is_rowless("content"))
     )
+    return {name for name, rowless in verdicts.collect() if rowless}

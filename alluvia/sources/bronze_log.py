@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from alluvia.functions.times import day_parts, in_range
 from alluvia.model import ALL_SOURCE_COLUMNS, ENTITIES, INT, LONG, TEXT, Entity, schema
 from alluvia.operators.versions import stack
 from alluvia.sources import files
-from alluvia.sources.bronze_files import DAY_FOLDERS, modified_between
+from alluvia.sources.bronze_files import DAY_FOLDERS, modified_between, on_days
 from alluvia.sources.envelopes import is_unreadable
 
 CHANGE_HEADER = schema(
@@ -35,8 +35,8 @@ _OTHER_TABLES = "_other"
 class BronzeSource(Protocol):
     """Decoded changes with a ``seq``, an ``event_timestamp`` and the attributes."""
 
-    def landed(self, entity: Entity, after: datetime | None, until: datetime) -> DataFrame:
-        """An entity's changes that landed after ``after`` and by ``until``, with a ``file_id``."""
+    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
+        """By entity, the changes that landed after ``after`` and by ``until``, with ``file_id``."""
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All changes as one stream, with the name of their ``entity``."""
@@ -52,6 +52,13 @@ def table_folders(table_name: Column, received_at: Column) -> dict[str, Column]:
     return {"source_table": folder, **day_parts(received_at)}
 
 
+def _of_entity(changes: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's changes. The condition on the folder leaves other tables' files unread."""
+    folder = F.col("source_table")
+    may_hold = (entity_name(folder) == entity.name) | (folder == _OTHER_TABLES)
+    return changes.where(may_hold).where(entity_name("table_name") == entity.name)
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """The append-only log that the bronze job writes, holding the changes of all tables::
@@ -83,33 +90,26 @@ class ChangeLog:
 
     def read(self, entity: Entity | None = None) -> DataFrame:
         """The changes of every table, or of one entity and with only its attributes."""
-        attributes = entity.source_schema if entity else ALL_SOURCE_COLUMNS
-        return self._changes(entity).select(*schema(CHANGE_HEADER, DAY_FOLDERS, attributes).names)
+        rows, attributes = self._part("changes"), ALL_SOURCE_COLUMNS
+        if entity is not None:
+            rows, attributes = _of_entity(rows, entity), entity.source_schema
+        return rows.select(*schema(CHANGE_HEADER, DAY_FOLDERS, attributes).names)
 
     def unreadable(self) -> DataFrame:
         """The payloads that were set aside."""
-        rows = self._scan().where(F.col("log") == "unreadable")
-        return rows.select("batch_id", "event_timestamp", "payload")
+        return self._part("unreadable").select("batch_id", "event_timestamp", "payload")
 
-    def landed(self, entity: Entity, after: datetime | None, until: datetime) -> DataFrame:
-        rows = modified_between(self._changes(entity), after, until)
-        file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-        return rows.select(file_id, *CHANGE_HEADER.names, *entity.source_schema.names)
+    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
+        rows = modified_between(self._part("changes"), after, until)
+        rows = rows.withColumn("file_id", F.xxhash64("_metadata.file_path"))
+        return {entity: _of_entity(rows, entity) for entity in ENTITIES}
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         rows = files.stream_parquet(self.spark, _STORED, self.path, max_batch_bytes)
         return route(rows.where(F.col("log") == "changes"))
 
-    def _scan(self) -> DataFrame:
-        return files.read_parquet(self.spark, _STORED, self.path)
-
-    def _changes(self, entity: Entity | None) -> DataFrame:
-        rows = self._scan().where(F.col("log") == "changes")
-        if entity is None:
-            return rows
-        folder = F.col("source_table")
-        may_hold = (entity_name(folder) == entity.name) | (folder == _OTHER_TABLES)
-        return rows.where(may_hold).where(entity_name("table_name") == entity.name)
+    def _part(self, name: str) -> DataFrame:
+        return files.read_parquet(self.spark, _STORED, self.path).where(F.col("log") == name)
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
@@ -123,7 +123,11 @@ class ChangeLog:
 
 @dataclass(frozen=True)
 class EntityLogs:
-    """One log per entity, whose rows say in ``landed_at`` and ``file_id`` how they arrived."""
+    """One log per entity, whose rows say in ``landed_at`` and ``file_id`` how they arrived.
+
+    A log may be flat, or in year / month / day folders of its landing time. With folders,
+    :meth:`landed` opens only the days in its range.
+    """
 
     spark: SparkSession
     paths: Mapping[Entity, str]
@@ -143,8 +147,16 @@ class EntityLogs:
             for entity in ENTITIES
         )
 
-    def landed(self, entity: Entity, after: datetime | None, until: datetime) -> DataFrame:
-        return self.read(entity).where(in_range(F.col("landed_at"), after, until))
+    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
+        first_day = after.date() if after else date.min
+        in_folder = F.col("day").isNull() | on_days(first_day, until.date())
+        is_due = in_folder & in_range(F.col("landed_at"), after, until)
+        return {
+            entity: files.read_parquet(self.spark, schema(entity.log_schema, DAY_FOLDERS), path)
+            .where(is_due)
+            .drop(*DAY_FOLDERS.names)
+            for entity, path in self.paths.items()
+        }
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         return stack(

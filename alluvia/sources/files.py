@@ -10,37 +10,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, since fetching the entries one by one takes three calls for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
@@ -50,10 +58,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. An existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -76,7 +84,8 @@ def stream_parquet(
         # A file stream takes a folder or a pattern, and braces make a name a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that turns up over a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

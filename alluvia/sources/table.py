@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alluvia.operators.versions import latest_per_key, stack, upsert
+from alluvia.operators.versions import latest_per_key, stack
 from alluvia.sources import files
 
 MAX_LIVE_WRITES = 8
@@ -88,20 +88,25 @@ class Table:
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> None:
         """Make ``rows`` the whole table, unless ``check`` raises on what was written."""
-        if not self._has_batch():
+        if self._own_write() is None:
             self._save(rows, since=1, batch=self.batch, check=check)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert each row or let it wholly replace the row of its key. Keys must not repeat."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert each row or let it wholly replace the row of its key. Keys must not repeat.
+
+        Returns the rows as they were stored.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         refusal = F.raise_error(F.lit(f"null key for the table at {self.path}"))
-        self._add(rows.withColumns({name: F.coalesce(name, refusal) for name in self.key}))
+        keyed = rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
+        return self._scan(self._own_write() or self._add(keyed))
 
     def append(self, rows: DataFrame) -> None:
         if self.key:
             raise ValueError(f"the table at {self.path} has a key; upsert instead")
-        self._add(rows)
+        if self._own_write() is None:
+            self._add(rows)
 
     def compact(self) -> None:
         """Rewrite the table as a single write, which is the cheapest form to read."""
@@ -119,13 +124,11 @@ class Table:
         spare = (write for write in self._writes() if write.number < newest and write not in live)
         return sorted(self._folder(write) for write in spare)
 
-    def _add(self, rows: DataFrame) -> None:
-        if self._has_batch():
-            return
+    def _add(self, rows: DataFrame) -> _Write:
         live = self._live_writes()
         if len(live) >= MAX_LIVE_WRITES:
             self._fold(self._newest_of_like_size(live))
-        self._save(rows, since=None, batch=self.batch)
+        return self._save(rows, since=None, batch=self.batch)
 
     def _newest_of_like_size(self, live: list[_Write]) -> list[_Write]:
         """The newest writes, leaving alone an older one that is over twice their total size."""
@@ -140,34 +143,40 @@ class Table:
 
     def _save(
         self, rows: DataFrame, since: int | None, batch: str | None, check: Check | None = None
-    ) -> None:
+    ) -> _Write:
         number = max((write.number for write in self._writes()), default=0) + 1
-        folder = self._folder(_Write(number, since or number, batch))
+        write = _Write(number, since or number, batch)
+        folder = self._folder(write)
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not check)
         writer.parquet(folder, partitionBy=list(self.partition_by) or None)
         if check:
-            check(files.read_parquet(self.spark, self.schema, folder))
+            check(self._scan(write))
             files.create_text(self.spark, f"{folder}/_SUCCESS", "")
+        return write
+
+    def _scan(self, write: _Write) -> DataFrame:
+        return files.read_parquet(self.spark, self.schema, self._folder(write))
 
     def _combine(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
         """The rows that ``writes``, newest first, add up to; with ``keys``, only their rows."""
         if not writes:
             return files.no_rows(self.spark, self.schema)
-        parts = [files.read_parquet(self.spark, self.schema, self._folder(w)) for w in writes]
+        parts = [self._scan(write) for write in writes]
         if not self.key:
             return stack(parts).select(*self.schema.names)
         if keys is not None:
             parts = [part.join(keys, list(self.key), "left_semi") for part in parts]
-        *newer, rows = parts
+        *newer, oldest = parts
+        if not newer:
+            return oldest.select(*self.schema.names)
+        changes = stack(part.withColumn("_recency", F.lit(-age)) for age, part in enumerate(newer))
+        untouched = oldest.join(changes.select(*self.key), list(self.key), "left_anti")
         if len(newer) > 1:
-            aged = stack(part.withColumn("_age", F.lit(-age)) for age, part in enumerate(newer))
-            newer = [latest_per_key(aged, self.key, "_age").drop("_age")]
-        if newer:
-            rows = upsert(rows, newer[0], self.key)
-        return rows.select(*self.schema.names)
+            changes = latest_per_key(changes, self.key, "_recency")
+        return stack([changes, untouched]).select(*self.schema.names)
 
     def _writes(self) -> list[_Write]:
         """Every write that was begun, newest first."""
@@ -184,10 +193,10 @@ class Table:
                 live.append(write)
         return live
 
-    def _has_batch(self) -> bool:
-        return self.batch is not None and any(
-            self._is_own(write) and self._is_complete(write) for write in self._writes()
-        )
+    def _own_write(self) -> _Write | None:
+        """What this batch wrote on an earlier attempt, if it got that far."""
+        own = (write for write in reversed(self._writes()) if self._is_own(write))
+        return next(filter(self._is_complete, own), None)
 
     def _is_own(self, write: _Write) -> bool:
         return self.batch is not None and write.batch == self.batch

@@ -11,8 +11,9 @@ from alluvia.functions.text import is_filled
 from alluvia.functions.times import utc_now
 from alluvia.layers.bronze import decode_batches
 from alluvia.layers.gold import REFRESH_DAYS, Gold, run_gold
-from alluvia.layers.silver import Silver, merge, merge_order, set_aside_keyless
+from alluvia.layers.silver import Silver, change_columns, merge, merge_order, set_aside_keyless
 from alluvia.model import ENTITIES
+from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import ChangeLog
 from alluvia.streaming.runner import start, start_batches
 
@@ -51,9 +52,9 @@ def start_silver(
             if (entity.name, True) in found:
                 merge(silver, entity, own.where(is_filled(entity.key)), now, live, newer_only=True)
 
-    for entity in ENTITIES:
-        silver.table(entity).ensure()
-    return start_batches(changes.writeStream, apply, f"{silver.path}/checkpoint", every)
+    side_by_side(silver.spark, lambda entity: silver.table(entity).ensure(), ENTITIES)
+    needed = changes.select("entity", *change_columns(*ENTITIES))
+    return start_batches(needed.writeStream, apply, f"{silver.path}/checkpoint", every)
 
 
 def start_gold(

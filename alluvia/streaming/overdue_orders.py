@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from alluvia.functions.times import moment
-from alluvia.model import CLOSED_STATUSES, FLAG, TEXT, TIME, schema
-from alluvia.operators.versions import stack, upsert
-from alluvia.sources.scratch import cached
+from alluvia.model import CLOSED_STATUSES, TEXT, TIME, schema
+from alluvia.operators.versions import stack
 from alluvia.streaming.runner import StreamJob
 
-_ORDERS = schema(orderid=TEXT, opened_at=TIME, closed_at=TIME, alerted=FLAG, due_at=TIME)
-_ALERTS = schema(orderid=TEXT, opened_at=TIME, due_at=TIME)
+_DEADLINES = schema(orderid=TEXT, opened_at=TIME, due_at=TIME)
 
 
 @dataclass(frozen=True)
@@ -22,44 +20,34 @@ class OverdueOrders(StreamJob):
     """Follows the order log, which must arrive in order of ``landed_at``.
 
     An order opens with its first insert, and is overdue if it was not shipped, delivered or
-    cancelled within ``allowed``. The clock is the latest landing seen, so an alert comes even if
-    the order never changes again. Only orders that still wait have a ``due_at`` in the state, which
-    lets the search for expired ones skip the settled files.
+    cancelled within ``allowed``. A streaming aggregation remembers both times for every order, as
+    an insert may land again long after. The deadlines that are still running are kept in a table
+    and held against the latest landing seen, so an alert comes even if the order never changes.
     """
 
     allowed: timedelta = timedelta(hours=72)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         landed = F.col("landed_at")
-        return changes.select(
-            "orderid",
-            "landed_at",
-            F.when(F.col("event_name") == "INSERT", landed).alias("opened_at"),
-            F.when(F.col("status").isin(*CLOSED_STATUSES), landed).alias("closed_at"),
-        ).writeStream
+        orders = changes.groupBy("orderid").agg(
+            F.min(F.when(F.col("event_name") == "INSERT", landed)).alias("opened_at"),
+            F.min(F.when(F.col("status").isin(*CLOSED_STATUSES), landed)).alias("closed_at"),
+            F.max(landed).alias("seen_at"),
+        )
+        return orders.writeStream.outputMode("update")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        clock = rows.agg(F.max("landed_at")).first()[0]
-        if clock is None:
-            return
-        state = self.table("orders", _ORDERS, "orderid", batch=batch)
-        earliest = [F.min(name).alias(name) for name in ("opened_at", "closed_at")]
-        news = rows.dropna("all", subset=["opened_at", "closed_at"]).groupBy("orderid").agg(*earliest)
-
-        due_at = F.col("opened_at") + F.lit(self.allowed)
-        settled = F.col("alerted") | (F.col("closed_at") <= due_at)
-        touched = (
-            stack([news, state.lookup(news)])
-            .groupBy("orderid")
-            .agg(*earliest, F.max("alerted").alias("alerted"))
-            .withColumn("due_at", F.when(~settled.eqNullSafe(True), due_at))
-        )
-        with cached(touched):
-            orders = upsert(state.read(missing_ok=True), touched, "orderid")
-            with cached(orders.where(F.col("due_at") < moment(clock))) as overdue:
-                self.table("alerts", _ALERTS, batch=batch).append(overdue)
-                done = {"alerted": F.lit(True), "due_at": F.lit(None).cast(TIME)}
-                state.upsert(upsert(touched, overdue.withColumns(done), "orderid"))
+        running = self.table("running", _DEADLINES, batch=batch)
+        alerts = self.table("alerts", _DEADLINES, "orderid", batch=batch)
+        due_at, closed_at = F.col("due_at"), F.col("closed_at")
+        changed = rows.withColumn("due_at", F.col("opened_at") + F.lit(self.allowed))
+        unchanged = running.read(missing_ok=True).join(rows, "orderid", "left_anti")
+        deadlines = stack([changed, unchanged]).where(closed_at.isNull() | (closed_at > due_at))
+
+        clock = moment(rows.agg(F.max("seen_at")).first()[0])
+        missed = deadlines.where(due_at < clock)
+        alerts.upsert(missed.join(alerts.lookup(missed), "orderid", "left_anti"))
+        running.replace(deadlines.where(due_at >= clock))
 
     def read(self) -> DataFrame:
-        return self.table("alerts", _ALERTS).read(missing_ok=True)
+        return self.table("alerts", _DEADLINES, "orderid").read(missing_ok=True)

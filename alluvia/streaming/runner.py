@@ -1,7 +1,8 @@
 """Starting streams, and the frame for jobs that keep their state in tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress in ``checkpoint``."""
@@ -24,32 +28,53 @@ def start_batches(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch, cached, and a name that a replay of it gets again."""
+    """Call ``apply`` with each micro-batch that has rows, and a name that its replay gets too."""
 
     def handle(rows: DataFrame, number: int) -> None:
         # Batch numbers start over with a new checkpoint; the query's id tells the two apart.
         query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
-            apply(rows, f"{query}.{number}")
+            # Spark commits its own state only for a batch that was computed in full. Counting sees
+            # to that even in a replay, which may skip every write.
+            if rows.count():
+                apply(rows, f"{query}.{number}")
 
     return start(writer.foreachBatch(handle), checkpoint, every)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep state in RocksDB, unless the session names a store.
+
+    Spark's default store holds all state on the executors' heaps.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming job whose progress, state and result all live in the folder ``path``.
 
-    State is kept in tables rather than in per-key callbacks. A micro-batch can then use the same
-    pre-aggregating, key-splitting operators as a batch job, no row passes through Python, and no
-    watermark has to drop a late one. Each table is opened for the batch at hand, so a batch that is
-    replayed after a failure sees the state it saw the first time and writes only what is missing.
+    State that is a plain aggregate is left to Spark's state store. The rest is kept in tables, not
+    in per-key callbacks: a micro-batch can then use the same pre-aggregating, key-splitting
+    operators as a batch job, and no row passes through Python. Each table is opened for the batch
+    at hand, so a batch that is replayed after a failure sees the state it saw the first time and
+    writes only what is missing.
     """
 
     spark: SparkSession
     path: str
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(self.writer(changes), self.apply, f"{self.path}/checkpoint", every)
+        with _state_on_disk(self.spark):
+            return start_batches(self.writer(changes), self.apply, f"{self.path}/checkpoint", every)
 
     @abstractmethod
     def writer(self, changes: DataFrame) -> DataStreamWriter:

@@ -44,21 +44,22 @@ class StockAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         state = self._products(batch)
         version = F.struct("seq", "status")
-        stored = state.lookup(rows.select("productid").distinct())
+        products = rows.select("productid").distinct()
+        stored = state.lookup(products).select("productid", version.alias("stored"))
         ordered = KeyOrder(rows, "productid", ["landed_at", "seq"]).scan(
             rows.distinct().withColumn("status", stock_status(F.col("stocklevel"))),
             in_batch=running_max(version, before=True),
         )
         before = F.greatest("in_batch", "stored")
         accepted = (
-            hot_join(ordered, stored.select("productid", version.alias("stored")), "productid", "left")
+            hot_join(ordered, stored, "productid", "left")
             .where(before["seq"].isNull() | (F.col("seq") > before["seq"]))
             .withColumn("old_status", F.coalesce(before["status"], F.lit("Good")))
             .drop("in_batch", "stored")
         )
         with cached(accepted):
-            alerts = accepted.where("status != old_status").withColumnRenamed("status", "new_status")
-            self.table("alerts", _ALERTS, batch=batch).append(alerts)
+            moves = accepted.where("status != old_status").withColumnRenamed("status", "new_status")
+            self.table("alerts", _ALERTS, batch=batch).append(moves)
             state.upsert(latest_per_key(accepted, "productid"))
 
     def read(self) -> DataFrame:
