@@ -174,3 +174,36 @@ def chain_gaps(batches: DataFrame) -> DataFrame:
         .where(F.col("previous_seq").isNotNull() & differs("before", "expected"))
         .select("seq", "table_name", "item_key", "previous_seq")
     )
+
+
+def net_changes(batches: DataFrame) -> DataFrame:
+    """Each item's records squashed into one change, from its first old to its last new image.
+
+    An item that ends as it began, or that came and went, gives nothing. A reader that only needs
+    the outcome applies these instead of the whole stream.
+    """
+    old, new = F.col("old_image"), F.col("new_image")
+    is_delete = F.col("event_name") == DELETE_EVENT
+    is_write = F.col("event_name").isin(*WRITE_EVENTS) & new.startswith("{")
+    existed, remains = F.col("existed"), F.col("new_image_json").isNotNull()
+    unchanged = F.equal_null(*(fingerprint(F.col(f"{side}_image_json")) for side in ("old", "new")))
+    change_type = (
+        F.when(~existed & remains, "insert")
+        .when(existed & ~remains, "delete")
+        .when(existed & ~unchanged, "update")
+    )
+    return (
+        change_records(batches, keys=IMAGE, new_image=TEXT, old_image=TEXT)
+        .where(is_delete | is_write)
+        .groupBy(*_item())
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.min_by(F.col("event_name") != "INSERT", "seq").alias("existed"),
+            F.min_by(F.when(old.startswith("{"), old), "seq").alias("old_image_json"),
+            F.max_by(F.when(is_write, new), "seq").alias("new_image_json"),
+        )
+        .withColumn("change_type", change_type)
+        .where(F.col("change_type").isNotNull())
+        .drop("existed")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import money, or_zero
@@ -133,3 +133,36 @@ def daily_sales_drift(
         )
         .withColumns({**revenues, "drifted": drifted})
     )
+
+
+def refresh_window_coverage(order_log: DataFrame, first: date, longest: int = 30) -> DataFrame:
+    """How right the daily table would be under each refresh window of up to ``longest`` days.
+
+    Of the ``true_orders`` dated from ``first`` on, ``captured_orders`` would be frozen with their
+    final time, customer and amount, and ``outdated_orders`` in a form that later changed.
+    """
+    sale = F.struct("orderdate", "customerid", or_zero("totalamount").alias("amount"))
+    # Spells have at most one row per order and day.
+    final_sale = F.first(sale).over(Window.partitionBy("orderid").orderBy(F.desc("seq")))
+    versions = daily_spells(order_log, "orderid", first).withColumn("is_final", sale == final_sale)
+    ages = dated_orders(versions, first).groupBy(
+        "is_final",
+        F.datediff("from_day", "order_date").alias("from_age"),
+        F.datediff("to_day", "order_date").alias("to_age"),
+    )
+    days, is_current = F.col("refresh_days"), F.col("to_age").isNull()
+    is_frozen = (F.col("from_age") <= days) & (is_current | (days < F.col("to_age")))
+
+    def orders(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
+
+    return (
+        ages.count()
+        .withColumn("refresh_days", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+        .groupBy("refresh_days")
+        .agg(
+            orders(is_current).alias("true_orders"),
+            orders(is_frozen & F.col("is_final")).alias("captured_orders"),
+            orders(is_frozen & ~F.col("is_final")).alias("outdated_orders"),
+        )
+    )

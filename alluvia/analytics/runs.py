@@ -6,17 +6,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alluvia.functions.documents import parse_object
 from alluvia.functions.times import ceil_time, parse_iso
-from alluvia.model import TEXT, schema
+from alluvia.model import TEXT, Entity, schema
+from alluvia.operators.ordered import KeyOrder, previous
 from alluvia.operators.ranges import count_in_ranges, outside_ranges
 from alluvia.operators.sketches import frequent_values
 from alluvia.operators.versions import stack
 from alluvia.sources.cursor import Lookbacks
 
+RUN_INTERVAL = timedelta(minutes=30)
+
 
 def resolve_markers(runs: DataFrame, lookbacks: Lookbacks = Lookbacks()) -> DataFrame:
     """Replace each run's marker by its ``marker_state`` and the time the run scans from."""
@@ -46,7 +49,7 @@ def missed_rows(runs: DataFrame, landings: DataFrame) -> DataFrame:
     return outside_ranges(landings, "landed_at", ranges, "scan_from", "started_at").distinct()
 
 
-def counts_per_run(landings: DataFrame, every: timedelta = timedelta(minutes=30)) -> DataFrame:
+def counts_per_run(landings: DataFrame, every: timedelta = RUN_INTERVAL) -> DataFrame:
     """Files, rows and distinct keys for each entity and run, if a run starts ``every`` so often."""
     run_at = ceil_time(F.col("landed_at"), every).alias("run_at")
     return landings.groupBy(run_at, "entity").agg(
@@ -56,6 +59,55 @@ def counts_per_run(landings: DataFrame, every: timedelta = timedelta(minutes=30)
     )
 
 
+def stale_overwrites(landings: DataFrame, every: timedelta = RUN_INTERVAL) -> DataFrame:
+    """The keys that runs starting ``every`` so often leave on an outdated version.
+
+    A run that always overwrites lets an old change that lands late replace a newer one. These are
+    the keys that no later change has put right.
+    """
+    merged_last = F.max(F.struct(ceil_time(F.col("landed_at"), every).alias("run_at"), "seq"))
+    return (
+        landings.groupBy("entity", "entity_key")
+        .agg(
+            merged_last["run_at"].alias("overwritten_at"),
+            merged_last["seq"].alias("kept_seq"),
+            F.max("seq").alias("newest_seq"),
+        )
+        .where("kept_seq < newest_seq")
+    )
+
+
+def redundant_changes(log: DataFrame, entity: Entity) -> DataFrame:
+    """Per landing day, an entity's changes and how many repeat the key's previous version.
+
+    ``identical`` ones alter no attribute, and ``same_in_silver`` ones none that silver keeps. Both
+    cost a merge that a filter at the source would save. Versions are compared by digest.
+    """
+
+    def digest(names: list[str]) -> Column:
+        return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+
+    attributes = entity.source_schema.names
+    kept = [name for name in attributes if name in entity.silver_schema.names]
+    versions = log.select(
+        entity.key,
+        "seq",
+        F.col("landed_at").cast("date").alias("landed_date"),
+        digest(attributes).alias("whole"),
+        digest(kept).alias("kept"),
+    )
+    return (
+        KeyOrder(log, entity.key, "seq")
+        .scan(versions.distinct(), whole_before=previous("whole"), kept_before=previous("kept"))
+        .groupBy(F.lit(entity.name).alias("entity"), "landed_date")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.col("whole") == F.col("whole_before")).alias("identical"),
+            F.count_if(F.col("kept") == F.col("kept_before")).alias("same_in_silver"),
+        )
+    )
+
+
 def hot_keys(order_log: DataFrame, product_log: DataFrame, share: float = 0.01) -> DataFrame:
     """The customers and products that account for at least ``share`` of the change traffic."""
     populations = {

@@ -203,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _plain(value) -> dict | str:
+    return value.isoformat() if isinstance(value, datetime) else asdict(value)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print what it reports as a line of JSON."""
     args = _parser().parse_args(arguments)
@@ -216,4 +220,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     action, _ = _COMMANDS[args.command]
     report = action(spark or build_session(f"alluvia {args.command}"), args)
     if report is not None:
-        print(json.dumps(report, default=asdict))
+        print(json.dumps(report, default=_plain))

@@ -66,18 +66,17 @@ class Lake:
     def run(
         self, batches_path: str, now: datetime, refresh_days: int | None = REFRESH_DAYS
     ) -> RunReport:
-        """Take the new deliveries at ``batches_path`` through all layers, with gold as of ``now``.
+        """Take the new deliveries at ``batches_path`` through all layers, under one clock.
 
         Each layer reads what the one before stored and keeps its own progress, so after a stop
         anywhere the remedy is to run again. An old change that is delivered late or twice never
         displaces a newer one.
         """
         self._start_bronze(batches_path, every=None).awaitTermination()
-        # The cursor follows file times, so it is on the real clock whatever ``now`` is.
         merged = refresh_silver(
             self.silver,
             self.bronze,
-            utc_now(),
+            now,
             self.live_customers(),
             newer_only=True,
             tolerate_keyless=True,

@@ -72,11 +72,12 @@ class Silver:
         return self.table(entity).read().select(*entity.silver_schema.names)
 
     def load(self, entity: Entity, rows: DataFrame) -> None:
-        """Create a table from rows already in silver shape. An existing table is left alone."""
+        """Take in rows already in silver shape. A key that the table has is left as it is."""
         table = self.table(entity)
-        if not table.exists():
-            rows = rows.withColumn("seq", F.lit(None).cast(LONG))
-            table.replace(with_order_time(rows) if entity is ORDERS else rows)
+        rows = rows.withColumn("seq", F.lit(None).cast(LONG))
+        if table.exists():
+            rows = rows.join(table.read(), entity.key, "left_anti")
+        table.upsert(with_order_time(rows) if entity is ORDERS else rows)
 
     def compact(self) -> list[str]:
         """Fold each table's upserts into one write, and list the folders that are then unused."""
@@ -182,17 +183,22 @@ class EntityCounts:
     records_read: int = 0
     records_keyless: int = 0
     first_seq: int | None = None
+    last_landing: datetime | None = None
     records_merged: int = 0
 
 
 def count_changes(changes: Mapping[Entity, DataFrame]) -> dict[str, EntityCounts]:
     """What there is to merge for each entity, from one job that shuffles a row per file."""
     rows = stack(
-        each.select(*entity_label(entity), "file_id", "seq") for entity, each in changes.items()
+        each.select(*entity_label(entity), "file_id", "seq", "landed_at")
+        for entity, each in changes.items()
     )
-    keyless = ~is_filled("entity_key")
     totals = rows.groupBy("entity").agg(
-        F.count_distinct("file_id"), F.count("*"), F.count_if(keyless), F.min("seq")
+        F.count_distinct("file_id"),
+        F.count("*"),
+        F.count_if(~is_filled("entity_key")),
+        F.min("seq"),
+        F.max("landed_at"),
     )
     found = {name: EntityCounts(*counts) for name, *counts in totals.collect()}
     return {entity.name: found.get(entity.name, EntityCounts()) for entity in changes}
@@ -218,7 +224,7 @@ def refresh_silver(
     lookbacks: Lookbacks | None = None,
     after_merge: Callable[[Entity], None] | None = None,
 ) -> dict[str, EntityCounts]:
-    """The silver job: merge what landed after the cursor and by ``started_at``.
+    """The silver job: merge what has landed since the cursor, stamping it with ``started_at``.
 
     The cursor moves only after every merge has succeeded, and also when there was nothing to do.
     After a failure the next run takes the same rows again, which is harmless. Without
@@ -227,10 +233,12 @@ def refresh_silver(
     ``after_merge`` hears of each finished entity, and may raise to stop the run there.
     """
     after = silver.cursor.scan_from(started_at, lookbacks)
-    if after is not None and started_at < after:
-        raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
     due = bronze.landed(after, started_at)
     report = count_changes(due)
+    landings = (counts.last_landing for counts in report.values() if counts.records_read)
+    reached = bronze.next_cursor(started_at, max(landings, default=after))
+    if after is not None and reached < after:
+        raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
     keyless = sum(counts.records_keyless for counts in report.values())
     if keyless and not tolerate_keyless:
         raise MissingKeys(f"{keyless} changes have no key")
@@ -249,8 +257,9 @@ def refresh_silver(
             silver.table(entity).ensure()
         if after_merge:
             after_merge(entity)
-    silver.cursor.save(started_at)
-    log.info("merged into %s up to %s: %s", silver.path, started_at, report)
+    if reached is not None:
+        silver.cursor.save(reached)
+    log.info("merged into %s up to %s: %s", silver.path, reached, report)
     return report
 
 
@@ -265,7 +274,7 @@ def bootstrap(
     """First load of a table: a snapshot of the source, then the changes delivered since.
 
     A change stream has no history, so keys that never change can only come from a snapshot. Their
-    rows have no ``seq``. A rerun skips the snapshot and applies only newer changes. The returned
+    rows have no ``seq``. A rerun adds only missing keys and newer changes. The returned
     cursor holds the time of the last delivery applied.
     """
     if entity is ORDERS and customers is None:

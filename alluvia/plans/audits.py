@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alluvia.analytics import deliveries, quality, runs
-from alluvia.model import CUSTOMERS, ORDERS, PRODUCTS
+from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
 from alluvia.sources.scratch import new_folder
@@ -32,6 +32,11 @@ def change_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.chain_gaps(Shop(spark, data_dir).batches())
 
 
+def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries squashed into at most one insert, update or delete per item."""
+    return deliveries.net_changes(Shop(spark, data_dir).batches())
+
+
 def progress_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each silver run scanned from, and how many rows that made due."""
     shop = Shop(spark, data_dir)
@@ -50,6 +55,17 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.counts_per_run(Shop(spark, data_dir).logs.landings())
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that half-hourly runs leave outdated, because an old change landed after a newer one."""
+    return runs.stale_overwrites(Shop(spark, data_dir).logs.landings())
+
+
+def redundant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes of each entity and day alter nothing, or nothing that silver keeps."""
+    shop = Shop(spark, data_dir)
+    return stack(runs.redundant_changes(shop.log(entity), entity) for entity in ENTITIES)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products behind at least 1% of change traffic, found in bounded memory."""
     shop = Shop(spark, data_dir)
@@ -82,3 +98,8 @@ def daily_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each frozen daily row is from the truth, through late orders and corrections."""
     shop = Shop(spark, data_dir)
     return quality.daily_sales_drift(shop.log(ORDERS), shop.live_customers(), dates.FIRST_DAY)
+
+
+def refresh_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders the daily table would get right with each refresh window up to 30 days."""
+    return quality.refresh_window_coverage(Shop(spark, data_dir).log(ORDERS), dates.FIRST_DAY)

@@ -14,9 +14,19 @@ def _leaves(image: str) -> str:
         FROM json_tree({image}))"""
 
 
+def _repeats(entity: str, key: str, kept: str, dropped: str) -> str:
+    return f"""(SELECT '{entity}' AS entity, CAST(landed_at AS DATE) AS landed_date,
+        ({kept}) IS NOT DISTINCT FROM lag(({kept})) OVER own AS same_kept,
+        ({dropped}) IS NOT DISTINCT FROM lag(({dropped})) OVER own AS same_dropped
+    FROM (SELECT DISTINCT * FROM bronze_{entity})
+    WINDOW own AS (PARTITION BY {key} ORDER BY seq))"""
+
+
 _DISTINCT_RECORDS = f"""(SELECT DISTINCT ON (seq) * REPLACE (coalesce(table_name, '') AS table_name)
     FROM {s.RECORDS})"""
 
+_RUN_AT = "time_bucket(INTERVAL 30 MINUTE, landed_at - INTERVAL 1 MICROSECOND) + INTERVAL 30 MINUTE"
+
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
 
 RESOLVED_RUNS = f"""(
@@ -76,6 +86,23 @@ FROM (SELECT seq, table_name, item_key,
 WINDOW item AS (PARTITION BY table_name, item_key ORDER BY seq)
 QUALIFY previous_seq IS NOT NULL AND was IS DISTINCT FROM lag(became) OVER item"""
 
+_SQUASHED = f"""
+WITH usable AS (
+    SELECT * FROM {_DISTINCT_RECORDS}
+    WHERE event_name = 'REMOVE' OR event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL
+), ends AS (
+    SELECT table_name, item_key, min(seq) AS first_seq, max(seq) AS last_seq
+    FROM usable GROUP BY ALL)
+SELECT ends.*, CAST(a.old_image AS VARCHAR) AS old_image_json,
+    if(z.event_name = 'REMOVE', NULL, CAST(z.new_image AS VARCHAR)) AS new_image_json,
+    CASE WHEN a.event_name = 'INSERT' THEN if(z.event_name = 'REMOVE', NULL, 'insert')
+        WHEN z.event_name = 'REMOVE' THEN 'delete'
+        WHEN {_leaves("a.old_image")} IS DISTINCT FROM {_leaves("z.new_image")} THEN 'update'
+    END AS change_type
+FROM ends JOIN usable a ON a.seq = first_seq JOIN usable z ON z.seq = last_seq"""
+
+NET_CHANGES = f"SELECT * FROM ({_SQUASHED}) WHERE change_type IS NOT NULL"
+
 RUN_PROGRESS = f"""
 SELECT run_id,
     CASE WHEN saved IS NOT NULL THEN 'ok' WHEN marker IS NULL THEN 'missing' ELSE 'damaged' END
@@ -92,12 +119,30 @@ WHERE NOT EXISTS (
     FROM {RESOLVED_RUNS} WHERE succeeded AND landed_at > scan_from AND landed_at <= started_at)"""
 
 COUNTS_PER_RUN = f"""
-SELECT time_bucket(INTERVAL 30 MINUTE, landed_at - INTERVAL 1 MICROSECOND) + INTERVAL 30 MINUTE
-        AS run_at,
-    entity, count(DISTINCT file_id) AS files_read, count(*) AS records_read,
+SELECT {_RUN_AT} AS run_at, entity, count(DISTINCT file_id) AS files_read, count(*) AS records_read,
     count(DISTINCT entity_key) AS records_merged
 FROM {s.LANDINGS} GROUP BY ALL"""
 
+STALE_OVERWRITES = f"""
+SELECT entity, entity_key, {_RUN_AT} AS overwritten_at, seq AS kept_seq,
+    max(seq) OVER (PARTITION BY entity, entity_key) AS newest_seq
+FROM {s.LANDINGS}
+QUALIFY kept_seq < newest_seq
+    AND row_number() OVER (PARTITION BY entity, entity_key ORDER BY {_RUN_AT} DESC, seq DESC) = 1"""
+
+_ORDER_EXTRAS = "status, itemcount, productids, shippingaddress, giftwrap"
+
+REDUNDANT_CHANGES = f"""
+SELECT entity, landed_date, count(*) AS changes,
+    count(*) FILTER (same_kept AND same_dropped) AS identical,
+    count(*) FILTER (same_kept) AS same_in_silver
+FROM ({_repeats("orders", "orderid", "customerid, orderdate, totalamount", _ORDER_EXTRAS)}
+    UNION ALL
+    {_repeats("products", "productid", "name, price, stocklevel", "category, description, sku")}
+    UNION ALL
+    {_repeats("customers", "customerid", "name, region", "email, joindate, phone, address")})
+GROUP BY ALL"""
+
 CUSTOMER_DISAGREEMENTS = f"""
 SELECT coalesce(a.customerid, b.customerid) AS customerid,
     CASE WHEN b.customerid IS NULL THEN 'only_in_silver'
@@ -156,3 +201,19 @@ SELECT order_date, customer_region AS region,
     {s.total("totalamount", "is_true")} AS true_revenue,
     published_orders <> true_orders OR published_revenue <> true_revenue AS drifted
 FROM versions WHERE is_true OR is_published GROUP BY order_date, customer_region"""
+
+REFRESH_WINDOW_COVERAGE = f"""
+WITH versions AS (
+    SELECT *, CAST(unnest(range(31)) AS INTEGER) AS refresh_days
+    FROM {s.dated("(SELECT DISTINCT * FROM bronze_orders)")} WHERE order_date >= DATE '2023-10-01'
+), compared AS (
+    SELECT refresh_days, v.seq = f.seq AS is_current,
+        v.seq = (SELECT max(seq) FROM bronze_orders b WHERE b.orderid = v.orderid
+            AND CAST(b.landed_at AS DATE) <= v.order_date + refresh_days) AS is_frozen,
+        (v.orderdate, v.customerid, coalesce(v.totalamount, 0)) IS NOT DISTINCT FROM
+            (f.orderdate, f.customerid, coalesce(f.totalamount, 0)) AS is_final
+    FROM versions v JOIN {s.LOGGED_ORDERS} f ON f.orderid = v.orderid)
+SELECT refresh_days, count(*) FILTER (is_current) AS true_orders,
+    count(*) FILTER (is_frozen AND is_final) AS captured_orders,
+    count(*) FILTER (is_frozen AND NOT is_final) AS outdated_orders
+FROM compared GROUP BY ALL"""

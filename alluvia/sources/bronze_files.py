@@ -49,16 +49,17 @@ def on_days(first: date, last: date) -> Column:
     return day.between(first.isoformat(), last.isoformat())
 
 
-def modified_between(scan: DataFrame, after: datetime | None, until: datetime) -> DataFrame:
+def modified_between(scan: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
     """The rows of the files modified strictly after ``after`` and at or before ``until``.
 
     Spark settles this filter from the file listing, so other files are never opened. The new
     column ``modified_at`` is the file's time.
     """
     modified = F.col("_metadata.file_modification_time")
-    scan = scan.where(modified <= until.replace(tzinfo=timezone.utc))
     if after is not None:
         scan = scan.where(modified > after.replace(tzinfo=timezone.utc))
+    if until is not None:
+        scan = scan.where(modified <= until.replace(tzinfo=timezone.utc))
     return scan.withColumn("modified_at", to_utc(modified))
 
 

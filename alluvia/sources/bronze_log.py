@@ -35,8 +35,11 @@ _OTHER_TABLES = "_other"
 class BronzeSource(Protocol):
     """Decoded changes with a ``seq``, an ``event_timestamp`` and the attributes."""
 
-    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
-        """By entity, the changes that landed after ``after`` and by ``until``, with ``file_id``."""
+    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
+        """By entity, the changes that are due for a run, with ``file_id`` and ``landed_at``."""
+
+    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime | None:
+        """A time that every change which the run did not see will land after."""
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All changes as one stream, with the name of their ``entity``."""
@@ -67,8 +70,11 @@ class ChangeLog:
         log=unreadable/...
 
     Changes and unreadable payloads share one write, so the JSON is parsed once and both commit
-    together. A row has landed when its file was written. Files appear only when their job commits,
-    so beside a running bronze job follow :meth:`stream` rather than a cursor on :meth:`landed`.
+    together. The log has one writer at a time.
+
+    A row has landed when its file was written, but shows only once its job commits. A cursor set by
+    the clock could pass over such a file for good. So a run takes every new file that it can see,
+    and the cursor moves to the time of the newest.
     """
 
     spark: SparkSession
@@ -99,11 +105,15 @@ class ChangeLog:
         """The payloads that were set aside."""
         return self._part("unreadable").select("batch_id", "event_timestamp", "payload")
 
-    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
-        rows = modified_between(self._part("changes"), after, until)
-        rows = rows.withColumn("file_id", F.xxhash64("_metadata.file_path"))
+    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
+        rows = modified_between(self._part("changes"), after, until=None).withColumns(
+            {"file_id": F.xxhash64("_metadata.file_path"), "landed_at": F.col("modified_at")}
+        )
         return {entity: _of_entity(rows, entity) for entity in ENTITIES}
 
+    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime | None:
+        return last_landing
+
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         rows = files.stream_parquet(self.spark, _STORED, self.path, max_batch_bytes)
         return route(rows.where(F.col("log") == "changes"))
@@ -147,10 +157,10 @@ class EntityLogs:
             for entity in ENTITIES
         )
 
-    def landed(self, after: datetime | None, until: datetime) -> dict[Entity, DataFrame]:
+    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
         first_day = after.date() if after else date.min
-        in_folder = F.col("day").isNull() | on_days(first_day, until.date())
-        is_due = in_folder & in_range(F.col("landed_at"), after, until)
+        in_folder = F.col("day").isNull() | on_days(first_day, started_at.date())
+        is_due = in_folder & in_range(F.col("landed_at"), after, started_at)
         return {
             entity: files.read_parquet(self.spark, schema(entity.log_schema, DAY_FOLDERS), path)
             .where(is_due)
@@ -158,6 +168,9 @@ class EntityLogs:
             for entity, path in self.paths.items()
         }
 
+    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime:
+        return started_at
+
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         return stack(
             self.follow(entity, max_batch_bytes).withColumn("entity", F.lit(entity.name))

@@ -45,7 +45,8 @@ def _sorted(rows) -> list[tuple]:
 
 def _comparable(rows, names: list[str]) -> list[tuple]:
     def plain(name: str, value):
-        return json.dumps(json.loads(value), sort_keys=True) if name.endswith("_json") else value
+        is_json = name.endswith("_json") and value is not None
+        return json.dumps(json.loads(value), sort_keys=True) if is_json else value
 
     return _sorted(tuple(map(plain, names, row)) for row in rows)
 

@@ -67,13 +67,17 @@ EXPECTED = {
     audits.attribute_schema_drift: audits_sql.ATTRIBUTE_USAGE,
     audits.change_field_diff: audits_sql.FIELD_CHANGES,
     audits.change_chain_gaps: audits_sql.CHAIN_GAPS,
+    audits.net_changes: audits_sql.NET_CHANGES,
     audits.progress_cursor: audits_sql.RUN_PROGRESS,
     audits.cursor_gap_audit: audits_sql.MISSED_ROWS,
     audits.run_counts: audits_sql.COUNTS_PER_RUN,
+    audits.stale_overwrites: audits_sql.STALE_OVERWRITES,
+    audits.redundant_changes: audits_sql.REDUNDANT_CHANGES,
     audits.customer_reconciliation: audits_sql.CUSTOMER_DISAGREEMENTS,
     audits.order_quality_checks: audits_sql.BREACHES_PER_CHECK,
     audits.late_orders: audits_sql.LATE_ORDERS,
     audits.daily_sales_drift: audits_sql.DAILY_SALES_DRIFT,
+    audits.refresh_window_coverage: audits_sql.REFRESH_WINDOW_COVERAGE,
     history.orders_point_in_time: history_sql.ORDER_SNAPSHOTS,
     history.customer_history: history_sql.CUSTOMER_VERSIONS,
     history.product_price_history: history_sql.PRICE_CHANGES,

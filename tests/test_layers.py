@@ -1,5 +1,6 @@
 """What the bronze, silver and gold jobs promise beyond their rows: reports, refusals and reruns."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -87,7 +88,9 @@ class TestSilver:
     def test_runs_take_each_row_once_and_report(self, layer, product_log):
         logs = product_log((1, 1, -1, "P1", "a"), (2, 2, 0, "P1", "b"), (3, 3, 1, "P2", "c"))
         report = refresh_silver(layer, logs, NOON)
-        assert report["products"] == EntityCounts(2, records_read=2, first_seq=1, records_merged=1)
+        assert report["products"] == EntityCounts(
+            files_read=2, records_read=2, first_seq=1, last_landing=NOON, records_merged=1
+        )
         assert report["orders"] == EntityCounts()
         assert self.names(layer) == [("P1", "b")]
         assert [layer.read(each).schema for each in ENTITIES] == [e.silver_schema for e in ENTITIES]
@@ -116,6 +119,17 @@ class TestSilver:
         assert self.names(layer) == [("P1", "a")]
         assert rows_of(layer.keyless.read().select("seq")) == [(2,), (3,)]
 
+    def test_a_file_that_commits_during_a_run_is_taken_by_the_next(self, spark, tmp_path, layer):
+        log = ChangeLog(spark, str(tmp_path / "log"))
+        for seq, key in enumerate(("P1", "P2"), start=1):
+            earlier = set(data_files(log.path))
+            bronze.ingest(batches(spark, record(seq, "INSERT", PRODUCTS, key)), log)
+            # Both files were written long before the first run started.
+            for path in set(data_files(log.path)) - earlier:
+                os.utime(path, (seq, seq))
+            assert refresh_silver(layer, log, NOON + seq * HOUR)["products"].records_read == 1
+        assert self.names(layer) == [("P1", None), ("P2", None)]
+
     def test_a_damaged_cursor_stops_the_run(self, tmp_path, layer, product_log):
         layer.cursor.save(NOON - HOUR)
         (tmp_path / "silver/cursor/00000002.json").write_text("made-up damage")
@@ -125,6 +139,7 @@ class TestSilver:
     def test_a_rerun_of_the_first_load_undoes_nothing(self, spark, layer):
         snapshot = changes(spark, CUSTOMERS, *({"customerid": c, "name": "first"} for c in "AB"))
         snapshot = snapshot.select(*CUSTOMERS.source_schema.names)
+        layer.table(CUSTOMERS).ensure()
         for seq, name in ((5, "newest"), (4, "older")):
             delivered = batches(spark, record(seq, "MODIFY", CUSTOMERS, "A", Name=name))
             cursor = silver.bootstrap(layer, CUSTOMERS, snapshot, delivered, NOON)
