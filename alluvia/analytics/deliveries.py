@@ -66,7 +66,7 @@ def validate(batches: DataFrame) -> DataFrame:
     return (
         envelopes.unpack(batches.dropDuplicates(["batch_id"]), TEXT)
         .withColumns({"content": F.coalesce("record", "payload"), "record": record})
-        .select("*", *envelopes.record_columns(F.col("record"), "new_image"))
+        .select("*", *envelopes.record_columns(F.col("record"), new_image=IMAGE))
         .withColumn("reason", _rejection_reason())
         .withColumn("verdict", F.when(F.col("reason").isNull(), "passed").otherwise("rejected"))
         .select(*_VALIDATED.names)
@@ -170,7 +170,7 @@ def chain_gaps(batches: DataFrame) -> DataFrame:
     )
     return (
         KeyOrder(links, ["table_name", "item_key"], "seq")
-        .scan(links.distinct(), previous_seq=previous("seq"), expected=previous("after"))
+        .scan(links, distinct=True, previous_seq=previous("seq"), expected=previous("after"))
         .where(F.col("previous_seq").isNotNull() & differs("before", "expected"))
         .select("seq", "table_name", "item_key", "previous_seq")
     )
@@ -182,9 +182,9 @@ def net_changes(batches: DataFrame) -> DataFrame:
     An item that ends as it began, or that came and went, gives nothing. A reader that only needs
     the outcome applies these instead of the whole stream.
     """
-    old, new = F.col("old_image"), F.col("new_image")
+    new = F.col("new_image")
     is_delete = F.col("event_name") == DELETE_EVENT
-    is_write = F.col("event_name").isin(*WRITE_EVENTS) & new.startswith("{")
+    is_write = F.col("event_name").isin(*WRITE_EVENTS) & new.isNotNull()
     existed, remains = F.col("existed"), F.col("new_image_json").isNotNull()
     unchanged = F.equal_null(*(fingerprint(F.col(f"{side}_image_json")) for side in ("old", "new")))
     change_type = (
@@ -200,7 +200,7 @@ def net_changes(batches: DataFrame) -> DataFrame:
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.min_by(F.col("event_name") != "INSERT", "seq").alias("existed"),
-            F.min_by(F.when(old.startswith("{"), old), "seq").alias("old_image_json"),
+            F.min_by("old_image", "seq").alias("old_image_json"),
             F.max_by(F.when(is_write, new), "seq").alias("new_image_json"),
         )
         .withColumn("change_type", change_type)

@@ -24,8 +24,8 @@ def status_transitions(order_log: DataFrame) -> DataFrame:
     before it began; it then counts as instant.
     """
     order = KeyOrder(order_log, "orderid", "seq")
-    rows = order_log.select("orderid", "seq", "landed_at", "status").dropna().distinct()
-    steps = order.scan(rows, from_status=previous("status"))
+    rows = order_log.select("orderid", "seq", "landed_at", "status").dropna()
+    steps = order.scan(rows, distinct=True, from_status=previous("status"))
     entered = steps.where(differs("status", "from_status"))
     took = F.greatest(seconds_between(F.col("since"), F.col("landed_at")), F.lit(0))
     return (

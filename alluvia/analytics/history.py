@@ -22,8 +22,9 @@ from alluvia.sources.table import Table
 def version_history(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Each run of unchanged ``tracked`` values as one version, with its range of validity."""
     order = KeyOrder(log, key, "seq")
-    rows = log.select(key, "seq", "landed_at", F.struct(*tracked).alias("state")).distinct()
-    starts = order.scan(rows, earlier=previous("state")).where(differs("state", "earlier"))
+    rows = log.select(key, "seq", "landed_at", F.struct(*tracked).alias("state"))
+    steps = order.scan(rows, distinct=True, earlier=previous("state"))
+    starts = steps.where(differs("state", "earlier"))
     versions = order.scan(
         starts, number=position(), to_seq=following("seq"), valid_to=following("landed_at")
     )
@@ -46,7 +47,7 @@ def price_changes(product_log: DataFrame) -> DataFrame:
     ratio = F.try_divide("new_price", "old_price").alias("price_ratio")
     return (
         KeyOrder(product_log, "productid", "seq")
-        .scan(prices.distinct(), old_price=previous("new_price"))
+        .scan(prices, distinct=True, old_price=previous("new_price"))
         .where(differs("new_price", "old_price"))
         .select("productid", "seq", "changed_at", "old_price", "new_price", ratio)
     )
@@ -57,11 +58,11 @@ def stockout_episodes(product_log: DataFrame) -> DataFrame:
 
     The rows of a run and the row that ends it have the same number of in-stock rows before them.
     """
-    levels = product_log.select("productid", "seq", "landed_at", "stocklevel").dropna().distinct()
+    levels = product_log.select("productid", "seq", "landed_at", "stocklevel").dropna()
     out = out_of_stock(F.col("stocklevel"))
     return (
         KeyOrder(product_log, "productid", "seq")
-        .scan(levels, episode=running_sum((~out).cast("int"), before=True))
+        .scan(levels, distinct=True, episode=running_sum((~out).cast("int"), before=True))
         .groupBy("productid", "episode")
         .agg(
             F.min("seq").alias("start_seq"),

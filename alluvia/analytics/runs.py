@@ -98,7 +98,7 @@ def redundant_changes(log: DataFrame, entity: Entity) -> DataFrame:
     )
     return (
         KeyOrder(log, entity.key, "seq")
-        .scan(versions.distinct(), whole_before=previous("whole"), kept_before=previous("kept"))
+        .scan(versions, distinct=True, whole_before=previous("whole"), kept_before=previous("kept"))
         .groupBy(F.lit(entity.name).alias("entity"), "landed_date")
         .agg(
             F.count("*").alias("changes"),

@@ -15,12 +15,13 @@ from alluvia.lake import Cadence, Lake
 from alluvia.layers.bronze import run_bronze
 from alluvia.layers.gold import REFRESH_DAYS, run_gold
 from alluvia.layers.silver import Silver, refresh_silver
-from alluvia.model import CHANGE_BATCHES, CUSTOMERS, ENTITIES
+from alluvia.model import CUSTOMERS, ENTITIES
 from alluvia.plans.catalog import all_queries
 from alluvia.session import build_session
 from alluvia.sources.bronze_log import BronzeSource, ChangeLog, EntityLogs
 from alluvia.sources.cursor import Lookbacks
-from alluvia.sources.files import read_parquet, stream_parquet
+from alluvia.sources.envelopes import follow_batches
+from alluvia.sources.files import read_parquet
 from alluvia.streaming.layers import start_bronze, start_silver
 
 Arguments = argparse.Namespace
@@ -100,7 +101,7 @@ def _bronze(spark: SparkSession, args: Arguments):
 
 def _bronze_stream(spark: SparkSession, args: Arguments):
     """Land deliveries in the bronze log as they arrive."""
-    batches = stream_parquet(spark, CHANGE_BATCHES, args.batches, args.max_batch_bytes)
+    batches = follow_batches(spark, args.batches, args.max_batch_bytes)
     stream = start_bronze(batches, ChangeLog(spark, args.log), args.checkpoint, args.every)
     stream.awaitTermination()
 

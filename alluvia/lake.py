@@ -10,9 +10,10 @@ from alluvia.functions.times import utc_now
 from alluvia.layers.gold import REFRESH_DAYS, Gold, LeftOut, run_gold
 from alluvia.layers.silver import EntityCounts, Silver, refresh_silver
 from alluvia.layers.sql import SavedResult, run_statement
-from alluvia.model import CHANGE_BATCHES, CUSTOMERS, ENTITIES
+from alluvia.model import CUSTOMERS, ENTITIES
 from alluvia.sources.bronze_log import ChangeLog
-from alluvia.sources.files import read_parquet, stream_parquet
+from alluvia.sources.envelopes import follow_batches
+from alluvia.sources.files import read_parquet
 from alluvia.streaming.layers import Clock, start_bronze, start_gold, start_silver
 
 
@@ -131,5 +132,5 @@ class Lake:
         return run_statement(self.spark, self.views(layer), statement, output)
 
     def _start_bronze(self, batches_path: str, every: str | None) -> StreamingQuery:
-        batches = stream_parquet(self.spark, CHANGE_BATCHES, batches_path)
+        batches = follow_batches(self.spark, batches_path)
         return start_bronze(batches, self.bronze, f"{self.path}/bronze_checkpoint", every)

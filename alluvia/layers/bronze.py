@@ -1,7 +1,7 @@
 """Bronze: land delivered changes in an append-only log.
 
-Landing is one pass with no shuffle. It keeps repeats, since silver removes them anyway and the log
-should show what was really delivered.
+Landing is a single pass. It keeps repeats, since silver removes them anyway and the log should show
+what was really delivered.
 """
 
 import logging
@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from alluvia.functions.images import decode_image
 from alluvia.functions.times import iso_stamp, iso_text
-from alluvia.model import ALL_ATTRIBUTES, CHANGE_BATCHES, TEXT, schema
+from alluvia.model import ALL_ATTRIBUTES, TEXT, schema
 from alluvia.sources.bronze_log import TABLE_FOLDERS, ChangeLog, table_folders
-from alluvia.sources.envelopes import change_records, deliveries, is_unreadable, is_write
+from alluvia.sources.envelopes import (
+    change_records,
+    deliveries,
+    is_unreadable,
+    is_write,
+    read_batches,
+)
 from alluvia.sources.files import read_parquet
 
 ENVELOPE = schema(
@@ -67,7 +73,7 @@ def ingest(batches: DataFrame, change_log: ChangeLog) -> IngestReport:
 
 def run_bronze(spark: SparkSession, batches_path: str, log_path: str) -> IngestReport:
     """The bronze job: land the deliveries at ``batches_path`` in the log at ``log_path``."""
-    return ingest(read_parquet(spark, CHANGE_BATCHES, batches_path), ChangeLog(spark, log_path))
+    return ingest(read_batches(spark, batches_path), ChangeLog(spark, log_path))
 
 
 def to_envelopes(batches: DataFrame, processed_at: datetime) -> DataFrame:
@@ -77,7 +83,7 @@ def to_envelopes(batches: DataFrame, processed_at: datetime) -> DataFrame:
     """
     records = change_records(batches, keys=TEXT, new_image=TEXT)
     return (
-        records.where(is_write() & F.col("new_image").startswith("{"))
+        records.where(is_write())
         .withColumnsRenamed({"keys": "keys_json", "new_image": "new_image_json"})
         .withColumns(
             {

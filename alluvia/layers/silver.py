@@ -112,16 +112,9 @@ def change_columns(*entities: Entity) -> list[str]:
 
 
 def to_silver(
-    entity: Entity,
-    changes: DataFrame,
-    processed_at: datetime,
-    customers: DataFrame | None = None,
+    entity: Entity, rows: DataFrame, processed_at: datetime, customers: DataFrame | None = None
 ) -> DataFrame:
-    """Each key's latest change as silver stores it. Missing numbers become 0.
-
-    Orders need ``customers``. They are enriched after older versions are dropped, not before.
-    """
-    rows = latest_per_key(changes, entity.key)
+    """Changes as silver stores them. Missing numbers become 0, and orders need ``customers``."""
     if entity is ORDERS:
         rows = with_order_time(enrich_orders(rows, customers))
         rows = rows.withColumn("totalamount", or_zero("totalamount"))
@@ -132,17 +125,17 @@ def to_silver(
     return stamped.select(*_stored_schema(entity).names)
 
 
-def newer_than_stored(changes: DataFrame, table: Table) -> DataFrame:
-    """The changes whose ``seq`` is above that of their key's stored row, if it has one.
+def latest_unless_outdated(changes: DataFrame, table: Table) -> DataFrame:
+    """Each key's latest change, unless the key's stored row has that ``seq`` or a greater one.
 
     Only a stored row at least as new as the oldest change can stand in the way. That bound goes
     into the scan, so a batch of recent changes skips almost all of the table.
     """
     oldest = changes.agg(F.min("seq")).first()[0]
     rivals = table.read().where(F.col("seq") >= oldest)
-    stored = rivals.select(*table.key, F.col("seq").alias("stored_seq"))
     return (
-        hot_join(changes, stored, table.key, "left")
+        latest_per_key(changes, table.key)
+        .join(rivals.select(*table.key, F.col("seq").alias("stored_seq")), list(table.key), "left")
         .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
         .drop("stored_seq")
     )
@@ -166,8 +159,10 @@ def merge(
         customers = silver.table(CUSTOMERS).read(missing_ok=True)
     table = silver.table(entity)
     if newer_only and table.exists():
-        changes = newer_than_stored(changes, table)
-    return table.upsert(to_silver(entity, changes, processed_at, customers))
+        latest = latest_unless_outdated(changes, table)
+    else:
+        latest = latest_per_key(changes, entity.key)
+    return table.upsert(to_silver(entity, latest, processed_at, customers))
 
 
 def merge_order(has_live_customers: bool) -> tuple[Entity, ...]:

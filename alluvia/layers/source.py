@@ -51,7 +51,7 @@ def apply_status_updates(orders: DataFrame, requests: DataFrame) -> DataFrame:
     closes = (~is_open(F.col("new_status"))).cast("int")
     outcome = (
         KeyOrder(requests, "orderid", "update_id")
-        .scan(requests.distinct(), closings=running_sum(closes, before=True))
+        .scan(requests, distinct=True, closings=running_sum(closes, before=True))
         .where("closings = 0")
         .groupBy("orderid")
         .agg(F.max_by("new_status", "update_id").alias("new_status"), F.count("*").alias("applied"))
@@ -75,7 +75,7 @@ def apply_stock_changes(products: DataFrame, requests: DataFrame) -> DataFrame:
     requests = requests.select("update_id", "productid", "stock_change").dropna()
     walks = (
         KeyOrder(requests, "productid", "update_id")
-        .scan(requests.distinct(), so_far=running_sum("stock_change"))
+        .scan(requests, distinct=True, so_far=running_sum("stock_change"))
         .groupBy("productid")
         .agg(
             F.sum("stock_change").alias("net"),

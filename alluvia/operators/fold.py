@@ -30,7 +30,7 @@ def fold_in_order(
     maximum where the rule allows it; this is for rules, like rounding, that do not.
     """
     steps = steps.select(key, order, "step")
-    numbered = KeyOrder(steps, key, order).scan(steps.distinct(), place=position())
+    numbered = KeyOrder(steps, key, order).scan(steps, distinct=True, place=position())
     chunks = checkpointed(
         numbered.groupBy(key, F.floor((F.col("place") - 1) / chunk_steps).alias("chunk")).agg(
             F.sort_array(F.collect_list(F.struct("place", "step")))["step"].alias("run"),

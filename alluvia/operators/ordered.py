@@ -19,7 +19,7 @@ from alluvia.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never cut.
 MIN_SLICE_ROWS = "spark.alluvia.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_MIN_SLICE_ROWS = "20000"
 _SLICES_PER_PARTITION = 2
 _SAMPLES_PER_SLICE = 32
 
@@ -110,70 +110,78 @@ class KeyOrder:
 
     def __init__(self, rows: DataFrame, keys: Names, order: Names):
         self._keys, self._order = as_list(keys), as_list(order)
-        self._group = F.xxhash64(F.lit(0), *self._keys)
-        self._place = F.struct(self._group.alias("_group"), *self._order)
-        self._slice = self._plan_slices(rows)
-
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """``rows`` with the given running values as new columns."""
-        if self._slice is None:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            nothing = F.lit(None)
-            return rows.withColumns(
-                {name: run.combined(run.inside(window), nothing) for name, run in columns.items()}
-            )
-
-        sliced = rows.withColumn("_slice", self._slice)
-        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        part = F.struct(*self._keys, "_slice").alias("_part")
-        inside = sliced.select(
-            "*", part, *(run.inside(window).alias(name) for name, run in columns.items())
-        )
-        # One row per slice of a cut key: a few per shuffle partition, whatever the data's size.
-        carries = F.broadcast(self._carries(sliced, part, columns))
-        values = (
-            run.combined(F.col(name), F.col("_carried")[name]).alias(name)
-            for name, run in columns.items()
-        )
-        return inside.join(carries, "_part", "left").select(*rows.columns, *values)
-
-    def _carries(self, sliced: DataFrame, part: Column, columns: dict[str, Running]) -> DataFrame:
+        group = F.xxhash64(F.lit(0), *self._keys)
+        self._place = F.struct(group.alias("_group"), *self._order)
+        places = rows.select(self._place.alias("place"))
+        groups, self._cuts = _choose_cuts(places)
+
+        listed = F.lit("[" + ",".join(self._cuts) + "]")
+        points = F.from_json(listed, ArrayType(places.schema["place"].dataType))
+        self._is_cut = group.isin(groups)
+        self._slice = F.when(self._is_cut, _count_up_to(self._place, points, len(self._cuts)))
+
+    def scan(self, rows: DataFrame, *, distinct: bool = False, **columns: Running) -> DataFrame:
+        """``rows`` with the given running values as new columns. ``distinct`` drops copies."""
+        partition = [*self._keys, "_slice"] if self._cuts else self._keys
+        sliced = rows.withColumn("_slice", self._slice) if self._cuts else rows
+        if distinct:
+            sliced = self._without_copies(sliced, partition)
+
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        scanned = sliced.withColumns({name: run.inside(window) for name, run in columns.items()})
+        if self._cuts:
+            # One row per slice of a cut key: a few per shuffle partition, whatever the data's size.
+            carries = F.broadcast(self._carries(sliced, columns))
+            scanned = scanned.withColumn("_part", F.struct(*partition))
+            scanned = scanned.join(carries, "_part", "left")
+
+        def value(name: str) -> Column:
+            carried = F.col("_carried")[name] if self._cuts else F.lit(None)
+            return columns[name].combined(F.col(name), carried).alias(name)
+
+        return scanned.select(*rows.columns, *map(value, columns))
+
+    def _without_copies(self, rows: DataFrame, partition: list[str]) -> DataFrame:
+        # Copies can wait for the window's shuffle, unless a repeated cut shows a slice of them.
+        if partition and len(set(self._cuts)) == len(self._cuts):
+            rows = rows.repartition(*partition)
+        return rows.distinct()
+
+    def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         carried = (run.carried(F.col(name), slices).alias(name) for name, run in columns.items())
         return (
-            sliced.where(F.col("_slice").isNotNull())
+            sliced.where(self._is_cut)
             .groupBy(*self._keys, "_slice")
             .agg(*(run.summary(self._place).alias(name) for name, run in columns.items()))
-            .select(part, F.struct(*carried).alias("_carried"))
+            .select(F.struct(*self._keys, "_slice"), F.struct(*carried))
+            .toDF("_part", "_carried")
         )
 
-    def _plan_slices(self, rows: DataFrame) -> Column | None:
-        """A row's slice number, null unless its key is cut; None if no key needs cutting."""
-        spark = rows.sparkSession
-        slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        total = rows.count()
-        slice_rows = max(least_rows, total // slices)
-        if total <= slice_rows:
-            return None
-
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(self._place.alias("place")).sample(stride / slice_rows, seed=0)
-        points = F.filter("places", lambda _, index: (index > 0) & (index % stride == 0))
-        cuts = (
-            sample.groupBy("place._group")
-            .agg(F.sort_array(F.collect_list("place")).alias("places"))
-            .select("_group", F.explode(points).alias("cut"))
-            .select("_group", F.to_json("cut").alias("cut"))
-            .collect()
-        )
-        if not cuts:
-            return None
 
-        text = "[" + ",".join(row["cut"] for row in cuts) + "]"
-        ordered = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema[0].dataType)))
-        is_cut = self._group.isin(sorted({row["_group"] for row in cuts}))
-        return F.when(is_cut, _count_up_to(self._place, ordered, len(cuts)))
+def _choose_cuts(places: DataFrame) -> tuple[list[int], list[str]]:
+    """The groups that are too large for a task, and the ascending places to cut at, as JSON.
+
+    The sample has a few dozen rows per slice, and there are a few slices per shuffle partition.
+    """
+    spark = places.sparkSession
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    total = places.count()
+    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)), total // slices)
+    if total <= slice_rows:
+        return [], []
+
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    points = F.filter("places", lambda _, index: (index > 0) & (index % stride == 0))
+    found = (
+        places.sample(stride / slice_rows, seed=0)
+        .groupBy("place._group")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .where(F.size("places") > stride)
+        .select("_group", F.transform(points, lambda point: F.to_json(point)))
+    )
+    cuts = dict(sorted(found.collect()))
+    return list(cuts), [cut for group in cuts for cut in cuts[group]]
 
 
 def _count_up_to(value: Column, ordered: Column, length: int) -> Column:

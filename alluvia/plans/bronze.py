@@ -30,7 +30,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as a checkpointed stream, and read the log back."""
     folder = new_folder(spark, "bronze")
     log = ChangeLog(spark, f"{folder}/log")
-    batches = Shop(spark, data_dir).stream("change_batches")
+    batches = Shop(spark, data_dir).follow_batches()
     start_bronze(batches, log, f"{folder}/checkpoint").awaitTermination()
     return log.read().withColumn("productids", comma_list("productids"))
 

@@ -13,7 +13,7 @@ from alluvia.layers.gold import Gold
 from alluvia.layers.silver import Silver, merge, to_silver
 from alluvia.layers.sql import run_statement
 from alluvia.model import ENTITIES, ORDERS, PRODUCTS
-from alluvia.operators.versions import stack, upsert
+from alluvia.operators.versions import latest_per_key, stack, upsert
 from alluvia.plans import dates
 from alluvia.session import side_by_side
 from alluvia.sources.scratch import new_folder
@@ -41,7 +41,8 @@ def _all_gold_rows(gold: Gold) -> DataFrame:
 
 
 def _logged_orders(shop: Shop, seen: Column | str = "true") -> DataFrame:
-    return to_silver(ORDERS, shop.log(ORDERS).where(seen), dates.FINAL_RUN, shop.live_customers())
+    latest = latest_per_key(shop.log(ORDERS).where(seen), ORDERS.key)
+    return to_silver(ORDERS, latest, dates.FINAL_RUN, shop.live_customers())
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

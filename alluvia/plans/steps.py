@@ -125,7 +125,7 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each folder after the bronze stream has run and been restarted; nothing lands twice."""
     folder = new_folder(spark, "bronze")
     log = ChangeLog(spark, f"{folder}/log")
-    batches = Shop(spark, data_dir).stream("change_batches")
+    batches = Shop(spark, data_dir).follow_batches()
     for _ in range(2):
         start_bronze(batches, log, f"{folder}/checkpoint").awaitTermination()
     return _records_per_folder(log)
@@ -151,7 +151,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_batch(shop: Shop, entity: Entity) -> DataFrame:
-    rows = silver.to_silver(entity, shop.log(entity), dates.FINAL_RUN, shop.live_customers())
+    rows = silver.to_silver(entity, shop.latest(entity), dates.FINAL_RUN, shop.live_customers())
     return rows.select(*entity.silver_schema.names)
 
 
@@ -193,7 +193,7 @@ def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built by streams from the deliveries alone, with no live customer table at hand."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    batches = Shop(spark, data_dir).stream("change_batches")
+    batches = Shop(spark, data_dir).follow_batches()
     start_bronze(batches, lake.bronze, f"{lake.path}/checkpoint").awaitTermination()
     start_silver(lake.bronze.stream(), lake.silver).awaitTermination()
     return all_silver_rows(lake.silver).drop("event_timestamp", "processing_timestamp")

@@ -37,7 +37,7 @@ def stream_change_dedup(
 ) -> DataFrame:
     """Every delivered change exactly once, however often and however late it came again."""
     job = UniqueChanges(spark, path or new_folder(spark, "unique-changes"))
-    changes = _run(job, Shop(spark, data_dir).stream("change_batches"), every)
+    changes = _run(job, Shop(spark, data_dir).follow_batches(), every)
     return changes.select("seq", "event_name", "table_name", "item_key")
 
 

@@ -1,20 +1,46 @@
-"""Unpacking deliveries into change records.
+"""Reading deliveries, and unpacking them into change records.
 
-A delivery's payload is readable if all of it is a JSON object with a ``Records`` array. The
-functions here are plain projections, so they serve batches and streams alike.
+A delivery's payload is readable if all of it is a JSON object with a ``Records`` array.
+Unpacking is a plain projection, so it serves batches and streams alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alluvia.functions.documents import parse_object
 from alluvia.functions.images import IMAGE, source_table_name
-from alluvia.model import LONG, TEXT, WRITE_EVENTS, schema
+from alluvia.model import CHANGE_BATCHES, LONG, TEXT, WRITE_EVENTS, schema
+from alluvia.sources import files
 
 # The parts of a change: our column names, and the field names of the change format.
 _PARTS = {"keys": "Keys", "new_image": "NewImage", "old_image": "OldImage"}
 
+_LEAST_TASK_BYTES = 64 * 1024
+_MOST_TASK_BYTES = 2 * 1024 * 1024
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    return _spread(files.read_parquet(spark, CHANGE_BATCHES, path), path)
+
+
+def follow_batches(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The deliveries at ``path`` as a stream."""
+    return _spread(files.stream_parquet(spark, CHANGE_BATCHES, path, max_batch_bytes), path)
+
+
+def _spread(batches: DataFrame, path: str) -> DataFrame:
+    """Share out a lone small file, whose JSON is far more work than Spark takes its size to be.
+
+    Each task gets a stretch of time, so that it writes to few day folders.
+    """
+    spark = batches.sparkSession
+    size = files.size_in_bytes(spark, path) if files.is_file(spark, path) else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks < 2 or size > tasks * _MOST_TASK_BYTES:
+        return batches
+    return batches.repartitionByRange(tasks, "received_at", "batch_id")
+
 
 def record_schema(**parts: T.DataType) -> T.StructType:
     """A change record with the named parts, each either an ``IMAGE`` or JSON ``TEXT``."""
@@ -22,13 +48,18 @@ def record_schema(**parts: T.DataType) -> T.StructType:
     return schema(seq=LONG, eventName=TEXT, eventSourceARN=TEXT, dynamodb=change)
 
 
-def record_columns(record: Column, *parts: str) -> list[Column]:
-    """``seq``, ``event_name``, ``table_name`` and the named parts of a parsed record."""
+def record_columns(record: Column, **parts: T.DataType) -> list[Column]:
+    """``seq``, ``event_name``, ``table_name`` and the parts, each null unless it is an object."""
+
+    def part(name: str) -> Column:
+        value = record["dynamodb"][_PARTS[name]]
+        return (F.when(value.startswith("{"), value) if parts[name] == TEXT else value).alias(name)
+
     return [
         record["seq"].alias("seq"),
         record["eventName"].alias("event_name"),
         source_table_name(record["eventSourceARN"]).alias("table_name"),
-        *(record["dynamodb"][_PARTS[name]].alias(name) for name in parts),
+        *map(part, parts),
     ]
 
 
@@ -66,7 +97,7 @@ def deliveries(batches: DataFrame, **parts: T.DataType) -> DataFrame:
     """
     parts = parts or {"new_image": IMAGE}
     unpacked = unpack(batches, record_schema(**parts))
-    return unpacked.select("*", *record_columns(F.col("record"), *parts)).drop("record")
+    return unpacked.select("*", *record_columns(F.col("record"), **parts)).drop("record")
 
 
 def change_records(batches: DataFrame, **parts: T.DataType) -> DataFrame:

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alluvia.session import default_setting
 from alluvia.sources.files import read_parquet
 
+# Without it Spark neither merges the small partitions of a cached result nor splits its hot ones.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -51,7 +55,8 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block of actions. Lost parts are recomputed."""
-    rows.persist()
+    with default_setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

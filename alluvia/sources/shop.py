@@ -9,7 +9,8 @@ from alluvia import model
 from alluvia.model import CUSTOMERS, ENTITIES, Entity
 from alluvia.operators.versions import current_state, latest_per_key
 from alluvia.sources.bronze_log import EntityLogs
-from alluvia.sources.files import read_parquet, stream_parquet
+from alluvia.sources.envelopes import follow_batches, read_batches
+from alluvia.sources.files import read_parquet
 
 TABLES: dict[str, StructType] = {
     "change_batches": model.CHANGE_BATCHES,
@@ -39,15 +40,15 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, TABLES[name], self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, TABLES[name], self.path(name))
-
     @property
     def logs(self) -> EntityLogs:
         return EntityLogs(self.spark, {each: self.path(f"bronze_{each.name}") for each in ENTITIES})
 
     def batches(self) -> DataFrame:
-        return self.table("change_batches")
+        return read_batches(self.spark, self.path("change_batches"))
+
+    def follow_batches(self) -> DataFrame:
+        return follow_batches(self.spark, self.path("change_batches"))
 
     def live_customers(self) -> DataFrame:
         return self.table("source_customers")

@@ -39,13 +39,17 @@ class DailySalesStream(StreamJob):
         rows = changes.select("orderid", "seq", "customerid", "orderdate", "totalamount")
         return rows.writeStream
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        latest = with_order_time(enrich_orders(latest_per_key(rows, "orderid"), self.customers()))
+        shares = {"region": F.col("customer_region"), "amount": money("totalamount")}
+        return latest.withColumns(shares).select(*_ORDERS.names)
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         orders = self.table("orders", _ORDERS, "orderid", batch=batch)
         buyers = self.table("buyers", _BUYERS, *_BUYER.names, batch=batch)
         daily = self.table("daily", _DAILY, batch=batch)
         with (
-            cached(self._contributions(rows)) as latest,
-            cached(_with_earlier(latest, orders)) as accepted,
+            cached(_with_earlier(rows, orders)) as accepted,
             cached(_net_by_buyer(accepted)) as net,
             cached(_with_order_counts(net, buyers)) as counted,
         ):
@@ -64,11 +68,6 @@ class DailySalesStream(StreamJob):
             "unique_customers",
         )
 
-    def _contributions(self, rows: DataFrame) -> DataFrame:
-        latest = with_order_time(enrich_orders(latest_per_key(rows, "orderid"), self.customers()))
-        shares = {"region": F.col("customer_region"), "amount": money("totalamount")}
-        return latest.withColumns(shares).select(*_ORDERS.names)
-
 
 def _with_earlier(latest: DataFrame, orders: Table) -> DataFrame:
     """The orders that are newer than the state, each with its ``earlier`` contribution."""

@@ -34,15 +34,18 @@ class DoubleOrders(StreamJob):
     within: timedelta = timedelta(minutes=10)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
+        inserts = changes.where(F.col("event_name") == "INSERT")
+        return inserts.select("orderid", "seq", "customerid", "orderdate", "productids").writeStream
+
+    def condense(self, rows: DataFrame) -> DataFrame:
         products = id_set("productids")
         counts = is_filled("customerid") & (F.size(products) > 0)
         return (
-            changes.where(F.col("event_name") == "INSERT")
+            earliest_per_key(rows, "orderid")
             .withColumn("basket", F.unhex(F.sha2(F.to_json(products), 256)))
             .withColumn("ordered_at", F.when(counts, parse_time("orderdate")))
             .withColumn("slot", ceil_time(F.col("ordered_at"), self.within))
             .select(*_ORDERS.names)
-            .writeStream
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
@@ -89,9 +92,8 @@ class DoubleOrders(StreamJob):
         return self.table("suspects", _SUSPECTS, "orderid", batch=batch)
 
 
-def _new_or_earlier(rows: DataFrame, state: Table) -> DataFrame:
+def _new_or_earlier(first: DataFrame, state: Table) -> DataFrame:
     """The inserts that now define their order, with the ``former_cell`` of any they displace."""
-    first = earliest_per_key(rows, "orderid")
     known = state.lookup(first).select(
         "orderid", F.col("seq").alias("former_seq"), F.struct(*_CELL).alias("former_cell")
     )

@@ -13,6 +13,7 @@ from alluvia.layers.bronze import decode_batches
 from alluvia.layers.gold import REFRESH_DAYS, Gold, run_gold
 from alluvia.layers.silver import Silver, change_columns, merge, merge_order, set_aside_keyless
 from alluvia.model import ENTITIES
+from alluvia.operators.versions import latest_per_key
 from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import ChangeLog
 from alluvia.streaming.runner import start, start_batches
@@ -40,21 +41,28 @@ def start_silver(
     of arrival make no difference. ``customers`` is asked for the live customers at every batch.
     Changes without a key are set aside rather than allowed to block the stream.
     """
-    key = F.coalesce(*(F.when(F.col("entity") == each.name, F.col(each.key)) for each in ENTITIES))
 
     def apply(rows: DataFrame, _batch: str) -> None:
         now, live = clock(), customers()
-        found = {tuple(row) for row in rows.select("entity", is_filled(key)).distinct().collect()}
+        found = {tuple(row) for row in rows.select("entity", "has_key").distinct().collect()}
         for entity in merge_order(has_live_customers=live is not None):
             own = rows.where(F.col("entity") == entity.name)
             if (entity.name, False) in found:
                 set_aside_keyless(silver, entity, own)
             if (entity.name, True) in found:
-                merge(silver, entity, own.where(is_filled(entity.key)), now, live, newer_only=True)
+                merge(silver, entity, own.where("has_key"), now, live, newer_only=True)
 
     side_by_side(silver.spark, lambda entity: silver.table(entity).ensure(), ENTITIES)
-    needed = changes.select("entity", *change_columns(*ENTITIES))
-    return start_batches(needed.writeStream, apply, f"{silver.path}/checkpoint", every)
+    writer = changes.select("entity", *change_columns(*ENTITIES)).writeStream
+    return start_batches(writer, _latest_changes, apply, f"{silver.path}/checkpoint", every)
+
+
+def _latest_changes(rows: DataFrame) -> DataFrame:
+    """The latest change of each entity's keys, and every distinct change that lacks one."""
+    key = F.coalesce(*(F.when(F.col("entity") == each.name, F.col(each.key)) for each in ENTITIES))
+    identity = {"key": key, "keyless_seq": F.when(~is_filled(key), F.col("seq"))}
+    latest = latest_per_key(rows.withColumns(identity), [*identity, "entity"])
+    return latest.withColumn("has_key", is_filled("key")).drop(*identity)
 
 
 def start_gold(

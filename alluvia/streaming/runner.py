@@ -1,14 +1,14 @@
 """Starting streams, and the frame for jobs that keep their state in tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from alluvia.session import default_setting
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 
@@ -24,16 +24,17 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 def start_batches(
     writer: DataStreamWriter,
+    condense: Callable[[DataFrame], DataFrame],
     apply: Callable[[DataFrame, str], None],
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch that has rows, and a name that its replay gets too."""
+    """Condense each micro-batch once, and ``apply`` it under a name that its replay gets too."""
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def handle(micro_batch: DataFrame, number: int) -> None:
         # Batch numbers start over with a new checkpoint; the query's id tells the two apart.
-        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
+        query = micro_batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(condense(micro_batch)) as rows:
             # Spark commits its own state only for a batch that was computed in full. Counting sees
             # to that even in a replay, which may skip every write.
             if rows.count():
@@ -42,47 +43,36 @@ def start_batches(
     return start(writer.foreachBatch(handle), checkpoint, every)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep state in RocksDB, unless the session names a store.
-
-    Spark's default store holds all state on the executors' heaps.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming job whose progress, state and result all live in the folder ``path``.
 
-    State that is a plain aggregate is left to Spark's state store. The rest is kept in tables, not
-    in per-key callbacks: a micro-batch can then use the same pre-aggregating, key-splitting
-    operators as a batch job, and no row passes through Python. Each table is opened for the batch
-    at hand, so a batch that is replayed after a failure sees the state it saw the first time and
-    writes only what is missing.
+    State that is a plain aggregate is left to Spark's state store, in RocksDB rather than on the
+    heap. The rest is kept in tables, not in per-key callbacks: a micro-batch can then use the same
+    pre-aggregating, key-splitting operators as a batch job, and no row passes through Python. Each
+    table is opened for the batch at hand, so a batch that is replayed after a failure sees the
+    state it saw the first time and writes only what is missing.
     """
 
     spark: SparkSession
     path: str
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _state_on_disk(self.spark):
-            return start_batches(self.writer(changes), self.apply, f"{self.path}/checkpoint", every)
+        checkpoint = f"{self.path}/checkpoint"
+        with default_setting(changes.sparkSession, _STATE_STORE, _ROCKSDB):
+            return start_batches(self.writer(changes), self.condense, self.apply, checkpoint, every)
 
     @abstractmethod
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """The stream, cut down to what :meth:`apply` needs."""
+        """The stream, cut down to what the job needs."""
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """What is worth keeping of a micro-batch, decided without looking at the state."""
+        return rows
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """Fold one micro-batch into the state and the result."""
+        """Fold one condensed micro-batch, which has rows, into the state and the result."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -47,7 +47,8 @@ class StockAlerts(StreamJob):
         products = rows.select("productid").distinct()
         stored = state.lookup(products).select("productid", version.alias("stored"))
         ordered = KeyOrder(rows, "productid", ["landed_at", "seq"]).scan(
-            rows.distinct().withColumn("status", stock_status(F.col("stocklevel"))),
+            rows.withColumn("status", stock_status(F.col("stocklevel"))),
+            distinct=True,
             in_batch=running_max(version, before=True),
         )
         before = F.greatest("in_batch", "stored")

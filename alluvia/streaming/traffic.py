@@ -39,11 +39,14 @@ class UniqueChanges(StreamJob):
         named = {"table_name": or_blank("table_name"), "item_key": item_key(F.col("keys"))}
         return records.withColumns(named).select(*_CHANGES.names).writeStream
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return earliest_per_key(rows, "seq", "received_at")
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         log = self.table("changes", _CHANGES, batch=batch)
         least, greatest = rows.agg(F.min("seq"), F.max("seq")).first()
         seen = log.read(missing_ok=True).where(F.col("seq").between(least, greatest)).select("seq")
-        log.append(earliest_per_key(rows, "seq", "received_at").join(seen, "seq", "left_anti"))
+        log.append(rows.join(seen, "seq", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.table("changes", _CHANGES).read(missing_ok=True)

@@ -302,6 +302,13 @@ def test_every_record_is_either_passed_or_rejected(spark, tmp_path, awkward_shop
     assert all(f'"seq":{row.seq}' in row.content for row in records.collect())
 
 
+def test_an_image_that_is_no_object_counts_as_missing(spark):
+    first, second = (record(seq, "INSERT", ORDERS, "O") for seq in (1, 2))
+    assert deliveries.chain_gaps(batches(spark, first, second)).count() == 1
+    first["dynamodb"]["NewImage"] = "text"
+    assert deliveries.chain_gaps(batches(spark, first, second)).count() == 0
+
+
 def test_failing_orders_are_stored_with_their_checks(spark, tmp_path):
     sound = {
         "orderid": "sound",

@@ -139,7 +139,7 @@ def test_bronze_stream_resumes_without_loss_or_doubles(spark, tmp_path):
     log, checkpoint = ChangeLog(spark, str(tmp_path / "log")), tmp_path / "checkpoint"
 
     def drain() -> None:
-        batches = Shop(spark, feed.folder).stream(BATCHES)
+        batches = Shop(spark, feed.folder).follow_batches()
         start_bronze(batches, log, str(checkpoint)).awaitTermination()
 
     feed.add(BATCHES, [delivery(-1, record(1, "REMOVE", ORDERS, "O1"))])
