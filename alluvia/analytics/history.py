@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import STOCK_STATUSES, money, out_of_stock, stock_status, whole_units
 from alluvia.functions.text import differs
+from alluvia.functions.times import midnight_after, moment
 from alluvia.layers.measures import HORIZON_DAYS, dated_orders
 from alluvia.model import DATE, LONG, OPEN_STATUSES, Entity, schema
 from alluvia.operators.ordered import KeyOrder, following, position, previous, running_sum
@@ -81,14 +82,15 @@ def snapshots(log: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
 
     A row is shuffled once and only then copied into the snapshots that show it.
     """
-    calendar = F.lit(sorted(set(days)))
-    first_seen = F.get(F.filter(calendar, lambda day: day >= F.col("landed_at").cast("date")), 0)
+    days = sorted(set(days))
+    landed = F.col("landed_at")
+    first_seen = F.coalesce(*(F.when(landed < moment(midnight_after(day)), day) for day in days))
     versions = log.withColumn("from_day", first_seen).where(F.col("from_day").isNotNull())
 
     def shows(day: Column) -> Column:
         return (day >= F.col("from_day")) & (F.col("to_day").isNull() | (day < F.col("to_day")))
 
-    shown_on = F.explode(F.filter(calendar, shows)).alias("snapshot_date")
+    shown_on = F.explode(F.filter(F.lit(days), shows)).alias("snapshot_date")
     return spells(versions, key).select(shown_on, *log.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import or_zero
-from alluvia.functions.text import entries, is_filled, or_blank
+from alluvia.functions.text import is_filled, or_blank
 from alluvia.functions.times import moment, parse_time
 from alluvia.learning.logistic import WEIGHTS, LogisticModel, quality, quality_table
 from alluvia.model import TEXT, schema
@@ -26,7 +26,12 @@ _NIGHT_ENDS_AT = 7
 def openings(order_log: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order as first inserted, with customer details and whether it ended ``cancelled``."""
     opening = F.struct(
-        "landed_at", "customerid", "orderdate", "totalamount", "productids", "shippingaddress"
+        "landed_at",
+        "customerid",
+        "orderdate",
+        "totalamount",
+        or_zero(F.array_size("productids")).alias("items"),
+        is_filled("shippingaddress").alias("has_address"),
     )
     insert_seq = F.when(F.col("event_name") == "INSERT", F.col("seq"))
     orders = (
@@ -48,9 +53,9 @@ def _features() -> dict[str, Column]:
     return {
         "log_amount": F.log1p(amount),
         "no_amount": amount == 0,
-        "log_items": F.log1p(F.size(entries("productids"))),
+        "log_items": F.log1p("items"),
         "at_night": (F.hour(parse_time("orderdate")) < _NIGHT_ENDS_AT).eqNullSafe(True),
-        "no_address": ~is_filled("shippingaddress"),
+        "no_address": ~F.col("has_address"),
         "unreachable": F.col("reachable").eqNullSafe(False),
         "region_effect": or_zero("region_effect"),
     }

@@ -12,7 +12,7 @@ from alluvia.functions.times import ceil_time, parse_time, seconds_between
 from alluvia.model import BYTES, LONG, TEXT, TIME, schema
 from alluvia.operators.joins import hot_join
 from alluvia.operators.ordered import KeyOrder, previous
-from alluvia.operators.versions import earliest_per_key, upsert
+from alluvia.operators.versions import earliest_per_key
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 from alluvia.streaming.runner import StreamJob
@@ -52,10 +52,9 @@ class DoubleOrders(StreamJob):
         state = self.table("orders", _ORDERS, "orderid", batch=batch)
         suspects = self._suspects(batch)
         with cached(_new_or_earlier(rows, state)) as changed:
-            orders = upsert(state.read(missing_ok=True), changed.select(*_ORDERS.names), "orderid")
-            with cached(hot_join(orders, self._cells_around(changed), _CELL)) as nearby:
+            with cached(self._with_neighbours(changed, state.read(missing_ok=True))) as nearby:
                 listed = suspects.lookup(nearby).select("orderid", F.lit(True).alias("listed"))
-                verdicts = self._judge(nearby).join(listed, "orderid", "left")
+                verdicts = self._pair_up(nearby).join(listed, "orderid", "left")
                 suspects.upsert(verdicts.where("listed OR previous_orderid IS NOT NULL"))
             state.upsert(changed)
 
@@ -63,6 +62,13 @@ class DoubleOrders(StreamJob):
         # An order that was cleared keeps a row without a previous order.
         return self._suspects().read(missing_ok=True).where(F.col("previous_orderid").isNotNull())
 
+    def _with_neighbours(self, changed: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changed orders that count, and the unchanged ones in the cells around them."""
+        around = hot_join(stored, self._cells_around(changed), _CELL)
+        counting = changed.where(F.col("slot").isNotNull()).withColumn("due", F.lit(True))
+        unchanged = around.join(changed, "orderid", "left_anti")
+        return unchanged.unionByName(counting.select(*unchanged.columns))
+
     def _cells_around(self, changed: DataFrame) -> DataFrame:
         """The slots that are ``due`` for another look, and the slot before each as context."""
         step = F.col("step")
@@ -75,7 +81,7 @@ class DoubleOrders(StreamJob):
             .agg(F.max(step >= 0).alias("due"))
         )
 
-    def _judge(self, nearby: DataFrame) -> DataFrame:
+    def _pair_up(self, nearby: DataFrame) -> DataFrame:
         paired = KeyOrder(nearby, ["customerid", "basket"], ["ordered_at", "orderid"]).scan(
             nearby, earlier_id=previous("orderid"), earlier_at=previous("ordered_at")
         )

@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with clock changes, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -1,9 +1,12 @@
 """Every ready-to-run query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from alluvia.plans import baskets, bronze, customers, gold, history, silver, source, streams
+from alluvia.operators.ordered import MIN_SLICE_ROWS
 from alluvia.plans.catalog import all_queries
+from alluvia.session import default_setting
 from tests.compare import assert_matches_sql
 from tests.expected import EXPECTED
 
@@ -19,21 +22,6 @@ ESTIMATES_AND_MODELS = {
     "product_category_prediction",
 }
 
-# Queries that loop, divide by a count, or owe rows even without input.
-SENSITIVE_TO_EMPTY_INPUT = [
-    baskets.product_rank,
-    bronze.bronze_compaction,
-    bronze.bronze_ingest,
-    customers.linked_customers,
-    gold.changes_to_gold,
-    gold.scheduled_layers,
-    history.inventory_history,
-    history.key_metrics_history,
-    silver.silver_restart,
-    source.reprice_products,
-    streams.stream_oversold_orders,
-]
-
 
 def _name(query) -> str:
     return query.__name__
@@ -43,16 +31,37 @@ def test_only_estimates_and_models_lack_sql():
     assert set(all_queries()) - set(map(_name, EXPECTED)) == ESTIMATES_AND_MODELS
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=_name)
-def test_on_the_sample_shop(spark, small_shop, query):
-    assert assert_matches_sql(query(spark, small_shop), EXPECTED[query], small_shop) > 0
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Start each comparison that the class will ask for, a few at a time to keep the cores busy."""
+    folder = request.getfixturevalue(request.cls.shop)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+
+    def compare(query) -> int:
+        return assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    with default_setting(spark, MIN_SLICE_ROWS, request.cls.min_slice_rows):
+        pool = ThreadPoolExecutor(4)
+        queries = (item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(compare, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleShop:
+    shop, min_slice_rows = "small_shop", "20000"
+
+    @pytest.mark.parametrize("query", EXPECTED, ids=_name)
+    def test_query(self, comparisons, query):
+        assert comparisons[query].result() > 0
+
 
+class TestOnAwkwardRowsWithHotKeysSliced(TestOnTheSampleShop):
+    shop, min_slice_rows = "awkward_shop", "4"
 
-@pytest.mark.parametrize("query", EXPECTED, ids=_name)
-def test_on_awkward_rows_with_hot_keys_sliced(spark, awkward_shop, tiny_slices, query):
-    assert assert_matches_sql(query(spark, awkward_shop), EXPECTED[query], awkward_shop) > 0
 
+class TestOnEmptyTables:
+    shop, min_slice_rows = "empty_shop", "20000"
 
-@pytest.mark.parametrize("query", SENSITIVE_TO_EMPTY_INPUT, ids=_name)
-def test_on_empty_tables(spark, empty_shop, query):
-    assert_matches_sql(query(spark, empty_shop), EXPECTED[query], empty_shop)
+    @pytest.mark.parametrize("query", EXPECTED, ids=_name)
+    def test_query(self, comparisons, query):
+        comparisons[query].result()
