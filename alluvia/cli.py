@@ -7,21 +7,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from alluvia.functions.times import utc_now
 from alluvia.lake import Cadence, Lake
 from alluvia.layers.bronze import run_bronze
 from alluvia.layers.gold import REFRESH_DAYS, run_gold
-from alluvia.layers.silver import Silver, refresh_silver
-from alluvia.model import CUSTOMERS, ENTITIES
+from alluvia.layers.silver import Silver, read_live_customers
+from alluvia.layers.silver_runs import run_silver
 from alluvia.plans.catalog import all_queries
 from alluvia.session import build_session
-from alluvia.sources.bronze_log import BronzeSource, ChangeLog, EntityLogs
+from alluvia.sources.bronze_log import ChangeLog, open_bronze
 from alluvia.sources.cursor import Lookbacks
 from alluvia.sources.envelopes import follow_batches
-from alluvia.sources.files import read_parquet
 from alluvia.streaming.layers import start_bronze, start_silver
 
 Arguments = argparse.Namespace
@@ -59,7 +59,7 @@ _OPTIONS = {
     "--checkpoint": _path("where the stream keeps its progress"),
     "--customers": _path("the live customer table; default: the silver customers", required=False),
     "--output": _path("where to save the result", required=False),
-    "--path": _path("where a stateful stream keeps its state and result", required=False),
+    "--path": _path("where a stream keeps its state, or a model is saved", required=False),
     "--now": {"type": _utc_time, "metavar": "TIME", "help": "default: the current time"},
     "--refresh-days": {
         "type": _days_or_all,
@@ -82,18 +82,6 @@ _OPTIONS = {
 }
 
 
-def _bronze_source(spark: SparkSession, paths: Sequence[str]) -> BronzeSource:
-    if len(paths) == 1:
-        return ChangeLog(spark, paths[0])
-    if len(paths) == len(ENTITIES):
-        return EntityLogs(spark, dict(zip(ENTITIES, paths)))
-    raise SystemExit("--logs takes one log, or three: orders, products and customers")
-
-
-def _customers(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return read_parquet(spark, CUSTOMERS.source_schema, path) if path else None
-
-
 def _bronze(spark: SparkSession, args: Arguments):
     """Append deliveries to the bronze log."""
     return run_bronze(spark, args.batches, args.log)
@@ -108,11 +96,12 @@ def _bronze_stream(spark: SparkSession, args: Arguments):
 
 def _silver(spark: SparkSession, args: Arguments):
     """Merge what has landed since the cursor into the silver tables."""
-    return refresh_silver(
-        Silver(spark, args.silver),
-        _bronze_source(spark, args.logs),
+    return run_silver(
+        spark,
+        args.logs,
+        args.silver,
         args.now or utc_now(),
-        _customers(spark, args.customers),
+        args.customers,
         newer_only=args.newer_only,
         tolerate_keyless=args.tolerate_keyless,
         lookbacks=Lookbacks() if args.look_back else None,
@@ -121,10 +110,9 @@ def _silver(spark: SparkSession, args: Arguments):
 
 def _silver_stream(spark: SparkSession, args: Arguments):
     """Merge changes into the silver tables as they land."""
-    changes = _bronze_source(spark, args.logs).stream(args.max_batch_bytes)
-    silver = Silver(spark, args.silver)
-    stream = start_silver(changes, silver, lambda: _customers(spark, args.customers), args.every)
-    stream.awaitTermination()
+    changes = open_bronze(spark, args.logs).stream(args.max_batch_bytes)
+    customers = partial(read_live_customers, spark, args.customers)
+    start_silver(changes, Silver(spark, args.silver), customers, args.every).awaitTermination()
 
 
 def _gold(spark: SparkSession, args: Arguments):
@@ -168,8 +156,8 @@ def _query(spark: SparkSession, args: Arguments):
     if query is None:
         raise SystemExit(f"no query is called {args.name!r}; 'list' prints their names")
     settings = {name: value for name in ("path", "every") if (value := getattr(args, name))}
-    if not settings.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit("--path and --every are for the stateful streams only")
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
     rows = query(spark, args.data, **settings)
     if args.output:
         rows.write.parquet(args.output)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alluvia.functions.times import utc_now
 from alluvia.layers.gold import REFRESH_DAYS, Gold, LeftOut, run_gold
-from alluvia.layers.silver import EntityCounts, Silver, refresh_silver
+from alluvia.layers.silver import Silver, read_live_customers
+from alluvia.layers.silver_runs import EntityCounts, refresh_silver
 from alluvia.layers.sql import SavedResult, run_statement
-from alluvia.model import CUSTOMERS, ENTITIES
+from alluvia.model import ENTITIES
 from alluvia.sources.bronze_log import ChangeLog
 from alluvia.sources.envelopes import follow_batches
-from alluvia.sources.files import read_parquet
 from alluvia.streaming.layers import Clock, start_bronze, start_gold, start_silver
 
 
@@ -60,9 +60,7 @@ class Lake:
         return Gold(self.spark, f"{self.path}/gold")
 
     def live_customers(self) -> DataFrame | None:
-        if self.customers_path is None:
-            return None
-        return read_parquet(self.spark, CUSTOMERS.source_schema, self.customers_path)
+        return read_live_customers(self.spark, self.customers_path)
 
     def run(
         self, batches_path: str, now: datetime, refresh_days: int | None = REFRESH_DAYS

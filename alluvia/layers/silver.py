@@ -6,37 +6,26 @@ also record their parsed ``order_date`` and are sorted by it, so that a refresh
 skips the rest of each file.
 """
 
-import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alluvia.functions.images import entity_name
 from alluvia.functions.numbers import or_zero, whole_units
 from alluvia.functions.text import differs, is_filled, or_blank
 from alluvia.functions.times import iso_stamp
-from alluvia.layers.bronze import decode_batches
 from alluvia.layers.measures import with_order_time
 from alluvia.model import CUSTOMERS, DATE, ENTITIES, LONG, ORDERS, PRODUCTS, TEXT, Entity, schema
 from alluvia.operators.joins import hot_join
-from alluvia.operators.versions import latest_per_key, stack
-from alluvia.sources.bronze_log import BronzeSource, entity_label
-from alluvia.sources.cursor import Cursor, Lookbacks
-from alluvia.sources.scratch import cached
+from alluvia.operators.versions import latest_per_key
+from alluvia.sources.cursor import Cursor
+from alluvia.sources.files import read_parquet
 from alluvia.sources.table import Table
 
 KEYLESS = schema(entity=TEXT, seq=LONG, content=TEXT)
 
-log = logging.getLogger(__name__)
-
-
-class MissingKeys(ValueError):
-    """Some changes have no key, so they could never be matched or replaced."""
-
 
 def _stored_schema(entity: Entity) -> StructType:
     columns = schema(entity.silver_schema, seq=LONG)
@@ -92,6 +81,11 @@ class Silver:
         return {f"{entity.name}_enriched": self.read(entity) for entity in present}
 
 
+def read_live_customers(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The source's customer table, one row per customer, if there is a path to it."""
+    return None if path is None else read_parquet(spark, CUSTOMERS.source_schema, path)
+
+
 def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``customer_name`` and ``customer_region``: blank if unknown, and no order is lost."""
     details = customers.select(
@@ -170,35 +164,6 @@ def merge_order(has_live_customers: bool) -> tuple[Entity, ...]:
     return ENTITIES if has_live_customers else (CUSTOMERS, PRODUCTS, ORDERS)
 
 
-@dataclass(frozen=True)
-class EntityCounts:
-    """What a run did for one entity. ``records_merged`` is what de-duplication left."""
-
-    files_read: int = 0
-    records_read: int = 0
-    records_keyless: int = 0
-    first_seq: int | None = None
-    last_landing: datetime | None = None
-    records_merged: int = 0
-
-
-def count_changes(changes: Mapping[Entity, DataFrame]) -> dict[str, EntityCounts]:
-    """What there is to merge for each entity, from one job that shuffles a row per file."""
-    rows = stack(
-        each.select(*entity_label(entity), "file_id", "seq", "landed_at")
-        for entity, each in changes.items()
-    )
-    totals = rows.groupBy("entity").agg(
-        F.count_distinct("file_id"),
-        F.count("*"),
-        F.count_if(~is_filled("entity_key")),
-        F.min("seq"),
-        F.max("landed_at"),
-    )
-    found = {name: EntityCounts(*counts) for name, *counts in totals.collect()}
-    return {entity.name: found.get(entity.name, EntityCounts()) for entity in changes}
-
-
 def set_aside_keyless(silver: Silver, entity: Entity, changes: DataFrame) -> None:
     """Record the changes that lack their key. Their ``seq`` leads to the whole row in bronze."""
     content = F.to_json(F.struct(*change_columns(entity)))
@@ -208,86 +173,6 @@ def set_aside_keyless(silver: Silver, entity: Entity, changes: DataFrame) -> Non
     silver.keyless.upsert(latest_per_key(rows, "seq", "content"))
 
 
-def refresh_silver(
-    silver: Silver,
-    bronze: BronzeSource,
-    started_at: datetime,
-    customers: DataFrame | None = None,
-    *,
-    newer_only: bool = False,
-    tolerate_keyless: bool = False,
-    lookbacks: Lookbacks | None = None,
-    after_merge: Callable[[Entity], None] | None = None,
-) -> dict[str, EntityCounts]:
-    """The silver job: merge what has landed since the cursor, stamping it with ``started_at``.
-
-    The cursor moves only after every merge has succeeded, and also when there was nothing to do.
-    After a failure the next run takes the same rows again, which is harmless. Without
-    ``lookbacks`` a first run reads everything and a damaged cursor is an error. Changes without a
-    key stop the run before anything is written, or are set aside if ``tolerate_keyless`` is set.
-    ``after_merge`` hears of each finished entity, and may raise to stop the run there.
-    """
-    after = silver.cursor.scan_from(started_at, lookbacks)
-    due = bronze.landed(after, started_at)
-    report = count_changes(due)
-    landings = (counts.last_landing for counts in report.values() if counts.records_read)
-    reached = bronze.next_cursor(started_at, max(landings, default=after))
-    if after is not None and reached < after:
-        raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
-    keyless = sum(counts.records_keyless for counts in report.values())
-    if keyless and not tolerate_keyless:
-        raise MissingKeys(f"{keyless} changes have no key")
-
-    for entity in merge_order(has_live_customers=customers is not None):
-        counts = report[entity.name]
-        # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
-        changes = due[entity].where(F.col("seq") >= counts.first_seq)
-        if counts.records_keyless:
-            set_aside_keyless(silver, entity, changes)
-        if counts.records_read > counts.records_keyless:
-            keyed = changes.where(is_filled(entity.key))
-            merged = merge(silver, entity, keyed, started_at, customers, newer_only)
-            report[entity.name] = replace(counts, records_merged=merged.count())
-        else:
-            silver.table(entity).ensure()
-        if after_merge:
-            after_merge(entity)
-    if reached is not None:
-        silver.cursor.save(reached)
-    log.info("merged into %s up to %s: %s", silver.path, reached, report)
-    return report
-
-
-def bootstrap(
-    silver: Silver,
-    entity: Entity,
-    snapshot: DataFrame,
-    batches: DataFrame,
-    processed_at: datetime,
-    customers: DataFrame | None = None,
-) -> Cursor:
-    """First load of a table: a snapshot of the source, then the changes delivered since.
-
-    A change stream has no history, so keys that never change can only come from a snapshot. Their
-    rows have no ``seq``. A rerun adds only missing keys and newer changes. The returned
-    cursor holds the time of the last delivery applied.
-    """
-    if entity is ORDERS and customers is None:
-        customers = silver.table(CUSTOMERS).read(missing_ok=True)
-    unlogged = {"seq": F.lit(None).cast(LONG), "event_timestamp": F.lit(iso_stamp(processed_at))}
-    silver.load(entity, to_silver(entity, snapshot.withColumns(unlogged), processed_at, customers))
-
-    own = (entity_name("table_name") == entity.name) & is_filled(entity.key)
-    with cached(decode_batches(batches).where(own).select(*change_columns(entity))) as changes:
-        merge(silver, entity, changes, processed_at, customers, newer_only=True)
-
-    cursor = Cursor(silver.spark, f"{silver.path}/{entity.name}_bootstrap_cursor")
-    reached = batches.agg(F.max("received_at")).first()[0]
-    if reached is not None:
-        cursor.save(max(reached, cursor.load() or reached))
-    return cursor
-
-
 def repair_enrichment(silver: Silver, customers: DataFrame, processed_at: datetime) -> DataFrame:
     """Bring the names and regions copied into orders up to date with ``customers``.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from alluvia.functions.numbers import or_zero
 from alluvia.functions.text import is_filled, or_blank
 from alluvia.functions.times import moment, parse_time
-from alluvia.learning.logistic import WEIGHTS, LogisticModel, quality, quality_table
+from alluvia.learning.logistic import WEIGHTS, LogisticModel
+from alluvia.learning.quality import PROBABILITY_QUALITY, probability_quality, publish
 from alluvia.model import TEXT, schema
 from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import stack
@@ -81,6 +82,10 @@ class CancellationRisk:
         """A row per feature with its weight, and a row per region with its effect."""
         return Table(self.spark, f"{self.path}/model", schema(WEIGHTS, region=TEXT))
 
+    @property
+    def quality(self) -> Table:
+        return Table(self.spark, f"{self.path}/quality", PROBABILITY_QUALITY)
+
     def train(self, order_log: DataFrame, customers: DataFrame, before: datetime) -> None:
         """Learn from the rows that landed before ``before``, and from no others."""
         landed = F.col("landed_at")
@@ -105,6 +110,5 @@ class CancellationRisk:
         held_out = openings(order_log, customers).where(F.col("landed_at") >= moment(since))
         scored = self.score(held_out).select("orderid", "cancel_probability", "cancelled")
         scored = checkpointed(scored)
-        report = quality(scored, "cancel_probability", "cancelled")
-        quality_table(self.spark, self.path).replace(report)
+        publish(probability_quality(scored, "cancel_probability", "cancelled"), self.quality)
         return scored

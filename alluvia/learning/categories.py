@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.text import or_blank, words
+from alluvia.learning.quality import publish
 from alluvia.model import DOUBLE, LONG, TEXT, schema
 from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import top_per_key
@@ -73,8 +74,7 @@ class CategoryModel:
         predicted = checkpointed(self.predict(products, trained_on=True))
         labelled = F.count("known_category")
         correct = F.count_if(F.col("known_category") == F.col("predicted_category"))
-        report = predicted.agg(labelled, correct, F.try_divide(correct, labelled))
-        self.quality.replace(report.toDF(*_QUALITY.names))
+        publish(predicted.agg(labelled, correct, F.try_divide(correct, labelled)), self.quality)
         return predicted
 
     def _scores(self, documents: DataFrame, trained_on: bool) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Logistic regression, and the quality of predicted probabilities."""
+"""Logistic regression: trained by MLlib, applied as a column expression."""
 
 import math
 from collections.abc import Mapping
@@ -10,13 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.model import DOUBLE, LONG, TEXT, schema
-from alluvia.operators.ordered import KeyOrder, running_sum
+from alluvia.model import DOUBLE, TEXT, schema
 from alluvia.sources.scratch import cached
-from alluvia.sources.table import Table
 
 WEIGHTS = schema(feature=TEXT, weight=DOUBLE)
-QUALITY = schema(cases=LONG, positives=LONG, mean_probability=DOUBLE, auc=DOUBLE)
 
 _INTERCEPT = "(intercept)"
 # The ridge penalty weighs as much as this many cases, so it fades as the data grows.
@@ -57,28 +54,3 @@ class LogisticModel:
     def from_rows(cls, rows: DataFrame) -> Self:
         weights = dict(sorted(rows.select(*WEIGHTS.names).collect()))
         return cls(weights.pop(_INTERCEPT), weights)
-
-
-def quality(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
-    """One row that says how well the probabilities fit the outcomes.
-
-    ``auc`` is the share of positive and negative pairs in which the positive case scores higher,
-    ties counting half. It comes from ranks, not from pairs, and is null without both outcomes.
-    """
-    levels = scored.groupBy(probability).agg(
-        F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")
-    )
-    yes, no = F.col("yes"), F.col("no")
-    ranked = KeyOrder(scored, [], probability).scan(levels, beaten=running_sum(no, before=True))
-    pairs = F.sum(yes).cast("double") * F.sum(no)
-    return ranked.agg(
-        F.sum(yes + no).alias("cases"),
-        F.sum(yes).alias("positives"),
-        (F.sum((yes + no) * F.col(probability)) / F.sum(yes + no)).alias("mean_probability"),
-        F.try_divide(F.sum(yes * (F.col("beaten") + no / 2)), pairs).alias("auc"),
-    )
-
-
-def quality_table(spark: SparkSession, path: str) -> Table:
-    """Where the model in the folder ``path`` reports its :func:`quality` on held-out cases."""
-    return Table(spark, f"{path}/quality", QUALITY)

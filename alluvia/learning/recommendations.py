@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from alluvia.functions.numbers import or_zero
 from alluvia.functions.text import id_set, is_filled
 from alluvia.layers.measures import dated_orders
+from alluvia.learning.quality import publish
 from alluvia.model import INT, LONG, TEXT, schema
 from alluvia.operators.cooccurrence import frequent_pairs, memberships
 from alluvia.operators.joins import hot_join
@@ -126,4 +127,4 @@ class Recommender:
         )
         hits = lists.join(_purchases(dated_orders(orders, since)), _PAIR, "left_semi")
         report = hits.agg(F.count_if(~F.col("is_baseline")), F.count_if("is_baseline"))
-        self.quality.replace(report.toDF(*_QUALITY.names))
+        publish(report, self.quality)

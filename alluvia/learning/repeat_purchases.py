@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from alluvia.functions.text import is_filled
 from alluvia.layers.measures import dated_orders
-from alluvia.learning.logistic import WEIGHTS, LogisticModel, quality, quality_table
+from alluvia.learning.logistic import WEIGHTS, LogisticModel
+from alluvia.learning.quality import PROBABILITY_QUALITY, probability_quality, publish
 from alluvia.sources.scratch import checkpointed
 from alluvia.sources.table import Table
 
@@ -51,6 +52,10 @@ class RepeatPurchases:
     def _model(self) -> Table:
         return Table(self.spark, f"{self.path}/model", WEIGHTS)
 
+    @property
+    def quality(self) -> Table:
+        return Table(self.spark, f"{self.path}/quality", PROBABILITY_QUALITY)
+
     def train(self, orders: DataFrame, before: date) -> None:
         """Learn from the last full horizon that ends before ``before``."""
         cases = habits(orders, before - timedelta(self.horizon_days), self.horizon_days)
@@ -66,6 +71,5 @@ class RepeatPurchases:
         """Score a horizon that has passed, and save how well the scores did."""
         columns = ["customerid", "past_orders", "buy_probability", "ordered_again"]
         scored = checkpointed(self.score(orders, cutoff).select(*columns))
-        report = quality(scored, "buy_probability", "ordered_again")
-        quality_table(self.spark, self.path).replace(report)
+        publish(probability_quality(scored, "buy_probability", "ordered_again"), self.quality)
         return scored

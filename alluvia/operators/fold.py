@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alluvia.operators.ordered import KeyOrder, position
-from alluvia.operators.versions import latest_per_key, stack
-from alluvia.sources.scratch import checkpointed, written
+from alluvia.operators.versions import latest_per_key
+from alluvia.sources.files import read_parquet
+from alluvia.sources.scratch import checkpointed, new_folder, written
 
 CHUNK_STEPS = 250_000
 
@@ -37,13 +38,20 @@ def fold_in_order(
             F.max("place").alias("steps"),
         )
     )
-    last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
-
-    passes = []
-    for chunk in range(last_chunk + 1):
-        due = states.select(key, "state").join(chunks.where(F.col("chunk") == chunk), key)
-        states = due.select(key, F.aggregate("run", "state", apply).alias("state"), "steps")
-        if chunk < last_chunk:
-            states = written(states)
-        passes.append(states)
-    return latest_per_key(stack(passes), key, "steps") if last_chunk else states
+    last_chunk = chunks.agg(F.max("chunk")).first()[0]
+
+    def advance(states: DataFrame, chunk: DataFrame) -> DataFrame:
+        due = states.select(key, "state").join(chunk, key)
+        return due.select(key, F.aggregate("run", "state", apply).alias("state"), "steps")
+
+    if not last_chunk:
+        return advance(states, chunks)
+
+    # With a folder for each pass's chunks and states, a pass reads nothing but its own.
+    spark = steps.sparkSession
+    folder = new_folder(spark, "fold")
+    chunks.write.parquet(f"{folder}/steps", partitionBy="chunk")
+    for number in range(last_chunk + 1):
+        chunk = read_parquet(spark, chunks.drop("chunk").schema, f"{folder}/steps/chunk={number}")
+        states = written(advance(states, chunk), f"{folder}/states/{number}")
+    return latest_per_key(read_parquet(spark, states.schema, f"{folder}/states/*"), key, "steps")

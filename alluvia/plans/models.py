@@ -1,4 +1,7 @@
-"""Train each model, save it, and apply the saved model to cases that it has not learned from."""
+"""Train each model, save it, and apply the saved model to cases that it has not learned from.
+
+The model and its quality report go to ``path``, or to a new folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,44 +17,51 @@ from alluvia.sources.scratch import checkpointed, new_folder
 from alluvia.sources.shop import Shop
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Cluster customers into five segments by recency, frequency and spend."""
     summary = purchase_summary(Shop(spark, data_dir).latest(ORDERS), LAST_DAY, FIRST_DAY)
     customers = checkpointed(summary.select("customerid", *MEASURES))
-    segments = Segments(spark, new_folder(spark, "segments"))
+    segments = Segments(spark, path or new_folder(spark, "segments"))
     segments.train(customers)
     return segments.assign(customers)
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_risk(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The chance that each order of the last month is cancelled, learned from the months before."""
-    shop, model = Shop(spark, data_dir), CancellationRisk(spark, new_folder(spark, "cancellations"))
+    shop = Shop(spark, data_dir)
+    model = CancellationRisk(spark, path or new_folder(spark, "cancellations"))
     model.train(shop.log(ORDERS), shop.live_customers(), HELD_OUT_FROM)
     return model.evaluate(shop.log(ORDERS), shop.live_customers(), HELD_OUT_FROM)
 
 
-def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_scores(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The chance that each earlier customer orders again in the last month."""
     orders = checkpointed(Shop(spark, data_dir).latest(ORDERS).select("customerid", "orderdate"))
-    model = RepeatPurchases(spark, new_folder(spark, "repeat-purchases"))
+    model = RepeatPurchases(spark, path or new_folder(spark, "repeat-purchases"))
     model.train(orders, HELD_OUT_FROM.date())
     return model.evaluate(orders, HELD_OUT_FROM.date())
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Ten products for each customer that they have not ordered, judged on the last month."""
     latest = Shop(spark, data_dir).latest(ORDERS)
     orders = checkpointed(latest.select("orderid", "customerid", "orderdate", "productids"))
-    model = Recommender(spark, new_folder(spark, "recommendations"))
+    model = Recommender(spark, path or new_folder(spark, "recommendations"))
     model.train(orders, HELD_OUT_FROM.date())
     model.evaluate(orders, HELD_OUT_FROM.date())
     return model.recommendations.read()
 
 
-def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_prediction(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Each product's category as predicted from its name and description by all other products."""
     latest = Shop(spark, data_dir).latest(PRODUCTS)
     products = checkpointed(latest.select("productid", "name", "description", "category"))
-    model = CategoryModel(spark, new_folder(spark, "categories"))
+    model = CategoryModel(spark, path or new_folder(spark, "categories"))
     model.train(products)
     return model.evaluate(products)

@@ -1,15 +1,16 @@
 """Keeping the silver tables. Unless a query says otherwise, silver starts as the stored tables."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.numbers import money, or_zero
 from alluvia.functions.times import in_range, moment
-from alluvia.layers import silver as jobs
 from alluvia.layers.deletes import Replica
-from alluvia.layers.silver import Silver
+from alluvia.layers.silver import Silver, change_feed, merge, repair_enrichment
+from alluvia.layers.silver_runs import bootstrap, run_silver
 from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
@@ -52,7 +53,7 @@ def _merged(spark: SparkSession, data_dir: str, *entities: Entity) -> DataFrame:
     shop = Shop(spark, data_dir)
     silver = stored_silver(shop, *entities)
     for entity in entities:
-        jobs.merge(silver, entity, shop.log(entity), dates.FINAL_RUN)
+        merge(silver, entity, shop.log(entity), dates.FINAL_RUN)
     return silver.read(entities[-1])
 
 
@@ -71,12 +72,17 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, CUSTOMERS)
 
 
+def _run(shop: Shop, silver: Silver, started_at: datetime, **options) -> None:
+    logs, customers = list(shop.logs.paths.values()), shop.path("source_customers")
+    run_silver(shop.spark, logs, silver.path, started_at, customers, **options)
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All silver rows after two runs of the silver job, the second from the first one's cursor."""
     shop = Shop(spark, data_dir)
     silver = stored_silver(shop, *ENTITIES)
     for started_at in (dates.EARLY_RUN, dates.FINAL_RUN):
-        jobs.refresh_silver(silver, shop.logs, started_at, shop.live_customers())
+        _run(shop, silver, started_at)
     return all_silver_rows(silver)
 
 
@@ -102,7 +108,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports, per run and entity, how many rows were due and what storage held afterwards.
     """
     shop = Shop(spark, data_dir)
-    silver, customers = stored_silver(shop, *ENTITIES), shop.live_customers()
+    silver = stored_silver(shop, *ENTITIES)
     runs = ((dates.EARLY_RUN, None), (dates.MIDDLE_RUN, _interrupt), (dates.FINAL_RUN, None))
     names = F.lit([entity.name for entity in ENTITIES])
     entities = spark.range(1, numPartitions=1).select(F.explode(names).alias("entity"))
@@ -110,7 +116,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (started_at, after_merge) in enumerate(runs, start=1):
         scan_from = silver.cursor.load()
         try:
-            jobs.refresh_silver(silver, shop.logs, started_at, customers, after_merge=after_merge)
+            _run(shop, silver, started_at, after_merge=after_merge)
         except _Interrupted as error:
             log.error("silver run %d failed: %s", number, error)
 
@@ -133,7 +139,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver customers from a source snapshot and the changes delivered since."""
     shop, silver = Shop(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
-    jobs.bootstrap(silver, CUSTOMERS, shop.live_customers(), shop.batches(), dates.DELIVERIES_RUN)
+    bootstrap(silver, CUSTOMERS, shop.live_customers(), shop.batches(), dates.DELIVERIES_RUN)
     origin = F.when(F.col("seq").isNull(), "snapshot").otherwise("stream").alias("origin")
     return silver.table(CUSTOMERS).read().select("customerid", "name", "region", origin)
 
@@ -154,14 +160,14 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     incoming = shop.latest(ORDERS).withColumn("totalamount", or_zero("totalamount"))
     columns = ["customerid", "orderdate", "totalamount"]
-    return jobs.change_feed(shop.stored(ORDERS), incoming, ORDERS.key, columns)
+    return change_feed(shop.stored(ORDERS), incoming, ORDERS.key, columns)
 
 
 def stale_enrichment_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push logged customer changes into the silver orders, and flag those that were repaired."""
     shop = Shop(spark, data_dir)
     silver = stored_silver(shop, ORDERS)
-    repaired = jobs.repair_enrichment(silver, shop.latest(CUSTOMERS), dates.FINAL_RUN)
+    repaired = repair_enrichment(silver, shop.latest(CUSTOMERS), dates.FINAL_RUN)
     flags = repaired.select("orderid", F.lit(True).alias("repaired"))
     return (
         silver.read(ORDERS)

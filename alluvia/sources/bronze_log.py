@@ -1,6 +1,6 @@
 """The two shapes of bronze that silver can be fed from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Protocol
@@ -178,6 +178,15 @@ class EntityLogs:
         )
 
 
+def open_bronze(spark: SparkSession, paths: Sequence[str]) -> BronzeSource:
+    """One path is a :class:`ChangeLog`; three are the logs of orders, products and customers."""
+    if len(paths) == 1:
+        return ChangeLog(spark, paths[0])
+    if len(paths) == len(ENTITIES):
+        return EntityLogs(spark, dict(zip(ENTITIES, paths)))
+    raise ValueError("name one bronze log, or three: orders, products and customers")
+
+
 def route(changes: DataFrame) -> DataFrame:
     """Name each change's ``entity`` from its table name, and drop the changes of other tables."""
     routed = changes.select(entity_name("table_name").alias("entity"), "*")

@@ -41,13 +41,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but through Parquet, for the state of an iteration.
 
     A checkpoint keeps the estimated size of its plan, which multiplies with every iteration that
     joins it. Files give the planner their true size instead.
     """
-    folder = new_folder(rows.sparkSession, "iteration")
+    folder = folder or new_folder(rows.sparkSession, "iteration")
     rows.write.parquet(folder)
     return read_parquet(rows.sparkSession, rows.schema, folder)
 

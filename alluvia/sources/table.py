@@ -115,14 +115,17 @@ class Table:
             self._fold(live)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current state does not use, for a retention policy to expire.
+        """Folders that neither the state nor a replay of the last batch needs any more.
 
-        Readers that started earlier may still use them, so leave a grace period.
+        They are for a retention policy to expire, after a grace period for earlier readers.
         """
         live = self.during(None)._live_writes()
-        newest = live[0].number if live else 0
-        spare = (write for write in self._writes() if write.number < newest and write not in live)
-        return sorted(self._folder(write) for write in spare)
+        if not live:
+            return []
+        replay = self.during(live[0].batch)
+        needed = {*live, *replay._live_writes(), replay._own_write()}
+        earlier = (write for write in self._writes() if write.number < live[0].number)
+        return sorted(self._folder(write) for write in earlier if write not in needed)
 
     def _add(self, rows: DataFrame) -> _Write:
         live = self._live_writes()

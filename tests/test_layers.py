@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from alluvia.analytics import deliveries, quality
 from alluvia.layers import bronze, gold, silver, source, sql, upkeep
 from alluvia.layers.deletes import MergeCounts, Replica
-from alluvia.layers.silver import EntityCounts, Silver, refresh_silver
+from alluvia.layers.silver import Silver
+from alluvia.layers.silver_runs import EntityCounts, MissingKeys, bootstrap, refresh_silver
 from alluvia.model import CHANGE_BATCHES, CUSTOMERS, ENTITIES, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from alluvia.sources.bronze_log import ChangeLog
 from alluvia.sources.cursor import DamagedCursor
@@ -111,7 +112,7 @@ class TestSilver:
 
     def test_keyless_changes_stop_the_run_or_are_set_aside(self, layer, product_log):
         logs = product_log((1, 1, 0, "P1", "a"), (2, 1, 0, None, "b"), (3, 1, 0, "", "c"))
-        with pytest.raises(silver.MissingKeys):
+        with pytest.raises(MissingKeys):
             refresh_silver(layer, logs, NOON)
         assert data_files(layer.path) == [] and layer.cursor.load() is None
 
@@ -142,7 +143,7 @@ class TestSilver:
         layer.table(CUSTOMERS).ensure()
         for seq, name in ((5, "newest"), (4, "older")):
             delivered = batches(spark, record(seq, "MODIFY", CUSTOMERS, "A", Name=name))
-            cursor = silver.bootstrap(layer, CUSTOMERS, snapshot, delivered, NOON)
+            cursor = bootstrap(layer, CUSTOMERS, snapshot, delivered, NOON)
         names = layer.read(CUSTOMERS).select("customerid", "name")
         assert rows_of(names) == [("A", "newest"), ("B", "first")] and cursor.load() == NOON
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from alluvia.learning.cancellations import CancellationRisk, openings
 from alluvia.learning.categories import CategoryModel
-from alluvia.learning.logistic import quality, quality_table
+from alluvia.learning.quality import probability_quality
 from alluvia.learning.recommendations import Recommender
 from alluvia.learning.repeat_purchases import RepeatPurchases
 from alluvia.learning.segments import Segments
@@ -186,13 +186,15 @@ def test_repeat_purchases_are_blind_to_the_held_out_month(spark, tmp_path, small
         scored = RepeatPurchases(spark, str(tmp_path / name)).evaluate(rows, cutoff)
         scores.append(dict(scored.select("customerid", "buy_probability").collect()))
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
-    assert quality_table(spark, str(tmp_path / "all")).read().first()["cases"] == len(scores[0])
+    report = RepeatPurchases(spark, str(tmp_path / "all")).quality.read().first()
+    assert report["cases"] == len(scores[0])
 
 
 def test_quality_report_counts_ties_half(spark, tiny_slices):
     draw = random.Random(1)
     cases = [(draw.randrange(20) / 20, draw.random() < 0.3) for _ in range(300)]
-    report = quality(frame(spark, "score double, outcome boolean", *cases), "score", "outcome")
+    scored = frame(spark, "score double, outcome boolean", *cases)
+    report = probability_quality(scored, "score", "outcome")
     scores, outcomes = zip(*cases)
     expected = (300, sum(outcomes), np.mean(scores), pairwise_auc(scores, outcomes))
     assert tuple(report.first()) == pytest.approx(expected)

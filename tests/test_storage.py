@@ -71,6 +71,7 @@ class TestTable:
         table.during("first").upsert(pairs((1, "a")))
         table.during("second").upsert(pairs((1, "b")))
         table.compact()
+        assert table.superseded_folders() == []
         replay = table.during("second")
         assert rows_of(replay.read()) == [(1, "a")]
         assert rows_of(replay.upsert(pairs((1, "again")))) == [(1, "b")]

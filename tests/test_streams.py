@@ -97,6 +97,8 @@ def test_result_is_right_after_every_batch_and_crash(
             for _ in range(writes):
                 crash_after_writes(1, run)
         assert_matches_sql(run(), EXPECTED[stream], feed.folder)
+    # These are the files of the state store that lives on the heap.
+    assert not list(tmp_path.glob("job/checkpoint/state/**/*.delta"))
 
 
 @pytest.mark.parametrize("ahead, behind", [(ORDER_LOG, PRODUCT_LOG), (PRODUCT_LOG, ORDER_LOG)])
