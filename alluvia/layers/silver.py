@@ -6,6 +6,7 @@ also record their parsed ``order_date`` and are sorted by it, so that a refresh
 skips the rest of each file.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,7 +20,7 @@ from alluvia.functions.times import iso_stamp
 from alluvia.layers.measures import with_order_time
 from alluvia.model import CUSTOMERS, DATE, ENTITIES, LONG, ORDERS, PRODUCTS, TEXT, Entity, schema
 from alluvia.operators.joins import hot_join
-from alluvia.operators.versions import latest_per_key
+from alluvia.operators.versions import latest_per_key, stack
 from alluvia.sources.cursor import Cursor
 from alluvia.sources.files import read_parquet
 from alluvia.sources.table import Table
@@ -159,18 +160,22 @@ def merge(
     return table.upsert(to_silver(entity, latest, processed_at, customers))
 
 
-def merge_order(has_live_customers: bool) -> tuple[Entity, ...]:
-    """Customers go first if orders are to be enriched from the silver customers."""
-    return ENTITIES if has_live_customers else (CUSTOMERS, PRODUCTS, ORDERS)
+def merge_stages(has_live_customers: bool) -> list[Sequence[Entity]]:
+    """Groups of entities that can be merged at once. Orders may have to wait for the customers."""
+    return [ENTITIES] if has_live_customers else [(CUSTOMERS, PRODUCTS), (ORDERS,)]
 
 
-def set_aside_keyless(silver: Silver, entity: Entity, changes: DataFrame) -> None:
+def set_aside_keyless(silver: Silver, changes: Mapping[Entity, DataFrame]) -> None:
     """Record the changes that lack their key. Their ``seq`` leads to the whole row in bronze."""
-    content = F.to_json(F.struct(*change_columns(entity)))
-    rows = changes.where(~is_filled(entity.key)).select(
-        F.lit(entity.name).alias("entity"), "seq", content.alias("content")
+    rows = stack(
+        each.where(~is_filled(entity.key)).select(
+            F.lit(entity.name).alias("entity"),
+            "seq",
+            F.to_json(F.struct(*change_columns(entity))).alias("content"),
+        )
+        for entity, each in changes.items()
     )
-    silver.keyless.upsert(latest_per_key(rows, "seq", "content"))
+    silver.keyless.upsert(latest_per_key(rows, silver.keyless.key, "content"))
 
 
 def repair_enrichment(silver: Silver, customers: DataFrame, processed_at: datetime) -> DataFrame:

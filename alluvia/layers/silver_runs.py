@@ -16,13 +16,14 @@ from alluvia.layers.silver import (
     Silver,
     change_columns,
     merge,
-    merge_order,
+    merge_stages,
     read_live_customers,
     set_aside_keyless,
     to_silver,
 )
 from alluvia.model import CUSTOMERS, LONG, ORDERS, Entity
 from alluvia.operators.versions import stack
+from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import BronzeSource, entity_label, open_bronze
 from alluvia.sources.cursor import Cursor, Lookbacks
 from alluvia.sources.scratch import cached
@@ -80,7 +81,9 @@ def refresh_silver(
     After a failure the next run takes the same rows again, which is harmless. Without
     ``lookbacks`` a first run reads everything and a damaged cursor is an error. Changes without a
     key stop the run before anything is written, or are set aside if ``tolerate_keyless`` is set.
-    ``after_merge`` hears of each finished entity, and may raise to stop the run there.
+
+    Independent merges run side by side. With ``after_merge`` they run one at a time, and it hears
+    of each finished entity and may raise to stop the run there.
     """
     after = silver.cursor.scan_from(started_at, lookbacks)
     due = bronze.landed(after, started_at)
@@ -89,23 +92,29 @@ def refresh_silver(
     reached = bronze.next_cursor(started_at, max(landings, default=after))
     if after is not None and reached < after:
         raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
-    keyless = sum(counts.records_keyless for counts in report.values())
-    if keyless and not tolerate_keyless:
-        raise MissingKeys(f"{keyless} changes have no key")
 
-    for entity in merge_order(has_live_customers=customers is not None):
+    # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
+    due = {each: due[each].where(F.col("seq") >= report[each.name].first_seq) for each in due}
+    if keyless := sum(counts.records_keyless for counts in report.values()):
+        if not tolerate_keyless:
+            raise MissingKeys(f"{keyless} changes have no key")
+        set_aside_keyless(silver, due)
+
+    def merge_due(entity: Entity) -> None:
         counts = report[entity.name]
-        # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
-        changes = due[entity].where(F.col("seq") >= counts.first_seq)
-        if counts.records_keyless:
-            set_aside_keyless(silver, entity, changes)
         if counts.records_read > counts.records_keyless:
-            keyed = changes.where(is_filled(entity.key))
+            keyed = due[entity].where(is_filled(entity.key))
             merged = merge(silver, entity, keyed, started_at, customers, newer_only)
             report[entity.name] = replace(counts, records_merged=merged.count())
         else:
             silver.table(entity).ensure()
-        if after_merge:
+
+    for stage in merge_stages(has_live_customers=customers is not None):
+        if after_merge is None:
+            side_by_side(silver.spark, merge_due, stage)
+            continue
+        for entity in stage:
+            merge_due(entity)
             after_merge(entity)
     if reached is not None:
         silver.cursor.save(reached)

@@ -11,8 +11,8 @@ from alluvia.functions.text import is_filled
 from alluvia.functions.times import utc_now
 from alluvia.layers.bronze import decode_batches
 from alluvia.layers.gold import REFRESH_DAYS, Gold, run_gold
-from alluvia.layers.silver import Silver, change_columns, merge, merge_order, set_aside_keyless
-from alluvia.model import ENTITIES
+from alluvia.layers.silver import Silver, change_columns, merge, merge_stages, set_aside_keyless
+from alluvia.model import ENTITIES, Entity
 from alluvia.operators.versions import latest_per_key
 from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import ChangeLog
@@ -45,12 +45,16 @@ def start_silver(
     def apply(rows: DataFrame, _batch: str) -> None:
         now, live = clock(), customers()
         found = {tuple(row) for row in rows.select("entity", "has_key").distinct().collect()}
-        for entity in merge_order(has_live_customers=live is not None):
-            own = rows.where(F.col("entity") == entity.name)
-            if (entity.name, False) in found:
-                set_aside_keyless(silver, entity, own)
+        due = {entity: rows.where(F.col("entity") == entity.name) for entity in ENTITIES}
+        if not all(has_key for _, has_key in found):
+            set_aside_keyless(silver, due)
+
+        def merge_due(entity: Entity) -> None:
             if (entity.name, True) in found:
-                merge(silver, entity, own.where("has_key"), now, live, newer_only=True)
+                merge(silver, entity, due[entity].where("has_key"), now, live, newer_only=True)
+
+        for stage in merge_stages(has_live_customers=live is not None):
+            side_by_side(silver.spark, merge_due, stage)
 
     side_by_side(silver.spark, lambda entity: silver.table(entity).ensure(), ENTITIES)
     writer = changes.select("entity", *change_columns(*ENTITIES)).writeStream

@@ -12,9 +12,11 @@ from alluvia.layers.silver import Silver
 from alluvia.model import ENTITIES, ORDERS
 from alluvia.plans import bronze_sql, silver_sql, streams
 from alluvia.plans.silver import all_silver_rows
+from alluvia.sources import table as table_module
 from alluvia.sources.bronze_log import ChangeLog
 from alluvia.sources.shop import Shop
 from alluvia.sources.table import Table
+from alluvia.streaming.daily_sales import DailySalesStream
 from alluvia.streaming.layers import start_bronze, start_silver
 from alluvia.streaming.oversold_orders import OversoldOrders
 from tests.awkward import awkward_tables, write_rows
@@ -179,3 +181,17 @@ def test_silver_stream_ignores_arrival_order_and_replays(spark, tmp_path):
     assert_matches_sql(rows, silver_sql.SILVER_AFTER_STREAMING, feed.folder)
     stamps = silver.table(ORDERS).read().where("seq IS NOT NULL").select("processing_timestamp")
     assert rows_of(stamps.distinct()) == [("2024-03-31T12:00:00.000000",)]
+
+
+def test_state_survives_being_folded_in_a_long_running_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 2)
+    feed, rows = Feed(tmp_path / "shop", (ORDER_LOG,)), awkward_tables()[ORDER_LOG]
+    for part in range(4):
+        feed.add(ORDER_LOG, rows[part::4])
+    shop = Shop(spark, feed.folder)
+    job = DailySalesStream(spark, str(tmp_path / "job"), shop.live_customers)
+    stream = job.start(shop.logs.follow(ORDERS, max_batch_bytes=1))
+    stream.awaitTermination()
+
+    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 4
+    assert_matches_sql(job.read(), EXPECTED[streams.stream_daily_sales], feed.folder)
