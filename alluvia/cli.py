@@ -14,18 +14,22 @@ from pyspark.sql import SparkSession
 from alluvia.functions.times import utc_now
 from alluvia.lake import Cadence, Lake
 from alluvia.layers.bronze import run_bronze
-from alluvia.layers.gold import REFRESH_DAYS, run_gold
+from alluvia.layers.gold import REFRESH_DAYS, UnreadableDates, run_gold
 from alluvia.layers.silver import Silver, read_live_customers
-from alluvia.layers.silver_runs import run_silver
+from alluvia.layers.silver_runs import MissingKeys, run_silver
+from alluvia.layers.sql import StatementFailed
 from alluvia.plans.catalog import all_queries
 from alluvia.session import build_session
 from alluvia.sources.bronze_log import ChangeLog, open_bronze
-from alluvia.sources.cursor import Lookbacks
+from alluvia.sources.cursor import DamagedCursor, Lookbacks
 from alluvia.sources.envelopes import follow_batches
 from alluvia.streaming.layers import start_bronze, start_silver
 
 Arguments = argparse.Namespace
 
+# Failures whose message says all there is to say, so that a traceback would only bury it.
+_REFUSALS = (DamagedCursor, FileNotFoundError, MissingKeys, StatementFailed, UnreadableDates)
+
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -207,6 +211,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("alluvia").setLevel(logging.INFO)
     action, _ = _COMMANDS[args.command]
-    report = action(spark or build_session(f"alluvia {args.command}"), args)
+    try:
+        report = action(spark or build_session(f"alluvia {args.command}"), args)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"{args.command} failed: {refusal}") from refusal
     if report is not None:
         print(json.dumps(report, default=_plain))

@@ -70,6 +70,8 @@ def run_statement(
     try:
         rows = query(spark, views, statement, parameters)
         rows.write.parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise StatementFailed(str(error)) from error
+    except PySparkException as error:
+        raise StatementFailed(str(error).strip().splitlines()[0]) from error
+    except Py4JJavaError as error:
+        raise StatementFailed(str(error.java_exception)) from error
     return SavedResult(path, spark.read.schema(rows.schema).parquet(path))

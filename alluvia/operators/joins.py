@@ -1,11 +1,21 @@
-"""Joins for keys that may be hot: by equality, and as of a time."""
+"""Joins for hot keys and for large tables: by equality, and as of a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alluvia.operators.ordered import KeyOrder, running_max
 from alluvia.operators.versions import Names, as_list, stack
 
+_FILTER_WORDS = 1 << 22
+
+
+def _key_hash(one: DataFrame, other: DataFrame, keys: list[str]) -> Column:
+    """A hash of the keys. Equal values of different types would hash differently."""
+    types = [side.select(*keys).dtypes for side in (one, other)]
+    if types[0] != types[1]:
+        raise TypeError(f"the keys must have the same types on both sides: {types}")
+    return F.xxhash64(*keys)
+
 
 def hot_join(many: DataFrame, other: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
     """An equi-join in which one key may hold much of ``many``.
@@ -15,10 +25,29 @@ def hot_join(many: DataFrame, other: DataFrame, keys: Names, how: str = "inner")
     grouped by the key does not. A hash of the key as a second join column ensures that they do.
     """
     keys = as_list(keys)
-    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (many, other))
+    digest = _key_hash(many, other, keys)
+    left, right = (side.withColumn("_hash", digest) for side in (many, other))
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
+    """Every row whose key is in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    Put it before a join with keys that are too many to broadcast. What it broadcasts is a Bloom
+    filter of a fixed greatest size, which lets through about 5% of other rows at 40 million keys.
+    """
+    digest = _key_hash(rows, wanted, as_list(keys))
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,

@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alluvia.operators.joins import may_match
 from alluvia.operators.versions import latest_per_key, stack
 from alluvia.sources import files
 
+# Small writes are folded together once a reader would have to combine this many.
 MAX_LIVE_WRITES = 8
+# A write beyond this size is thinned out before a lookup may shuffle it.
+PREFILTER_BYTES = 64 * 1024 * 1024
 
 Check = Callable[[DataFrame], None]
 
@@ -135,7 +139,7 @@ class Table:
 
     def _newest_of_like_size(self, live: list[_Write]) -> list[_Write]:
         """The newest writes, leaving alone an older one that is over twice their total size."""
-        sizes = [files.size_in_bytes(self.spark, self._folder(write)) for write in live]
+        sizes = [self._size(write) for write in live]
         count = 2
         while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
@@ -160,18 +164,21 @@ class Table:
             files.create_text(self.spark, f"{folder}/_SUCCESS", "")
         return write
 
-    def _scan(self, write: _Write) -> DataFrame:
-        return files.read_parquet(self.spark, self.schema, self._folder(write))
+    def _scan(self, write: _Write, keys: DataFrame | None = None) -> DataFrame:
+        rows = files.read_parquet(self.spark, self.schema, self._folder(write))
+        if keys is None:
+            return rows
+        if self._size(write) > PREFILTER_BYTES:
+            rows = may_match(rows, keys, self.key)
+        return rows.join(keys, list(self.key), "left_semi")
 
     def _combine(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
         """The rows that ``writes``, newest first, add up to; with ``keys``, only their rows."""
         if not writes:
             return files.no_rows(self.spark, self.schema)
-        parts = [self._scan(write) for write in writes]
+        parts = [self._scan(write, keys) for write in writes]
         if not self.key:
             return stack(parts).select(*self.schema.names)
-        if keys is not None:
-            parts = [part.join(keys, list(self.key), "left_semi") for part in parts]
         *newer, oldest = parts
         if not newer:
             return oldest.select(*self.schema.names)
@@ -207,5 +214,8 @@ class Table:
     def _is_complete(self, write: _Write) -> bool:
         return files.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
 
+    def _size(self, write: _Write) -> int:
+        return files.size_in_bytes(self.spark, self._folder(write))
+
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"

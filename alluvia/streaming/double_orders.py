@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from alluvia.functions.text import id_set, is_filled
 from alluvia.functions.times import ceil_time, parse_time, seconds_between
 from alluvia.model import BYTES, LONG, TEXT, TIME, schema
-from alluvia.operators.joins import hot_join
+from alluvia.operators.joins import hot_join, may_match
 from alluvia.operators.ordered import KeyOrder, previous
 from alluvia.operators.versions import earliest_per_key
 from alluvia.sources.scratch import cached
@@ -64,7 +64,8 @@ class DoubleOrders(StreamJob):
 
     def _with_neighbours(self, changed: DataFrame, stored: DataFrame) -> DataFrame:
         """The changed orders that count, and the unchanged ones in the cells around them."""
-        around = hot_join(stored, self._cells_around(changed), _CELL)
+        cells = self._cells_around(changed)
+        around = hot_join(may_match(stored, cells, _CELL), cells, _CELL)
         counting = changed.where(F.col("slot").isNotNull()).withColumn("due", F.lit(True))
         unchanged = around.join(changed, "orderid", "left_anti")
         return unchanged.unionByName(counting.select(*unchanged.columns))

@@ -160,6 +160,8 @@ def test_the_command_line_runs_each_layer(spark, tmp_path, capsys):
     command("gold", "--silver", silver, "--gold", gold, "--now=2024-03-31T14:00+02:00", "--strict")
     assert_gold_after(Gold(spark, str(gold)), 0)
     assert command("sql", "--lake", tmp_path, "SELECT * FROM key_metrics")["rows"] == 5
+    with pytest.raises(SystemExit, match="gold failed: no table at"):
+        command("gold", "--silver", tmp_path / "mistyped", "--gold", gold)
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys, awkward_shop):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from alluvia.operators import cooccurrence, ordered, versions
 from alluvia.operators.components import connected_components
 from alluvia.operators.fold import fold_in_order
-from alluvia.operators.joins import as_of_join
+from alluvia.operators.joins import as_of_join, hot_join, may_match
 from alluvia.operators.ranges import count_in_ranges, outside_ranges
 from alluvia.operators.sketches import frequent_values
 from tests.build import frame
@@ -76,6 +76,17 @@ def test_sliced_scans_equal_a_walk_along_each_key(spark, tiny_slices, drawn):
     assert Counter(rows_of(scanned)) == Counter(expected)
 
 
+def test_a_prefilter_keeps_every_match_and_little_else(spark):
+    kept = may_match(spark.range(400_000), spark.range(0, 400_000, 4), "id")
+    matches, others = kept.agg(F.count_if(kept.id % 4 == 0), F.count_if(kept.id % 4 != 0)).first()
+    assert matches == 100_000 and others < 300
+
+
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        hot_join(spark.range(3), frame(spark, "id int", (1,)), "id")
+
+
 def test_slices_planned_on_other_rows_still_give_the_right_result(spark, tiny_slices):
     planned = spark.range(1000).select(F.lit("hot").alias("k"), "id")
     sparse = frame(spark, "k string, id long", *(("hot", n) for n in (-7, 3, 500, 5000)))

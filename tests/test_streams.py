@@ -183,8 +183,9 @@ def test_silver_stream_ignores_arrival_order_and_replays(spark, tmp_path):
     assert rows_of(stamps.distinct()) == [("2024-03-31T12:00:00.000000",)]
 
 
-def test_state_survives_being_folded_in_a_long_running_stream(spark, tmp_path, monkeypatch):
+def test_state_survives_being_folded_and_prefiltered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 2)
+    monkeypatch.setattr(table_module, "PREFILTER_BYTES", 0)
     feed, rows = Feed(tmp_path / "shop", (ORDER_LOG,)), awkward_tables()[ORDER_LOG]
     for part in range(4):
         feed.add(ORDER_LOG, rows[part::4])
