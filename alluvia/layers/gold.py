@@ -136,7 +136,7 @@ def refresh_touched_dates(
     versions = stack(measures.dated_orders(side) for side in (before, after))
     # At most one per calendar day. As literals they let the scan below skip the other dates.
     dates = versions.join(ids, "orderid", "left_semi").select("order_date").distinct().collect()
-    is_touched = F.col("order_date").isin([day for (day,) in dates])
+    is_touched = F.col("order_date").isin([F.lit(str(day)).cast("date") for (day,) in dates])
     fresh = measures.daily_sales(measures.with_order_time(after).where(is_touched))
     stored = gold.daily_sales.read(missing_ok=True)
     gold.daily_sales.replace(replace_where(stored, _stamped(fresh, now), is_touched))

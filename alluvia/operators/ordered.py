@@ -20,8 +20,9 @@ from alluvia.session import shuffle_partitions
 # Session setting: a key with fewer rows than this is never cut.
 MIN_SLICE_ROWS = "spark.alluvia.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "20000"
-_SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_PARTITION = 8
+_MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 16
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -38,6 +39,8 @@ class Running:
     """What a slice learns from the summaries of its key's slices."""
     combined: Callable[[Column, Column], Column]
     """The final value from the inside one and the carried one, which may be null."""
+    adds_rows: bool = False
+    """Whether a copy of a row would change the summary."""
 
 
 def _accumulated(
@@ -51,6 +54,7 @@ def _accumulated(
         summary=lambda place: aggregate(value),
         carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, -1)),
         combined=combined,
+        adds_rows=aggregate is F.sum,
     )
 
 
@@ -76,6 +80,7 @@ def key_total(value: Column | str) -> Running:
         summary=lambda place: F.sum(value),
         carried=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_START, _END)),
         combined=lambda inside, carried: F.coalesce(carried, inside),
+        adds_rows=True,
     )
 
 
@@ -124,14 +129,16 @@ class KeyOrder:
         """``rows`` with the given running values as new columns. ``distinct`` drops copies."""
         partition = [*self._keys, "_slice"] if self._cuts else self._keys
         sliced = rows.withColumn("_slice", self._slice) if self._cuts else rows
-        if distinct:
-            sliced = self._without_copies(sliced, partition)
-
+        kept = self._without_copies(sliced, partition) if distinct else sliced
         window = Window.partitionBy(*partition).orderBy(*self._order)
-        scanned = sliced.withColumns({name: run.inside(window) for name, run in columns.items()})
+        scanned = kept.withColumns({name: run.inside(window) for name, run in columns.items()})
+
         if self._cuts:
-            # One row per slice of a cut key: a few per shuffle partition, whatever the data's size.
-            carries = F.broadcast(self._carries(sliced, columns))
+            cut = sliced.where(self._is_cut)
+            if distinct and any(run.adds_rows for run in columns.values()):
+                cut = cut.distinct()
+            # One row per slice of a cut key, and the number of slices is bounded.
+            carries = F.broadcast(self._carries(cut, columns))
             scanned = scanned.withColumn("_part", F.struct(*partition))
             scanned = scanned.join(carries, "_part", "left")
 
@@ -147,12 +154,11 @@ class KeyOrder:
             rows = rows.repartition(*partition)
         return rows.distinct()
 
-    def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _carries(self, cut: DataFrame, columns: dict[str, Running]) -> DataFrame:
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         carried = (run.carried(F.col(name), slices).alias(name) for name, run in columns.items())
         return (
-            sliced.where(self._is_cut)
-            .groupBy(*self._keys, "_slice")
+            cut.groupBy(*self._keys, "_slice")
             .agg(*(run.summary(self._place).alias(name) for name, run in columns.items()))
             .select(F.struct(*self._keys, "_slice"), F.struct(*carried))
             .toDF("_part", "_carried")
@@ -162,10 +168,10 @@ class KeyOrder:
 def _choose_cuts(places: DataFrame) -> tuple[list[int], list[str]]:
     """The groups that are too large for a task, and the ascending places to cut at, as JSON.
 
-    The sample has a few dozen rows per slice, and there are a few slices per shuffle partition.
+    The number of slices bounds both the sample and the result, whatever the size of the data.
     """
     spark = places.sparkSession
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     total = places.count()
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)), total // slices)
     if total <= slice_rows:

@@ -63,12 +63,14 @@ class DoubleOrders(StreamJob):
         return self._suspects().read(missing_ok=True).where(F.col("previous_orderid").isNotNull())
 
     def _with_neighbours(self, changed: DataFrame, stored: DataFrame) -> DataFrame:
-        """The changed orders that count, and the unchanged ones in the cells around them."""
+        """The changed orders, and the unchanged ones in the cells around them.
+
+        A changed order that no longer counts stays in, without a time, so that it is cleared.
+        """
         cells = self._cells_around(changed)
         around = hot_join(may_match(stored, cells, _CELL), cells, _CELL)
-        counting = changed.where(F.col("slot").isNotNull()).withColumn("due", F.lit(True))
         unchanged = around.join(changed, "orderid", "left_anti")
-        return unchanged.unionByName(counting.select(*unchanged.columns))
+        return unchanged.unionByName(changed.select(*_ORDERS.names, F.lit(True).alias("due")))
 
     def _cells_around(self, changed: DataFrame) -> DataFrame:
         """The slots that are ``due`` for another look, and the slot before each as context."""

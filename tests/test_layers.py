@@ -197,6 +197,14 @@ class TestGold:
         assert states[0] == states[1]
         assert states[0]["daily_sales_by_region"] == [(date(2024, 3, 31), "", 1, 2.5, 2.5, 1, NOON)]
 
+    def test_an_order_that_moves_leaves_its_old_date_however_old(self, spark, tmp_path, orders):
+        layer, before = gold.Gold(spark, str(tmp_path)), orders.where("orderid = 'A'")
+        gold.refresh_daily_sales(layer, before, NOON, refresh_days=None)
+        # Java's old calendar has no such day, so it shifts a date literal that passes through it.
+        after = before.withColumn("orderdate", F.lit("1582-10-10 00:00:00"))
+        gold.refresh_touched_dates(layer, before, after, after, NOON)
+        assert rows_of(layer.daily_sales.read().select("order_date")) == [(date(1582, 10, 10),)]
+
     def test_stops_at_the_first_failure(self, spark, tmp_path, orders, products):
         layer = gold.Gold(spark, str(tmp_path))
         with pytest.raises(gold.UnreadableDates):

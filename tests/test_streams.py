@@ -1,6 +1,8 @@
 """Streams reach the same result however their input is cut, and wherever they are stopped."""
 
+import random
 from collections.abc import Callable
+from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
@@ -138,6 +140,25 @@ def test_a_late_insert_makes_moves_and_clears_suspects(spark, tmp_path):
     assert suspects_after((1, "A", "08:00:00"), (2, "M", "10:25:00")) == [("M", "C", "D", 298)]
 
 
+def test_double_orders_in_a_crowd_that_keeps_being_corrected(spark, tmp_path, tiny_slices):
+    feed, draw = Feed(tmp_path / "shop", (ORDER_LOG,)), random.Random(1)
+    inserts = [
+        {
+            "seq": seq,
+            "event_name": "INSERT",
+            "orderid": f"O{draw.randrange(80)}",
+            "customerid": draw.choice(["A", "A", "A", "B", ""]),
+            "productids": draw.choice([["P"], ["P", "P"], ["P", "Q"], []]),
+            "orderdate": str(NOON + timedelta(seconds=150 * draw.randrange(80))),
+        }
+        for seq in draw.sample(range(240), 240)
+    ]
+    for part in range(PARTS):
+        feed.add(ORDER_LOG, inserts[part::PARTS])
+        suspects = streams.stream_double_orders(spark, feed.folder, path=str(tmp_path / "job"))
+        assert assert_matches_sql(suspects, EXPECTED[streams.stream_double_orders], feed.folder) > 5
+
+
 def test_bronze_stream_resumes_without_loss_or_doubles(spark, tmp_path):
     feed = Feed(tmp_path / "shop", (BATCHES,))
     log, checkpoint = ChangeLog(spark, str(tmp_path / "log")), tmp_path / "checkpoint"
