@@ -55,7 +55,7 @@ def price_audit(orders: DataFrame, product_log: DataFrame, earlier: DataFrame) -
 
 
 def _members(orders: DataFrame) -> DataFrame:
-    return cooccurrence.memberships(orders, "orderid", "productids")
+    return cooccurrence.memberships(orders, "productids")
 
 
 def bought_together(orders: DataFrame, min_orders: int = 3) -> DataFrame:

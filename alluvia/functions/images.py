@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alluvia.model import ENTITIES, TEXT, Entity
+from alluvia.model import ENTITIES, TEXT, Entity, schema
 
 TAGGED = T.MapType(TEXT, TEXT)
 IMAGE = T.MapType(TEXT, TAGGED)
@@ -19,6 +19,11 @@ IMAGE = T.MapType(TEXT, TAGGED)
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def declared_image(attributes: Mapping[str, str]) -> T.StructType:
+    """A cheaper ``IMAGE`` for :func:`decode_image`: the parser skips other attributes and tags."""
+    return schema(**{name: schema(**{tag: TEXT}) for name, tag in attributes.items()})
+
+
 def source_table_name(source: Column) -> Column:
     """The second ``/``-separated piece of a stream identifier; null if there is none."""
     return F.get(F.split(source, "/"), 1)

@@ -8,6 +8,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The least difference between two times.
+TICK = timedelta(microseconds=1)
+
 _EPOCH = datetime(1970, 1, 1)
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -79,16 +82,18 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def epoch_micros(time: Column) -> Column:
+    return (seconds_between(moment(_EPOCH), time) * 1_000_000).cast("long")
+
+
 def ceil_time(time: Column, step: timedelta) -> Column:
     """The first multiple of ``step`` at or after ``time``."""
-    micros = (seconds_between(moment(_EPOCH), time) * 1_000_000).cast("long")
-    tick = timedelta(microseconds=1)
-    return time + F.lit(tick) * F.pmod(-micros, F.lit(step // tick))
+    return time + F.lit(TICK) * F.pmod(-epoch_micros(time), F.lit(step // TICK))
 
 
 def to_utc(instant: Column) -> Column:
     """A zoned timestamp, such as a file's modification time, as a UTC time."""
-    return moment(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return moment(_EPOCH) + F.lit(TICK) * F.unix_micros(instant)
 
 
 def in_range(time: Column, after: datetime | None, until: datetime) -> Column:

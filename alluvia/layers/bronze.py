@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions.images import decode_image
+from alluvia.functions.images import declared_image, decode_image
 from alluvia.functions.times import iso_stamp, iso_text
 from alluvia.model import ALL_ATTRIBUTES, TEXT, schema
 from alluvia.sources.bronze_log import TABLE_FOLDERS, ChangeLog, table_folders
@@ -48,7 +48,8 @@ def decode_batches(batches: DataFrame) -> DataFrame:
 
     Deletes are dropped. ``event_timestamp`` is the time of delivery, not of the change.
     """
-    kept = deliveries(batches).where(is_unreadable() | is_write())
+    records = deliveries(batches, new_image=declared_image(ALL_ATTRIBUTES))
+    kept = records.where(is_unreadable() | is_write())
     return kept.select(
         "*",
         iso_text(F.col("received_at")).alias("event_timestamp"),

@@ -94,7 +94,9 @@ def refresh_silver(
         raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
 
     # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
-    due = {each: due[each].where(F.col("seq") >= report[each.name].first_seq) for each in due}
+    seq = F.col("seq")
+    for entity, changes in due.items():
+        due[entity] = changes.where(seq.isNull() | (seq >= report[entity.name].first_seq))
     if keyless := sum(counts.records_keyless for counts in report.values()):
         if not tolerate_keyless:
             raise MissingKeys(f"{keyless} changes have no key")

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.text import differs
+from alluvia.functions.times import TICK, midnight_after
 from alluvia.model import DATE, Entity, schema
-from alluvia.operators.versions import earliest_per_key
+from alluvia.operators.versions import earliest_per_key, latest_per_key
+from alluvia.sources.bronze_log import EntityLogs
+from alluvia.sources.files import size_in_bytes
 from alluvia.sources.scratch import checkpointed
 from alluvia.sources.table import Table
 
@@ -32,12 +35,17 @@ def compacted_log(spark: SparkSession, path: str, entity: Entity) -> Table:
 
 
 def compact_log(
-    log: DataFrame, target: Table, log_bytes: int, target_file_bytes: int = TARGET_FILE_BYTES
+    log: DataFrame,
+    target: Table,
+    log_bytes: float,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    append: bool = False,
 ) -> DataFrame:
     """Rewrite a log of ``log_bytes`` as files of about the target size, each distinct row once.
 
     A day gets as many files as its share of the bytes calls for, but never more than it had. The
-    result is published only if every day has all its rows. Returns one report row per day.
+    result replaces the target, or with ``append`` is added to it, but only if every day has all its
+    rows. Returns one report row per day.
     """
     log = log.withColumn("landed_date", F.col("landed_at").cast("date"))
     days = checkpointed(_describe_log(log))
@@ -50,10 +58,26 @@ def compact_log(
             raise RowCountMismatch(f"compaction into {target.path} went wrong: {short}")
         reports.append(report.drop("distinct_rows", "most_copies"))
 
-    target.replace(_in_files(log, days, log_bytes / target_file_bytes), check)
+    publish = target.append if append else target.replace
+    publish(_in_files(log, days, log_bytes / target_file_bytes), check)
     return reports[0]
 
 
+def compact_closed_days(logs: EntityLogs, entity: Entity, path: str, today: date) -> DataFrame:
+    """The nightly :func:`compact_log`: only the days before today that are not compacted yet.
+
+    A day that is over gets no more rows, so the last day in the target is all the progress there
+    is to keep, and a run shuffles a day's rows instead of the whole history.
+    """
+    target = compacted_log(logs.spark, path, entity)
+    done = target.read(missing_ok=True).agg(F.max("landed_date")).first()[0]
+    after = midnight_after(done) - TICK if done else None
+    due = logs.landed(after, midnight_after(today - timedelta(1)) - TICK)[entity]
+    share = due.count() / max(logs.read(entity).count(), 1)
+    due_bytes = share * size_in_bytes(logs.spark, logs.paths[entity])
+    return compact_log(due, target, due_bytes, append=True)
+
+
 def _in_files(log: DataFrame, days: DataFrame, total_files: float) -> DataFrame:
     """The distinct rows, shuffled so that each file to be written is whole in one task."""
     rows, most_copies = days.agg(F.sum("rows_before"), F.max("most_copies")).fillna(0).first()
@@ -121,4 +145,4 @@ class TieredLog:
         old = earliest_per_key(log.where(is_old), "seq")
         self.archive.upsert(old.join(newest, "seq", "left_anti"))
         recent = earliest_per_key(log.where(~is_old), "seq")
-        self.live.replace(recent.unionByName(old.join(newest, "seq", "left_semi")))
+        self.live.replace(recent.unionByName(latest_per_key(log, self.entity.key).where(is_old)))

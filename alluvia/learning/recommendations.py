@@ -48,7 +48,7 @@ def _rules(orders: DataFrame) -> DataFrame:
         parts = {"owned": F.col(owned), "productid": F.col(product), "confidence": confidence}
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    pairs = frequent_pairs(memberships(orders, "orderid", "productids"), MIN_RULE_ORDERS)
+    pairs = frequent_pairs(memberships(orders, "productids"), MIN_RULE_ORDERS)
     ways = F.array(rule("item", "partner", "support"), rule("partner", "item", "partner_support"))
     return pairs.select(F.inline(ways)).where(F.col("confidence") >= MIN_CONFIDENCE)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from alluvia.model import DOUBLE, schema
+from alluvia.session import side_by_side
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 
@@ -53,8 +54,8 @@ class Segments:
         if any(deviations):
             point = array_to_vector(F.array(*_scaled(means, deviations)))
             with cached(customers.select(point.alias("features"))) as points:
-                settings = {"k": segments, "maxIter": 60, "tol": 0.01}
-                fits = (KMeans(seed=seed, **settings).fit(points) for seed in range(attempts))
+                starts = [KMeans(k=segments, maxIter=60, tol=0.01, seed=n) for n in range(attempts)]
+                fits = side_by_side(self.spark, lambda start: start.fit(points), starts)
                 best = min(fits, key=lambda fit: fit.summary.trainingCost)
             centres = sorted(centre.tolist() for centre in best.clusterCenters())
         parts = zip(_MODEL, (means, deviations, centres))

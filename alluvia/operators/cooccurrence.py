@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import or_zero
 from alluvia.functions.text import id_set
 from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import latest_per_key, stack, top_per_key
@@ -19,18 +18,19 @@ from alluvia.sources.scratch import cached, checkpointed, written
 
 WIDE_BASKET = 16
 TILE_ITEMS = 256
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A node and its score are two numbers, so this many make a broadcast of about 64 MB.
+BROADCAST_NODES = 2_000_000
 ITERATIONS_PER_WRITE = 5
 
 
-def memberships(rows: DataFrame, basket: str, items: str) -> DataFrame:
+def memberships(rows: DataFrame, items: str) -> DataFrame:
     """One row per ``basket`` and ``item`` of the list ``items``, with the basket's ``width``.
 
     Rows with the same set of items become one basket, whose ``weight`` says how many they were.
+    Baskets get arbitrary numbers, which the checkpoint fixes for good.
     """
-    sets = rows.groupBy(id_set(items).alias("items")).agg(
-        F.min(basket).alias("basket"), F.count("*").alias("weight")
-    )
+    sets = rows.groupBy(id_set(items).alias("items")).agg(F.count("*").alias("weight"))
+    sets = sets.withColumn("basket", F.monotonically_increasing_id())
     width = F.size("items").alias("width")
     return checkpointed(sets.select("basket", "weight", width, F.explode("items").alias("item")))
 
@@ -183,26 +183,30 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``item`` in the graph that links items by their shared baskets.
 
     The graph is never built. What an item receives through a basket is the sum of what all its
-    members send, less its own part, so an iteration is linear in the number of memberships.
+    members send, less its own part, so an iteration is linear in the number of memberships. Items
+    go through the iterations as numbers, which are cheaper to join and of a known size.
     """
-    links = members.where("width > 1").repartition("basket").sortWithinPartitions("basket")
+    members = members.where("width > 1")
     strength = F.sum(F.col("weight") * (F.col("width") - 1)).alias("strength")
-    with cached(links):
-        nodes = checkpointed(links.groupBy("item").agg(strength))
-        count, size = nodes.agg(F.count("*"), or_zero(F.sum(F.octet_length("item") + 64))).first()
-        even_share = 1 / max(count, 1)
-        scores = nodes.withColumn("score", F.lit(even_share))
-
-        from_others = F.sum("sent").over(Window.partitionBy("basket")) - F.col("sent")
-        score = (1 - damping) * even_share + damping * F.sum("received")
+    nodes = members.groupBy("item").agg(strength)
+    nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()))
+    count = nodes.count()
+    even_share = 1 / max(count, 1)
+    scores = nodes.withColumn("score", F.lit(even_share))
+
+    numbers = nodes.select("item", "node")
+    links = hot_join(members, numbers, "item").drop("item")
+    from_others = F.sum("sent").over(Window.partitionBy("basket")) - F.col("sent")
+    score = (1 - damping) * even_share + damping * F.sum("received")
+    with cached(links.repartition("basket").sortWithinPartitions("basket")) as links:
         for done in range(1, iterations + 1):
-            sent = scores.select("item", (F.col("score") / F.col("strength")).alias("sent"))
-            if size <= BROADCAST_BYTES:
-                sending = links.join(F.broadcast(sent), "item")
+            sent = scores.select("node", (F.col("score") / F.col("strength")).alias("sent"))
+            if count <= BROADCAST_NODES:
+                sending = links.join(F.broadcast(sent), "node")
             else:
-                sending = hot_join(links, sent, "item")
+                sending = hot_join(links, sent, "node")
             receiving = sending.withColumn("received", F.col("weight") * from_others)
-            scores = receiving.groupBy("item").agg(strength, score.alias("score"))
+            scores = receiving.groupBy("node").agg(strength, score.alias("score"))
             if done % ITERATIONS_PER_WRITE == 0 or done == iterations:
                 scores = written(scores)
-    return scores.select("item", "score")
+    return numbers.join(scores.select("node", "score"), "node").drop("node")

@@ -49,7 +49,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten products for each customer that they have not ordered, judged on the last month."""
     latest = Shop(spark, data_dir).latest(ORDERS)
-    orders = checkpointed(latest.select("orderid", "customerid", "orderdate", "productids"))
+    orders = checkpointed(latest.select("customerid", "orderdate", "productids"))
     model = Recommender(spark, path or new_folder(spark, "recommendations"))
     model.train(orders, HELD_OUT_FROM.date())
     model.evaluate(orders, HELD_OUT_FROM.date())

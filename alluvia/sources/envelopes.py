@@ -1,5 +1,8 @@
 """Reading deliveries, and unpacking them into change records.
 
+Deliveries are Parquet rows of ``batch_id``, ``received_at`` and ``payload``. A path or pattern that
+ends in ``.json`` names files of one payload each instead, received when the file was written.
+
 A delivery's payload is readable if all of it is a JSON object with a ``Records`` array.
 Unpacking is a plain projection, so it serves batches and streams alike.
 """
@@ -10,6 +13,7 @@ from pyspark.sql import types as T
 
 from alluvia.functions.documents import parse_object
 from alluvia.functions.images import IMAGE, source_table_name
+from alluvia.functions.times import epoch_micros, to_utc
 from alluvia.model import CHANGE_BATCHES, LONG, TEXT, WRITE_EVENTS, schema
 from alluvia.sources import files
 
@@ -21,14 +25,27 @@ _MOST_TASK_BYTES = 2 * 1024 * 1024
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".json"):
+        return _one_per_file(spark.read.text(path, wholetext=True))
     return _spread(files.read_parquet(spark, CHANGE_BATCHES, path), path)
 
 
 def follow_batches(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The deliveries at ``path`` as a stream."""
+    if path.endswith(".json"):
+        texts = files.stream_files(spark, path, max_batch_bytes, format="text", wholetext=True)
+        return _one_per_file(texts)
     return _spread(files.stream_parquet(spark, CHANGE_BATCHES, path, max_batch_bytes), path)
 
 
+def _one_per_file(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.xxhash64("_metadata.file_path").alias("batch_id"),
+        to_utc(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def _spread(batches: DataFrame, path: str) -> DataFrame:
     """Share out a lone small file, whose JSON is far more work than Spark takes its size to be.
 
@@ -94,10 +111,18 @@ def deliveries(batches: DataFrame, **parts: T.DataType) -> DataFrame:
 
     Name the parts that are needed, as in ``keys=IMAGE, old_image=TEXT``; the others are skipped
     while parsing. The default is the new image.
+
+    A source need not number its records. Their ``seq`` is then the time of delivery in nanoseconds
+    plus their place in it, so the last to arrive is the latest, and a repeat looks like a change.
     """
     parts = parts or {"new_image": IMAGE}
-    unpacked = unpack(batches, record_schema(**parts))
-    return unpacked.select("*", *record_columns(F.col("record"), **parts)).drop("record")
+    arrival = epoch_micros(F.col("received_at")) * 1000 + F.col("record_index")
+    return (
+        unpack(batches, record_schema(**parts))
+        .select("*", *record_columns(F.col("record"), **parts))
+        .withColumn("seq", F.coalesce("seq", F.when(~is_unreadable(), arrival)))
+        .drop("record")
+    )
 
 
 def change_records(batches: DataFrame, **parts: T.DataType) -> DataFrame:

@@ -79,16 +79,22 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, or read one file, as a stream, oldest files first."""
+    return stream_files(spark, path, max_batch_bytes, format="parquet", schema=schema)
+
+
+def stream_files(
+    spark: SparkSession, path: str, max_batch_bytes: int | None = None, **options
+) -> DataFrame:
+    """Follow a folder or a pattern, or read one file, as a stream, oldest files first."""
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, and braces make a name a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default Spark ignores a file that turns up over a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return reader.load(path, **options)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -88,7 +88,12 @@ class Table:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows, if any, of the keys in ``wanted``, picked as each file is read."""
-        return self._combine(self._live_writes(), wanted.select(*self.key))
+        keys = wanted.select(*self.key)
+        found = [self._matches(write, keys) for write in self._live_writes()]
+        if not found:
+            return files.no_rows(self.spark, self.schema)
+        latest = latest_per_key(stack(found), self.key, "_write") if found[1:] else found[0]
+        return latest.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> None:
         """Make ``rows`` the whole table, unless ``check`` raises on what was written."""
@@ -106,11 +111,12 @@ class Table:
         keyed = rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
         return self._scan(self._own_write() or self._add(keyed))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Add ``rows`` to the table, unless ``check`` raises on what was written."""
         if self.key:
             raise ValueError(f"the table at {self.path} has a key; upsert instead")
         if self._own_write() is None:
-            self._add(rows)
+            self._add(rows, check)
 
     def compact(self) -> None:
         """Rewrite the table as a single write, which is the cheapest form to read."""
@@ -131,11 +137,11 @@ class Table:
         earlier = (write for write in self._writes() if write.number < live[0].number)
         return sorted(self._folder(write) for write in earlier if write not in needed)
 
-    def _add(self, rows: DataFrame) -> _Write:
+    def _add(self, rows: DataFrame, check: Check | None = None) -> _Write:
         live = self._live_writes()
         if len(live) >= MAX_LIVE_WRITES:
             self._fold(self._newest_of_like_size(live))
-        return self._save(rows, since=None, batch=self.batch)
+        return self._save(rows, since=None, batch=self.batch, check=check)
 
     def _newest_of_like_size(self, live: list[_Write]) -> list[_Write]:
         """The newest writes, leaving alone an older one that is over twice their total size."""
@@ -164,29 +170,33 @@ class Table:
             files.create_text(self.spark, f"{folder}/_SUCCESS", "")
         return write
 
-    def _scan(self, write: _Write, keys: DataFrame | None = None) -> DataFrame:
-        rows = files.read_parquet(self.spark, self.schema, self._folder(write))
-        if keys is None:
-            return rows
+    def _scan(self, write: _Write) -> DataFrame:
+        return files.read_parquet(self.spark, self.schema, self._folder(write))
+
+    def _matches(self, write: _Write, keys: DataFrame) -> DataFrame:
+        rows = self._scan(write)
         if self._size(write) > PREFILTER_BYTES:
             rows = may_match(rows, keys, self.key)
-        return rows.join(keys, list(self.key), "left_semi")
+        matches = rows.join(keys, list(self.key), "left_semi")
+        return matches.withColumn("_write", F.lit(write.number))
+
+    def _combine(self, writes: list[_Write]) -> DataFrame:
+        """The rows that ``writes``, newest first, add up to.
 
-    def _combine(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
-        """The rows that ``writes``, newest first, add up to; with ``keys``, only their rows."""
+        Each write meets only the keys of the newer ones. A reader's filter therefore reaches the
+        files of every write, which it would not if the versions of a key were ranked.
+        """
         if not writes:
             return files.no_rows(self.spark, self.schema)
-        parts = [self._scan(write, keys) for write in writes]
-        if not self.key:
-            return stack(parts).select(*self.schema.names)
-        *newer, oldest = parts
-        if not newer:
-            return oldest.select(*self.schema.names)
-        changes = stack(part.withColumn("_recency", F.lit(-age)) for age, part in enumerate(newer))
-        untouched = oldest.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(newer) > 1:
-            changes = latest_per_key(changes, self.key, "_recency")
-        return stack([changes, untouched]).select(*self.schema.names)
+        parts, newer_keys = [], []
+        for rows in map(self._scan, writes):
+            if newer_keys:
+                parts.append(rows.join(stack(newer_keys), list(self.key), "left_anti"))
+            else:
+                parts.append(rows)
+            if self.key:
+                newer_keys.append(rows.select(*self.key))
+        return stack(parts).select(*self.schema.names)
 
     def _writes(self) -> list[_Write]:
         """Every write that was begun, newest first."""

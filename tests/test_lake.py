@@ -1,6 +1,7 @@
 """A scenario worked out by hand, taken through all layers in each of the ways they can run."""
 
 import json
+import os
 import time
 from datetime import date, datetime
 from pathlib import Path
@@ -10,9 +11,11 @@ import pytest
 from alluvia import cli
 from alluvia import lake as lake_module
 from alluvia.lake import CATCH_UP, Cadence, Lake
+from alluvia.layers.bronze import run_bronze
 from alluvia.layers.gold import Gold
-from alluvia.model import CUSTOMERS, ORDERS
+from alluvia.model import CUSTOMERS, ORDERS, PRODUCTS
 from alluvia.plans.catalog import all_queries
+from alluvia.sources.bronze_log import ChangeLog
 from tests.awkward import write_rows
 from tests.build import NOON, delivery, record
 from tests.compare import rows_of
@@ -106,6 +109,30 @@ def test_one_run_after_another(tmp_path, lake):
     assert metrics_in(lake.gold)["revenue_7d"] == 99 + 20 + 120 + 60 + 5 + 40
 
 
+def test_json_files_of_unnumbered_records_apply_in_order_of_arrival(spark, tmp_path, lake):
+    def arrive(name: str, second: int, *prices: tuple[str, int]) -> None:
+        records = [record(0, "MODIFY", PRODUCTS, key, Price=price) for key, price in prices]
+        for each in records:
+            del each["seq"]
+        (tmp_path / name).write_text(json.dumps({"Records": records}, indent=2))
+        os.utime(tmp_path / name, (second, second))
+
+    def prices_after_a_run() -> list[tuple]:
+        lake.run(f"{tmp_path}/*.json", NOON)
+        return rows_of(lake.gold.product_performance.read().select("productid", "current_price"))
+
+    arrive("b.json", 10, ("P1", 1), ("P1", 2), ("P2", 3))
+    arrive("a.json", 20, ("P2", 4))
+    assert prices_after_a_run() == [("P1", 2), ("P2", 4)]
+    arrive("c.json", 15, ("P1", 5), ("P2", 6))
+    assert prices_after_a_run() == [("P1", 5), ("P2", 4)]
+
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    run_bronze(spark, f"{tmp_path}/*.json", log.path)
+    assert rows_of(log.read()) == rows_of(lake.bronze.read())
+    assert rows_of(log.read().select("event_timestamp"))[0] == ("1970-01-01T00:00:10.000000",)
+
+
 def test_a_rerun_finishes_what_a_stop_left_undone(tmp_path, lake):
     def fail(*_args, **_kwargs):
         raise ConnectionError

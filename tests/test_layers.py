@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from alluvia.analytics import deliveries, quality
+from alluvia.functions.times import TICK
 from alluvia.layers import bronze, gold, silver, source, sql, upkeep
 from alluvia.layers.deletes import MergeCounts, Replica
 from alluvia.layers.silver import Silver
@@ -110,6 +111,10 @@ class TestSilver:
             refresh_silver(layer, logs, started_at, newer_only=newer_only)
         assert self.names(layer) == [("P1", winner)]
 
+    def test_a_logged_row_without_a_number_is_merged_too(self, layer, product_log):
+        refresh_silver(layer, product_log((None, 1, 0, "P1", "a"), (2, 1, 0, "P2", "b")), NOON)
+        assert self.names(layer) == [("P1", "a"), ("P2", "b")]
+
     def test_keyless_changes_stop_the_run_or_are_set_aside(self, layer, product_log):
         logs = product_log((1, 1, 0, "P1", "a"), (2, 1, 0, None, "b"), (3, 1, 0, "", "c"))
         with pytest.raises(MissingKeys):
@@ -271,6 +276,24 @@ class TestUpkeep:
             upkeep.compact_log(log, target, log_bytes=10)
         assert not target.exists()
 
+    def test_nightly_compaction_takes_each_closed_day_once(self, spark, tmp_path):
+        midnight = datetime(2024, 3, 31)
+        times = [midnight - 24 * HOUR, midnight - TICK, midnight, NOON, midnight + 24 * HOUR]
+        rows = [{"seq": n, "file_id": n, "landed_at": time} for n, time in enumerate(times)]
+        logs = Shop(spark, write_shop(tmp_path / "shop", {"bronze_orders": rows * 2})).logs
+        path = str(tmp_path / "compacted")
+
+        def compact(today: date) -> list[tuple]:
+            report = upkeep.compact_closed_days(logs, ORDERS, path, today)
+            return rows_of(report.select("landed_date", "rows_before", "rows_after"))
+
+        assert compact(date(2024, 3, 31)) == [(date(2024, 3, 30), 4, 2)]
+        assert compact(date(2024, 3, 31)) == []
+        assert compact(date(2024, 4, 1)) == [(date(2024, 3, 31), 4, 2)]
+        stored = upkeep.compacted_log(spark, path, ORDERS).read()
+        assert rows_of(stored.select("seq")) == [(0,), (1,), (2,), (3,)]
+        assert len(data_files(path)) == 2
+
     def test_retention_can_be_repeated_and_moved_on(self, spark, tmp_path, awkward_shop):
         log = Shop(spark, awkward_shop).log(ORDERS)
         tiers = upkeep.TieredLog(spark, str(tmp_path), ORDERS)

@@ -183,7 +183,7 @@ class TestBaskets:
         monkeypatch.setattr(cooccurrence, "WIDE_BASKET", 4)
         monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 3)
         rows = [(number, [*items, None, *items]) for number, items in enumerate(baskets)]
-        return cooccurrence.memberships(frame(spark, "id int, l array<string>", *rows), "id", "l")
+        return cooccurrence.memberships(frame(spark, "id int, l array<string>", *rows), "l")
 
     @pytest.mark.parametrize("min_support, max_size", [(1, 2), (2, 3), (3, 5)])
     def test_frequent_sets(self, baskets, members, min_support, max_size):
@@ -210,10 +210,10 @@ class TestBaskets:
         expected = sorted((item, len(partners)) for item, partners in links.items())
         assert rows_of(cooccurrence.partner_counts(members)) == expected
 
-    @pytest.mark.parametrize("broadcast_bytes", [0, cooccurrence.BROADCAST_BYTES])
-    def test_page_rank(self, monkeypatch, setting, members, links, broadcast_bytes):
+    @pytest.mark.parametrize("broadcast_nodes", [0, cooccurrence.BROADCAST_NODES])
+    def test_page_rank(self, monkeypatch, setting, members, links, broadcast_nodes):
         setting("spark.sql.autoBroadcastJoinThreshold", -1)
-        monkeypatch.setattr(cooccurrence, "BROADCAST_BYTES", broadcast_bytes)
+        monkeypatch.setattr(cooccurrence, "BROADCAST_NODES", broadcast_nodes)
         scores = dict.fromkeys(links, 1 / len(links))
         for _ in range(6):
             scores = {

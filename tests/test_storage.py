@@ -17,7 +17,7 @@ from alluvia.sources import bronze_files, scratch
 from alluvia.sources.cursor import Cursor, DamagedCursor, Lookbacks
 from alluvia.sources.index import Index
 from alluvia.sources.table import MAX_LIVE_WRITES, Table
-from tests.build import NOON, changes, data_files, files_opened, frame
+from tests.build import NOON, changes, data_files, files_opened, final_plan, frame
 from tests.compare import rows_of
 
 PAIRS = schema(k=LONG, v=TEXT)
@@ -54,6 +54,14 @@ class TestTable:
         [new_file] = set(data_files(table.path)) - set(first_files)
         assert pq.read_metadata(new_file).num_rows == 2
 
+    def test_a_filter_reaches_every_write_and_revives_no_replaced_row(self, table, pairs):
+        table.upsert(pairs((1, "in"), (2, "in"), (3, "out"), (4, "in")))
+        table.upsert(pairs((1, "out"), (3, "in"), (5, "in")))
+        table.upsert(pairs((2, "out"), (5, "out"), (6, "in")))
+        wanted = table.read().where("v = 'in'")
+        assert rows_of(wanted) == [(3, "in"), (4, "in"), (6, "in")]
+        assert final_plan(wanted).count("EqualTo(v,in)") == 3
+
     def test_a_failed_write_is_never_seen(self, table, pairs):
         def refuse(_written):
             raise ArithmeticError
