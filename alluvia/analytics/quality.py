@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from alluvia.functions.numbers import money, or_zero
 from alluvia.functions.text import differs, entries, id_set, is_filled, or_blank
 from alluvia.functions.times import parse_time
+from alluvia.layers.deletes import deciding_changes
 from alluvia.layers.gold import REFRESH_DAYS
-from alluvia.layers.measures import HORIZON_DAYS, dated_orders
+from alluvia.layers.measures import HORIZON_DAYS, dated_orders, with_known_region
 from alluvia.layers.silver import enrich_orders
 from alluvia.model import CLOSED_STATUSES, LONG, OPEN_STATUSES, ORDERS, TEXT_LIST, schema
 from alluvia.operators.joins import hot_join
@@ -107,6 +108,28 @@ def late_orders(
     )
 
 
+def deleted_sales(orders: DataFrame, batches: DataFrame) -> DataFrame:
+    """The daily rows that count silver ``orders`` which the source has deleted, and by how much.
+
+    The layers ignore deletes, so such orders stay in gold. One that was inserted again is not
+    deleted.
+    """
+    gone = deciding_changes(batches, ORDERS).where("deleted").select("orderid", "deleted")
+    deleted, amount = F.col("deleted"), money("totalamount")
+    return (
+        with_known_region(dated_orders(orders))
+        .join(gone, "orderid", "left")
+        .groupBy("order_date", "region")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(deleted).alias("deleted_orders"),
+            F.sum(amount).cast("double").alias("total_revenue"),
+            F.sum(F.when(deleted, amount)).cast("double").alias("deleted_revenue"),
+        )
+        .where("deleted_orders > 0")
+    )
+
+
 def daily_sales_drift(
     order_log: DataFrame, customers: DataFrame, first: date, refresh_days: int = REFRESH_DAYS
 ) -> DataFrame:

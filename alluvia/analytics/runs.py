@@ -4,16 +4,16 @@
 ``landed_at``. ``runs`` has ``run_id``, ``started_at``, ``succeeded`` and the ``marker`` it found.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alluvia.functions.documents import parse_object
-from alluvia.functions.times import ceil_time, parse_iso
+from alluvia.functions.times import ceil_time, moment, parse_iso, seconds_between
 from alluvia.model import TEXT, Entity, schema
-from alluvia.operators.ordered import KeyOrder, previous
-from alluvia.operators.ranges import count_in_ranges, outside_ranges
+from alluvia.operators.ordered import KeyOrder, previous, running_max
+from alluvia.operators.ranges import count_in_ranges, earliest_end, outside_ranges
 from alluvia.operators.sketches import frequent_values
 from alluvia.operators.versions import stack
 from alluvia.sources.cursor import Lookbacks
@@ -43,6 +43,41 @@ def run_progress(runs: DataFrame, landings: DataFrame) -> DataFrame:
     return due.select("run_id", "marker_state", "scan_from", "records_due", saved)
 
 
+def skipped_by_lookback(runs: DataFrame, landings: DataFrame) -> DataFrame:
+    """For each run, the ``records_skipped`` between the last success and where it scanned from.
+
+    A sound marker skips nothing, so this is what each missing or damaged one cost.
+    """
+    success = running_max(F.when(F.col("succeeded"), F.col("started_at")), before=True)
+    gaps = (
+        KeyOrder(runs, [], ["started_at", "run_id"])
+        .scan(resolve_markers(runs), last_success=success)
+        .withColumn("last_success", F.coalesce("last_success", moment(datetime.min)))
+    )
+    return count_in_ranges(
+        gaps, "last_success", "scan_from", landings, "landed_at", "records_skipped"
+    ).drop("last_success")
+
+
+def freshness(runs: DataFrame, landings: DataFrame) -> DataFrame:
+    """Per entity and landing day, how long rows waited for the first successful run to take them.
+
+    The rows of a file land together, so they are counted before they meet the runs. Rows that no
+    run took are ``records_missed`` and have no part in the waiting times.
+    """
+    arrivals = landings.groupBy("entity", "landed_at").agg(F.count("*").alias("records"))
+    ranges = resolve_markers(runs.where("succeeded"))
+    taken = earliest_end(arrivals, "landed_at", ranges, "scan_from", "started_at", "taken_at")
+    records, wait = F.col("records"), seconds_between(F.col("landed_at"), F.col("taken_at"))
+    waited = F.sum(F.when(wait.isNotNull(), records))
+    return taken.groupBy("entity", F.col("landed_at").cast("date").alias("landed_date")).agg(
+        F.sum(records).alias("records_landed"),
+        F.sum(F.when(wait.isNull(), records).otherwise(0)).alias("records_missed"),
+        (F.sum(wait * records).cast("double") / waited / 60).alias("mean_wait_minutes"),
+        (F.max(wait).cast("double") / 60).alias("max_wait_minutes"),
+    )
+
+
 def missed_rows(runs: DataFrame, landings: DataFrame) -> DataFrame:
     """The distinct rows that no successful run has covered, and that need a replay."""
     ranges = resolve_markers(runs.where("succeeded"))

@@ -6,23 +6,28 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from alluvia.analytics.deliveries import Quarantine
 from alluvia.functions.times import utc_now
 from alluvia.lake import Cadence, Lake
+from alluvia.layers import upkeep
 from alluvia.layers.bronze import run_bronze
+from alluvia.layers.deletes import Replica
 from alluvia.layers.gold import REFRESH_DAYS, UnreadableDates, run_gold
 from alluvia.layers.silver import Silver, read_live_customers
-from alluvia.layers.silver_runs import MissingKeys, run_silver
+from alluvia.layers.silver_runs import MissingKeys, bootstrap, replay, run_silver
 from alluvia.layers.sql import StatementFailed
+from alluvia.model import ENTITIES, Entity
 from alluvia.plans.catalog import all_queries
 from alluvia.session import build_session
-from alluvia.sources.bronze_log import ChangeLog, open_bronze
+from alluvia.sources.bronze_log import ChangeLog, EntityLogs, open_bronze
 from alluvia.sources.cursor import DamagedCursor, Lookbacks
-from alluvia.sources.envelopes import follow_batches
+from alluvia.sources.envelopes import follow_batches, read_batches
+from alluvia.sources.files import read_parquet
 from alluvia.streaming.layers import start_bronze, start_silver
 
 Arguments = argparse.Namespace
@@ -32,7 +37,7 @@ _REFUSALS = (DamagedCursor, FileNotFoundError, MissingKeys, StatementFailed, Unr
 
 
 def _utc_time(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
+    time = utc_now() if text == "now" else datetime.fromisoformat(text)
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
@@ -40,6 +45,13 @@ def _days_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _entity(name: str) -> Entity:
+    entities = {entity.name: entity for entity in ENTITIES}
+    if name not in entities:
+        raise argparse.ArgumentTypeError(f"choose one of {', '.join(entities)}")
+    return entities[name]
+
+
 def _path(what: str, required: bool = True) -> dict:
     return {"metavar": "PATH", "required": required, "help": what}
 
@@ -53,18 +65,29 @@ def _interval(what: str, default: str | None = None) -> dict:
 
 
 _OPTIONS = {
-    "--batches": _path("Parquet deliveries: batch_id, received_at, payload"),
+    "--batches": _path("Parquet rows of batch_id, received_at and payload, or '<folder>/*.json'"),
     "--log": _path("the bronze log"),
     "--logs": {"nargs": "+", **_path("the bronze log, or logs of orders, products and customers")},
+    "--entity-log": _path("the entity's own log, whose rows have file_id and landed_at"),
     "--silver": _path("the silver layer"),
     "--gold": _path("the gold layer"),
     "--lake": _path("the folder that holds all three layers"),
     "--data": _path("the folder with the shop's tables"),
+    "--snapshot": _path("the source table as Parquet, one row per key"),
+    "--target": _path("the folder that the job keeps its result in"),
     "--checkpoint": _path("where the stream keeps its progress"),
     "--customers": _path("the live customer table; default: the silver customers", required=False),
     "--output": _path("where to save the result", required=False),
     "--path": _path("where a stream keeps its state, or a model is saved", required=False),
-    "--now": {"type": _utc_time, "metavar": "TIME", "help": "default: the current time"},
+    "--now": {"type": _utc_time, "default": "now", "metavar": "TIME", "help": "default: now"},
+    "--after": {"type": _utc_time, "metavar": "TIME", "help": "default: the start of the log"},
+    "--entity": {"type": _entity, "required": True, "help": "orders, products or customers"},
+    "--keep-days": {
+        "type": int,
+        "default": upkeep.RETENTION_DAYS,
+        "metavar": "DAYS",
+        "help": "how long a superseded version stays live; default: %(default)s",
+    },
     "--refresh-days": {
         "type": _days_or_all,
         "default": REFRESH_DAYS,
@@ -104,7 +127,7 @@ def _silver(spark: SparkSession, args: Arguments):
         spark,
         args.logs,
         args.silver,
-        args.now or utc_now(),
+        args.now,
         args.customers,
         newer_only=args.newer_only,
         tolerate_keyless=args.tolerate_keyless,
@@ -119,16 +142,48 @@ def _silver_stream(spark: SparkSession, args: Arguments):
     start_silver(changes, Silver(spark, args.silver), customers, args.every).awaitTermination()
 
 
+def _bootstrap(spark: SparkSession, args: Arguments):
+    """Load a silver table from a snapshot of the source and the changes delivered since."""
+    cursor = bootstrap(
+        Silver(spark, args.silver),
+        args.entity,
+        read_parquet(spark, args.entity.source_schema, args.snapshot),
+        read_batches(spark, args.batches),
+        args.now,
+        read_live_customers(spark, args.customers),
+    )
+    return {"applied_until": cursor.load()}
+
+
+def _replay(spark: SparkSession, args: Arguments):
+    """Merge logged changes that earlier runs missed, without undoing newer ones."""
+    changes = open_bronze(spark, args.logs).landed(args.after, args.now)
+    customers = read_live_customers(spark, args.customers)
+    altered = replay(Silver(spark, args.silver), changes, args.now, customers)
+    return {entity.name: {"rows_altered": rows.count()} for entity, rows in altered.items()}
+
+
+def _replicate(spark: SparkSession, args: Arguments):
+    """Merge deliveries into a source-shaped copy of one table, deletes included."""
+    return Replica(spark, args.target, args.entity).apply(read_batches(spark, args.batches))
+
+
+def _quarantine(spark: SparkSession, args: Arguments):
+    """Sort deliveries into usable and unusable records, and count the latter by reason."""
+    quarantine = Quarantine(spark, args.target)
+    quarantine.sort(read_batches(spark, args.batches))
+    return dict(sorted(quarantine.rejected().groupBy("reason").count().collect()))
+
+
 def _gold(spark: SparkSession, args: Arguments):
     """Refresh the gold tables from silver."""
-    now = args.now or utc_now()
-    return run_gold(spark, args.silver, args.gold, now, args.refresh_days, args.strict)
+    return run_gold(spark, args.silver, args.gold, args.now, args.refresh_days, args.strict)
 
 
 def _run(spark: SparkSession, args: Arguments):
     """Take new deliveries through bronze, silver and gold, once."""
     lake = Lake(spark, args.lake, args.customers)
-    return lake.run(args.batches, args.now or utc_now(), args.refresh_days)
+    return lake.run(args.batches, args.now, args.refresh_days)
 
 
 def _deploy(spark: SparkSession, args: Arguments):
@@ -154,6 +209,21 @@ def _compact(spark: SparkSession, args: Arguments):
     return {"superseded": Silver(spark, args.silver).compact()}
 
 
+def _compact_log(spark: SparkSession, args: Arguments):
+    """Rewrite the newly closed days of one entity's log as a few well-sized files."""
+    logs = EntityLogs(spark, {args.entity: args.entity_log})
+    days = upkeep.compact_closed_days(logs, args.entity, args.target, args.now.date())
+    return [day.asDict() for day in days.orderBy("landed_date").collect()]
+
+
+def _archive(spark: SparkSession, args: Arguments):
+    """Split one entity's log into an archive of old superseded versions and a live log."""
+    tiers = upkeep.TieredLog(spark, args.target, args.entity)
+    log = read_parquet(spark, args.entity.log_schema, args.entity_log)
+    tiers.retain(log, args.now.date(), args.keep_days)
+    return {"archived": tiers.archive.read().count(), "live": tiers.live.read().count()}
+
+
 def _query(spark: SparkSession, args: Arguments):
     """Run a ready-made query, and save its result or show the first rows."""
     query = all_queries().get(args.name)
@@ -176,11 +246,17 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bronze-stream": (_bronze_stream, "--batches --log --checkpoint --every --max-batch-bytes"),
     "silver": (_silver, f"{_SILVER} --now --newer-only --tolerate-keyless --look-back"),
     "silver-stream": (_silver_stream, f"{_SILVER} --every --max-batch-bytes"),
+    "bootstrap": (_bootstrap, "--entity --snapshot --batches --silver --customers --now"),
+    "replay": (_replay, f"{_SILVER} --after --now"),
+    "replicate": (_replicate, "--entity --batches --target"),
+    "quarantine": (_quarantine, "--batches --target"),
     "gold": (_gold, "--silver --gold --now --refresh-days --strict"),
     "run": (_run, f"{_LAKE} --now"),
     "deploy": (_deploy, f"{_LAKE} --bronze-every --silver-every --gold-every"),
     "sql": (_sql, "statement --lake --layer --output"),
     "compact": (_compact, "--silver"),
+    "compact-log": (_compact_log, "--entity --entity-log --target --now"),
+    "archive": (_archive, "--entity --entity-log --target --now --keep-days"),
     "query": (_query, "name --data --output --path --every"),
 }
 
@@ -197,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _plain(value) -> dict | str:
-    return value.isoformat() if isinstance(value, datetime) else asdict(value)
+    return value.isoformat() if isinstance(value, date) else asdict(value)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions.images import IMAGE, decode_image, entity_name, text_value
+from alluvia.functions.images import IMAGE, declared_image, decode_image, entity_name, text_value
 from alluvia.model import DELETE_EVENT, FLAG, LONG, Entity, schema
 from alluvia.operators.versions import latest_per_key
 from alluvia.sources.envelopes import change_records, is_write
@@ -16,6 +16,20 @@ from alluvia.sources.table import Table
 log = logging.getLogger(__name__)
 
 
+def deciding_changes(batches: DataFrame, entity: Entity) -> DataFrame:
+    """Each delivered key's last change, in the source's shape, and whether it ``deleted`` it."""
+    deleted = F.col("event_name") == DELETE_EVENT
+    key = text_value(F.col("keys")[entity.key_attribute])
+    _, *others = decode_image(F.col("new_image"), entity.attributes)
+    changes = (
+        change_records(batches, keys=IMAGE, new_image=declared_image(entity.attributes))
+        .where((entity_name("table_name") == entity.name) & (deleted | is_write()))
+        .where(key.isNotNull())
+        .select(key.alias(entity.key), *others, "seq", deleted.alias("deleted"))
+    )
+    return latest_per_key(changes, entity.key)
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     inserted: int
@@ -55,7 +69,7 @@ class Replica:
     def apply(self, batches: DataFrame) -> MergeCounts:
         """Merge deliveries, in any order and with any repeats: a key's greatest ``seq`` decides."""
         key = self.entity.key
-        with cached(latest_per_key(self._changes(batches), key)) as latest:
+        with cached(deciding_changes(batches, self.entity)) as latest:
             stored = self.table.lookup(latest).select(
                 key, F.col("seq").alias("stored_seq"), (~F.col("deleted")).alias("present")
             )
@@ -71,15 +85,3 @@ class Replica:
         report = MergeCounts(*counts)
         log.info("merged into %s: %s", self.path, report)
         return report
-
-    def _changes(self, batches: DataFrame) -> DataFrame:
-        entity = self.entity
-        deleted = F.col("event_name") == DELETE_EVENT
-        key = text_value(F.col("keys")[entity.key_attribute])
-        _, *others = decode_image(F.col("new_image"), entity.attributes)
-        return (
-            change_records(batches, keys=IMAGE, new_image=IMAGE)
-            .where((entity_name("table_name") == entity.name) & (deleted | is_write()))
-            .where(key.isNotNull())
-            .select(key.alias(entity.key), *others, "seq", deleted.alias("deleted"))
-        )

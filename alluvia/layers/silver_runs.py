@@ -1,4 +1,4 @@
-"""The batch runs that feed silver: the first load, and the refresh from a cursor."""
+"""The batch runs that feed silver: the first load, the refresh from a cursor, and replays."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -137,6 +137,29 @@ def run_silver(
     return refresh_silver(silver, open_bronze(spark, log_paths), started_at, customers, **options)
 
 
+def replay(
+    silver: Silver,
+    changes: Mapping[Entity, DataFrame],
+    processed_at: datetime,
+    customers: DataFrame | None = None,
+) -> dict[Entity, DataFrame]:
+    """Merge changes that earlier runs may have missed, and return the rows that this altered.
+
+    Only a change newer than its key's stored row applies, and the cursor stays where it is, so it
+    does no harm to replay too much. Changes without a key are passed over.
+    """
+
+    def merge_newer(entity: Entity) -> DataFrame:
+        keyed = changes[entity].where(is_filled(entity.key))
+        return merge(silver, entity, keyed, processed_at, customers, newer_only=True)
+
+    altered = {}
+    for stage in merge_stages(has_live_customers=customers is not None):
+        entities = [entity for entity in stage if entity in changes]
+        altered |= zip(entities, side_by_side(silver.spark, merge_newer, entities))
+    return altered
+
+
 def bootstrap(
     silver: Silver,
     entity: Entity,

@@ -56,13 +56,26 @@ def outside_ranges(
     """
     edges = _edges(ranges.select(start, end), start, end)
     turns = edges.groupBy("_time").agg(F.sum("_opens").alias("_opens")).where("_opens != 0")
-    days = F.sequence(F.col("_time").cast("date"), F.col("_until").cast("date"))
     covered = (
         KeyOrder(edges, [], "_time")
         .scan(turns, _depth=running_sum("_opens"), _until=following("_time"))
         .where(F.col("_depth") > 0)
-        .select("_time", "_until", F.explode(days).alias("_day"))
     )
+    return _join_by_day(rows, time, covered, "left_anti")
+
+
+def earliest_end(
+    rows: DataFrame, time: str, ranges: DataFrame, start: str, end: str, name: str
+) -> DataFrame:
+    """The distinct ``rows``, each with the earliest end of a range that covers it, or null."""
+    spans = ranges.where(F.col(start) < F.col(end)).select(start, end).toDF("_time", "_until")
+    covered = _join_by_day(rows, time, spans.distinct(), "left")
+    return covered.groupBy(*rows.columns).agg(F.min("_until").alias(name))
+
+
+def _join_by_day(rows: DataFrame, time: str, spans: DataFrame, how: str) -> DataFrame:
+    """Join rows to the spans, from ``_time`` to ``_until``, that cover them on their own day."""
+    days = F.sequence(F.col("_time").cast("date"), F.col("_until").cast("date"))
     at = F.col(time)
     covers = (at.cast("date") == F.col("_day")) & (at > F.col("_time")) & (at <= F.col("_until"))
-    return rows.join(covered, covers, "left_anti")
+    return rows.join(spans.select("_time", "_until", F.explode(days).alias("_day")), covers, how)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alluvia.analytics import deliveries, quality, runs
+from alluvia.layers.silver import enrich_orders
 from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
@@ -50,6 +51,12 @@ def cursor_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed.select("entity", "seq", "entity_key", "file_id", "landed_at")
 
 
+def silver_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each entity's rows of each day waited for the silver run that merged them."""
+    shop = Shop(spark, data_dir)
+    return runs.freshness(shop.table("silver_runs"), shop.logs.landings())
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, records and distinct keys for every half-hourly run and entity."""
     return runs.counts_per_run(Shop(spark, data_dir).logs.landings())
@@ -94,6 +101,13 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_orders(shop.log(ORDERS), shop.stored(ORDERS), dates.LAST_DAY)
 
 
+def deleted_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows that go on counting logged orders which the deliveries have deleted."""
+    shop = Shop(spark, data_dir)
+    orders = enrich_orders(shop.latest(ORDERS), shop.live_customers())
+    return quality.deleted_sales(orders, shop.batches())
+
+
 def daily_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each frozen daily row is from the truth, through late orders and corrections."""
     shop = Shop(spark, data_dir)

@@ -118,6 +118,17 @@ SELECT DISTINCT entity, seq, entity_key, file_id, landed_at FROM {s.LANDINGS}
 WHERE NOT EXISTS (
     FROM {RESOLVED_RUNS} WHERE succeeded AND landed_at > scan_from AND landed_at <= started_at)"""
 
+WAITING_TIMES = f"""
+SELECT entity, CAST(landed_at AS DATE) AS landed_date, count(*) AS records_landed,
+    count(*) FILTER (wait IS NULL) AS records_missed,
+    avg(wait) / 60e6 AS mean_wait_minutes, max(wait) / 60e6 AS max_wait_minutes
+FROM (
+    SELECT entity, landed_at, (SELECT epoch_us(min(started_at)) FROM {RESOLVED_RUNS}
+        WHERE succeeded AND landed_at > scan_from AND landed_at <= started_at)
+        - epoch_us(landed_at) AS wait
+    FROM {s.LANDINGS})
+GROUP BY ALL"""
+
 COUNTS_PER_RUN = f"""
 SELECT {_RUN_AT} AS run_at, entity, count(DISTINCT file_id) AS files_read, count(*) AS records_read,
     count(DISTINCT entity_key) AS records_merged
@@ -187,6 +198,16 @@ JOIN (SELECT orderid, CAST(min(landed_at) AS DATE) AS arrival_date FROM bronze_o
     USING (orderid)
 WHERE days_late > 3 AND orderid NOT IN (SELECT orderid FROM stored_orders)"""
 
+DELETED_SALES = f"""
+SELECT order_date, region, count(*) AS order_count, count(*) FILTER (deleted) AS deleted_orders,
+    {s.total("totalamount")} AS total_revenue,
+    {s.total("totalamount", "deleted")} AS deleted_revenue
+FROM (
+    SELECT *, orderid IN (SELECT orderid FROM {s.DECIDING_ORDER_CHANGES}
+        WHERE event_name = 'REMOVE') AS deleted
+    FROM {s.REGIONAL_ORDERS})
+GROUP BY ALL HAVING deleted_orders > 0"""
+
 DAILY_SALES_DRIFT = f"""
 WITH versions AS (
     SELECT *,

@@ -171,3 +171,9 @@ DECODED = f"""(SELECT entity, seq, {iso("received_at")} AS event_timestamp, {ATT
 DELIVERED_ORDERS = latest(DECODED, "orderid", "entity = 'orders' AND orderid <> ''")
 DELIVERED_PRODUCTS = latest(DECODED, "productid", "entity = 'products' AND productid <> ''")
 DELIVERED_CUSTOMERS = latest(DECODED, "customerid", "entity = 'customers' AND customerid <> ''")
+
+_ORDER_CHANGES = f"""(SELECT keys ->> '$.OrderID.S' AS orderid, seq, event_name, new_image
+    FROM {RECORDS} WHERE entity = 'orders'
+    AND (event_name = 'REMOVE' OR event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL))"""
+
+DECIDING_ORDER_CHANGES = latest(_ORDER_CHANGES, "orderid", "orderid IS NOT NULL")

@@ -96,11 +96,7 @@ SELECT customerid, name, region, if(seq IS NULL, 'snapshot', 'stream') AS origin
 FROM {s.upserted("source_customers", s.DELIVERED_CUSTOMERS, "customerid")}"""
 
 ORDERS_AFTER_DELETES = f"""
-WITH changes AS (
-    SELECT keys ->> '$.OrderID.S' AS orderid, seq, event_name, new_image FROM {s.RECORDS}
-    WHERE entity = 'orders'
-        AND (event_name = 'REMOVE' OR event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL)
-), deciding AS {s.latest("changes", "orderid", "orderid IS NOT NULL")}
+WITH deciding AS {s.DECIDING_ORDER_CHANGES}
 SELECT orderid, customerid, orderdate, status, totalamount, 'log' AS origin
 FROM {s.LOGGED_ORDERS} WHERE orderid NOT IN (SELECT orderid FROM deciding)
 UNION ALL

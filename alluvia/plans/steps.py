@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.analytics.runs import resolve_markers
+from alluvia.analytics.runs import skipped_by_lookback
 from alluvia.functions import images, times
 from alluvia.functions.images import IMAGE
 from alluvia.functions.numbers import or_zero, whole_units
@@ -137,10 +137,12 @@ def entity_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far back each silver run scans, and where a gold run at that time starts its window."""
+    """How far back each silver run scans, how many rows that skips, and gold's window then."""
+    shop = Shop(spark, data_dir)
     refresh_from = F.date_sub(F.col("started_at").cast("date"), gold.REFRESH_DAYS)
-    runs = resolve_markers(Shop(spark, data_dir).table("silver_runs"))
-    return runs.select("run_id", "started_at", "scan_from", refresh_from.alias("refresh_from"))
+    return skipped_by_lookback(shop.table("silver_runs"), shop.logs.landings()).select(
+        "run_id", "started_at", "scan_from", refresh_from.alias("refresh_from"), "records_skipped"
+    )
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:

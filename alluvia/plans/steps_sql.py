@@ -47,8 +47,15 @@ FROM {s.WRITES} GROUP BY ALL"""
 ROUTED_RECORDS = f"SELECT {_RECORD}, table_name, entity FROM {s.WRITES} WHERE entity IS NOT NULL"
 
 RUN_BOUNDS = f"""
-SELECT run_id, started_at, scan_from, CAST(started_at AS DATE) - 3 AS refresh_from
-FROM {audits_sql.RESOLVED_RUNS}"""
+SELECT run_id, started_at, scan_from, CAST(started_at AS DATE) - 3 AS refresh_from,
+    (SELECT count(*) FROM {s.LANDINGS}
+        WHERE landed_at > coalesce(last_success, '-infinity') AND landed_at <= scan_from)
+        AS records_skipped
+FROM (
+    SELECT *, max(started_at) FILTER (succeeded) OVER (
+        ORDER BY started_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS last_success
+    FROM {audits_sql.RESOLVED_RUNS})"""
 
 ENRICHED_ORDERS = f"""
 SELECT orderid, customerid, customer_name, customer_region FROM {s.enriched(s.LOGGED_ORDERS)}"""

@@ -70,12 +70,14 @@ EXPECTED = {
     audits.net_changes: audits_sql.NET_CHANGES,
     audits.progress_cursor: audits_sql.RUN_PROGRESS,
     audits.cursor_gap_audit: audits_sql.MISSED_ROWS,
+    audits.silver_freshness: audits_sql.WAITING_TIMES,
     audits.run_counts: audits_sql.COUNTS_PER_RUN,
     audits.stale_overwrites: audits_sql.STALE_OVERWRITES,
     audits.redundant_changes: audits_sql.REDUNDANT_CHANGES,
     audits.customer_reconciliation: audits_sql.CUSTOMER_DISAGREEMENTS,
     audits.order_quality_checks: audits_sql.BREACHES_PER_CHECK,
     audits.late_orders: audits_sql.LATE_ORDERS,
+    audits.deleted_order_sales: audits_sql.DELETED_SALES,
     audits.daily_sales_drift: audits_sql.DAILY_SALES_DRIFT,
     audits.refresh_window_coverage: audits_sql.REFRESH_WINDOW_COVERAGE,
     history.orders_point_in_time: history_sql.ORDER_SNAPSHOTS,

@@ -16,6 +16,7 @@ from alluvia.layers.gold import Gold
 from alluvia.model import CUSTOMERS, ORDERS, PRODUCTS
 from alluvia.plans.catalog import all_queries
 from alluvia.sources.bronze_log import ChangeLog
+from alluvia.sources.shop import Shop
 from tests.awkward import write_rows
 from tests.build import NOON, delivery, record
 from tests.compare import rows_of
@@ -173,11 +174,18 @@ def test_readers_see_whole_tables_while_the_layers_run_side_by_side(tmp_path, la
     assert_gold_after(lake.gold, 1)
 
 
-def test_the_command_line_runs_each_layer(spark, tmp_path, capsys):
-    def command(*words) -> dict | None:
+@pytest.fixture
+def command(spark, capsys):
+    """Run a command line and return what it reports."""
+
+    def run(*words):
         cli.main([str(word) for word in words], spark)
         return json.loads(capsys.readouterr().out or "null")
 
+    return run
+
+
+def test_the_command_line_runs_each_layer(spark, tmp_path, command):
     inbox = deliver(tmp_path, 0)
     log, silver, gold = (tmp_path / layer for layer in ("bronze", "silver", "gold"))
     assert command("bronze", "--batches", inbox, "--log", log)["records_written"] == 15
@@ -191,6 +199,33 @@ def test_the_command_line_runs_each_layer(spark, tmp_path, capsys):
         command("gold", "--silver", tmp_path / "mistyped", "--gold", gold)
 
 
+def test_the_command_line_loads_replays_and_replicates(tmp_path, command):
+    inbox, log, silver = deliver(tmp_path, 0), tmp_path / "bronze", tmp_path / "silver"
+    write_rows(tmp_path / "snapshot.parquet", "source_customers", [{"customerid": "C0"}])
+    first_load = ["--entity=customers", "--snapshot", tmp_path / "snapshot.parquet"]
+    report = command("bootstrap", *first_load, "--batches", inbox, "--silver", silver)
+    assert report == {"applied_until": NOON.isoformat()}
+
+    command("bronze", "--batches", inbox, "--log", log)
+    report = command("replay", "--logs", log, "--silver", silver)
+    altered = {name: counts["rows_altered"] for name, counts in report.items()}
+    assert altered == {"orders": 11, "products": 0, "customers": 0}
+
+    report = command("replicate", "--entity=orders", "--batches", inbox, "--target", tmp_path / "r")
+    assert report == {"inserted": 10, "updated": 0, "deleted": 0}
+
+
+def test_the_command_line_sorts_and_tidies(spark, tmp_path, command, awkward_shop):
+    shop = Shop(spark, awkward_shop)
+    inbox, rows = shop.path("change_batches"), shop.log(ORDERS).distinct().count()
+    assert command("quarantine", "--batches", inbox, "--target", tmp_path / "q")["bad_payload"] > 0
+
+    options = ["--entity=orders", "--entity-log", shop.path("bronze_orders"), "--target", tmp_path]
+    assert sum(day["rows_after"] for day in command("compact-log", *options)) == rows
+    tiers = command("archive", *options)
+    assert tiers["live"] == shop.latest(ORDERS).count() == rows - tiers["archived"]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys, awkward_shop):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

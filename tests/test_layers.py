@@ -13,10 +13,10 @@ from alluvia.functions.times import TICK
 from alluvia.layers import bronze, gold, silver, source, sql, upkeep
 from alluvia.layers.deletes import MergeCounts, Replica
 from alluvia.layers.silver import Silver
-from alluvia.layers.silver_runs import EntityCounts, MissingKeys, bootstrap, refresh_silver
+from alluvia.layers.silver_runs import EntityCounts, MissingKeys, bootstrap, refresh_silver, replay
 from alluvia.model import CHANGE_BATCHES, CUSTOMERS, ENTITIES, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from alluvia.sources.bronze_log import ChangeLog
-from alluvia.sources.cursor import DamagedCursor
+from alluvia.sources.cursor import DamagedCursor, Lookbacks
 from alluvia.sources.envelopes import deliveries as unpacked
 from alluvia.sources.shop import Shop
 from tests.awkward import write_shop
@@ -142,6 +142,17 @@ class TestSilver:
         with pytest.raises(DamagedCursor):
             refresh_silver(layer, product_log((1, 1, 0, "P1", "a")), NOON)
 
+    def test_a_replay_adds_what_a_look_back_skipped_and_undoes_nothing(self, layer, product_log):
+        logs = product_log((1, 1, -30, "P1", "old"), (2, 1, -30, "P2", "b"), (3, 2, 0, "P1", "new"))
+        refresh_silver(layer, logs, NOON, lookbacks=Lookbacks())
+        assert self.names(layer) == [("P1", "new")]
+
+        skipped = logs.landed(None, NOON - 24 * HOUR)
+        for expected in ([("P2",)], []):
+            altered = replay(layer, skipped, NOON + HOUR)[PRODUCTS]
+            assert rows_of(altered.select("productid")) == expected
+        assert self.names(layer) == [("P1", "new"), ("P2", "b")] and layer.cursor.load() == NOON
+
     def test_a_rerun_of_the_first_load_undoes_nothing(self, spark, layer):
         snapshot = changes(spark, CUSTOMERS, *({"customerid": c, "name": "first"} for c in "AB"))
         snapshot = snapshot.select(*CUSTOMERS.source_schema.names)

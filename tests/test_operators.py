@@ -14,7 +14,7 @@ from alluvia.operators import cooccurrence, ordered, versions
 from alluvia.operators.components import connected_components
 from alluvia.operators.fold import fold_in_order
 from alluvia.operators.joins import as_of_join, hot_join, may_match
-from alluvia.operators.ranges import count_in_ranges, outside_ranges
+from alluvia.operators.ranges import count_in_ranges, earliest_end, outside_ranges
 from alluvia.operators.sketches import frequent_values
 from tests.build import frame
 from tests.compare import rows_of
@@ -126,6 +126,10 @@ def test_ranges_cover_their_end_but_not_their_start(spark, tiny_slices, spans, m
     ]
     outside = [(at(t),) for t in sorted(moments) if not any(a < t <= b for a, b in spans)]
     assert rows_of(outside_ranges(rows, "t", ranges, "start", "end")) == outside
+    assert rows_of(earliest_end(rows, "t", ranges, "start", "end", "taken")) == [
+        (at(t), min((at(b) for a, b in spans if a < t <= b), default=None))
+        for t in sorted(set(moments))
+    ]
 
 
 def test_a_long_fold_is_carried_from_chunk_to_chunk(spark, tiny_slices):

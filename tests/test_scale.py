@@ -114,6 +114,7 @@ def test_a_refresh_window_skips_most_of_silver(spark, tmp_path):
         audits.cursor_gap_audit,
         audits.daily_sales_drift,
         audits.progress_cursor,
+        audits.silver_freshness,
         history.inventory_history,
         history.key_metrics_history,
         sales.approx_unique_customers,
