@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark judges skew by compressed bytes, and the rows of a hot key compress best of all.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

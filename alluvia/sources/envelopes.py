@@ -112,14 +112,15 @@ def deliveries(batches: DataFrame, **parts: T.DataType) -> DataFrame:
     Name the parts that are needed, as in ``keys=IMAGE, old_image=TEXT``; the others are skipped
     while parsing. The default is the new image.
 
-    A source need not number its records. Their ``seq`` is then the time of delivery in nanoseconds
-    plus their place in it, so the last to arrive is the latest, and a repeat looks like a change.
+    A record that its source has not ``numbered`` gets the time of delivery in nanoseconds plus its
+    place as ``seq``, so the last to arrive is the latest. Such a ``seq`` need not be unique.
     """
     parts = parts or {"new_image": IMAGE}
     arrival = epoch_micros(F.col("received_at")) * 1000 + F.col("record_index")
     return (
         unpack(batches, record_schema(**parts))
         .select("*", *record_columns(F.col("record"), **parts))
+        .withColumn("numbered", F.col("seq").isNotNull())
         .withColumn("seq", F.coalesce("seq", F.when(~is_unreadable(), arrival)))
         .drop("record")
     )

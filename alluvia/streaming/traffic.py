@@ -13,8 +13,10 @@ from alluvia.operators.versions import earliest_per_key
 from alluvia.sources.envelopes import change_records
 from alluvia.streaming.runner import StreamJob
 
+_IDENTITY = ["seq", "origin"]
 _CHANGES = schema(
     seq=LONG,
+    origin=LONG,
     event_name=TEXT,
     table_name=TEXT,
     item_key=TEXT,
@@ -30,23 +32,28 @@ _WINDOWS = schema(
 class UniqueChanges(StreamJob):
     """Turns at-least-once deliveries into a log with every change exactly once, images included.
 
-    A repeat may come at any distance, so the log itself is the memory. A batch consults only the
-    ``seq`` column, and only in the files that overlap its own range of ``seq``.
+    A repeat may come at any distance, so the log itself is the memory. A batch consults two
+    columns, and only in the files that overlap its own range of ``seq``. A record that its source
+    did not number can be recognised only within its delivery, which is then its ``origin``.
     """
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         records = change_records(changes, keys=IMAGE, new_image=TEXT, old_image=TEXT)
-        named = {"table_name": or_blank("table_name"), "item_key": item_key(F.col("keys"))}
+        named = {
+            "origin": F.when(F.col("numbered"), 0).otherwise(F.col("batch_id")),
+            "table_name": or_blank("table_name"),
+            "item_key": item_key(F.col("keys")),
+        }
         return records.withColumns(named).select(*_CHANGES.names).writeStream
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        return earliest_per_key(rows, "seq", "received_at")
+        return earliest_per_key(rows, _IDENTITY, "received_at")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         log = self.table("changes", _CHANGES, batch=batch)
         least, greatest = rows.agg(F.min("seq"), F.max("seq")).first()
-        seen = log.read(missing_ok=True).where(F.col("seq").between(least, greatest)).select("seq")
-        log.append(rows.join(seen, "seq", "left_anti"))
+        seen = log.read(missing_ok=True).where(F.col("seq").between(least, greatest))
+        log.append(rows.join(seen, _IDENTITY, "left_anti"))
 
     def read(self) -> DataFrame:
         return self.table("changes", _CHANGES).read(missing_ok=True)

@@ -21,7 +21,7 @@ def frame(spark: SparkSession, columns: StructType | str, *rows: tuple | dict) -
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
-def record(seq: int, event: str, entity: Entity, key: str, **attributes) -> dict:
+def record(seq: int | None, event: str, entity: Entity, key: str, **attributes) -> dict:
     """A change record. Attributes are plain values, or dicts that are already tagged."""
 
     def tagged(value) -> dict:

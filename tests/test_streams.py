@@ -159,6 +159,15 @@ def test_double_orders_in_a_crowd_that_keeps_being_corrected(spark, tmp_path, ti
         assert assert_matches_sql(suspects, EXPECTED[streams.stream_double_orders], feed.folder) > 5
 
 
+def test_unnumbered_records_that_arrive_together_are_not_taken_for_repeats(spark, tmp_path):
+    feed = Feed(tmp_path / "shop", (BATCHES,))
+    first, second, third = (delivery(n, record(None, "INSERT", ORDERS, f"O{n}")) for n in (1, 2, 3))
+    for arriving in ([first, second, first], [second, third]):
+        feed.add(BATCHES, arriving)
+        changes = streams.stream_change_dedup(spark, feed.folder, path=str(tmp_path / "job"))
+    assert rows_of(changes.select("item_key")) == [("O1",), ("O2",), ("O3",)]
+
+
 def test_bronze_stream_resumes_without_loss_or_doubles(spark, tmp_path):
     feed = Feed(tmp_path / "shop", (BATCHES,))
     log, checkpoint = ChangeLog(spark, str(tmp_path / "log")), tmp_path / "checkpoint"
