@@ -30,12 +30,7 @@ def hot_join(many: DataFrame, other: DataFrame, keys: Names, how: str = "inner")
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
-def may_match(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
-    """Every row whose key is in ``wanted``, and a few others, found without shuffling ``rows``.
-
-    Put it before a join with keys that are too many to broadcast. What it broadcasts is a Bloom
-    filter of a fixed greatest size, which lets through about 5% of other rows at 40 million keys.
-    """
+def _sieve(rows: DataFrame, wanted: DataFrame, keys: Names, how: str) -> DataFrame:
     digest = _key_hash(rows, wanted, as_list(keys))
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
@@ -45,7 +40,21 @@ def may_match(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
 
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    return rows.join(F.broadcast(words), all_set, how)
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
+    """Every row whose key is in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    Put it before a join with keys that are too many to broadcast. What it broadcasts is a Bloom
+    filter of a fixed greatest size, which lets through about 5% of other rows at 40 million keys.
+    """
+    return _sieve(rows, wanted, keys, "left_semi")
+
+
+def cannot_match(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
+    """The rows that :func:`may_match` leaves out, which can go around a join unshuffled."""
+    return _sieve(rows, wanted, keys, "left_anti")
 
 
 def as_of_join(
