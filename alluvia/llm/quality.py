@@ -26,6 +26,7 @@ _FEATURES = {
     "asin(sqrt(1 - n_letters / word_chars))": 0.04,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
+    "asin(sqrt(n_stutters / n_words))": 0.08,
 }
 # At this many words, half of the variance of a statistic is the chance of a small sample.
 _NOISY_WORDS = 30
@@ -51,7 +52,7 @@ def text_statistics(text: Column | str, repeat_window: int = 8) -> Column:
 
     They are ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines
     with a word that equal an earlier line), ``n_repeat_words``, ``n_lines`` (with a word),
-    ``n_letters`` and ``n_capitals``.
+    ``n_letters``, ``n_capitals`` and ``n_stutters`` (words equal to the one before).
     """
     text = or_blank(text)
 
@@ -66,6 +67,7 @@ def text_statistics(text: Column | str, repeat_window: int = 8) -> Column:
             "n_lines": F.size(lines),
             "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -90,7 +92,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.aggregate(starts, F.lit([0, 0]).cast("array<int>"), cover)[0]
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda hash, at: F.struct(hash.alias("hash"), at.alias("start")))
+        windows = F.transform(hashes, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(bind(F.sort_array(windows), in_repeats))
 

@@ -114,4 +114,4 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge each document against what is normal for its language and source."""
     judged = judge_quality(table(spark, sf_dir, "documents"))
-    return judged.drop("n_lines", "n_letters", "n_capitals")
+    return judged.drop("n_lines", "n_letters", "n_capitals", "n_stutters")
