@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero
+from alluvia.functions.numbers import money_total, or_zero
 from alluvia.functions.text import comma_list, entries
 from alluvia.layers.measures import dated_orders
 from alluvia.operators import cooccurrence
@@ -28,7 +28,7 @@ def basket_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     return priced.groupBy("orderid").agg(
         F.count("productid").alias("item_count"),
         _unpriced().alias("unpriced_items"),
-        F.sum(money("price")).cast("double").alias("basket_total"),
+        money_total("price").alias("basket_total"),
         comma_list(F.sort_array(F.collect_list("productid"))).alias("product_list"),
     )
 
@@ -41,15 +41,15 @@ def price_audit(orders: DataFrame, product_log: DataFrame, earlier: DataFrame) -
     expected = F.col("expected")
     verdict = (
         F.when(expected.isNull(), "unpriced")
-        .when(expected == money("totalamount"), "match")
+        .when(expected == F.round("totalamount", 2), "match")
         .otherwise("mismatch")
     )
     return (
         as_of_join(lines, prices, "productid", "ordered_at")
         .withColumn("price", F.col("known.price"))
         .groupBy("orderid", "totalamount")
-        .agg(F.when(_unpriced() == 0, F.sum(money("price"))).alias("expected"))
-        .withColumns({"expected_total": expected.cast("double"), "verdict": verdict})
+        .agg(F.when(_unpriced() == 0, money_total("price")).alias("expected"))
+        .withColumns({"expected_total": expected, "verdict": verdict})
         .drop("expected")
     )
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero
+from alluvia.functions.numbers import money_total, or_zero
 from alluvia.functions.text import is_filled, or_blank
 from alluvia.functions.times import month_text, parse_date
 from alluvia.layers.measures import dated_orders
@@ -48,7 +48,7 @@ def purchase_summary(orders: DataFrame, today: date, first: date | None = None)
             F.max("order_date").alias("last_order_date"),
             F.datediff(F.lit(today), F.max("order_date")).alias("recency_days"),
             F.count("*").alias("order_count"),
-            F.sum(money("totalamount")).cast("double").alias("total_revenue"),
+            money_total("totalamount").alias("total_revenue"),
         )
     )
 
@@ -77,14 +77,14 @@ def cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     monthly = (
         dated_orders(orders)
         .groupBy("customerid", _month_number("order_date").alias("month"))
-        .agg(F.sum(money("totalamount")).alias("revenue"))
+        .agg(money_total("totalamount").alias("revenue"))
     )
     activity = (
         monthly.join(members, "customerid")
         .withColumn("months_since", F.col("month") - _month_number("joined"))
         .where(F.col("months_since") >= 0)
         .groupBy("join_month", "months_since")
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_total("revenue").alias("revenue"))
     )
     sizes = members.groupBy("join_month").agg(F.count("*").alias("cohort_size"))
     return activity.join(sizes, "join_month").select(
@@ -93,7 +93,7 @@ def cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "cohort_size",
         "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("active_share"),
-        F.col("revenue").cast("double").alias("total_revenue"),
+        F.col("revenue").alias("total_revenue"),
     )
 
 

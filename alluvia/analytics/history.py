@@ -10,7 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import STOCK_STATUSES, money, out_of_stock, stock_status, whole_units
+from alluvia.functions.numbers import (
+    STOCK_STATUSES,
+    money,
+    out_of_stock,
+    oversized,
+    stock_status,
+    whole_units,
+)
 from alluvia.functions.text import differs
 from alluvia.functions.times import midnight_after, moment
 from alluvia.layers.measures import HORIZON_DAYS, dated_orders
@@ -100,6 +107,11 @@ def snapshot_table(spark: SparkSession, path: str, entity: Entity) -> Table:
     return Table(spark, path, columns, partition_by=["snapshot_date"])
 
 
+def _whole(name: str) -> Column:
+    """A total of :func:`money`, with the ``excess`` of the amounts too large for it."""
+    return F.col(name).cast("double") + F.col("excess")
+
+
 def key_metrics_by_day(
     order_log: DataFrame, earlier: DataFrame, first: date, last: date
 ) -> DataFrame:
@@ -116,31 +128,33 @@ def key_metrics_by_day(
     reaches = {"revenue_today": (F.greatest(since, ordered), 0)}
     reaches |= {f"revenue_{days}d": (since, days) for days in HORIZON_DAYS}
     each_reach = F.array(*(reach(metric, *bounds) for metric, bounds in reaches.items()))
+    amount = F.col("totalamount")
+    measures = {"orders": F.lit(1), "revenue": money(amount), "excess": oversized(amount)}
     spans = (
         dated_orders(daily_spells(order_log, "orderid", first, last, earlier))
         .groupBy(since, until, ordered)
-        .agg(F.count("*").alias("orders"), F.sum(money("totalamount")).alias("revenue"))
-        .select("orders", "revenue", F.inline(each_reach))
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .select(*measures, F.inline(each_reach))
         .where(since < until)
     )
 
-    def value(metric: str, measure: str) -> Column:
-        return F.max(F.when(F.col("metric") == metric, F.col(measure)))
+    def value(metric: str, measure: Column) -> Column:
+        return F.max(F.when(F.col("metric") == metric, measure))
 
-    totals = daily_totals(spans, "metric", list(reaches), ["orders", "revenue"], first, last)
+    totals = daily_totals(spans, "metric", list(reaches), list(measures), first, last)
     return totals.groupBy(F.col("day").alias("metric_date")).agg(
-        value("revenue_today", "orders").alias("orders_today"),
-        *(value(metric, "revenue").cast("double").alias(metric) for metric in reaches),
+        value("revenue_today", F.col("orders")).alias("orders_today"),
+        *(value(metric, _whole("revenue")).alias(metric) for metric in reaches),
     )
 
 
 def backlog_by_day(order_log: DataFrame, first: date, last: date) -> DataFrame:
     """The number and value of the orders in each open status at the end of each day."""
-    spans = daily_spells(order_log, "orderid", first, last).withColumns(
-        {"order_count": F.lit(1), "amount": money("totalamount")}
-    )
-    totals = daily_totals(spans, "status", OPEN_STATUSES, ["order_count", "amount"], first, last)
-    amount = F.col("amount").cast("double").alias("total_amount")
+    value = F.col("totalamount")
+    measures = {"order_count": F.lit(1), "amount": money(value), "excess": oversized(value)}
+    spans = daily_spells(order_log, "orderid", first, last).withColumns(measures)
+    totals = daily_totals(spans, "status", OPEN_STATUSES, list(measures), first, last)
+    amount = _whole("amount").alias("total_amount")
     return totals.select(F.col("day").alias("backlog_date"), "status", "order_count", amount)
 
 
@@ -149,8 +163,8 @@ def inventory_by_day(
 ) -> DataFrame:
     """Products, units and their value in each stock status at the end of each day."""
     stock = whole_units("stocklevel")
-    value = stock * money("price")
-    measures = {"product_count": F.lit(1), "units": stock.cast(LONG), "value": value}
+    values = {"value": stock * money("price"), "excess": stock * oversized("price")}
+    measures = {"product_count": F.lit(1), "units": stock.cast(LONG), **values}
     spans = daily_spells(product_log, "productid", first, last, earlier).withColumns(
         {"stock_status": stock_status(stock), **measures}
     )
@@ -160,5 +174,5 @@ def inventory_by_day(
         "stock_status",
         "product_count",
         "units",
-        F.col("value").cast("double").alias("stock_value"),
+        _whole("value").alias("stock_value"),
     )

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero
+from alluvia.functions.numbers import money_total, or_zero
 from alluvia.functions.text import differs, entries, id_set, is_filled, or_blank
 from alluvia.functions.times import parse_time
 from alluvia.layers.deletes import deciding_changes
@@ -115,7 +115,7 @@ def deleted_sales(orders: DataFrame, batches: DataFrame) -> DataFrame:
     deleted.
     """
     gone = deciding_changes(batches, ORDERS).where("deleted").select("orderid", "deleted")
-    deleted, amount = F.col("deleted"), money("totalamount")
+    deleted, amount = F.col("deleted"), F.col("totalamount")
     return (
         with_known_region(dated_orders(orders))
         .join(gone, "orderid", "left")
@@ -123,8 +123,8 @@ def deleted_sales(orders: DataFrame, batches: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(deleted).alias("deleted_orders"),
-            F.sum(amount).cast("double").alias("total_revenue"),
-            F.sum(F.when(deleted, amount)).cast("double").alias("deleted_revenue"),
+            money_total(amount).alias("total_revenue"),
+            money_total(F.when(deleted, amount)).alias("deleted_revenue"),
         )
         .where("deleted_orders > 0")
     )
@@ -142,19 +142,18 @@ def daily_sales_drift(
     frozen_on = F.date_add("order_date", refresh_days)
     is_true = F.col("to_day").isNull()
     is_published = (F.col("from_day") <= frozen_on) & (is_true | (frozen_on < F.col("to_day")))
-    amount = money("totalamount")
+    amount = F.col("totalamount")
     drifted = F.expr("published_orders != true_orders OR published_revenue != true_revenue")
-    revenues = {name: F.col(name).cast("double") for name in ("published_revenue", "true_revenue")}
     return (
         enrich_orders(versions.where(is_published | is_true), customers)
         .groupBy("order_date", F.col("customer_region").alias("region"))
         .agg(
             F.count_if(is_published).alias("published_orders"),
             F.count_if(is_true).alias("true_orders"),
-            or_zero(F.sum(F.when(is_published, amount))).alias("published_revenue"),
-            or_zero(F.sum(F.when(is_true, amount))).alias("true_revenue"),
+            money_total(F.when(is_published, amount)).alias("published_revenue"),
+            money_total(F.when(is_true, amount)).alias("true_revenue"),
         )
-        .withColumns({**revenues, "drifted": drifted})
+        .withColumn("drifted", drifted)
     )
 
 

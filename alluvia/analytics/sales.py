@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero, whole_units
+from alluvia.functions.numbers import money_total, or_zero, whole_units
 from alluvia.functions.text import entries, id_set, is_filled, or_blank
 from alluvia.functions.times import each_day, month_text
 from alluvia.layers.measures import HORIZON_DAYS, dated_orders, with_known_region
@@ -37,13 +37,13 @@ def sales_rollup(orders: DataFrame) -> DataFrame:
     per_customer = (
         with_known_region(_by_month(orders))
         .groupBy(*group, "customerid")
-        .agg(F.count("*").alias("orders"), F.sum(money("totalamount")).alias("revenue"))
+        .agg(F.count("*").alias("orders"), money_total("totalamount").alias("revenue"))
     )
     grains = F.lit(["month_region", "month", "region", "total"])
     totals = per_customer.cube(*group).agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
         F.sum("orders").alias("order_count"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
+        money_total("revenue").alias("total_revenue"),
         F.count_distinct("customerid").alias("unique_customers"),
     )
     return totals.select(

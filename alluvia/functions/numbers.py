@@ -1,7 +1,8 @@
 """Money and stock.
 
 Money is stored as double and added as decimal, so that a total does not depend on the order in
-which partitions happen to be combined.
+which partitions happen to be combined. An amount too large for the decimal has no cents to lose,
+and is added as the double that it is.
 """
 
 from pyspark.sql import Column
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(26, 2)
-MONEY_TOTAL = DecimalType(36, 2)
 
 # A product's stock is Critical or Low under these levels, and Good otherwise.
 CRITICAL_STOCK = 10
@@ -21,9 +21,23 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def _is_oversized(amount: Column | str) -> Column:
+    return F.abs(amount) >= 10.0 ** (MONEY.precision - MONEY.scale - 1)
+
+
 def money(amount: Column | str) -> Column:
-    """An amount to the cent; a missing one counts 0."""
-    return or_zero(amount).cast(MONEY)
+    """An amount to the cent. A missing one counts 0, as does one that is :func:`oversized`."""
+    return F.when(~_is_oversized(amount), or_zero(amount)).otherwise(0).cast(MONEY)
+
+
+def oversized(amount: Column | str) -> Column:
+    """An amount that :func:`money` cannot hold, and otherwise 0."""
+    return F.when(_is_oversized(amount), or_zero(amount)).otherwise(0.0)
+
+
+def money_total(amount: Column | str) -> Column:
+    """The sum of amounts of any size, as a double."""
+    return F.sum(money(amount)).cast("double") + F.sum(oversized(amount))
 
 
 def whole_units(stock: Column | str) -> Column:

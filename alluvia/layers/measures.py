@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero, stock_status, whole_units
+from alluvia.functions.numbers import money_total, or_zero, stock_status, whole_units
 from alluvia.functions.times import parse_time
 from alluvia.operators.versions import first_rows
 
@@ -53,7 +53,7 @@ def sales_by_date_and_region(orders: DataFrame) -> DataFrame:
 
     The distinct count has Spark shuffle by customer first, which spreads a large region.
     """
-    revenue = F.sum(money("totalamount")).cast("double")
+    revenue = money_total("totalamount")
     return orders.groupBy("order_date", F.col("customer_region").alias("region")).agg(
         F.count("*").alias("order_count"),
         revenue.alias("total_revenue"),
@@ -86,16 +86,15 @@ def key_metrics(
 
     There is a row for every metric, even without orders.
     """
-    day, amount = F.col("order_date"), F.col("amount")
+    day, amount = F.col("order_date"), F.col("totalamount")
     values = {
         "orders_today": F.count_if(day == today),
-        "revenue_today": F.sum(F.when(day == today, amount)),
+        "revenue_today": money_total(F.when(day == today, amount)),
     }
     for days in horizons:
-        values[f"revenue_{days}d"] = F.sum(F.when(day >= today - timedelta(days), amount))
+        values[f"revenue_{days}d"] = money_total(F.when(day >= today - timedelta(days), amount))
     return (
         dated_orders(orders, today - timedelta(max(horizons, default=0)))
-        .select("order_date", money("totalamount").alias("amount"))
         .agg(*(or_zero(value).cast("double").alias(name) for name, value in values.items()))
         .unpivot([], list(values), "metric_name", "metric_value")
     )
@@ -104,7 +103,7 @@ def key_metrics(
 def sales_report(daily: DataFrame) -> DataFrame:
     """Sales and order counts by date and region, from the daily table."""
     return daily.groupBy("order_date", "region").agg(
-        F.sum(money("total_revenue")).cast("double").alias("total_sales"),
+        money_total("total_revenue").alias("total_sales"),
         F.sum("order_count").alias("order_count"),
     )
 

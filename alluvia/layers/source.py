@@ -17,7 +17,8 @@ from alluvia.operators.ordered import KeyOrder, running_sum
 from alluvia.operators.versions import first_rows
 from alluvia.sources.bronze_log import entity_label
 
-# The widest price whose product with a four-place factor is still exact.
+# The widest price whose product with a four-place factor is still exact. A greater one has no cents
+# to round, and is scaled as a double.
 _PRICE = DecimalType(31, 2)
 
 
@@ -100,15 +101,22 @@ def apply_price_changes(products: DataFrame, requests: DataFrame) -> DataFrame:
     A missing price stays missing. Adds ``old_price`` and ``updates_applied``.
     """
 
+    def state(exact: Column, rough: Column) -> Column:
+        exact = F.coalesce(exact, rough.try_cast(_PRICE))
+        value = F.coalesce(exact.cast("double"), rough)
+        return F.struct(exact.alias("exact"), value.alias("value"))
+
     def reprice(price: Column, fraction: Column) -> Column:
-        return F.round(price * (fraction + 1), 2).cast(_PRICE)
+        exact = F.round(price["exact"] * (fraction + 1), 2).try_cast(_PRICE)
+        return state(exact, price["value"] * (fraction + 1))
 
-    prices = products.select("productid", F.col("price").cast(_PRICE).alias("state")).dropna()
+    start = state(F.lit(None), F.col("price")).alias("state")
+    prices = products.dropna(subset=["productid", "price"]).select("productid", start)
     steps = requests.select("productid", "update_id", F.col("price_fraction").alias("step"))
     outcome = fold_in_order(prices, steps.dropna(), "productid", "update_id", reprice)
     updated = {
         "old_price": F.col("price"),
-        "price": F.coalesce(F.col("state").cast("double"), "price"),
+        "price": F.coalesce("state.value", "price"),
         "updates_applied": or_zero("steps"),
     }
     return products.join(outcome, "productid", "left").withColumns(updated).drop("state", "steps")

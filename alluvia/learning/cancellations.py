@@ -17,8 +17,6 @@ from alluvia.operators.versions import stack
 from alluvia.sources.scratch import cached, checkpointed
 from alluvia.sources.table import Table
 
-# An order younger than this may yet be cancelled, so it would teach the wrong outcome.
-TIME_TO_SETTLE = timedelta(days=3)
 # A region's rate is pulled toward the overall rate as if by this many more orders.
 _PRIOR_ORDERS = 500
 _NIGHT_ENDS_AT = 7
@@ -86,11 +84,21 @@ class CancellationRisk:
     def quality(self) -> Table:
         return Table(self.spark, f"{self.path}/quality", PROBABILITY_QUALITY)
 
-    def train(self, order_log: DataFrame, customers: DataFrame, before: datetime) -> None:
-        """Learn from the rows that landed before ``before``, and from no others."""
+    def train(
+        self,
+        order_log: DataFrame,
+        customers: DataFrame,
+        before: datetime,
+        time_to_settle: timedelta = timedelta(0),
+    ) -> None:
+        """Learn from the rows that landed before ``before``, and from no others.
+
+        Every order opened by then is an example. The youngest may yet be cancelled, and so make
+        the risk look a little low; ``time_to_settle`` leaves out those opened within that time.
+        """
         landed = F.col("landed_at")
         known = openings(order_log.where(landed < moment(before)), customers)
-        with cached(known.where(landed < moment(before - TIME_TO_SETTLE))) as orders:
+        with cached(known.where(landed < moment(before - time_to_settle))) as orders:
             effects = _region_effects(orders)
             cases = hot_join(orders, effects, "region")
             model = LogisticModel.fit(cases, _features(), F.col("cancelled"))

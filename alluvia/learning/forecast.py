@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alluvia.analytics.sales import daily_series
-from alluvia.functions.numbers import money, or_zero
+from alluvia.functions.numbers import money_total, or_zero
 
 
 def revenue_forecast(orders: DataFrame, first: date, last: date, days_ahead: int = 14) -> DataFrame:
@@ -21,7 +21,7 @@ def revenue_forecast(orders: DataFrame, first: date, last: date, days_ahead: int
     revenue = F.col("value") - F.col("mean_revenue")
     slope = F.try_divide(F.sum(time * revenue).over(region), F.sum(time * time).over(region))
     fitted = (
-        daily_series(orders, F.sum(money("totalamount")).cast("double"), first, last)
+        daily_series(orders, money_total("totalamount"), first, last)
         .withColumn("time", F.datediff("order_date", F.lit(last)))
         .withColumn("weekday", F.pmod("time", F.lit(7)))
         .withColumn("mean_time", F.avg("time").over(weekday))

@@ -24,9 +24,6 @@ from alluvia.operators.versions import stack, top_per_key
 from alluvia.sources.scratch import checkpointed
 from alluvia.sources.table import Table
 
-# A rule must rest on this many orders, and hold in this share of the orders it could hold in.
-MIN_RULE_ORDERS = 3
-MIN_CONFIDENCE = 0.02
 # Popularity has as much say as this many products of the customer's own.
 POPULARITY_WEIGHT = 3.0
 
@@ -40,7 +37,7 @@ def _purchases(orders: DataFrame) -> DataFrame:
     return orders.select("customerid", product).distinct()
 
 
-def _rules(orders: DataFrame) -> DataFrame:
+def _rules(orders: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """The share of the orders of an ``owned`` product that also have ``productid``."""
 
     def rule(owned: str, product: str, support: str) -> Column:
@@ -48,9 +45,9 @@ def _rules(orders: DataFrame) -> DataFrame:
         parts = {"owned": F.col(owned), "productid": F.col(product), "confidence": confidence}
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    pairs = frequent_pairs(memberships(orders, "productids"), MIN_RULE_ORDERS)
+    pairs = frequent_pairs(memberships(orders, "productids"), min_orders)
     ways = F.array(rule("item", "partner", "support"), rule("partner", "item", "partner_support"))
-    return pairs.select(F.inline(ways)).where(F.col("confidence") >= MIN_CONFIDENCE)
+    return pairs.select(F.inline(ways)).where(F.col("confidence") >= min_confidence)
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
@@ -100,14 +97,26 @@ class Recommender:
     def quality(self) -> Table:
         return Table(self.spark, f"{self.path}/quality", _QUALITY)
 
-    def train(self, orders: DataFrame, before: date, count: int = 10) -> None:
-        """Store ``count`` new products per customer, from the orders dated before ``before``."""
+    def train(
+        self,
+        orders: DataFrame,
+        before: date,
+        count: int = 10,
+        min_rule_orders: int = 3,
+        min_confidence: float = 0.02,
+    ) -> None:
+        """Store ``count`` new products per customer, from the orders dated before ``before``.
+
+        A rule must rest on ``min_rule_orders`` orders, and hold in the share ``min_confidence`` of
+        those it could hold in. Lower values give more rules, and a larger join with the purchases.
+        """
         known = dated_orders(orders, last=before - timedelta(1)).where(is_filled("customerid"))
         purchases = checkpointed(_purchases(known))
         popularity = checkpointed(_popularity(purchases))
         self.baseline.replace(_most_popular_lacking(purchases, popularity, count))
 
-        leads = hot_join(purchases.withColumnRenamed("productid", "owned"), _rules(known), "owned")
+        rules = _rules(known, min_rule_orders, min_confidence)
+        leads = hot_join(purchases.withColumnRenamed("productid", "owned"), rules, "owned")
         candidates = (
             stack([leads, self.baseline.read()])
             .groupBy(*_PAIR)
