@@ -43,10 +43,11 @@ def _rejection_reason() -> Column:
     event, image = F.col("event_name"), F.col("new_image")
     entity = images.entity_name("table_name")
     keys = (F.when(entity == e.name, images.text_value(image[e.key_attribute])) for e in ENTITIES)
-    numbers = F.array(*(image[name] for name, tag in ALL_ATTRIBUTES.items() if tag == "N"))
+    numbers = F.lit([name for name, tag in ALL_ATTRIBUTES.items() if tag == "N"])
 
-    def is_bad_number(tagged: Column) -> Column:
-        return tagged.isNotNull() & tagged["NULL"].isNull() & images.number_value(tagged).isNull()
+    def is_bad_number(name: Column) -> Column:
+        is_given = F.array_contains(F.map_keys(image), name) & image[name]["NULL"].isNull()
+        return is_given & images.number_value(image[name]).isNull()
 
     return (
         F.when(envelopes.is_unreadable(), "bad_payload")
@@ -62,11 +63,10 @@ def _rejection_reason() -> Column:
 
 def validate(batches: DataFrame) -> DataFrame:
     """Every record and unreadable payload once, with its ``content`` and any ``reason`` against."""
-    record = F.from_json("record", envelopes.record_schema(new_image=IMAGE))
     return (
-        envelopes.unpack(batches.dropDuplicates(["batch_id"]), TEXT)
-        .withColumns({"content": F.coalesce("record", "payload"), "record": record})
-        .select("*", *envelopes.record_columns(F.col("record"), new_image=IMAGE))
+        envelopes.unpack(batches.dropDuplicates(["batch_id"]))
+        .withColumn("content", F.coalesce(F.to_json("record"), "payload"))
+        .select("*", *envelopes.record_columns(new_image=IMAGE))
         .withColumn("reason", _rejection_reason())
         .withColumn("verdict", F.when(F.col("reason").isNull(), "passed").otherwise("rejected"))
         .select(*_VALIDATED.names)
@@ -102,7 +102,7 @@ def attribute_usage(batches: DataFrame) -> DataFrame:
     """
 
     def tagged(entry: Column) -> Column:
-        tag = F.get(F.map_keys(entry["value"]), 0)
+        tag = images.tag_of(entry["value"])
         return F.struct(entry["key"].alias("attribute"), tag.alias("type_tag"))
 
     shape = F.sort_array(F.transform(F.map_entries("new_image"), tagged)).alias("shape")

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -15,25 +15,37 @@ from alluvia.analytics.deliveries import Quarantine
 from alluvia.functions.times import utc_now
 from alluvia.lake import Cadence, Lake
 from alluvia.layers import upkeep
-from alluvia.layers.bronze import run_bronze
+from alluvia.layers.bronze import ingest
 from alluvia.layers.deletes import Replica
-from alluvia.layers.gold import REFRESH_DAYS, UnreadableDates, run_gold
+from alluvia.layers.erasure import run_erasure
+from alluvia.layers.gold import REFRESH_DAYS, Gold, UnreadableDates, run_gold
 from alluvia.layers.silver import Silver, read_live_customers
 from alluvia.layers.silver_runs import MissingKeys, bootstrap, replay, run_silver
 from alluvia.layers.sql import StatementFailed
-from alluvia.model import ENTITIES, Entity
+from alluvia.model import ENTITIES, Entity, declare
 from alluvia.plans.catalog import all_queries
 from alluvia.session import build_session
-from alluvia.sources.bronze_log import ChangeLog, EntityLogs, open_bronze
+from alluvia.sources.bronze_log import EntityLogs, UnknownLayout, landed
+from alluvia.sources.change_log import ChangeLog, MixedNumbering, open_bronze
 from alluvia.sources.cursor import DamagedCursor, Lookbacks
 from alluvia.sources.envelopes import follow_batches, read_batches
-from alluvia.sources.files import read_parquet
+from alluvia.sources.files import read_parquet, read_text
 from alluvia.streaming.layers import start_bronze, start_silver
+from alluvia.streaming.runner import start_timer
 
 Arguments = argparse.Namespace
 
 # Failures whose message says all there is to say, so that a traceback would only bury it.
-_REFUSALS = (DamagedCursor, FileNotFoundError, MissingKeys, StatementFailed, UnreadableDates)
+_REFUSALS = (
+    DamagedCursor,
+    FileExistsError,
+    FileNotFoundError,
+    MissingKeys,
+    MixedNumbering,
+    StatementFailed,
+    UnknownLayout,
+    UnreadableDates,
+)
 
 
 def _utc_time(text: str) -> datetime:
@@ -68,7 +80,10 @@ _OPTIONS = {
     "--batches": _path("Parquet rows of batch_id, received_at and payload, or '<folder>/*.json'"),
     "--log": _path("the bronze log"),
     "--logs": {"nargs": "+", **_path("the bronze log, or logs of orders, products and customers")},
-    "--entity-log": _path("the entity's own log, whose rows have file_id and landed_at"),
+    "--entity-logs": {"nargs": 3, **_path("the logs of orders, products and customers")},
+    "--declare": {"action": "append", **_path("a further entity, declared in JSON", False)},
+    "--live-customers": _path("the live customer table"),
+    "--database": {"help": "where gold is published in the catalog; default: named by its path"},
     "--silver": _path("the silver layer"),
     "--gold": _path("the gold layer"),
     "--lake": _path("the folder that holds all three layers"),
@@ -83,10 +98,10 @@ _OPTIONS = {
     "--after": {"type": _utc_time, "metavar": "TIME", "help": "default: the start of the log"},
     "--entity": {"type": _entity, "required": True, "help": "orders, products or customers"},
     "--keep-days": {
-        "type": int,
+        "type": _days_or_all,
         "default": upkeep.RETENTION_DAYS,
         "metavar": "DAYS",
-        "help": "how long a superseded version stays live; default: %(default)s",
+        "help": "how long a superseded version stays live, or 'all'; default: %(default)s",
     },
     "--refresh-days": {
         "type": _days_or_all,
@@ -95,41 +110,60 @@ _OPTIONS = {
         "help": "days of sales to recompute, or 'all'; default: %(default)s",
     },
     "--max-batch-bytes": {"type": int, "metavar": "BYTES", "help": "input per micro-batch"},
+    "--max-deliveries": {"type": int, "metavar": "COUNT", "help": "deliveries per bronze commit"},
     "--every": _interval("keep running, e.g. '10 seconds'; default: catch up and stop"),
     "--bronze-every": _interval("default: %(default)s", Cadence.bronze),
     "--silver-every": _interval("default: %(default)s", Cadence.silver),
     "--gold-every": _interval("default: %(default)s", Cadence.gold),
     "--newer-only": _flag("never let an older change replace a newer one"),
     "--tolerate-keyless": _flag("set changes without a key aside instead of failing"),
+    "--skip-damaged": _flag("go on past unreadable bronze files, and merge them once restored"),
+    "--allow-mixed-numbering": _flag("only warn of a table with and without sequence numbers"),
     "--look-back": _flag("scan 24 hours back without a cursor, and 1 hour with a damaged one"),
     "--strict": _flag("fail on an unreadable order date"),
     "--layer": {"choices": ["bronze", "silver", "gold"], "default": "gold"},
-    "statement": {"help": "a query over the layer's tables"},
+    "statement": {"help": "a query; tables outside --layer need their layer as a prefix"},
     "name": {"help": "one of the names that 'list' prints"},
 }
 
 
+def _entities(spark: SparkSession, args: Arguments) -> list[Entity]:
+    entities = list(ENTITIES)
+    for path in args.declare or []:
+        entities.append(declare(json.loads(read_text(spark, path)), entities))
+    return entities
+
+
+def _lake(spark: SparkSession, args: Arguments) -> Lake:
+    names = "max_batch_bytes", "max_deliveries", "skip_damaged", "allow_mixed_numbering", "database"
+    settings = {name: getattr(args, name) for name in names}
+    return Lake(spark, args.lake, args.customers, _entities(spark, args), **settings)
+
+
 def _bronze(spark: SparkSession, args: Arguments):
     """Append deliveries to the bronze log."""
-    return run_bronze(spark, args.batches, args.log)
+    log = ChangeLog(spark, args.log, allow_mixed_numbering=args.allow_mixed_numbering)
+    return ingest(read_batches(spark, args.batches), log)
 
 
 def _bronze_stream(spark: SparkSession, args: Arguments):
     """Land deliveries in the bronze log as they arrive."""
     batches = follow_batches(spark, args.batches, args.max_batch_bytes)
-    stream = start_bronze(batches, ChangeLog(spark, args.log), args.checkpoint, args.every)
-    stream.awaitTermination()
+    log = ChangeLog(spark, args.log, allow_mixed_numbering=args.allow_mixed_numbering)
+    start_bronze(batches, log, args.checkpoint, args.every).awaitTermination()
 
 
 def _silver(spark: SparkSession, args: Arguments):
-    """Merge what has landed since the cursor into the silver tables."""
+    """Merge what has landed since the cursor into the silver tables, or rebuild lost ones."""
     return run_silver(
         spark,
         args.logs,
         args.silver,
         args.now,
         args.customers,
+        _entities(spark, args),
         newer_only=args.newer_only,
+        skip_damaged=args.skip_damaged,
         tolerate_keyless=args.tolerate_keyless,
         lookbacks=Lookbacks() if args.look_back else None,
     )
@@ -137,9 +171,18 @@ def _silver(spark: SparkSession, args: Arguments):
 
 def _silver_stream(spark: SparkSession, args: Arguments):
     """Merge changes into the silver tables as they land."""
-    changes = open_bronze(spark, args.logs).stream(args.max_batch_bytes)
-    customers = partial(read_live_customers, spark, args.customers)
-    start_silver(changes, Silver(spark, args.silver), customers, args.every).awaitTermination()
+    bronze = open_bronze(spark, args.logs)
+    if isinstance(bronze, EntityLogs):
+        changes = bronze.stream(args.max_batch_bytes)
+        customers = partial(read_live_customers, spark, args.customers)
+        start_silver(changes, Silver(spark, args.silver), customers, args.every).awaitTermination()
+        return
+
+    def merge_new_commits() -> None:
+        lenient = {"newer_only": True, "tolerate_keyless": True}
+        run_silver(spark, args.logs, args.silver, utc_now(), args.customers, **lenient)
+
+    start_timer(spark, merge_new_commits, f"{args.silver}/timer", args.every).awaitTermination()
 
 
 def _bootstrap(spark: SparkSession, args: Arguments):
@@ -157,7 +200,7 @@ def _bootstrap(spark: SparkSession, args: Arguments):
 
 def _replay(spark: SparkSession, args: Arguments):
     """Merge logged changes that earlier runs missed, without undoing newer ones."""
-    changes = open_bronze(spark, args.logs).landed(args.after, args.now)
+    changes = landed(spark, open_bronze(spark, args.logs), args.after, args.now)
     customers = read_live_customers(spark, args.customers)
     altered = replay(Silver(spark, args.silver), changes, args.now, customers)
     return {entity.name: {"rows_altered": rows.count()} for entity, rows in altered.items()}
@@ -177,20 +220,30 @@ def _quarantine(spark: SparkSession, args: Arguments):
 
 def _gold(spark: SparkSession, args: Arguments):
     """Refresh the gold tables from silver."""
-    return run_gold(spark, args.silver, args.gold, args.now, args.refresh_days, args.strict)
+    settings = args.refresh_days, args.strict, args.database
+    return run_gold(spark, args.silver, args.gold, args.now, *settings)
+
+
+def _published(spark: SparkSession, args: Arguments):
+    """Say under which name and in which folder any reader finds each gold table."""
+    return Gold(spark, args.gold, args.database).published()
+
+
+def _erase(spark: SparkSession, args: Arguments):
+    """Copy the silver layer to a new folder without the details of deleted customers."""
+    source = Silver(spark, args.silver, _entities(spark, args))
+    return run_erasure(source, args.target, args.batches, args.live_customers)
 
 
 def _run(spark: SparkSession, args: Arguments):
     """Take new deliveries through bronze, silver and gold, once."""
-    lake = Lake(spark, args.lake, args.customers)
-    return lake.run(args.batches, args.now, args.refresh_days)
+    return _lake(spark, args).run(args.batches, args.now, args.refresh_days)
 
 
 def _deploy(spark: SparkSession, args: Arguments):
     """Run the three layers side by side, until one fails or the application is stopped."""
     cadence = Cadence(args.bronze_every, args.silver_every, args.gold_every)
-    lake = Lake(spark, args.lake, args.customers)
-    streams = lake.start(args.batches, cadence, refresh_days=args.refresh_days)
+    streams = _lake(spark, args).start(args.batches, cadence, refresh_days=args.refresh_days)
     try:
         spark.streams.awaitAnyTermination()
     finally:
@@ -199,29 +252,33 @@ def _deploy(spark: SparkSession, args: Arguments):
 
 
 def _sql(spark: SparkSession, args: Arguments):
-    """Query one layer of a lake, and save the result."""
-    result = Lake(spark, args.lake).sql(args.layer, args.statement, args.output)
+    """Query the layers of a lake, and save the result."""
+    lake = Lake(spark, args.lake, entities=_entities(spark, args))
+    result = lake.sql(args.layer, args.statement, args.output)
     return {"result": result.path, "rows": result.rows.count()}
 
 
 def _compact(spark: SparkSession, args: Arguments):
     """Rewrite the silver tables for fast reading, and list the folders that may be expired."""
-    return {"superseded": Silver(spark, args.silver).compact()}
+    return {"superseded": Silver(spark, args.silver, _entities(spark, args)).compact()}
+
+
+def _upkeep_summary(report: upkeep.UpkeepReport) -> dict:
+    days = report.days.orderBy("source", "landed_date").collect()
+    return {"days": [day.asDict() for day in days], "superseded": report.superseded}
 
 
-def _compact_log(spark: SparkSession, args: Arguments):
-    """Rewrite the newly closed days of one entity's log as a few well-sized files."""
-    logs = EntityLogs(spark, {args.entity: args.entity_log})
-    days = upkeep.compact_closed_days(logs, args.entity, args.target, args.now.date())
-    return [day.asDict() for day in days.orderBy("landed_date").collect()]
+def _tidy(spark: SparkSession, args: Arguments):
+    """Compact the closed days of the bronze log, and archive its old superseded versions."""
+    log, today = ChangeLog(spark, args.log, _entities(spark, args)), args.now.date()
+    cut_off = None if args.keep_days is None else today - timedelta(args.keep_days)
+    return _upkeep_summary(upkeep.tidy_log(log, closed_before=today, archive_before=cut_off))
 
 
-def _archive(spark: SparkSession, args: Arguments):
-    """Split one entity's log into an archive of old superseded versions and a live log."""
-    tiers = upkeep.TieredLog(spark, args.target, args.entity)
-    log = read_parquet(spark, args.entity.log_schema, args.entity_log)
-    tiers.retain(log, args.now.date(), args.keep_days)
-    return {"archived": tiers.archive.read().count(), "live": tiers.live.read().count()}
+def _adopt(spark: SparkSession, args: Arguments):
+    """Begin a bronze log with the compacted rows of three per-entity logs."""
+    logs = EntityLogs(spark, dict(zip(ENTITIES, args.entity_logs)))
+    return _upkeep_summary(upkeep.adopt_logs(logs, ChangeLog(spark, args.log)))
 
 
 def _query(spark: SparkSession, args: Arguments):
@@ -239,24 +296,31 @@ def _query(spark: SparkSession, args: Arguments):
         rows.show()
 
 
+_BRONZE = "--batches --log --allow-mixed-numbering"
 _SILVER = "--logs --silver --customers"
-_LAKE = "--batches --lake --customers --refresh-days"
+_LENIENCE = "--newer-only --tolerate-keyless --skip-damaged --look-back"
+_LAKE = (
+    "--batches --lake --customers --declare --refresh-days --database --max-batch-bytes "
+    "--max-deliveries --skip-damaged --allow-mixed-numbering"
+)
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "bronze": (_bronze, "--batches --log"),
-    "bronze-stream": (_bronze_stream, "--batches --log --checkpoint --every --max-batch-bytes"),
-    "silver": (_silver, f"{_SILVER} --now --newer-only --tolerate-keyless --look-back"),
+    "bronze": (_bronze, _BRONZE),
+    "bronze-stream": (_bronze_stream, f"{_BRONZE} --checkpoint --every --max-batch-bytes"),
+    "silver": (_silver, f"{_SILVER} --declare --now {_LENIENCE}"),
     "silver-stream": (_silver_stream, f"{_SILVER} --every --max-batch-bytes"),
     "bootstrap": (_bootstrap, "--entity --snapshot --batches --silver --customers --now"),
     "replay": (_replay, f"{_SILVER} --after --now"),
     "replicate": (_replicate, "--entity --batches --target"),
     "quarantine": (_quarantine, "--batches --target"),
-    "gold": (_gold, "--silver --gold --now --refresh-days --strict"),
+    "gold": (_gold, "--silver --gold --now --refresh-days --strict --database"),
+    "published": (_published, "--gold --database"),
+    "erase": (_erase, "--silver --target --batches --live-customers --declare"),
     "run": (_run, f"{_LAKE} --now"),
     "deploy": (_deploy, f"{_LAKE} --bronze-every --silver-every --gold-every"),
-    "sql": (_sql, "statement --lake --layer --output"),
-    "compact": (_compact, "--silver"),
-    "compact-log": (_compact_log, "--entity --entity-log --target --now"),
-    "archive": (_archive, "--entity --entity-log --target --now --keep-days"),
+    "sql": (_sql, "statement --lake --layer --output --declare"),
+    "compact": (_compact, "--silver --declare"),
+    "tidy": (_tidy, "--log --now --keep-days --declare"),
+    "adopt": (_adopt, "--entity-logs --log"),
     "query": (_query, "name --data --output --path --every"),
 }
 

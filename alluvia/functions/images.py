@@ -1,7 +1,8 @@
 """Decoding item images.
 
 An image maps each attribute name to a tagged value, ``{tag: value}``. It is held as a map of maps
-whose values are text, nested values being JSON text, so that any tag fits and none is lost.
+whose values are text, nested values being JSON text, so that any tag fits and none is lost. A value
+without a tag is null, and costs the image nothing else.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,17 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alluvia.model import ENTITIES, TEXT, Entity, schema
+from alluvia.model import ENTITIES, TAG_TYPES, TEXT, Entity, schema
 
 TAGGED = T.MapType(TEXT, TEXT)
 IMAGE = T.MapType(TEXT, TAGGED)
+# Attributes without a column. The value is under its tag, or if it has none there in ``written``.
+UNDECLARED = T.ArrayType(schema(name=TEXT, tag=TEXT, **TAG_TYPES, written=TEXT))
 
 # Spark's cast alone would also take padding, "NaN", "1d" and hexadecimal.
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def declared_image(attributes: Mapping[str, str]) -> T.StructType:
-    """A cheaper ``IMAGE`` for :func:`decode_image`: the parser skips other attributes and tags."""
+    """A cheaper ``IMAGE`` for :func:`decode_image`: it leaves out other attributes and tags."""
     return schema(**{name: schema(**{tag: TEXT}) for name, tag in attributes.items()})
 
 
@@ -32,7 +35,7 @@ def source_table_name(source: Column) -> Column:
 def entity_name(table_name: Column | str, entities: Sequence[Entity] = ENTITIES) -> Column:
     """The first entity that a table's name mentions, in any case; null if it mentions none."""
     lowered = F.lower(table_name)
-    return F.coalesce(*(F.when(lowered.contains(entity.name), entity.name) for entity in entities))
+    return F.coalesce(*(F.when(lowered.contains(entity.word), entity.name) for entity in entities))
 
 
 def text_value(tagged: Column) -> Column:
@@ -62,6 +65,35 @@ def decode_image(image: Column, attributes: Mapping[str, str]) -> list[Column]:
     return [_DECODERS[tag](image[name]).alias(name.lower()) for name, tag in attributes.items()]
 
 
+def tag_of(tagged: Column) -> Column:
+    return F.get(F.map_keys(tagged), 0)
+
+
+def undeclared_attributes(image: Column, declared: Mapping[str, str]) -> Column:
+    """The tagged values that :func:`decode_image` leaves out, for their name or their tag."""
+    expected = [f"{tag}:{name}" for name, tag in declared.items()]
+
+    def is_undeclared(entry: Column) -> Column:
+        return ~F.concat(tag_of(entry["value"]), F.lit(":"), entry["key"]).isin(expected)
+
+    def decoded(entry: Column) -> Column:
+        tagged = entry["value"]
+        tag = tag_of(tagged)
+        values = (decode(tagged).alias(name) for name, decode in _DECODERS.items())
+        written = F.when(~tag.isin(*_DECODERS), F.get(F.map_values(tagged), 0)).alias("written")
+        return F.struct(entry["key"].alias("name"), tag.alias("tag"), *values, written)
+
+    return F.transform(F.filter(F.map_entries(image), is_undeclared), decoded)
+
+
+def declared_attribute(name: str, tag: str) -> Column:
+    """The column of a declared attribute in the form of the undeclared ones; null if it is."""
+    value = F.col(name.lower())
+    values = (value if each == tag else F.lit(None) for each in TAG_TYPES)
+    fields = F.struct(F.lit(name), F.lit(tag), *values, F.lit(None)).cast(UNDECLARED.elementType)
+    return F.when(value.isNotNull(), fields)
+
+
 def written_value(tagged: Column) -> Column:
     """A value of any decoded tag as the source wrote it; null for ``NULL`` and other tags."""
     return F.coalesce(

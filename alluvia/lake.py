@@ -1,5 +1,7 @@
 """The three layers under one folder, run one after the other or side by side."""
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from alluvia.functions.times import utc_now
-from alluvia.layers.gold import REFRESH_DAYS, Gold, LeftOut, run_gold
+from alluvia.layers.gold import REFRESH_DAYS, Gold, LeftOut, refresh_from_silver
 from alluvia.layers.silver import Silver, read_live_customers
 from alluvia.layers.silver_runs import EntityCounts, refresh_silver
-from alluvia.layers.sql import SavedResult, run_statement
-from alluvia.model import ENTITIES
-from alluvia.sources.bronze_log import ChangeLog
+from alluvia.layers.sql import Layers, SavedResult, run_across_layers
+from alluvia.model import ENTITIES, Entity
+from alluvia.sources.change_log import ChangeLog
 from alluvia.sources.envelopes import follow_batches
-from alluvia.streaming.layers import Clock, start_bronze, start_gold, start_silver
+from alluvia.streaming.backlog import Backlog
+from alluvia.streaming.layers import Clock, start_bronze
+from alluvia.streaming.runner import start_timer
 
 
 @dataclass(frozen=True)
@@ -37,27 +41,41 @@ class RunReport:
 
 @dataclass(frozen=True)
 class Lake:
-    """Bronze, silver and gold in the folder ``path``.
-
-    Orders are enriched from the live customer table at ``customers_path``, read afresh for every
-    merge, or from the silver customers if there is none.
-    """
+    """Bronze, silver and gold in the folder ``path``."""
 
     spark: SparkSession
     path: str
     customers_path: str | None = None
+    """The live customers that orders are enriched from, read afresh for every merge. Without it
+    the silver customers serve."""
+    entities: Sequence[Entity] = ENTITIES
+    max_batch_bytes: int | None = None
+    """How much one bronze micro-batch takes of the waiting files; at least one file."""
+    max_deliveries: int | None = None
+    """How many deliveries one bronze commit takes, however they lie in files."""
+    skip_damaged: bool = False
+    """Whether silver goes on past unreadable bronze files, and merges them once restored."""
+    allow_mixed_numbering: bool = False
+    """Whether bronze only warns of a table that sends records with and without a ``seq``."""
+    database: str | None = None
+    """Where gold is published in the catalog."""
 
     @property
     def bronze(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.path}/bronze")
+        path = f"{self.path}/bronze"
+        return ChangeLog(self.spark, path, self.entities, self.allow_mixed_numbering)
+
+    @property
+    def backlog(self) -> Backlog:
+        return Backlog(self.bronze, f"{self.path}/backlog", self.max_deliveries)
 
     @property
     def silver(self) -> Silver:
-        return Silver(self.spark, f"{self.path}/silver")
+        return Silver(self.spark, f"{self.path}/silver", self.entities)
 
     @property
     def gold(self) -> Gold:
-        return Gold(self.spark, f"{self.path}/gold")
+        return Gold(self.spark, f"{self.path}/gold", self.database)
 
     def live_customers(self) -> DataFrame | None:
         return read_live_customers(self.spark, self.customers_path)
@@ -71,17 +89,9 @@ class Lake:
         anywhere the remedy is to run again. An old change that is delivered late or twice never
         displaces a newer one.
         """
-        self._start_bronze(batches_path, every=None).awaitTermination()
-        merged = refresh_silver(
-            self.silver,
-            self.bronze,
-            now,
-            self.live_customers(),
-            newer_only=True,
-            tolerate_keyless=True,
-        )
-        left_out = run_gold(self.spark, self.silver.path, self.gold.path, now, refresh_days)
-        return RunReport(merged, left_out)
+        self.start_bronze(batches_path).awaitTermination()
+        merged = self._refresh_silver(now)
+        return RunReport(merged, refresh_from_silver(self.gold, self.silver, now, refresh_days))
 
     def start(
         self,
@@ -92,15 +102,13 @@ class Lake:
     ) -> list[StreamingQuery]:
         """Run the layers side by side as three streaming queries, each on its own trigger.
 
-        They share nothing but storage, and gold can be read at any moment. A layer without an
-        interval is waited for before the next one starts.
+        They share nothing but storage, and gold can be read at any moment. They also share their
+        progress with :meth:`run`. A layer without an interval is waited for before the next starts.
         """
         starts = (
-            lambda every: self._start_bronze(batches_path, every),
-            lambda every: start_silver(
-                self.bronze.stream(), self.silver, self.live_customers, every, clock
-            ),
-            lambda every: start_gold(self.silver, self.gold, refresh_days, every, clock),
+            lambda every: self.start_bronze(batches_path, every),
+            lambda every: self.start_silver(every, clock),
+            lambda every: self.start_gold(every, clock, refresh_days),
         )
         queries: list[StreamingQuery] = []
         try:
@@ -114,21 +122,76 @@ class Lake:
             raise
         return queries
 
-    def views(self, layer: str) -> dict[str, DataFrame]:
-        """A layer's tables under their catalog names."""
-        if layer == "bronze":
-            return {entity.name: self.bronze.read(entity) for entity in ENTITIES}
-        if layer == "silver":
-            return self.silver.views()
-        if layer == "gold":
-            return self.gold.views()
-        raise ValueError(f"unknown layer {layer!r}; choose bronze, silver or gold")
+    def start_bronze(self, batches_path: str, every: str | None = None) -> StreamingQuery:
+        self.bronze.ensure()
+        batches = follow_batches(self.spark, batches_path, self.max_batch_bytes)
+        checkpoint = f"{self.path}/bronze_checkpoint"
+        if self.max_deliveries is not None:
+            return self.backlog.start(batches, checkpoint, every)
+        return start_bronze(batches, self.bronze, checkpoint, every)
+
+    def start_silver(self, every: str | None = None, clock: Clock = utc_now) -> StreamingQuery:
+        """Merge the new commits of bronze on every trigger."""
+        if every is not None:
+            self.silver.ensure()
+        checkpoint = f"{self.silver.path}/timer"
+        return start_timer(self.spark, lambda: self._refresh_silver(clock()), checkpoint, every)
+
+    def start_gold(
+        self,
+        every: str | None = None,
+        clock: Clock = utc_now,
+        refresh_days: int | None = REFRESH_DAYS,
+    ) -> StreamingQuery:
+        """Refresh gold on every trigger, since days pass without changes too."""
+
+        def refresh() -> None:
+            refresh_from_silver(self.gold, self.silver, clock(), refresh_days)
+
+        return start_timer(self.spark, refresh, f"{self.gold.path}/timer", every)
+
+    def layers(self) -> Layers:
+        """The query of every table as it stands now, by layer and name."""
+        silver = {f"{entity.name}_enriched": self.silver.as_sql(entity) for entity in self.entities}
+        return {
+            "bronze": {entity.name: self.bronze.as_sql(entity) for entity in self.entities},
+            "silver": silver,
+            "gold": self.gold.queries(),
+        }
 
     def sql(self, layer: str, statement: str, output: str | None = None) -> SavedResult:
-        """Run a query over one layer's tables and save the result under ``output``."""
+        """Run a query over all tables, such as ``silver.orders_enriched``, and save the result.
+
+        The tables of ``layer`` need no prefix.
+        """
         output = output or f"{self.path}/results"
-        return run_statement(self.spark, self.views(layer), statement, output)
+        return run_across_layers(self.spark, self.layers(), layer, statement, output)
+
+    def _refresh_silver(self, now: datetime) -> dict[str, EntityCounts]:
+        return refresh_silver(
+            self.silver,
+            self.bronze,
+            now,
+            self.live_customers(),
+            newer_only=True,
+            tolerate_keyless=True,
+            skip_damaged=self.skip_damaged,
+        )
+
+
+def wait_until_caught_up(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until what was delivered by now is in gold, given the streams of :meth:`Lake.start`."""
+
+    def batches_done(stream: StreamingQuery) -> int:
+        if not stream.isActive:
+            raise stream.exception() or RuntimeError("a layer was stopped")
+        return progress.batchId + 1 if (progress := stream.lastProgress) else 0
 
-    def _start_bronze(self, batches_path: str, every: str | None) -> StreamingQuery:
-        batches = follow_batches(self.spark, batches_path)
-        return start_bronze(batches, self.bronze, f"{self.path}/bronze_checkpoint", every)
+    bronze, *timers = streams
+    bronze.processAllAvailable()
+    for timer in timers:
+        # The run that is under way may have begun too early, so it takes the one after.
+        for _ in range(2):
+            done = batches_done(timer)
+            while batches_done(timer) == done:
+                time.sleep(0.1)

@@ -8,14 +8,15 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions.images import declared_image, decode_image
+from alluvia.functions.images import IMAGE, decode_image, undeclared_attributes
 from alluvia.functions.times import iso_stamp, iso_text
 from alluvia.model import ALL_ATTRIBUTES, TEXT, schema
-from alluvia.sources.bronze_log import TABLE_FOLDERS, ChangeLog, table_folders
+from alluvia.sources.change_log import TABLE_FOLDERS, ChangeLog, table_folders
 from alluvia.sources.envelopes import (
+    VARIANT,
     change_records,
     deliveries,
     is_unreadable,
@@ -46,28 +47,29 @@ class IngestReport:
 def decode_batches(batches: DataFrame) -> DataFrame:
     """A typed row for every insert and modification, and a row for every unreadable payload.
 
-    Deletes are dropped. ``event_timestamp`` is the time of delivery, not of the change.
+    Deletes are dropped. ``event_timestamp`` is the time of delivery, not of the change. Attributes
+    without a column of their own are decoded into the list ``undeclared``.
     """
-    records = deliveries(batches, new_image=declared_image(ALL_ATTRIBUTES))
-    kept = records.where(is_unreadable() | is_write())
-    return kept.select(
-        "*",
-        iso_text(F.col("received_at")).alias("event_timestamp"),
-        *decode_image(F.col("new_image"), ALL_ATTRIBUTES),
-    ).drop("new_image")
+    image = F.col("image")
+    return (
+        deliveries(batches, new_image=VARIANT)
+        .where(is_unreadable() | is_write())
+        .withColumn("image", F.try_variant_get("new_image", "$", IMAGE.simpleString()))
+        .withColumnRenamed("received_at", "landed_at")
+        .select(
+            "*",
+            iso_text(F.col("landed_at")).alias("event_timestamp"),
+            *decode_image(image, ALL_ATTRIBUTES),
+            undeclared_attributes(image, ALL_ATTRIBUTES).alias("undeclared"),
+        )
+        .drop("new_image", "image")
+    )
 
 
 def ingest(batches: DataFrame, change_log: ChangeLog) -> IngestReport:
     """Decode deliveries and append them to the log. Earlier files are never touched."""
-    counts = Observation()
-    change_log.append(
-        decode_batches(batches).observe(
-            counts,
-            F.count_if(~is_unreadable()).alias("records_written"),
-            F.count_if(is_unreadable()).alias("payloads_set_aside"),
-        )
-    )
-    report = IngestReport(**counts.get)
+    commit = change_log.append(decode_batches(batches))
+    report = IngestReport(commit.records_written, commit.payloads_set_aside)
     log.info("landed in %s: %s", change_log.path, report)
     return report
 

@@ -1,9 +1,11 @@
 """Gold: the stored business tables, each row stamped with when it was computed.
 
 Every refresh is a single write, which also creates the table the first time. Readers see the
-table as it was before or as it is after, never with a gap.
+table as it was before or as it is after, never with a gap. When all three are refreshed they are
+published: views in Spark's catalog, under names that never change, are pointed at the new files.
 """
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -17,6 +19,7 @@ from alluvia.layers import measures
 from alluvia.layers.silver import Silver
 from alluvia.model import DATE, DOUBLE, INT, LONG, ORDERS, PRODUCTS, TEXT, TIME, schema
 from alluvia.operators.versions import replace_where, stack
+from alluvia.sources import catalog, files
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 
@@ -56,12 +59,25 @@ class LeftOut:
     missing_regions: int
 
 
+@dataclass(frozen=True)
+class Published:
+    """A gold table's unchanging name in the catalog, and the plain Parquet folder it now has."""
+
+    name: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class Gold:
-    """The gold layer in the folder ``path``."""
+    """The gold layer in the folder ``path``.
+
+    It is published in ``database``. The default name is made from the path, so that two layers
+    never take each other's place.
+    """
 
     spark: SparkSession
     path: str
+    database: str | None = None
 
     @property
     def daily_sales(self) -> Table:
@@ -87,6 +103,27 @@ class Gold:
         """The rows of each table that exists."""
         return {name: table.read() for name, table in self.tables().items() if table.exists()}
 
+    def queries(self) -> dict[str, str]:
+        """The SQL for each table's current rows; one that does not exist yet has none."""
+        return {name: table.as_sql() for name, table in self.tables().items()}
+
+    def publish(self) -> None:
+        """Let the catalog show the tables as they are now."""
+        catalog.offer(self.spark, self._database, self.queries())
+
+    def published(self) -> dict[str, Published]:
+        """Where a reader without this library finds each table that exists."""
+        return {
+            name: Published(f"{self._database}.{name}", folder)
+            for name, table in self.tables().items()
+            for folder in table.folders()
+        }
+
+    @property
+    def _database(self) -> str:
+        digest = hashlib.sha256(files.qualified(self.spark, self.path).encode()).hexdigest()
+        return self.database or f"gold_{digest[:12]}"
+
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("computed_at", moment(now))
@@ -160,13 +197,28 @@ def refresh_gold(
     refresh_days: int | None = REFRESH_DAYS,
     strict: bool = False,
 ) -> LeftOut:
-    """Refresh daily sales, products and metrics under one clock, stopping at the first error."""
+    """Refresh daily sales, products and metrics under one clock, and publish them.
+
+    The first error stops the run, and what was published before stays.
+    """
     left_out = refresh_daily_sales(gold, orders, now, refresh_days, strict)
     refresh_product_performance(gold, products, now)
     refresh_key_metrics(gold, orders, now)
+    gold.publish()
     return left_out
 
 
+def refresh_from_silver(
+    gold: Gold,
+    silver: Silver,
+    now: datetime,
+    refresh_days: int | None = REFRESH_DAYS,
+    strict: bool = False,
+) -> LeftOut:
+    orders, products = silver.table(ORDERS).read(), silver.table(PRODUCTS).read()
+    return refresh_gold(gold, orders, products, now, refresh_days, strict)
+
+
 def run_gold(
     spark: SparkSession,
     silver_path: str,
@@ -174,8 +226,8 @@ def run_gold(
     now: datetime,
     refresh_days: int | None = REFRESH_DAYS,
     strict: bool = False,
+    database: str | None = None,
 ) -> LeftOut:
     """The gold job: :func:`refresh_gold` from the stored silver layer."""
-    silver = Silver(spark, silver_path)
-    orders, products = silver.table(ORDERS).read(), silver.table(PRODUCTS).read()
-    return refresh_gold(Gold(spark, gold_path), orders, products, now, refresh_days, strict)
+    gold, silver = Gold(spark, gold_path, database), Silver(spark, silver_path)
+    return refresh_from_silver(gold, silver, now, refresh_days, strict)

@@ -1,4 +1,4 @@
-"""Silver: one current row per order, product and customer, kept by upsert.
+"""Silver: one current row per order, product, customer or declared entity, kept by upsert.
 
 Nothing is ever deleted, and an order keeps the customer name and region it was given when it last
 changed. Beside its declared columns each row records the ``seq`` of the change it came from. Orders
@@ -6,11 +6,12 @@ also record their parsed ``order_date`` and are sorted by it, so that a refresh
 skips the rest of each file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +19,29 @@ from alluvia.functions.numbers import or_zero, whole_units
 from alluvia.functions.text import differs, is_filled, or_blank
 from alluvia.functions.times import iso_stamp
 from alluvia.layers.measures import with_order_time
-from alluvia.model import CUSTOMERS, DATE, ENTITIES, LONG, ORDERS, PRODUCTS, TEXT, Entity, schema
+from alluvia.model import (
+    CUSTOMERS,
+    DATE,
+    DOUBLE,
+    ENTITIES,
+    LONG,
+    ORDERS,
+    PRODUCTS,
+    TEXT,
+    Entity,
+    Lookup,
+    schema,
+)
 from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import latest_per_key, stack
+from alluvia.session import side_by_side
+from alluvia.sources.catalog import quoted
 from alluvia.sources.cursor import Cursor
 from alluvia.sources.files import read_parquet
 from alluvia.sources.table import Table
 
 KEYLESS = schema(entity=TEXT, seq=LONG, content=TEXT)
+ERASED = schema(customerid=TEXT, seq=LONG)
 
 
 def _stored_schema(entity: Entity) -> StructType:
@@ -33,12 +49,20 @@ def _stored_schema(entity: Entity) -> StructType:
     return schema(columns, order_date=DATE) if entity is ORDERS else columns
 
 
+def as_stored(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Rows in silver shape, with the columns that the table keeps beside the declared ones."""
+    if "seq" not in rows.columns:
+        rows = rows.withColumn("seq", F.lit(None).cast(LONG))
+    return with_order_time(rows) if entity is ORDERS else rows
+
+
 @dataclass(frozen=True)
 class Silver:
     """The silver layer in the folder ``path``."""
 
     spark: SparkSession
     path: str
+    entities: Sequence[Entity] = ENTITIES
 
     def table(self, entity: Entity) -> Table:
         return Table(
@@ -58,27 +82,46 @@ class Silver:
         """Changes that were set aside for lack of a key."""
         return Table(self.spark, f"{self.path}/keyless", KEYLESS, key=["entity", "seq"])
 
+    @property
+    def erased(self) -> Table:
+        """Customers whose details were erased, and must not come back."""
+        return Table(self.spark, f"{self.path}/erased_customers", ERASED)
+
+    def without_erased(self, customers: DataFrame) -> DataFrame:
+        if not self.erased.exists():
+            return customers
+        return customers.join(self.erased.read(), "customerid", "left_anti")
+
+    def ensure(self) -> None:
+        side_by_side(self.spark, lambda entity: self.table(entity).ensure(), self.entities)
+
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read().select(*entity.silver_schema.names)
 
+    def as_sql(self, entity: Entity) -> str:
+        """:meth:`read` as a query that needs nothing but the files."""
+        columns = ", ".join(map(quoted, entity.silver_schema.names))
+        return f"SELECT {columns} FROM ({self.table(entity).as_sql()})"
+
     def load(self, entity: Entity, rows: DataFrame) -> None:
         """Take in rows already in silver shape. A key that the table has is left as it is."""
         table = self.table(entity)
-        rows = rows.withColumn("seq", F.lit(None).cast(LONG))
+        if entity is CUSTOMERS:
+            rows = self.without_erased(rows)
         if table.exists():
             rows = rows.join(table.read(), entity.key, "left_anti")
-        table.upsert(with_order_time(rows) if entity is ORDERS else rows)
+        table.upsert(as_stored(entity, rows.drop("seq")))
 
     def compact(self) -> list[str]:
-        """Fold each table's upserts into one write, and list the folders that are then unused."""
-        tables = [self.table(entity) for entity in ENTITIES]
+        """Fold each table's delta into its base, and list the folders that are then unused."""
+        tables = [self.table(entity) for entity in self.entities]
         for table in tables:
             table.compact()
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def views(self) -> dict[str, DataFrame]:
         """The tables that exist, under the names that SQL knows them by."""
-        present = (entity for entity in ENTITIES if self.table(entity).exists())
+        present = (entity for entity in self.entities if self.table(entity).exists())
         return {f"{entity.name}_enriched": self.read(entity) for entity in present}
 
 
@@ -99,6 +142,26 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def look_up(rows: DataFrame, details: DataFrame, lookup: Lookup) -> DataFrame:
+    """Add the lookup's columns: null without a match, and with one a missing number is 0."""
+    kinds = lookup.entity.silver_schema
+    values = (
+        or_zero(name).alias(name) if kinds[name].dataType == DOUBLE else name
+        for name in lookup.columns
+    )
+    details = details.select(F.col(lookup.entity.key).alias(lookup.on), *values)
+    return hot_join(rows.drop(*lookup.columns), details, lookup.on, "left")
+
+
+def details_for(silver: Silver, entity: Entity, given: DataFrame | None) -> DataFrame | None:
+    """What an entity is enriched from, if it is: the ``given`` rows, or else the silver table."""
+    source = CUSTOMERS if entity is ORDERS else entity.lookup and entity.lookup.entity
+    if source is None:
+        return None
+    rows = silver.table(source).read(missing_ok=True) if given is None else given
+    return silver.without_erased(rows) if source is CUSTOMERS else rows
+
+
 def change_columns(*entities: Entity) -> list[str]:
     """The columns of a change that silver has a use for."""
     changes = schema(*(entity.log_schema for entity in entities))
@@ -107,26 +170,32 @@ def change_columns(*entities: Entity) -> list[str]:
 
 
 def to_silver(
-    entity: Entity, rows: DataFrame, processed_at: datetime, customers: DataFrame | None = None
+    entity: Entity, rows: DataFrame, processed_at: datetime, details: DataFrame | None = None
 ) -> DataFrame:
-    """Changes as silver stores them. Missing numbers become 0, and orders need ``customers``."""
+    """Changes as silver stores them, enriched from ``details``: for orders, the customers.
+
+    Missing amounts, prices and stock become 0.
+    """
     if entity is ORDERS:
-        rows = with_order_time(enrich_orders(rows, customers))
+        rows = with_order_time(enrich_orders(rows, details))
         rows = rows.withColumn("totalamount", or_zero("totalamount"))
     elif entity is PRODUCTS:
         rows = rows.withColumn("price", or_zero("price"))
         rows = rows.withColumn("stocklevel", whole_units("stocklevel"))
+    elif entity.lookup:
+        rows = look_up(rows, details, entity.lookup)
     stamped = rows.withColumn("processing_timestamp", F.lit(iso_stamp(processed_at)))
     return stamped.select(*_stored_schema(entity).names)
 
 
-def latest_unless_outdated(changes: DataFrame, table: Table) -> DataFrame:
+def latest_unless_outdated(changes: DataFrame, table: Table, oldest: int | None) -> DataFrame:
     """Each key's latest change, unless the key's stored row has that ``seq`` or a greater one.
 
-    Only a stored row at least as new as the oldest change can stand in the way. That bound goes
-    into the scan, so a batch of recent changes skips almost all of the table.
+    Only a stored row at least as new as the ``oldest`` change can stand in the way. That bound
+    goes into the scan, so a batch of recent changes skips almost all of the table.
     """
-    oldest = changes.agg(F.min("seq")).first()[0]
+    if oldest is None:
+        oldest = changes.agg(F.min("seq")).first()[0]
     rivals = table.read().where(F.col("seq") >= oldest)
     return (
         latest_per_key(changes, table.key)
@@ -141,28 +210,39 @@ def merge(
     entity: Entity,
     changes: DataFrame,
     processed_at: datetime,
-    customers: DataFrame | None = None,
+    details: DataFrame | None = None,
     newer_only: bool = False,
+    *,
+    first_seq: int | None = None,
+    counted: Observation | None = None,
 ) -> DataFrame:
     """Upsert an entity's changes, creating its table if need be, and return the rows written.
 
     A key's latest change replaces the stored row, even a newer one, unless ``newer_only`` is set.
-    Orders are enriched from ``customers`` or, without those, from the silver customers. Merging
-    the same changes again alters no business value.
+    Orders are enriched from the customers in ``details`` or, without those, from the silver
+    customers; likewise for a declared lookup. Merging the same changes again alters no business
+    value. ``first_seq`` is their least, if it is known, and ``counted`` learns of the ``rows``.
     """
-    if entity is ORDERS and customers is None:
-        customers = silver.table(CUSTOMERS).read(missing_ok=True)
     table = silver.table(entity)
     if newer_only and table.exists():
-        latest = latest_unless_outdated(changes, table)
+        latest = latest_unless_outdated(changes, table, first_seq)
     else:
         latest = latest_per_key(changes, entity.key)
-    return table.upsert(to_silver(entity, latest, processed_at, customers))
+    if entity is CUSTOMERS:
+        latest = silver.without_erased(latest)
+    rows = to_silver(entity, latest, processed_at, details_for(silver, entity, details))
+    return table.upsert(rows.observe(counted, F.count("*").alias("rows")) if counted else rows)
+
 
+def merge_stages(entities: Iterable[Entity], has_live_customers: bool) -> list[list[Entity]]:
+    """Groups of entities that can be merged at once; each waits for what it is enriched from."""
 
-def merge_stages(has_live_customers: bool) -> list[Sequence[Entity]]:
-    """Groups of entities that can be merged at once. Orders may have to wait for the customers."""
-    return [ENTITIES] if has_live_customers else [(CUSTOMERS, PRODUCTS), (ORDERS,)]
+    def depth(entity: Entity) -> int:
+        if entity.lookup:
+            return 1 + depth(entity.lookup.entity)
+        return int(entity is ORDERS and not has_live_customers)
+
+    return [list(stage) for _, stage in groupby(sorted(entities, key=depth), depth)]
 
 
 def set_aside_keyless(silver: Silver, changes: Mapping[Entity, DataFrame]) -> None:
@@ -184,7 +264,7 @@ def repair_enrichment(silver: Silver, customers: DataFrame, processed_at: dateti
     Only the orders that differ are written, and they are what is returned.
     """
     table = silver.table(ORDERS)
-    details = customers.select(
+    details = silver.without_erased(customers).select(
         "customerid", or_blank("name").alias("name"), or_blank("region").alias("region")
     )
     repaired = (

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.images import entity_name
@@ -15,18 +16,23 @@ from alluvia.layers.bronze import decode_batches
 from alluvia.layers.silver import (
     Silver,
     change_columns,
+    details_for,
     merge,
     merge_stages,
     read_live_customers,
     set_aside_keyless,
     to_silver,
 )
-from alluvia.model import CUSTOMERS, LONG, ORDERS, Entity
+from alluvia.model import ENTITIES, LONG, ORDERS, Entity
 from alluvia.operators.versions import stack
 from alluvia.session import side_by_side
-from alluvia.sources.bronze_log import BronzeSource, entity_label, open_bronze
-from alluvia.sources.cursor import Cursor, Lookbacks
+from alluvia.sources import files
+from alluvia.sources.bronze_files import read_with_names
+from alluvia.sources.bronze_log import BronzeSource, Due, UnknownLayout, entity_label
+from alluvia.sources.change_log import open_bronze
+from alluvia.sources.cursor import Cursor, Lookbacks, Progress
 from alluvia.sources.scratch import cached
+from alluvia.sources.tolerant import TolerantRead, read_tolerantly
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +51,7 @@ class EntityCounts:
     first_seq: int | None = None
     last_landing: datetime | None = None
     records_merged: int = 0
+    files_skipped: tuple[str, ...] = ()
 
 
 def count_changes(changes: Mapping[Entity, DataFrame]) -> dict[str, EntityCounts]:
@@ -59,9 +66,33 @@ def count_changes(changes: Mapping[Entity, DataFrame]) -> dict[str, EntityCounts
         F.count_if(~is_filled("entity_key")),
         F.min("seq"),
         F.max("landed_at"),
+        F.count_if(F.col("landed_at").isNull()),
     )
-    found = {name: EntityCounts(*counts) for name, *counts in totals.collect()}
-    return {entity.name: found.get(entity.name, EntityCounts()) for entity in changes}
+    report = {entity.name: EntityCounts() for entity in changes}
+    for name, *counts, untimed in totals.collect():
+        if untimed:
+            raise UnknownLayout(f"{untimed} rows in the log of {name} have no landed_at")
+        report[name] = EntityCounts(*counts)
+    return report
+
+
+def _read_due(
+    spark: SparkSession, due: Due, retried: Sequence[str], skip_damaged: bool
+) -> TolerantRead:
+    """An entity's new changes, and all those in the files that earlier runs had to skip."""
+
+    def read(paths: Sequence[str]) -> TolerantRead:
+        if skip_damaged:
+            return read_tolerantly(spark, due.columns, *paths)
+        return TolerantRead(read_with_names(spark, due.columns, *paths), [])
+
+    new = read(due.paths)
+    rows, skipped = new.rows.where(due.wanted), new.skipped
+    if retried:
+        absent = {name for name in retried if not files.exists(spark, unquote(name))}
+        again = read([unquote(name) for name in retried if not (skip_damaged and name in absent)])
+        rows, skipped = stack([rows, again.rows]), sorted({*skipped, *again.skipped, *absent})
+    return TolerantRead(due.changes(rows), skipped)
 
 
 def refresh_silver(
@@ -72,7 +103,9 @@ def refresh_silver(
     *,
     newer_only: bool = False,
     tolerate_keyless: bool = False,
+    skip_damaged: bool = False,
     lookbacks: Lookbacks | None = None,
+    details: Mapping[Entity, DataFrame] | None = None,
     after_merge: Callable[[Entity], None] | None = None,
 ) -> dict[str, EntityCounts]:
     """Merge what has landed since the cursor, stamping it with ``started_at``.
@@ -82,45 +115,63 @@ def refresh_silver(
     ``lookbacks`` a first run reads everything and a damaged cursor is an error. Changes without a
     key stop the run before anything is written, or are set aside if ``tolerate_keyless`` is set.
 
+    An unreadable file stops the run too. With ``skip_damaged`` it is named in the report and kept
+    in the cursor, and every later run tries it again; its changes then undo no newer ones.
+    ``details`` gives a declared entity the rows to look up, in place of a silver table.
+
     Independent merges run side by side. With ``after_merge`` they run one at a time, and it hears
     of each finished entity and may raise to stop the run there.
     """
-    after = silver.cursor.scan_from(started_at, lookbacks)
-    due = bronze.landed(after, started_at)
-    report = count_changes(due)
-    landings = (counts.last_landing for counts in report.values() if counts.records_read)
-    reached = bronze.next_cursor(started_at, max(landings, default=after))
-    if after is not None and reached < after:
-        raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
+    spark, progress = silver.spark, silver.cursor.resume(started_at, lookbacks)
+    due = bronze.due(progress, started_at)
+    retried = {entity: progress.skipped.get(entity.name, []) for entity in due}
+    reads = side_by_side(
+        spark, lambda entity: _read_due(spark, due[entity], retried[entity], skip_damaged), [*due]
+    )
+    changes = {entity: read.rows for entity, read in zip(due, reads)}
+    skipped = {entity.name: tuple(read.skipped) for entity, read in zip(due, reads)}
+    report = count_changes(changes)
 
     # Spark skips no Parquet data by a time without a zone, but it does by ``seq``.
     seq = F.col("seq")
-    for entity, changes in due.items():
-        due[entity] = changes.where(seq.isNull() | (seq >= report[entity.name].first_seq))
+    for entity, rows in changes.items():
+        changes[entity] = rows.where(seq.isNull() | (seq >= report[entity.name].first_seq))
     if keyless := sum(counts.records_keyless for counts in report.values()):
         if not tolerate_keyless:
             raise MissingKeys(f"{keyless} changes have no key")
-        set_aside_keyless(silver, due)
+        set_aside_keyless(silver, changes)
 
     def merge_due(entity: Entity) -> None:
-        counts = report[entity.name]
+        counts = replace(report[entity.name], files_skipped=skipped[entity.name])
         if counts.records_read > counts.records_keyless:
-            keyed = due[entity].where(is_filled(entity.key))
-            merged = merge(silver, entity, keyed, started_at, customers, newer_only)
-            report[entity.name] = replace(counts, records_merged=merged.count())
+            merged = Observation()
+            merge(
+                silver,
+                entity,
+                changes[entity].where(is_filled(entity.key)),
+                started_at,
+                customers if entity is ORDERS else (details or {}).get(entity),
+                newer_only or due[entity].overlaps or bool(retried[entity]),
+                first_seq=counts.first_seq,
+                counted=merged,
+            )
+            counts = replace(counts, records_merged=merged.get.get("rows", 0))
         else:
             silver.table(entity).ensure()
+        report[entity.name] = counts
 
-    for stage in merge_stages(has_live_customers=customers is not None):
+    for stage in merge_stages(due, has_live_customers=customers is not None):
         if after_merge is None:
-            side_by_side(silver.spark, merge_due, stage)
+            side_by_side(spark, merge_due, stage)
             continue
         for entity in stage:
             merge_due(entity)
             after_merge(entity)
-    if reached is not None:
-        silver.cursor.save(reached)
-    log.info("merged into %s up to %s: %s", silver.path, reached, report)
+    commits = {entity.name: part.commit for entity, part in due.items()}
+    silver.cursor.save(
+        Progress(started_at, {**progress.commits, **commits}, {**progress.skipped, **skipped})
+    )
+    log.info("merged into %s: %s", silver.path, report)
     return report
 
 
@@ -130,11 +181,16 @@ def run_silver(
     silver_path: str,
     started_at: datetime,
     customers_path: str | None = None,
+    entities: Sequence[Entity] = ENTITIES,
     **options,
 ) -> dict[str, EntityCounts]:
-    """The silver job: :func:`refresh_silver` with its ``options``, starting from storage alone."""
-    silver, customers = Silver(spark, silver_path), read_live_customers(spark, customers_path)
-    return refresh_silver(silver, open_bronze(spark, log_paths), started_at, customers, **options)
+    """The silver job: :func:`refresh_silver` with its ``options``, starting from storage alone.
+
+    Given a new ``silver_path`` it rebuilds the layer from the live log.
+    """
+    silver, bronze = Silver(spark, silver_path, entities), open_bronze(spark, log_paths, entities)
+    customers = read_live_customers(spark, customers_path)
+    return refresh_silver(silver, bronze, started_at, customers, **options)
 
 
 def replay(
@@ -151,12 +207,12 @@ def replay(
 
     def merge_newer(entity: Entity) -> DataFrame:
         keyed = changes[entity].where(is_filled(entity.key))
-        return merge(silver, entity, keyed, processed_at, customers, newer_only=True)
+        details = customers if entity is ORDERS else None
+        return merge(silver, entity, keyed, processed_at, details, newer_only=True)
 
     altered = {}
-    for stage in merge_stages(has_live_customers=customers is not None):
-        entities = [entity for entity in stage if entity in changes]
-        altered |= zip(entities, side_by_side(silver.spark, merge_newer, entities))
+    for stage in merge_stages(changes, has_live_customers=customers is not None):
+        altered |= zip(stage, side_by_side(silver.spark, merge_newer, stage))
     return altered
 
 
@@ -174,8 +230,7 @@ def bootstrap(
     rows have no ``seq``. A rerun adds only missing keys and newer changes. The returned cursor
     holds the time of the last delivery applied.
     """
-    if entity is ORDERS and customers is None:
-        customers = silver.table(CUSTOMERS).read(missing_ok=True)
+    customers = details_for(silver, entity, customers)
     unlogged = {"seq": F.lit(None).cast(LONG), "event_timestamp": F.lit(iso_stamp(processed_at))}
     silver.load(entity, to_silver(entity, snapshot.withColumns(unlogged), processed_at, customers))
 
@@ -186,5 +241,5 @@ def bootstrap(
     cursor = Cursor(silver.spark, f"{silver.path}/{entity.name}_bootstrap_cursor")
     reached = batches.agg(F.max("received_at")).first()[0]
     if reached is not None:
-        cursor.save(max(reached, cursor.load() or reached))
+        cursor.save(Progress(max(reached, cursor.load() or reached)))
     return cursor

@@ -1,15 +1,27 @@
-"""SQL over a layer's tables."""
+"""SQL over the tables of one layer, or of all three."""
 
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, count
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from alluvia.sources import catalog
+
+# The query of each table, by layer and name.
+Layers = Mapping[str, Mapping[str, str]]
+
+# A semicolon with nothing but comments after it. Quotes and comments are matched to step over them.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_LAST_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
 
 class StatementFailed(RuntimeError):
     """A statement was refused or failed while running. The message gives the reason."""
@@ -51,7 +63,7 @@ def query(
     with staged(spark, views) as names:
         aliases = ", ".join(f"{name} AS (TABLE {view})" for name, view in names.items())
         scope = f"WITH {aliases} " if aliases else ""
-        body = statement.strip().rstrip(";")
+        body = _LAST_SEMICOLON.sub(lambda found: found[1] or "", statement)
         return spark.sql(f"{scope}(\n{body}\n)", args=dict(parameters) if parameters else None)
 
 
@@ -64,11 +76,51 @@ def run_statement(
 ) -> SavedResult:
     """Run a :func:`query` and save its rows as Parquet in a new folder under ``output``.
 
-    A statement that fails leaves no result file.
+    Columns of the same name are numbered from the second on: ``name``, ``name_2``. A statement that
+    fails leaves no result file.
+    """
+    return _saved(spark, lambda: query(spark, views, statement, parameters), output)
+
+
+def run_across_layers(
+    spark: SparkSession,
+    layers: Layers,
+    default_layer: str,
+    statement: str,
+    output: str,
+    parameters: Mapping[str, Any] | None = None,
+) -> SavedResult:
+    """:func:`run_statement` with each table offered as ``<layer>.<name>`` in the catalog.
+
+    The tables of ``default_layer`` also go by their names alone.
     """
+    if default_layer not in layers:
+        raise ValueError(f"unknown layer {default_layer!r}; choose one of {', '.join(layers)}")
+
+    def bound() -> DataFrame:
+        with catalog.CATALOG_LOCK:
+            for layer, queries in layers.items():
+                catalog.offer(spark, layer, queries)
+            own = {name: spark.table(f"{default_layer}.{name}") for name in layers[default_layer]}
+            return query(spark, own, statement, parameters)
+
+    return _saved(spark, bound, output)
+
+
+def _unique(names: list[str]) -> list[str]:
+    given, chosen = {name.lower() for name in names}, {}
+    for name in names:
+        numbered = (f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in given)
+        free = next(each for each in chain([name], numbered) if each.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
+def _saved(spark: SparkSession, result: Callable[[], DataFrame], output: str) -> SavedResult:
     path = f"{output}/{uuid.uuid4().hex}"
     try:
-        rows = query(spark, views, statement, parameters)
+        rows = result()
+        rows = rows.toDF(*_unique(rows.columns))
         rows.write.parquet(path)
     except PySparkException as error:
         raise StatementFailed(str(error).strip().splitlines()[0]) from error

@@ -1,81 +1,187 @@
-"""Housekeeping for bronze logs: fewer files, and old versions moved out of the way.
+"""Housekeeping for the bronze log: fewer files, and old versions moved out of the way.
 
-Both jobs write new tables and leave their input where it is, so a stop midway loses nothing.
+A run rewrites only the days that have new commits or that lose rows to the archive. The live and
+the archived rows of those days are written together, counted, and published by one marker, so a
+stop midway changes nothing. The bronze job may go on appending meanwhile.
 """
 
 import math
-from dataclasses import dataclass
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from datetime import date
+from itertools import groupby
+from operator import attrgetter
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.functions.text import differs
-from alluvia.functions.times import TICK, midnight_after
-from alluvia.model import DATE, Entity, schema
-from alluvia.operators.versions import earliest_per_key, latest_per_key
+from alluvia.functions.text import differs, is_filled
+from alluvia.model import TEXT, schema
+from alluvia.operators.joins import hot_join
+from alluvia.operators.versions import stack
+from alluvia.sources import files
 from alluvia.sources.bronze_log import EntityLogs
-from alluvia.sources.files import size_in_bytes
-from alluvia.sources.scratch import checkpointed
-from alluvia.sources.table import Table
+from alluvia.sources.change_log import (
+    CHANGE,
+    TABLE_FOLDERS,
+    TIDIED,
+    ChangeLog,
+    DayFolder,
+    attribute,
+    by_source,
+    day_folder,
+    filled_in,
+    table_folders,
+)
+from alluvia.sources.scratch import written
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 RETENTION_DAYS = 90
 
+_DAY = ["source", "landed_date"]
+_ROW = ["seq", "batch_id", "record_index"]
+_FOLDERS = schema(schema(tier=TEXT), TABLE_FOLDERS).names
+
 
 class RowCountMismatch(RuntimeError):
     """What was written does not hold the rows it should, and was not published."""
 
 
-def compacted_log(spark: SparkSession, path: str, entity: Entity) -> Table:
-    """Where :func:`compact_log` keeps an entity's log: by entity, then by landing day."""
-    columns = schema(entity.log_schema, landed_date=DATE)
-    folder = f"{path}/{entity.name}"
-    return Table(spark, folder, columns, sort_by=["seq"], partition_by=["landed_date"])
-
+@dataclass(frozen=True)
+class UpkeepReport:
+    days: DataFrame
+    """Per ``source`` and ``landed_date`` that was rewritten: its files and rows before and after,
+    how many of those are ``rows_archived``, and its range of ``seq``."""
+    superseded: list[str]
+    """The folders that the log no longer uses, for a retention policy to expire."""
+
+
+def tidy_log(
+    log: ChangeLog,
+    *,
+    closed_before: date = date.max,
+    archive_before: date | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> UpkeepReport:
+    """Compact the days before ``closed_before``, keeping each distinct row once.
 
-def compact_log(
-    log: DataFrame,
-    target: Table,
-    log_bytes: float,
+    A day gets files of about the target size, but in each tier never more than it had. With
+    ``archive_before``, a row that landed before that day is archived if its key has a row with a
+    greater ``seq``, so current state can always be rebuilt from the live log.
+    """
+    commit = log.last_commit()
+    live = log.live_folders(until=commit)
+    due = {(folder.table, folder.day) for folder in live if not folder.is_tidied}
+    newest = None
+    if archive_before:
+        newest = _newest_versions(_rows_in(log, live), archive_before)
+        due |= set(map(tuple, newest.select(F.inline("losing_days")).distinct().collect()))
+
+    due = {(table, day) for table, day in due if day < closed_before.isoformat()}
+    old = [folder for folder in live if (folder.table, folder.day) in due]
+    superseded = [f"{log.path}/{folder.path}" for folder in old]
+    size = sum(files.size_in_bytes(log.spark, path) for path in superseded)
+    rows = _rows_in(log, old)
+    days, new = _rewrite(log, rows, newest, archive_before, size / target_file_bytes)
+
+    # A rewritten day is due for silver only if one of its commits was.
+    last = {(each.table, each.day): each.commit for each in sorted(old, key=attrgetter("commit"))}
+    rewritten = [replace(folder, commit=last[folder.table, folder.day]) for folder in new["live"]]
+    kept = [folder for folder in live if (folder.table, folder.day) not in due]
+    log.publish_tidied(commit, kept + rewritten, new["archive"])
+    return UpkeepReport(days, superseded)
+
+
+def adopt_logs(
+    logs: EntityLogs,
+    log: ChangeLog,
+    *,
+    archive_before: date | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
-    append: bool = False,
-) -> DataFrame:
-    """Rewrite a log of ``log_bytes`` as files of about the target size, each distinct row once.
+) -> UpkeepReport:
+    """Begin ``log`` with the rows of per-entity logs, already as :func:`tidy_log` would leave them.
 
-    A day gets as many files as its share of the bytes calls for, but never more than it had. The
-    result replaces the target, or with ``append`` is added to it, but only if every day has all its
-    rows. Returns one report row per day.
+    From then on the bronze, silver and upkeep jobs work on it as on any other.
     """
-    log = log.withColumn("landed_date", F.col("landed_at").cast("date"))
-    days = checkpointed(_describe_log(log))
-    reports = []
+    log.ensure()
+    if log.last_commit():
+        raise FileExistsError(f"{log.path} has already begun")
+    rows = filled_in(by_source({entity: logs.read(entity) for entity in logs.paths}), CHANGE)
+    rows = _with_items(rows.withColumn("file", F.col("file_id")), log)
+    newest = _newest_versions(rows, archive_before) if archive_before else None
+    size = sum(files.size_in_bytes(log.spark, path) for path in logs.paths.values())
+    days, new = _rewrite(log, rows, newest, archive_before, size / target_file_bytes)
+    log.publish_adopted(new["live"], new["archive"])
+    return UpkeepReport(days, superseded=[])
+
+
+def _rows_in(log: ChangeLog, folders: Iterable[DayFolder]) -> DataFrame:
+    table = attrgetter("table")
+    tables = groupby(sorted(folders, key=table), table)
+    scans = [log.scan(own).withColumn("source", F.lit(name)) for name, own in tables]
+    rows = stack(scans or [log.scan([]).withColumn("source", F.lit(""))])
+    file = F.coalesce("file_id", F.xxhash64("_file"))
+    return _with_items(rows, log).withColumns(
+        {"file": file, "landed_date": F.col("landed_at").cast("date")}
+    )
 
-    def check(stored: DataFrame) -> None:
-        report = checkpointed(days.join(_describe_compacted(stored), "landed_date", "full"))
-        short = report.where(differs("distinct_rows", "rows_after")).first()
-        if short:
-            raise RowCountMismatch(f"compaction into {target.path} went wrong: {short}")
-        reports.append(report.drop("distinct_rows", "most_copies"))
 
-    publish = target.append if append else target.replace
-    publish(_in_files(log, days, log_bytes / target_file_bytes), check)
-    return reports[0]
+def _with_items(rows: DataFrame, log: ChangeLog) -> DataFrame:
+    """Add the ``item`` that a row is a version of; null without an entity or a key."""
+    item = F.lit(None).cast("string")
+    for entity in reversed(log.entities):
+        key = attribute(entity.key_attribute, "S")
+        named = F.when(is_filled(key), F.concat(F.lit(f"{entity.name}/"), key))
+        item = F.when(F.lower("source").contains(entity.word), named).otherwise(item)
+    return rows.withColumn("item", item)
+
+
+def _newest_versions(rows: DataFrame, archive_before: date) -> DataFrame:
+    """The ``newest`` seq of each item that has rows to archive, and their ``losing_days``."""
+    by_day = rows.dropna(subset="item").groupBy("item", *_DAY)
+    day = F.struct("source", F.col("landed_date").cast("string")).alias("day")
+    old = F.when(F.col("landed_date") < archive_before, F.struct("first", day))
+    losing = F.filter("old", lambda each: each["first"] < F.col("newest"))["day"]
+    return written(
+        by_day.agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+        .groupBy("item")
+        .agg(F.max("last").alias("newest"), F.collect_list(old).alias("old"))
+        .select("item", "newest", losing.alias("losing_days"))
+        .where(F.size("losing_days") > 0)
+    )
 
 
-def compact_closed_days(logs: EntityLogs, entity: Entity, path: str, today: date) -> DataFrame:
-    """The nightly :func:`compact_log`: only the days before today that are not compacted yet.
+def _rewrite(
+    log: ChangeLog,
+    rows: DataFrame,
+    newest: DataFrame | None,
+    archive_before: date | None,
+    total_files: float,
+) -> tuple[DataFrame, dict[str, list[DayFolder]]]:
+    """Write the rows by tier, table and day, and check them. Gives the report and the folders."""
+    before, tier = written(_describe_log(rows)), F.lit("live")
+    if newest is not None:
+        rows = hot_join(rows, newest, "item", "left")
+        goes = (F.col("landed_date") < archive_before) & (F.col("seq") < F.col("newest"))
+        tier = F.when(goes, "archive").otherwise(tier)
+    under = f"{TIDIED}/{uuid4().hex}/"
+    folders = table_folders(F.col("source"), F.col("landed_date"))
+    laid_out = _in_files(rows.withColumn("tier", tier), before, total_files).withColumns(folders)
+    laid_out.sortWithinPartitions(*_FOLDERS, "seq").write.parquet(
+        f"{log.path}/{under}", partitionBy=_FOLDERS, compression="snappy"
+    )
 
-    A day that is over gets no more rows, so the last day in the target is all the progress there
-    is to keep, and a run shuffles a day's rows instead of the whole history.
-    """
-    target = compacted_log(logs.spark, path, entity)
-    done = target.read(missing_ok=True).agg(F.max("landed_date")).first()[0]
-    after = midnight_after(done) - TICK if done else None
-    due = logs.landed(after, midnight_after(today - timedelta(1)) - TICK)[entity]
-    share = due.count() / max(logs.read(entity).count(), 1)
-    due_bytes = share * size_in_bytes(logs.spark, logs.paths[entity])
-    return compact_log(due, target, due_bytes, append=True)
+    stored = files.read_parquet(log.spark, laid_out.schema, f"{log.path}/{under}")
+    days = written(before.join(_describe_rewritten(stored, under), _DAY, "full"))
+    new: dict[str, list[DayFolder]] = {"live": [], "archive": []}
+    # At most one row per table and calendar day.
+    for day in days.withColumn("is_short", differs("distinct_rows", "distinct_after")).collect():
+        if day["is_short"]:
+            raise RowCountMismatch(f"the rewrite of {log.path} went wrong: {day}")
+        for name, folder in day["folders"]:
+            new[name].append(DayFolder(*folder))
+    return days.drop("distinct_rows", "distinct_after", "most_copies", "folders"), new
 
 
 def _in_files(log: DataFrame, days: DataFrame, total_files: float) -> DataFrame:
@@ -83,66 +189,48 @@ def _in_files(log: DataFrame, days: DataFrame, total_files: float) -> DataFrame:
     rows, most_copies = days.agg(F.sum("rows_before"), F.max("most_copies")).fillna(0).first()
     files_per_row = total_files / max(rows, 1)
     tasks = max(log.sparkSession.sparkContext.defaultParallelism, 2 * math.ceil(total_files))
+    log = log.select(*CHANGE.names, *_DAY, "tier")
     # Copies meet in their file's task anyway. Only a row with enough of them to overload that task
     # is worth a shuffle of its own, which merges them where they are read.
     if most_copies > max(rows / tasks, 1):
         log = log.distinct()
 
-    wanted = F.greatest(F.ceil(F.col("distinct_rows") * files_per_row), F.lit(1))
-    # At most one row per calendar day.
-    plan = F.broadcast(days.select("landed_date", F.least(wanted, "files_before").alias("files")))
+    wanted = F.least(F.ceil(F.col("distinct_rows") * files_per_row), "files_before")
+    plan = F.broadcast(days.select(*_DAY, F.greatest(wanted, F.lit(1)).alias("files")))
     return (
-        log.join(plan, "landed_date")
-        .withColumn("file", F.pmod(F.xxhash64("seq"), F.col("files")))
-        .repartition(tasks, "landed_date", "file")
+        log.join(plan, _DAY)
+        .withColumn("file", F.xxhash64(*_DAY, F.pmod(F.xxhash64("seq"), F.col("files"))))
+        .repartition(tasks, "file")
         .distinct()
+        .drop("file", "files")
     )
 
 
 def _describe_log(log: DataFrame) -> DataFrame:
-    copies = log.groupBy("landed_date", "file_id", "seq").count()
-    return copies.groupBy("landed_date").agg(
-        F.count_distinct("file_id").alias("files_before"),
+    rows = log.groupBy(*_DAY, *_ROW).count()
+    counts = rows.groupBy(*_DAY).agg(
         F.sum("count").alias("rows_before"),
         F.count("*").alias("distinct_rows"),
         F.max("count").alias("most_copies"),
     )
+    held_in = log.groupBy(*_DAY).agg(F.count_distinct("file").alias("files_before"))
+    return held_in.join(counts, _DAY, "full")
 
 
-def _describe_compacted(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("landed_date").agg(
-        F.count("*").alias("rows_after"),
+def _describe_rewritten(stored: DataFrame, under: str) -> DataFrame:
+    by_file = stored.groupBy(*_DAY, *_FOLDERS, "_metadata.file_name").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(F.struct(*_ROW)).alias("distinct_rows"),
         F.min("seq").alias("min_seq"),
         F.max("seq").alias("max_seq"),
-        F.count_distinct("_metadata.file_name").alias("files_after"),
     )
-
-
-@dataclass(frozen=True)
-class TieredLog:
-    """An entity's log in two stores. Current state can be rebuilt from the live one alone."""
-
-    spark: SparkSession
-    path: str
-    entity: Entity
-
-    @property
-    def live(self) -> Table:
-        return Table(self.spark, f"{self.path}/live", self.entity.log_schema)
-
-    @property
-    def archive(self) -> Table:
-        return Table(self.spark, f"{self.path}/archive", self.entity.log_schema, key=["seq"])
-
-    def retain(self, log: DataFrame, today: date, days: int = RETENTION_DAYS) -> None:
-        """Archive the superseded rows of ``log`` that landed over ``days`` ago; the rest is live.
-
-        The archive is complete before the live log is replaced, and is keyed by ``seq``, so a rerun
-        after a stop between the two steps neither loses nor doubles a row.
-        """
-        newest = log.groupBy(self.entity.key).agg(F.max("seq").alias("seq")).select("seq")
-        is_old = F.col("landed_at").cast("date") < today - timedelta(days)
-        old = earliest_per_key(log.where(is_old), "seq")
-        self.archive.upsert(old.join(newest, "seq", "left_anti"))
-        recent = earliest_per_key(log.where(~is_old), "seq")
-        self.live.replace(recent.unionByName(latest_per_key(log, self.entity.key).where(is_old)))
+    archived = F.when(F.col("tier") == "archive", F.col("rows")).otherwise(0)
+    return by_file.groupBy(*_DAY).agg(
+        F.sum("rows").alias("rows_after"),
+        F.min("min_seq").alias("min_seq"),
+        F.max("max_seq").alias("max_seq"),
+        F.count("*").alias("files_after"),
+        F.sum(archived).alias("rows_archived"),
+        F.sum("distinct_rows").alias("distinct_after"),
+        F.collect_set(F.struct("tier", day_folder(_FOLDERS, 0, under))).alias("folders"),
+    )

@@ -1,6 +1,8 @@
 """The data model: the three source entities and the declared schema of every input."""
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -45,17 +47,29 @@ PRODUCT_UPDATES = schema(
 SILVER_RUNS = schema(run_id=LONG, started_at=TIME, succeeded=FLAG, marker=TEXT)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Copy ``columns`` from the row of ``entity`` whose key is in the column ``on``."""
+
+    entity: Entity
+    on: str
+    columns: Sequence[str]
+
+
 @dataclass(frozen=True, eq=False)
 class Entity:
     """A keyed source table.
 
     ``attributes`` maps each attribute, spelled as the source spells it, to its type tag. The
-    first one is the key. From bronze onward a column is its attribute's name in lower case.
+    first one is the key. From bronze onward a column is its attribute's name in lower case. A
+    source table belongs to the entity if its name holds the ``word``, in any case.
     """
 
     name: str
+    word: str
     attributes: Mapping[str, str]
     silver_schema: T.StructType
+    lookup: Lookup | None = None
 
     @property
     def key_attribute(self) -> str:
@@ -76,6 +90,7 @@ class Entity:
 
 ORDERS = Entity(
     name="orders",
+    word="orders",
     attributes={
         "OrderID": "S",
         "CustomerID": "S",
@@ -96,6 +111,7 @@ ORDERS = Entity(
 
 PRODUCTS = Entity(
     name="products",
+    word="products",
     attributes={
         "ProductID": "S",
         "Name": "S",
@@ -110,6 +126,7 @@ PRODUCTS = Entity(
 
 CUSTOMERS = Entity(
     name="customers",
+    word="customers",
     attributes={
         "CustomerID": "S",
         "Name": "S",
@@ -127,3 +144,40 @@ ENTITIES = (ORDERS, PRODUCTS, CUSTOMERS)
 
 ALL_ATTRIBUTES = {name: tag for entity in ENTITIES for name, tag in entity.attributes.items()}
 ALL_SOURCE_COLUMNS = schema(*(entity.source_schema for entity in ENTITIES))
+
+_RESERVED = {"batch_id", "record_index", "year", "month", "day", "undeclared", "entity"}
+
+
+def entity_of(table_name: str, entities: Sequence[Entity] = ENTITIES) -> Entity | None:
+    """The first entity that a table's name mentions."""
+    return next((entity for entity in entities if entity.word in table_name.lower()), None)
+
+
+def declare(declaration: Mapping, known: Sequence[Entity] = ENTITIES) -> Entity:
+    """A further entity, from a declaration such as JSON holds::
+
+        {"name": "reviews", "word": "review", "attributes": {"ReviewID": "S", "OrderID": "S"},
+         "lookup": {"entity": "orders", "on": "orderid", "columns": ["customerid"]}}
+
+    The word is the name by default, and the lookup, of a ``known`` entity, is optional. The silver
+    table has all attributes and the columns that are looked up.
+    """
+    name, attributes = declaration["name"], dict(declaration["attributes"])
+    by_name = {entity.name: entity for entity in known}
+    tags = list(attributes.values())
+    if name in by_name or tags[:1] != ["S"] or not set(tags) <= set(TAG_TYPES):
+        raise ValueError(f"{name} needs a new name, a key tagged S, and tags of {list(TAG_TYPES)}")
+    columns = [(attribute.lower(), TAG_TYPES[tag]) for attribute, tag in attributes.items()]
+
+    lookup = None
+    if wanted := declaration.get("lookup"):
+        lookup = Lookup(by_name[wanted["entity"]], wanted["on"], tuple(wanted["columns"]))
+        columns += [(each, lookup.entity.silver_schema[each].dataType) for each in lookup.columns]
+
+    taken = _RESERVED | set(schema(LOG_HEADER, STAMPS).names)
+    for column, _ in columns:
+        if column in taken or not column.isidentifier():
+            raise ValueError(f"{name} cannot have a further column called {column!r}")
+        taken.add(column)
+    word = declaration.get("word", name).lower()
+    return Entity(name, word, attributes, schema(schema(**dict(columns)), STAMPS), lookup)

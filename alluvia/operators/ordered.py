@@ -19,7 +19,6 @@ from alluvia.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never cut.
 MIN_SLICE_ROWS = "spark.alluvia.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = "20000"
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 16
@@ -111,14 +110,15 @@ class KeyOrder:
     Building one counts and samples ``rows``. They need only be distributed like the frames that
     are scanned later, so pass the cheapest such frame, usually the raw log. With no keys the whole
     frame is one group. Rows that tie on ``order`` share a slice, so end it with a tie-breaker.
+    ``min_slice_rows`` is the default of the session's setting; wide rows want a lower one.
     """
 
-    def __init__(self, rows: DataFrame, keys: Names, order: Names):
+    def __init__(self, rows: DataFrame, keys: Names, order: Names, min_slice_rows: int = 20_000):
         self._keys, self._order = as_list(keys), as_list(order)
         group = F.xxhash64(F.lit(0), *self._keys)
         self._place = F.struct(group.alias("_group"), *self._order)
         places = rows.select(self._place.alias("place"))
-        groups, self._cuts = _choose_cuts(places)
+        groups, self._cuts = _choose_cuts(places, min_slice_rows)
 
         listed = F.lit("[" + ",".join(self._cuts) + "]")
         points = F.from_json(listed, ArrayType(places.schema["place"].dataType))
@@ -165,7 +165,7 @@ class KeyOrder:
         )
 
 
-def _choose_cuts(places: DataFrame) -> tuple[list[int], list[str]]:
+def _choose_cuts(places: DataFrame, min_rows: int) -> tuple[list[int], list[str]]:
     """The groups that are too large for a task, and the ascending places to cut at, as JSON.
 
     The number of slices bounds both the sample and the result, whatever the size of the data.
@@ -173,7 +173,7 @@ def _choose_cuts(places: DataFrame) -> tuple[list[int], list[str]]:
     spark = places.sparkSession
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     total = places.count()
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)), total // slices)
+    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(min_rows))), total // slices)
     if total <= slice_rows:
         return [], []
 

@@ -1,22 +1,22 @@
 """Landing, reading and tidying the bronze layer."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.text import comma_list
+from alluvia.lake import Lake
 from alluvia.layers import bronze, upkeep
-from alluvia.model import ENTITIES, ORDERS, Entity
+from alluvia.model import ENTITIES, ORDERS
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
-from alluvia.session import side_by_side
 from alluvia.sources import bronze_files
-from alluvia.sources.bronze_log import ChangeLog, route
-from alluvia.sources.files import size_in_bytes
+from alluvia.sources.bronze_log import EntityLogs, route
+from alluvia.sources.change_log import ChangeLog
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
-from alluvia.streaming.layers import start_bronze
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +26,40 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().withColumn("productids", comma_list("productids"))
 
 
+def _streamed(shop: Shop, max_deliveries: int | None = None) -> Lake:
+    """A new lake whose bronze stream has caught up with the shop's deliveries."""
+    lake = Lake(shop.spark, new_folder(shop.spark, "lake"), max_deliveries=max_deliveries)
+    lake.start_bronze(shop.path("change_batches")).awaitTermination()
+    return lake
+
+
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as a checkpointed stream, and read the log back."""
-    folder = new_folder(spark, "bronze")
-    log = ChangeLog(spark, f"{folder}/log")
-    batches = Shop(spark, data_dir).follow_batches()
-    start_bronze(batches, log, f"{folder}/checkpoint").awaitTermination()
+    log = _streamed(Shop(spark, data_dir)).bronze
     return log.read().withColumn("productids", comma_list("productids"))
 
 
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the deliveries as a stream, and read every attribute back, declared or not."""
+    values = _streamed(Shop(spark, data_dir)).bronze.attribute_values()
+    values = values.select(
+        "seq",
+        "table_name",
+        F.col("name").alias("attribute"),
+        F.col("tag").alias("value_type"),
+        F.coalesce("S", comma_list("L")).alias("text_value"),
+        F.col("N").alias("number_value"),
+        F.col("BOOL").alias("bool_value"),
+    ).dropna("all", subset=["text_value", "number_value", "bool_value"])
+    return values.groupBy(values.columns).agg(F.count("*").alias("times_landed"))
+
+
+def backlog_drain(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+    """Work off all deliveries oldest first, a fifth at a time, and account for each of them."""
+    shop = Shop(spark, data_dir)
+    return _streamed(shop, max(math.ceil(shop.batches().count() / parts), 1)).backlog.account()
+
+
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land changes of any table with keys and image as JSON text, so that nothing is lost."""
     folder = new_folder(spark, "envelopes")
@@ -66,22 +91,17 @@ def bronze_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each log as a few files per day without repeats, and report on every day."""
-    logs, folder = Shop(spark, data_dir).logs, new_folder(spark, "compacted")
-
-    def compact(entity: Entity) -> DataFrame:
-        target = upkeep.compacted_log(spark, folder, entity)
-        size = size_in_bytes(spark, logs.paths[entity])
-        report = upkeep.compact_log(logs.read(entity), target, size)
-        return report.select(F.lit(entity.name).alias("entity"), "*")
-
-    return stack(side_by_side(spark, compact, ENTITIES))
+    log = ChangeLog(spark, new_folder(spark, "bronze"))
+    days = upkeep.adopt_logs(Shop(spark, data_dir).logs, log).days
+    return days.withColumnRenamed("source", "entity").drop("rows_archived")
 
 
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive superseded order versions over 90 days old, and say where each row now is."""
-    tiers = upkeep.TieredLog(spark, new_folder(spark, "tiers"), ORDERS)
-    tiers.retain(Shop(spark, data_dir).log(ORDERS), dates.LAST_DAY)
+    orders = EntityLogs(spark, {ORDERS: Shop(spark, data_dir).path("bronze_orders")})
+    log = ChangeLog(spark, new_folder(spark, "bronze"))
+    upkeep.adopt_logs(orders, log, archive_before=dates.LAST_DAY - timedelta(upkeep.RETENTION_DAYS))
     return stack(
-        table.read().select("seq", "orderid", "landed_at", F.lit(tier).alias("tier"))
-        for tier, table in {"archive": tiers.archive, "live": tiers.live}.items()
+        rows.select("seq", "orderid", "landed_at", F.lit(tier).alias("tier"))
+        for tier, rows in {"archive": log.archived(), "live": log.live()}.items()
     )

@@ -39,3 +39,26 @@ SELECT DISTINCT seq, orderid, landed_at,
     CASE WHEN landed_at < TIMESTAMP '2024-01-01' AND seq < max(seq) OVER (PARTITION BY orderid)
         THEN 'archive' ELSE 'live' END AS tier
 FROM bronze_orders"""
+
+LOGGED_ATTRIBUTES = rf"""
+WITH attributes AS (
+    SELECT seq, table_name, unnest(json_keys(new_image)) AS attribute,
+        unnest(json_extract(new_image, '$.*')) AS tagged
+    FROM {s.WRITES})
+SELECT seq, table_name, attribute, json_keys(tagged)[1] AS value_type,
+    coalesce(tagged ->> 'S', {s.list_text("tagged")}) AS text_value,
+    CASE WHEN regexp_full_match(tagged ->> 'N', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        THEN try_cast(tagged ->> 'N' AS DOUBLE) END AS number_value,
+    try_cast(tagged ->> 'BOOL' AS BOOLEAN) AS bool_value, count(*) AS times_landed
+FROM attributes
+WHERE text_value IS NOT NULL OR number_value IS NOT NULL OR bool_value IS NOT NULL GROUP BY ALL"""
+
+# Holds for parts that are cut as late as their bound allows, with ties in time going by batch_id.
+DRAINED_DELIVERIES = f"""
+WITH landed AS (
+    SELECT batch_id, count(DISTINCT record_index) AS records FROM {s.WRITES} GROUP BY ALL)
+SELECT batch_id, received_at,
+    CAST(1 + (row_number() OVER (ORDER BY received_at, batch_id) - 1)
+        // ((count(*) OVER () + 4) // 5) AS INTEGER) AS round_number,
+    coalesce(records, 0) AS records_landed
+FROM change_batches LEFT JOIN landed USING (batch_id)"""

@@ -1,21 +1,25 @@
 """Keeping and querying the gold tables, up to the whole flow from deliveries to gold."""
 
+import logging
+import time
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.times import moment
-from alluvia.lake import CATCH_UP, Lake
+from alluvia.lake import Cadence, Lake, wait_until_caught_up
 from alluvia.layers import gold as jobs
 from alluvia.layers import measures
 from alluvia.layers.gold import Gold
 from alluvia.layers.silver import Silver, merge, to_silver
-from alluvia.layers.sql import run_statement
+from alluvia.layers.sql import run_across_layers, run_statement
 from alluvia.model import ENTITIES, ORDERS, PRODUCTS
 from alluvia.operators.versions import latest_per_key, stack, upsert
 from alluvia.plans import dates
 from alluvia.session import side_by_side
+from alluvia.sources.catalog import select_parquet
+from alluvia.sources.files import read_parquet
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
 
@@ -27,6 +31,41 @@ SELECT coalesce(o.customer_region, '') AS order_region,
 FROM orders_enriched o JOIN customers_enriched c ON o.customerid = c.customerid
 GROUP BY ALL"""
 
+LAYERS_BY_DAY = r"""
+WITH logged AS (
+    SELECT orderid, max_by(orderdate, seq) AS orderdate, max_by(totalamount, seq) AS totalamount
+    FROM bronze.orders GROUP BY orderid
+), merged AS (
+    SELECT orderdate, totalamount FROM logged
+    UNION ALL
+    SELECT orderdate, totalamount FROM silver.orders_enriched ANTI JOIN logged USING (orderid)
+), sides AS (
+    SELECT side, 1 AS orders, totalamount AS revenue,
+        CASE WHEN orderdate RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'
+            THEN date(try_cast(orderdate AS TIMESTAMP_NTZ)) END AS order_date
+    FROM (SELECT 'silver' AS side, orderdate, totalamount FROM silver.orders_enriched
+        UNION ALL SELECT 'merged', orderdate, totalamount FROM merged)
+    UNION ALL SELECT 'gold', order_count, total_revenue, order_date FROM gold.daily_sales_by_region
+)
+SELECT order_date,
+    coalesce(gold_orders, 0) AS gold_orders, double(coalesce(gold_sum, 0)) AS gold_revenue,
+    coalesce(silver_orders, 0) AS silver_orders, double(coalesce(silver_sum, 0)) AS silver_revenue,
+    coalesce(merged_orders, 0) AS merged_orders, double(coalesce(merged_sum, 0)) AS merged_revenue
+FROM sides PIVOT (
+    sum(orders) AS orders, sum(CAST(revenue AS DECIMAL(38, 2))) AS sum
+    FOR side IN ('gold', 'silver', 'merged'))
+WHERE order_date IS NOT NULL"""
+
+# What a dashboard would add up in each gold table to see that it has all of it.
+_CONTROL_TOTALS = {
+    "daily_sales_by_region": "order_count",
+    "product_performance": "current_stock",
+    "key_metrics": "if(metric_name = 'orders_today', metric_value, 0)",
+}
+_BRISK = Cadence(bronze="200 milliseconds", silver="500 milliseconds", gold="1 second")
+
+log = logging.getLogger(__name__)
+
 
 def new_gold(spark: SparkSession) -> Gold:
     return Gold(spark, new_folder(spark, "gold"))
@@ -123,6 +162,42 @@ def layer_sql(spark: SparkSession, data_dir: str, statement: str = REGION_MOVES)
     return run_statement(spark, silver, statement, new_folder(spark, "results")).rows
 
 
+def cross_layer_sql(
+    spark: SparkSession, data_dir: str, statement: str = LAYERS_BY_DAY, layer: str = "gold"
+) -> DataFrame:
+    """Run SQL over bronze, silver and gold together, and save the result.
+
+    The default statement reconciles the three day by day: gold, silver, and silver as it would be
+    with the log merged. Tables of ``layer`` need no prefix.
+    """
+    shop, gold = Shop(spark, data_dir), new_gold(spark)
+    jobs.refresh_daily_sales(gold, shop.stored(ORDERS), dates.STORED_END, refresh_days=None)
+    layers = {"bronze": {}, "silver": {}, "gold": gold.queries()}
+    for entity in ENTITIES:
+        logged, stored = (shop.path(f"{kind}_{entity.name}") for kind in ("bronze", "stored"))
+        layers["bronze"][entity.name] = select_parquet(entity.log_schema, logged)
+        layers["silver"][f"{entity.name}_enriched"] = select_parquet(entity.silver_schema, stored)
+    return run_across_layers(spark, layers, layer, statement, new_folder(spark, "results")).rows
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh gold twice, a week apart, and count what another session finds by name each time."""
+    shop, gold = Shop(spark, data_dir), new_gold(spark)
+    reader, readings = spark.newSession(), new_folder(spark, "readings")
+    for number, now in enumerate((dates.STORED_END - timedelta(7), dates.STORED_END), start=1):
+        jobs.refresh_gold(gold, shop.stored(ORDERS), shop.stored(PRODUCTS), now)
+        seen = stack(
+            reader.sql(
+                f"""SELECT {number} AS refresh_number, '{table}' AS gold_table, computed_at,
+                    count(*) AS row_count, bigint(sum({_CONTROL_TOTALS[table]})) AS control_total
+                FROM {published.name} GROUP BY computed_at"""
+            )
+            for table, published in gold.published().items()
+        )
+        seen.write.parquet(readings, mode="append")
+    return read_parquet(spark, seen.schema, readings)
+
+
 def changes_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the deliveries through empty bronze, silver and gold layers, and read daily sales."""
     shop = Shop(spark, data_dir)
@@ -132,13 +207,28 @@ def changes_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All gold rows once the three deployed streams have caught up with the deliveries.
+    """All gold rows once the three layers, running side by side, have caught up.
 
     Silver starts as the stored tables. These are the streams that otherwise fire every 10 seconds,
-    30 minutes and hour; here each fires once, so that there is an end to wait for.
+    30 minutes and hour; here they fire within a second, and a reader polls gold all the while.
     """
     shop = Shop(spark, data_dir)
     lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"))
     side_by_side(spark, lambda entity: lake.silver.load(entity, shop.stored(entity)), ENTITIES)
-    lake.start(shop.path("change_batches"), CATCH_UP, clock=lambda: dates.DELIVERIES_END)
+    streams = lake.start(shop.path("change_batches"), _BRISK, clock=lambda: dates.DELIVERIES_END)
+
+    def operate() -> None:
+        try:
+            wait_until_caught_up(streams)
+        finally:
+            for stream in reversed(streams):
+                stream.stop()
+
+    def watch() -> None:
+        while any(stream.isActive for stream in streams):
+            metrics = lake.gold.key_metrics.read(missing_ok=True).drop("computed_at")
+            log.info("gold shows %s", dict(metrics.collect()))
+            time.sleep(1)
+
+    side_by_side(spark, lambda role: role(), [operate, watch])
     return _all_gold_rows(lake.gold)

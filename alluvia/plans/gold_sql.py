@@ -73,3 +73,32 @@ ORDERS_BY_REGION_THEN_AND_NOW = f"""
 SELECT coalesce(customer_region, '') AS order_region, coalesce(region, '') AS current_region,
     count(*) AS order_count, {s.total("totalamount")} AS total_revenue
 FROM stored_orders JOIN stored_customers USING (customerid) GROUP BY ALL"""
+
+LAYERS_RECONCILED = f"""
+WITH sides AS (
+    SELECT 'silver' AS side, order_date, totalamount, customer_region IS NOT NULL AS in_gold
+    FROM {s.dated("stored_orders")}
+    UNION ALL SELECT 'merged', order_date, totalamount, false FROM {s.dated(s.CURRENT_ORDERS)})
+SELECT order_date,
+    count(*) FILTER (in_gold) AS gold_orders, {s.total("totalamount", "in_gold")} AS gold_revenue,
+    count(*) FILTER (side = 'silver') AS silver_orders,
+    {s.total("totalamount", "side = 'silver'")} AS silver_revenue,
+    count(*) FILTER (side = 'merged') AS merged_orders,
+    {s.total("totalamount", "side = 'merged'")} AS merged_revenue
+FROM sides GROUP BY ALL"""
+
+PUBLISHED_FIGURES = f"""
+WITH refreshes(refresh_number, computed_at) AS (
+    VALUES (1, TIMESTAMP '2023-09-23 23:59:59'), (2, TIMESTAMP '2023-09-30 23:59:59'))
+SELECT refresh_number, 'daily_sales_by_region' AS gold_table,
+    if(order_date >= DATE '2023-09-27', computed_at, TIMESTAMP '2023-09-23 23:59:59')
+        AS computed_at,
+    count(*) AS row_count, CAST(sum(order_count) AS BIGINT) AS control_total
+FROM refreshes, {s.daily_sales("stored_orders", "order_date >= DATE '2023-09-20'")} GROUP BY 1, 2, 3
+UNION ALL
+SELECT refresh_number, 'product_performance', computed_at, count(*), CAST(sum(stocklevel) AS BIGINT)
+FROM refreshes, stored_products GROUP BY 1, 2, 3
+UNION ALL
+SELECT refresh_number, 'key_metrics', computed_at, 5, count(order_date)
+FROM refreshes LEFT JOIN {s.dated("stored_orders")} ON order_date = CAST(computed_at AS DATE)
+GROUP BY 1, 2, 3"""

@@ -1,25 +1,42 @@
 """Keeping the silver tables. Unless a query says otherwise, silver starts as the stored tables."""
 
 import logging
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alluvia.functions.numbers import money, or_zero
+from alluvia.functions.numbers import money_total, or_zero
 from alluvia.functions.times import in_range, moment
+from alluvia.lake import Lake
+from alluvia.layers.bronze import ingest
 from alluvia.layers.deletes import Replica
+from alluvia.layers.erasure import erase
 from alluvia.layers.silver import Silver, change_feed, merge, repair_enrichment
-from alluvia.layers.silver_runs import bootstrap, run_silver
-from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
+from alluvia.layers.silver_runs import bootstrap, refresh_silver, run_silver
+from alluvia.layers.upkeep import RETENTION_DAYS, tidy_log
+from alluvia.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity, declare
+from alluvia.operators.joins import hot_join
 from alluvia.operators.versions import stack
 from alluvia.plans import dates
 from alluvia.session import side_by_side
 from alluvia.sources.bronze_log import entity_label
+from alluvia.sources.change_log import ChangeLog
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
 from alluvia.streaming.layers import start_silver
 
+RETURNS = {
+    "name": "returns",
+    "attributes": {"ReturnID": "S", "OrderID": "S", "Status": "S", "Reason": "S"},
+    "lookup": {
+        "entity": "orders",
+        "on": "orderid",
+        "columns": ["customerid", "orderdate", "totalamount"],
+    },
+}
+
 _COMMON_NAMES = {
     "totalamount": "amount",
     "price": "amount",
@@ -130,7 +147,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("seq").alias("records_due"),
             F.count("processing_timestamp").alias("table_rows"),
-            F.sum(money("amount")).cast("double").alias("amount_total"),
+            money_total("amount").alias("amount_total"),
             F.max("cursor_at").alias("cursor_at"),
         )
     )
@@ -175,3 +192,58 @@ def stale_enrichment_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(flags, "orderid", "left")
         .fillna({"repaired": False})
     )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers and orders once the details of deleted customers are erased from both."""
+    shop, silver = Shop(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
+    customers, orders = shop.stored(CUSTOMERS), shop.stored(ORDERS)
+    erase(silver, customers, orders, shop.batches(), shop.live_customers())
+    names = {"customer_name": "name", "customer_region": "region"}
+    rows = stack(
+        silver.read(entity).select(*entity_label(entity), "*").withColumnsRenamed(names)
+        for entity in (CUSTOMERS, ORDERS)
+    )
+    erased = silver.erased.read().select("customerid", F.lit(True).alias("erased"))
+    details = ["customerid", "name", "region", "orderdate", "totalamount", "erased"]
+    flagged = hot_join(rows, erased, "customerid", "left").fillna({"erased": False})
+    return flagged.select("entity", "entity_key", *details)
+
+
+def rebuild_after_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the logs in two loads with upkeep after each, then rebuild silver from the live log."""
+    shop, log = Shop(spark, data_dir), ChangeLog(spark, new_folder(spark, "bronze"))
+    is_early = F.col("landed_at") < moment(dates.EARLY_RUN)
+    for load in (is_early, ~is_early):
+        log.append_logs({entity: shop.log(entity).where(load) for entity in ENTITIES})
+        tidy_log(log, archive_before=dates.LAST_DAY - timedelta(RETENTION_DAYS))
+
+    silver = Silver(spark, new_folder(spark, "silver"))
+    run_silver(spark, [log.path], silver.path, dates.FINAL_RUN, shop.path("source_customers"))
+    stores = {"live_rows": log.live, "archived_rows": log.archived}
+    versions = stack(
+        read(entity).select(*entity_label(entity), F.lit(True).alias(name))
+        for entity in ENTITIES
+        for name, read in stores.items()
+    )
+    counts = versions.groupBy("entity", "entity_key").agg(*(F.count(n).alias(n) for n in stores))
+    rows = all_silver_rows(silver).drop("event_timestamp", "processing_timestamp")
+    return rows.join(counts, ["entity", "entity_key"])
+
+
+def onboard_source_table(
+    spark: SparkSession, data_dir: str, declaration: Mapping = RETURNS
+) -> DataFrame:
+    """Take a declared table through bronze into silver: by default returns, with their orders."""
+    shop, entity = Shop(spark, data_dir), declare(declaration)
+    lake = Lake(spark, new_folder(spark, "lake"), entities=(*ENTITIES, entity))
+    ingest(shop.batches(), lake.bronze)
+    refresh_silver(
+        lake.silver,
+        lake.bronze,
+        dates.DELIVERIES_RUN,
+        shop.live_customers(),
+        tolerate_keyless=True,
+        details={entity: shop.current(entity.lookup.entity)} if entity.lookup else None,
+    )
+    return lake.silver.read(entity).drop("event_timestamp", "processing_timestamp")

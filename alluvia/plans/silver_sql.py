@@ -122,3 +122,48 @@ FROM (
         new_name IS DISTINCT FROM customer_name
             OR new_region IS DISTINCT FROM customer_region AS repaired
     FROM stored_orders o LEFT JOIN {s.LOGGED_CUSTOMERS} c ON o.customerid = c.customerid)"""
+
+_CUSTOMER_RECORDS = f"""(SELECT keys ->> '$.CustomerID.S' AS customerid, seq, event_name
+    FROM {s.RECORDS} WHERE entity = 'customers' AND event_name IN ('INSERT', 'MODIFY', 'REMOVE'))"""
+
+ROWS_AFTER_ERASURE = f"""
+WITH deleted AS (
+    SELECT customerid
+    FROM (SELECT customerid FROM stored_customers UNION SELECT customerid FROM stored_orders)
+    LEFT JOIN {s.latest(_CUSTOMER_RECORDS, "customerid")} USING (customerid)
+    WHERE customerid <> '' AND coalesce(event_name = 'REMOVE',
+        customerid NOT IN (SELECT customerid FROM source_customers)))
+SELECT 'customers' AS entity, customerid AS entity_key, customerid, name, region,
+    CAST(NULL AS VARCHAR) AS orderdate, CAST(NULL AS DOUBLE) AS totalamount, false AS erased
+FROM stored_customers ANTI JOIN deleted USING (customerid)
+UNION ALL
+SELECT 'orders', orderid, customerid, if(erased, '', customer_name),
+    if(erased, '', customer_region), orderdate, totalamount, erased
+FROM (SELECT *, coalesce(customerid IN (FROM deleted), false) AS erased FROM stored_orders)"""
+
+_REBUILT = all_rows(
+    silver_orders(s.LOGGED_ORDERS, "source_customers"),
+    silver_products(s.LOGGED_PRODUCTS),
+    silver_customers(s.LOGGED_CUSTOMERS),
+)
+
+SILVER_FROM_LIVE_LOG = f"""
+WITH versions AS (
+    SELECT DISTINCT entity, entity_key, seq, landed_at < TIMESTAMP '2024-01-01'
+        AND seq < max(seq) OVER (PARTITION BY entity, entity_key) AS archived
+    FROM {s.LANDINGS})
+SELECT * EXCLUDE (event_timestamp, processing_timestamp) FROM {_REBUILT}
+JOIN (SELECT entity, entity_key, count(*) FILTER (NOT archived) AS live_rows,
+    count(*) FILTER (archived) AS archived_rows FROM versions GROUP BY ALL)
+USING (entity, entity_key)"""
+
+_RETURNS = f"""(SELECT seq, {s.text_attribute("ReturnID")} AS returnid,
+        {s.text_attribute("OrderID")} AS orderid, {s.text_attribute("Status")} AS status,
+        {s.text_attribute("Reason")} AS reason
+    FROM {s.WRITES} WHERE entity IS NULL AND contains(lower(table_name), 'returns'))"""
+
+RETURNS_WITH_ORDERS = f"""
+SELECT returnid, r.orderid, r.status, reason, customerid, orderdate,
+    CASE WHEN o.orderid IS NOT NULL THEN coalesce(totalamount, 0) END AS totalamount
+FROM {s.latest(_RETURNS, "returnid", "returnid <> ''")} r
+LEFT JOIN {s.CURRENT_ORDERS} o ON o.orderid = r.orderid"""

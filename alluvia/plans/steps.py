@@ -19,11 +19,12 @@ from alluvia.plans.gold import new_gold
 from alluvia.plans.silver import all_silver_rows, stored_silver
 from alluvia.sources import envelopes
 from alluvia.sources.bronze_files import DAY_FOLDERS
-from alluvia.sources.bronze_log import CHANGE_HEADER, ChangeLog, route
+from alluvia.sources.bronze_log import route
+from alluvia.sources.change_log import CHANGE_HEADER, ChangeLog
 from alluvia.sources.envelopes import change_records
 from alluvia.sources.scratch import new_folder
 from alluvia.sources.shop import Shop
-from alluvia.streaming.layers import start_bronze, start_silver
+from alluvia.streaming.layers import start_bronze
 
 _RECORD = ["batch_id", "record_index", "seq"]
 
@@ -69,9 +70,9 @@ def cdc_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream identifier, the table name read from it, and how many records it sent."""
-    source = F.col("record.eventSourceARN")
+    source = envelopes.record_field("eventSourceARN")
     return (
-        envelopes.unpack(Shop(spark, data_dir).batches(), envelopes.record_schema(keys=IMAGE))
+        envelopes.unpack(Shop(spark, data_dir).batches())
         .where(~envelopes.is_unreadable())
         .groupBy(source.alias("source"), images.source_table_name(source).alias("table_name"))
         .agg(F.count("*").alias("records"))
@@ -195,9 +196,8 @@ def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built by streams from the deliveries alone, with no live customer table at hand."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    batches = Shop(spark, data_dir).follow_batches()
-    start_bronze(batches, lake.bronze, f"{lake.path}/checkpoint").awaitTermination()
-    start_silver(lake.bronze.stream(), lake.silver).awaitTermination()
+    lake.start_bronze(Shop(spark, data_dir).path("change_batches")).awaitTermination()
+    lake.start_silver().awaitTermination()
     return all_silver_rows(lake.silver).drop("event_timestamp", "processing_timestamp")
 
 

@@ -1,26 +1,24 @@
-"""Ways to read only part of a folder of bronze files: by day, by file time, and by health."""
+"""Ways to read only part of a folder of bronze files: by day and by file time."""
 
-import logging
-from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alluvia.functions.times import day_parts, to_utc
 from alluvia.model import TEXT, schema
 from alluvia.session import shuffle_partitions
-from alluvia.sources.files import read_parquet
+from alluvia.sources.files import no_rows, read_parquet
 
 DAY_FOLDERS = schema(year=TEXT, month=TEXT, day=TEXT)
 
-# A file without rows is little more than a footer, so one beyond this size is damaged.
-_LARGEST_EMPTY_FILE = 16 * 1024 * 1024
 
-log = logging.getLogger(__name__)
+def read_with_names(spark: SparkSession, columns: StructType, *paths: str) -> DataFrame:
+    """The rows at any number of paths, none too, each with the ``_file`` that holds it."""
+    if not paths:
+        return no_rows(spark, schema(columns, _file=TEXT))
+    return read_parquet(spark, columns, *paths).withColumn("_file", F.col("_metadata.file_path"))
 
 
 def write_day_folders(rows: DataFrame, path: str, time: str = "landed_at") -> None:
@@ -67,83 +65,9 @@ def read_modified_files(
     spark: SparkSession, columns: StructType, path: str, after: datetime | None, until: datetime
 ) -> DataFrame:
     """:func:`modified_between` over the ``.parquet`` files anywhere under ``path``."""
-    return modified_between(_parquet_files(spark).schema(columns).parquet(path), after, until)
+    return modified_between(parquet_files(spark).schema(columns).parquet(path), after, until)
 
 
-class UnreadableFiles(OSError):
-    """Some files of a strict read are damaged."""
-
-
-@dataclass(frozen=True)
-class TolerantRead:
-    rows: DataFrame
-    skipped: list[str]
-
-
-def read_tolerantly(
-    spark: SparkSession, columns: StructType, *paths: str, strict: bool = False
-) -> TolerantRead:
-    """Read the ``.parquet`` files under ``paths``, skipping and naming the unreadable ones.
-
-    ``ignoreCorruptFiles`` alone would name no file, keep the rows in front of the damage, and take
-    a passing I/O error for damage. So it serves only for a trial read, and the rows that are
-    returned come from an ordinary read of the files that passed.
-    """
-    scan = _parquet_files(spark).schema(columns).parquet(*paths)
-    skipped = _damaged_files(spark, columns, paths, scan.inputFiles())
-    if skipped and strict:
-        raise UnreadableFiles(f"unreadable files: {', '.join(skipped)}")
-    for name in skipped:
-        log.warning("skipping unreadable file %s", name)
-    return TolerantRead(scan.where(~_file(F.col("_metadata.file_path")).isin(skipped)), skipped)
-
-
-def _parquet_files(spark: SparkSession):
+def parquet_files(spark: SparkSession) -> DataFrameReader:
+    """A reader of the ``.parquet`` files anywhere under a path."""
     return spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-
-
-def _file(uri: Column) -> Column:
-    """One spelling for a file, as listings write ``scheme:///`` where scans write ``scheme:/``."""
-    return F.regexp_replace(uri, "^([^:/]+):///", "$1:/").alias("file")
-
-
-def _damaged_files(
-    spark: SparkSession, columns: StructType, paths: tuple[str, ...], listed: list[str]
-) -> list[str]:
-    """The files that do not decode to as many rows as their footer announces."""
-    file = _file(F.col("_metadata.file_path"))
-    trial = _parquet_files(spark).option("ignoreCorruptFiles", True).schema(columns).parquet(*paths)
-    announced = trial.groupBy(file).count()
-    # The digest is there to make the scan decode every column.
-    digest = F.bit_xor(F.xxhash64(*columns.names)).alias("digest")
-    decoded = trial.groupBy(file).agg(F.count("*").alias("count"), digest)
-    whole = decoded.where(F.col("digest").isNotNull()).join(announced, ["file", "count"])
-
-    names = spark.createDataFrame([(name,) for name in listed], "uri string")
-    doubts = names.select(_file(F.col("uri"))).join(whole, "file", "left_anti")
-    suspects = sorted(row["file"] for row in doubts.collect())
-    if not suspects:
-        return []
-
-    rowless = _rowless_files(spark, paths, suspects)
-    return [name for name in suspects if name not in rowless]
-
-
-def _rowless_files(spark: SparkSession, paths: tuple[str, ...], suspects: list[str]) -> set[str]:
-    """The suspects that gave no rows simply because they are sound files without any."""
-
-    @F.udf("boolean")
-    def is_rowless(content):
-        try:
-            return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
-        except (pa.ArrowException, OSError):
-            return False
-
-    file = _file(F.col("_metadata.file_path"))
-    verdicts = (
-        _parquet_files(spark)
-        .load(list(paths), format="binaryFile")
-        .where(file.isin(suspects) & (F.col("length") <= _LARGEST_EMPTY_FILE))
-        .select(file, is_rowless("content"))
-    )
-    return {name for name, rowless in verdicts.collect() if rowless}

@@ -1,153 +1,76 @@
-"""The two shapes of bronze that silver can be fed from."""
+"""What silver asks of bronze, and the simplest answer: a log per entity that others write."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from alluvia.functions.images import entity_name
-from alluvia.functions.times import day_parts, in_range
-from alluvia.model import ALL_SOURCE_COLUMNS, ENTITIES, INT, LONG, TEXT, Entity, schema
+from alluvia.functions.times import in_range
+from alluvia.model import ENTITIES, Entity, schema
 from alluvia.operators.versions import stack
 from alluvia.sources import files
-from alluvia.sources.bronze_files import DAY_FOLDERS, modified_between, on_days
-from alluvia.sources.envelopes import is_unreadable
+from alluvia.sources.bronze_files import DAY_FOLDERS, on_days, read_with_names
+from alluvia.sources.cursor import Progress
 
-CHANGE_HEADER = schema(
-    batch_id=LONG,
-    record_index=INT,
-    seq=LONG,
-    event_name=TEXT,
-    table_name=TEXT,
-    event_timestamp=TEXT,
-)
-TABLE_FOLDERS = schema(schema(source_table=TEXT), DAY_FOLDERS)
 
-_FOLDERS = schema(schema(log=TEXT), TABLE_FOLDERS)
-_STORED = schema(CHANGE_HEADER, ALL_SOURCE_COLUMNS, schema(payload=TEXT), _FOLDERS)
-_OTHER_TABLES = "_other"
-
-
-class BronzeSource(Protocol):
-    """Decoded changes with a ``seq``, an ``event_timestamp`` and the attributes."""
-
-    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
-        """By entity, the changes that are due for a run, with ``file_id`` and ``landed_at``."""
-
-    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime | None:
-        """A time that every change which the run did not see will land after."""
-
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """All changes as one stream, with the name of their ``entity``."""
-
-
-def table_folders(table_name: Column, received_at: Column) -> dict[str, Column]:
-    """The table / year / month / day folders of a change.
-
-    Names that would not survive as a folder name share one folder. Rows keep the true name.
-    """
-    is_plain = table_name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,199}\z")
-    folder = F.when(is_plain, table_name).otherwise(_OTHER_TABLES)
-    return {"source_table": folder, **day_parts(received_at)}
-
-
-def _of_entity(changes: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's changes. The condition on the folder leaves other tables' files unread."""
-    folder = F.col("source_table")
-    may_hold = (entity_name(folder) == entity.name) | (folder == _OTHER_TABLES)
-    return changes.where(may_hold).where(entity_name("table_name") == entity.name)
+class UnknownLayout(ValueError):
+    """A folder is not the kind of log that it was given as. Reading it would find no rows."""
 
 
 @dataclass(frozen=True)
-class ChangeLog:
-    """The append-only log that the bronze job writes, holding the changes of all tables::
-
-        log=changes/source_table=<name>/year=2024/month=04/day=01/
-        log=unreadable/...
-
-    Changes and unreadable payloads share one write, so the JSON is parsed once and both commit
-    together. The log has one writer at a time.
-
-    A row has landed when its file was written, but shows only once its job commits. A cursor set by
-    the clock could pass over such a file for good. So a run takes every new file that it can see,
-    and the cursor moves to the time of the newest.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def append(self, rows: DataFrame) -> None:
-        if self._is_streamed():
-            raise ValueError(f"a stream owns {self.path}; its readers would miss appended files")
-        self._laid_out(rows).write.parquet(
-            self.path, mode="append", partitionBy=_FOLDERS.names, compression="snappy"
-        )
+class Due:
+    """Where a run finds one entity's new changes."""
+
+    paths: Sequence[str]
+    columns: StructType
+    """What the files hold."""
+    wanted: Column | str = "true"
+    """Which of their rows are new."""
+    computed: Mapping[str, str] = field(default_factory=dict)
+    """The SQL of each attribute that has no column of its own."""
+    commit: int = 0
+    overlaps: bool = False
+    """Whether changes that earlier runs took are among them."""
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Rows of the files, each naming its ``_file``, as changes of the entity."""
+        file_id = F.coalesce("file_id", F.xxhash64("_file"))
+        computed = {name: F.expr(value) for name, value in self.computed.items()}
+        return rows.withColumns({"file_id": file_id, **computed}).drop("_file")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.changes(read_with_names(spark, self.columns, *self.paths).where(self.wanted))
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that lands each row of a stream exactly once."""
-        if files.list_names(self.spark, self.path) and not self._is_streamed():
-            raise ValueError(f"{self.path} holds appended files that a stream's log would hide")
-        writer = self._laid_out(rows).writeStream.format("parquet").partitionBy(*_FOLDERS.names)
-        return writer.options(path=self.path, compression="snappy")
-
-    def read(self, entity: Entity | None = None) -> DataFrame:
-        """The changes of every table, or of one entity and with only its attributes."""
-        rows, attributes = self._part("changes"), ALL_SOURCE_COLUMNS
-        if entity is not None:
-            rows, attributes = _of_entity(rows, entity), entity.source_schema
-        return rows.select(*schema(CHANGE_HEADER, DAY_FOLDERS, attributes).names)
-
-    def unreadable(self) -> DataFrame:
-        """The payloads that were set aside."""
-        return self._part("unreadable").select("batch_id", "event_timestamp", "payload")
-
-    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
-        rows = modified_between(self._part("changes"), after, until=None).withColumns(
-            {"file_id": F.xxhash64("_metadata.file_path"), "landed_at": F.col("modified_at")}
-        )
-        return {entity: _of_entity(rows, entity) for entity in ENTITIES}
-
-    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime | None:
-        return last_landing
-
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        rows = files.stream_parquet(self.spark, _STORED, self.path, max_batch_bytes)
-        return route(rows.where(F.col("log") == "changes"))
 
-    def _part(self, name: str) -> DataFrame:
-        return files.read_parquet(self.spark, _STORED, self.path).where(F.col("log") == name)
-
-    def _is_streamed(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+class BronzeSource(Protocol):
+    """Decoded changes with a ``seq``, a ``landed_at``, an ``event_timestamp`` and attributes."""
 
-    @staticmethod
-    def _laid_out(rows: DataFrame) -> DataFrame:
-        folders = table_folders(F.col("table_name"), F.col("received_at"))
-        log = F.when(is_unreadable(), "unreadable").otherwise("changes")
-        return rows.withColumns({"log": log, **folders}).select(*_STORED.names)
+    def due(self, progress: Progress, started_at: datetime) -> dict[Entity, Due]:
+        """What a run that starts from ``progress`` has to merge."""
 
 
 @dataclass(frozen=True)
 class EntityLogs:
     """One log per entity, whose rows say in ``landed_at`` and ``file_id`` how they arrived.
 
-    A log may be flat, or in year / month / day folders of its landing time. With folders,
-    :meth:`landed` opens only the days in its range.
+    A log is a file, a flat folder, or year / month / day folders of its landing time. With those a
+    run opens only the days in its range.
     """
 
     spark: SparkSession
     paths: Mapping[Entity, str]
 
     def read(self, entity: Entity) -> DataFrame:
-        return files.read_parquet(self.spark, entity.log_schema, self.paths[entity])
+        return files.read_parquet(self.spark, entity.log_schema, self._checked(entity))
 
     def follow(self, entity: Entity, max_batch_bytes: int | None = None) -> DataFrame:
         """One entity's log as a stream."""
-        path = self.paths[entity]
+        path = self._checked(entity)
         return files.stream_parquet(self.spark, entity.log_schema, path, max_batch_bytes)
 
     def landings(self) -> DataFrame:
@@ -157,34 +80,46 @@ class EntityLogs:
             for entity in ENTITIES
         )
 
-    def landed(self, after: datetime | None, started_at: datetime) -> dict[Entity, DataFrame]:
+    def due(self, progress: Progress, started_at: datetime) -> dict[Entity, Due]:
+        """The rows that landed after the last run's start, up to and including this one's.
+
+        A row without a landing time is always due, so that it is refused and not passed over.
+        """
+        after, time = progress.time, F.col("landed_at")
+        if after and started_at < after:
+            raise ValueError(f"the run starts at {started_at}, before the cursor at {after}")
         first_day = after.date() if after else date.min
         in_folder = F.col("day").isNull() | on_days(first_day, started_at.date())
-        is_due = in_folder & in_range(F.col("landed_at"), after, started_at)
+        is_due = in_folder & (time.isNull() | in_range(time, after, started_at))
         return {
-            entity: files.read_parquet(self.spark, schema(entity.log_schema, DAY_FOLDERS), path)
-            .where(is_due)
-            .drop(*DAY_FOLDERS.names)
-            for entity, path in self.paths.items()
+            entity: Due([self._checked(entity)], schema(entity.log_schema, DAY_FOLDERS), is_due)
+            for entity in self.paths
         }
 
-    def next_cursor(self, started_at: datetime, last_landing: datetime | None) -> datetime:
-        return started_at
-
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """All changes as one stream, with the name of their ``entity``."""
         return stack(
             self.follow(entity, max_batch_bytes).withColumn("entity", F.lit(entity.name))
             for entity in ENTITIES
         )
 
-
-def open_bronze(spark: SparkSession, paths: Sequence[str]) -> BronzeSource:
-    """One path is a :class:`ChangeLog`; three are the logs of orders, products and customers."""
-    if len(paths) == 1:
-        return ChangeLog(spark, paths[0])
-    if len(paths) == len(ENTITIES):
-        return EntityLogs(spark, dict(zip(ENTITIES, paths)))
-    raise ValueError("name one bronze log, or three: orders, products and customers")
+    def _checked(self, entity: Entity) -> str:
+        """The log's path. Spark would pass over any subfolder that is not a partition."""
+        path = self.paths[entity]
+        for name in files.list_names(self.spark, path):
+            is_known = name.startswith(("_", ".", "year=", "part-")) or name.endswith(".parquet")
+            if not is_known and files.is_folder(self.spark, f"{path}/{name}"):
+                raise UnknownLayout(f"{path} is no log of {entity.name}: it has the folder {name}")
+        return path
+
+
+def landed(
+    spark: SparkSession, bronze: BronzeSource, after: datetime | None, until: datetime
+) -> dict[Entity, DataFrame]:
+    """By entity, the changes that landed in a range of time, whatever any cursor says."""
+    is_inside = in_range(F.col("landed_at"), after, until)
+    due = bronze.due(Progress(after), until)
+    return {entity: part.read(spark).where(is_inside) for entity, part in due.items()}
 
 
 def route(changes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet folders that are hashed and sorted by key, so that a join need not shuffle them.
+"""Parquet folders that are hashed by key, so that a join need not shuffle them.
 
 Spark knows of buckets only through its catalog. Each call therefore declares an external table and
 withdraws it again, which leaves the files alone.
@@ -11,14 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def quoted(name: str) -> str:
-    """A name as SQL takes it, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from alluvia.sources.catalog import quoted, text_literal
+from alluvia.sources.files import MARK_SUCCESS, qualified
 
 
 @contextmanager
@@ -30,22 +24,25 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
-    """Write a new folder with at most one sorted file per bucket."""
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=folder)
+def write_bucketed(
+    rows: DataFrame, folder: str, keys: Sequence[str], buckets: int, sort_by: Sequence[str] = ()
+) -> None:
+    """Write a new folder with at most one file per bucket, sorted by the keys or by ``sort_by``."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, *keys).write.options(**MARK_SUCCESS)
+    writer = writer.bucketBy(buckets, *keys).sortBy(*(sort_by or keys))
+    with _passing_name(spark) as name:
+        writer.saveAsTable(name, format="parquet", path=qualified(spark, folder))
 
 
 def read_bucketed(
     spark: SparkSession, schema: StructType, folder: str, keys: Sequence[str], buckets: int
 ) -> DataFrame:
     """Read what :func:`write_bucketed` wrote with the same keys and number of buckets."""
-    listed = ", ".join(map(quoted, keys))
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS "
-            f"LOCATION {text_literal(folder)}"
+            f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS "
+            f"LOCATION {text_literal(qualified(spark, folder))}"
         )
         return spark.table(name)

@@ -1,16 +1,14 @@
 """How far a batch job has read its input."""
 
-import json
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from alluvia.functions.times import ISO_PATTERN, iso_stamp, utc_now
-from alluvia.sources import files
-
-_MARKER_NAME = re.compile(r"(\d{8,})\.json")
+from alluvia.sources.numbered import Markers
 
 
 class DamagedCursor(RuntimeError):
@@ -25,6 +23,17 @@ class Lookbacks:
     damaged: timedelta = timedelta(hours=1)
 
 
+@dataclass(frozen=True)
+class Progress:
+    """What a run leaves for the next one."""
+
+    time: datetime | None = None
+    commits: Mapping[str, int] = field(default_factory=dict)
+    """By entity, the last commit taken, if the log has commits."""
+    skipped: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    """By entity, the damaged files that are still to be merged."""
+
+
 @dataclass(frozen=True)
 class Cursor:
     """A folder of numbered JSON markers, of which the last one counts."""
@@ -34,34 +43,33 @@ class Cursor:
 
     def load(self) -> datetime | None:
         """The time that was saved last, or None if none ever was."""
-        number = self._last_number()
-        if not number:
-            return None
-        marker = self._marker(number)
+        return self.progress().time
+
+    def progress(self) -> Progress:
+        markers = Markers(self.spark, self.path)
+        if not markers.last_number():
+            return Progress()
         try:
-            text = json.loads(files.read_text(self.spark, marker))["last_processed"]
+            marker = markers.last()
+            text = marker["last_processed"]
             if not re.fullmatch(ISO_PATTERN, text):
                 raise ValueError(f"{text!r} is not an ISO time")
-            return datetime.fromisoformat(text)
+            time = datetime.fromisoformat(text)
         except (ValueError, KeyError, TypeError) as error:
-            raise DamagedCursor(f"cannot read {marker}: {error!r}") from error
+            raise DamagedCursor(f"cannot read the last marker in {self.path}: {error!r}") from error
+        return Progress(time, marker.get("commits", {}), marker.get("skipped", {}))
 
-    def scan_from(self, started_at: datetime, lookbacks: Lookbacks | None) -> datetime | None:
+    def resume(self, started_at: datetime, lookbacks: Lookbacks | None) -> Progress:
         """Where a run begins. Look-backs keep a job going, at the price of skipping older rows."""
         if lookbacks is None:
-            return self.load()
+            return self.progress()
         try:
-            return self.load() or started_at - lookbacks.missing
+            progress = self.progress()
         except DamagedCursor:
-            return started_at - lookbacks.damaged
-
-    def save(self, reached: datetime) -> None:
-        marker = {"last_processed": iso_stamp(reached), "updated_at": iso_stamp(utc_now())}
-        files.create_text(self.spark, self._marker(self._last_number() + 1), json.dumps(marker))
-
-    def _last_number(self) -> int:
-        names = map(_MARKER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return max((int(name[1]) for name in names if name), default=0)
+            return Progress(started_at - lookbacks.damaged)
+        return progress if progress.time else Progress(started_at - lookbacks.missing)
 
-    def _marker(self, number: int) -> str:
-        return f"{self.path}/{number:08d}.json"
+    def save(self, progress: Progress) -> None:
+        times = {"last_processed": iso_stamp(progress.time), "updated_at": iso_stamp(utc_now())}
+        rest = {"commits": progress.commits, "skipped": progress.skipped}
+        Markers(self.spark, self.path).add(times | rest)

@@ -3,8 +3,10 @@
 Deliveries are Parquet rows of ``batch_id``, ``received_at`` and ``payload``. A path or pattern that
 ends in ``.json`` names files of one payload each instead, received when the file was written.
 
-A delivery's payload is readable if all of it is a JSON object with a ``Records`` array.
-Unpacking is a plain projection, so it serves batches and streams alike.
+A delivery's payload is readable if all of it is a JSON object with a ``Records`` array. Every
+reader of deliveries comes through here. Each record is parsed once, into a variant, and each part
+is taken from that by itself, so that an odd record or attribute spoils nothing beside it. This is a
+plain projection, which serves batches and streams alike.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +22,13 @@ from alluvia.sources import files
 # The parts of a change: our column names, and the field names of the change format.
 _PARTS = {"keys": "Keys", "new_image": "NewImage", "old_image": "OldImage"}
 
-_LEAST_TASK_BYTES = 64 * 1024
-_MOST_TASK_BYTES = 2 * 1024 * 1024
+VARIANT = T.VariantType()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".json"):
         return _one_per_file(spark.read.text(path, wholetext=True))
-    return _spread(files.read_parquet(spark, CHANGE_BATCHES, path), path)
+    return files.read_parquet(spark, CHANGE_BATCHES, path)
 
 
 def follow_batches(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def follow_batches(spark: SparkSession, path: str, max_batch_bytes: int | None =
     if path.endswith(".json"):
         texts = files.stream_files(spark, path, max_batch_bytes, format="text", wholetext=True)
         return _one_per_file(texts)
-    return _spread(files.stream_parquet(spark, CHANGE_BATCHES, path, max_batch_bytes), path)
+    return files.stream_parquet(spark, CHANGE_BATCHES, path, max_batch_bytes)
 
 
 def _one_per_file(texts: DataFrame) -> DataFrame:
@@ -46,46 +47,37 @@ def _one_per_file(texts: DataFrame) -> DataFrame:
     )
 
 
-def _spread(batches: DataFrame, path: str) -> DataFrame:
-    """Share out a lone small file, whose JSON is far more work than Spark takes its size to be.
-
-    Each task gets a stretch of time, so that it writes to few day folders.
-    """
-    spark = batches.sparkSession
-    size = files.size_in_bytes(spark, path) if files.is_file(spark, path) else 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    if tasks < 2 or size > tasks * _MOST_TASK_BYTES:
-        return batches
-    return batches.repartitionByRange(tasks, "received_at", "batch_id")
+def record_field(path: str, kind: T.DataType = TEXT) -> Column:
+    """A field of the ``record``; null if it is absent or of another kind."""
+    return F.try_variant_get("record", f"$.{path}", kind.simpleString())
 
 
-def record_schema(**parts: T.DataType) -> T.StructType:
-    """A change record with the named parts, each either an ``IMAGE`` or JSON ``TEXT``."""
-    change = schema(**{_PARTS[name]: kind for name, kind in parts.items()})
-    return schema(seq=LONG, eventName=TEXT, eventSourceARN=TEXT, dynamodb=change)
+def record_columns(**parts: T.DataType) -> list[Column]:
+    """``seq``, ``event_name``, ``table_name`` and the parts, each null unless it is an object.
 
-
-def record_columns(record: Column, **parts: T.DataType) -> list[Column]:
-    """``seq``, ``event_name``, ``table_name`` and the parts, each null unless it is an object."""
+    A part is taken as an ``IMAGE``, as a struct, as JSON ``TEXT`` or as a ``VARIANT``.
+    """
 
     def part(name: str) -> Column:
-        value = record["dynamodb"][_PARTS[name]]
-        return (F.when(value.startswith("{"), value) if parts[name] == TEXT else value).alias(name)
+        path = f"dynamodb.{_PARTS[name]}"
+        # Only an object can be taken for a struct.
+        is_object = record_field(path, schema(anything=TEXT)).isNotNull()
+        return F.when(is_object, record_field(path, parts[name])).alias(name)
 
     return [
-        record["seq"].alias("seq"),
-        record["eventName"].alias("event_name"),
-        source_table_name(record["eventSourceARN"]).alias("table_name"),
+        record_field("seq", LONG).alias("seq"),
+        record_field("eventName").alias("event_name"),
+        source_table_name(record_field("eventSourceARN")).alias("table_name"),
         *map(part, parts),
     ]
 
 
-def unpack(batches: DataFrame, record_type: T.DataType) -> DataFrame:
+def unpack(batches: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``record_index`` from 0, and one per unreadable payload.
 
     The row of an unreadable payload has the index -1, and it alone keeps the ``payload``.
     """
-    envelope = parse_object("payload", schema(Records=T.ArrayType(record_type)))
+    envelope = parse_object("payload", schema(Records=T.ArrayType(VARIANT)))
     unreadable = F.col("records").isNull()
     return (
         batches.withColumn("records", envelope["Records"])
@@ -109,8 +101,8 @@ def is_unreadable() -> Column:
 def deliveries(batches: DataFrame, **parts: T.DataType) -> DataFrame:
     """:func:`unpack` with each record spread into columns.
 
-    Name the parts that are needed, as in ``keys=IMAGE, old_image=TEXT``; the others are skipped
-    while parsing. The default is the new image.
+    Name the parts that are needed, as in ``keys=IMAGE, old_image=TEXT``. The default is the new
+    image.
 
     A record that its source has not ``numbered`` gets the time of delivery in nanoseconds plus its
     place as ``seq``, so the last to arrive is the latest. Such a ``seq`` need not be unique.
@@ -118,8 +110,8 @@ def deliveries(batches: DataFrame, **parts: T.DataType) -> DataFrame:
     parts = parts or {"new_image": IMAGE}
     arrival = epoch_micros(F.col("received_at")) * 1000 + F.col("record_index")
     return (
-        unpack(batches, record_schema(**parts))
-        .select("*", *record_columns(F.col("record"), **parts))
+        unpack(batches)
+        .select("*", *record_columns(**parts))
         .withColumn("numbered", F.col("seq").isNotNull())
         .withColumn("seq", F.coalesce("seq", F.when(~is_unreadable(), arrival)))
         .drop("record")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# For writes whose readers go by the ``_SUCCESS`` marker, which a cluster may have turned off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -30,6 +33,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as a catalog must hold it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file`` names that Spark has listed for a scan. They do not pass through Python."""
+    spark = scan.sparkSession
+    names = _java(spark, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("file")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -1,50 +1,42 @@
 """Parquet tables that readers always see whole.
 
-Plain Parquet has neither transactions nor row-level updates, so a table is a folder of numbered
-writes, each in a folder of its own that counts once Spark has left its ``_SUCCESS`` marker::
+Plain Parquet has neither transactions nor row-level updates, so every write makes a new numbered
+folder, which counts once Spark has left its ``_SUCCESS`` marker. A folder is either a base, with
+all rows, or a delta, with all that was written since its base. A reader needs the newest folder
+and at most one other. A keyed base is bucketed, so it meets its delta without being shuffled.
 
-    00000001-00000001/   write 1, standing for writes 1 to 1: the whole table
-    00000002-00000002/   write 2: only the rows that it upserted
-    00000003-00000001/   write 3, standing for writes 1 to 3: the whole table again
-
-Nothing is changed or removed after it is written. A failed write is never seen, a DataFrame keeps
-showing the state it was read from, and an upsert costs what its batch costs, not what the table
-does. A table has one writer at a time.
+Nothing is changed or removed after it is written. A failed write is never seen, and a DataFrame
+keeps showing the state it was read from. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alluvia.operators.joins import may_match
-from alluvia.operators.versions import latest_per_key, stack
-from alluvia.sources import files
-
-# Small writes are folded together once a reader would have to combine this many.
-MAX_LIVE_WRITES = 8
-# A write beyond this size is thinned out before a lookup may shuffle it.
-PREFILTER_BYTES = 64 * 1024 * 1024
-
-Check = Callable[[DataFrame], None]
-
-_FOLDER_NAME = re.compile(r"(\d{8,})-(\d{8,})(?:-(.+))?")
+from alluvia.model import INT, schema
+from alluvia.operators.versions import latest_per_key, stack, upsert
+from alluvia.session import shuffle_partitions
+from alluvia.sources import files, numbered
+from alluvia.sources.buckets import read_bucketed, write_bucketed
+from alluvia.sources.catalog import quoted, select_parquet
 
 
 @dataclasses.dataclass(frozen=True)
-class _Write:
+class _Version:
     number: int
-    since: int
-    batch: str | None = None
+    base: int
+    buckets: int
+    batch: str
 
     @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.since:08d}" + (f"-{self.batch}" if self.batch else "")
+    def suffix(self) -> str:
+        return f"-{self.base}-{self.buckets}-{self.batch}"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,7 +45,7 @@ class Table:
 
     With a ``key`` it holds one row per key and takes upserts; without one it takes appends.
     ``sort_by`` orders the rows inside each file, so that filters on those columns skip most of
-    it, and ``partition_by`` splits each write into folders.
+    it, and ``partition_by`` splits each write into folders instead of buckets.
     """
 
     spark: SparkSession
@@ -72,7 +64,7 @@ class Table:
         return dataclasses.replace(self, batch=batch)
 
     def exists(self) -> bool:
-        return any(self._is_complete(write) for write in self._writes())
+        return any(self._complete())
 
     def ensure(self) -> None:
         """Create the table, empty and typed, unless it exists."""
@@ -81,24 +73,34 @@ class Table:
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The current rows. A table that does not exist is an error, or empty if that is OK."""
-        live = self._live_writes()
-        if not live and not missing_ok:
+        parts = [self._scan(version).select(*self.schema.names) for version in self._state()]
+        if not parts and not missing_ok:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._combine(live)
+        if self.key and len(parts) == 2:
+            return upsert(*parts, self.key)
+        return stack(parts or [files.no_rows(self.spark, self.schema)])
+
+    def as_sql(self) -> str:
+        """A query for the current rows that needs nothing but the files."""
+        filled = [at for at in self.folders() if files.list_names(self.spark, at) != ["_SUCCESS"]]
+        parts = [select_parquet(self.schema, folder) for folder in filled or [None]]
+        if self.key and len(parts) == 2:
+            parts[0] += f" ANTI JOIN ({parts[1]}) USING ({', '.join(map(quoted, self.key))})"
+        return " UNION ALL ".join(parts)
+
+    def folders(self) -> list[str]:
+        """Where the current base is, and the delta if there is one."""
+        return [files.qualified(self.spark, self._folder(version)) for version in self._state()]
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows, if any, of the keys in ``wanted``, picked as each file is read."""
-        keys = wanted.select(*self.key)
-        found = [self._matches(write, keys) for write in self._live_writes()]
-        if not found:
-            return files.no_rows(self.spark, self.schema)
-        latest = latest_per_key(stack(found), self.key, "_write") if found[1:] else found[0]
-        return latest.select(*self.schema.names)
-
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
-        """Make ``rows`` the whole table, unless ``check`` raises on what was written."""
-        if self._own_write() is None:
-            self._save(rows, since=1, batch=self.batch, check=check)
+        """The current rows, if any, of the keys in ``wanted``."""
+        found = self.read(missing_ok=True).join(wanted, list(self.key), "left_semi")
+        return found.select(*self.schema.names)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        if self._own_version() is None:
+            self._save(rows, kept=[])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert each row or let it wholly replace the row of its key. Keys must not repeat.
@@ -109,123 +111,100 @@ class Table:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         refusal = F.raise_error(F.lit(f"null key for the table at {self.path}"))
         keyed = rows.withColumns({name: F.coalesce(name, refusal) for name in self.key})
-        return self._scan(self._own_write() or self._add(keyed))
+        version = self._own_version() or self._add(keyed)
+        stored = files.read_parquet(self.spark, self._stored, self._folder(version))
+        return stored.where(F.col("_version") == version.number).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, check: Check | None = None) -> None:
-        """Add ``rows`` to the table, unless ``check`` raises on what was written."""
+    def append(self, rows: DataFrame) -> None:
         if self.key:
             raise ValueError(f"the table at {self.path} has a key; upsert instead")
-        if self._own_write() is None:
-            self._add(rows, check)
+        if self._own_version() is None:
+            self._add(rows)
 
     def compact(self) -> None:
-        """Rewrite the table as a single write, which is the cheapest form to read."""
-        live = self._live_writes()
-        if len(live) > 1:
-            self._fold(live)
+        """Rewrite the table as a base alone, which is the cheapest form to read."""
+        if len(state := self._state()) == 2:
+            self.during(state[-1].batch)._save(files.no_rows(self.spark, self.schema), state)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the state nor a replay of the last batch needs any more.
 
         They are for a retention policy to expire, after a grace period for earlier readers.
         """
-        live = self.during(None)._live_writes()
-        if not live:
+        if not (state := self.during(None)._state()):
             return []
-        replay = self.during(live[0].batch)
-        needed = {*live, *replay._live_writes(), replay._own_write()}
-        earlier = (write for write in self._writes() if write.number < live[0].number)
-        return sorted(self._folder(write) for write in earlier if write not in needed)
-
-    def _add(self, rows: DataFrame, check: Check | None = None) -> _Write:
-        live = self._live_writes()
-        if len(live) >= MAX_LIVE_WRITES:
-            self._fold(self._newest_of_like_size(live))
-        return self._save(rows, since=None, batch=self.batch, check=check)
-
-    def _newest_of_like_size(self, live: list[_Write]) -> list[_Write]:
-        """The newest writes, leaving alone an older one that is over twice their total size."""
-        sizes = [self._size(write) for write in live]
-        count = 2
-        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
-            count += 1
-        return live[:count]
-
-    def _fold(self, newest: list[_Write]) -> None:
-        self._save(self._combine(newest), since=newest[-1].since, batch=newest[0].batch)
-
-    def _save(
-        self, rows: DataFrame, since: int | None, batch: str | None, check: Check | None = None
-    ) -> _Write:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        write = _Write(number, since or number, batch)
-        folder = self._folder(write)
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not check)
-        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
-        if check:
-            check(self._scan(write))
-            files.create_text(self.spark, f"{folder}/_SUCCESS", "")
-        return write
-
-    def _scan(self, write: _Write) -> DataFrame:
-        return files.read_parquet(self.spark, self.schema, self._folder(write))
-
-    def _matches(self, write: _Write, keys: DataFrame) -> DataFrame:
-        rows = self._scan(write)
-        if self._size(write) > PREFILTER_BYTES:
-            rows = may_match(rows, keys, self.key)
-        matches = rows.join(keys, list(self.key), "left_semi")
-        return matches.withColumn("_write", F.lit(write.number))
-
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        """The rows that ``writes``, newest first, add up to.
-
-        Each write meets only the keys of the newer ones. A reader's filter therefore reaches the
-        files of every write, which it would not if the versions of a key were ranked.
-        """
-        if not writes:
-            return files.no_rows(self.spark, self.schema)
-        parts, newer_keys = [], []
-        for rows in map(self._scan, writes):
-            if newer_keys:
-                parts.append(rows.join(stack(newer_keys), list(self.key), "left_anti"))
-            else:
-                parts.append(rows)
-            if self.key:
-                newer_keys.append(rows.select(*self.key))
-        return stack(parts).select(*self.schema.names)
-
-    def _writes(self) -> list[_Write]:
-        """Every write that was begun, newest first."""
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        writes = (_Write(int(name[1]), int(name[2]), name[3]) for name in names if name)
-        return sorted(writes, key=lambda write: -write.number)
-
-    def _live_writes(self) -> list[_Write]:
-        """The complete writes that make up the state, newest first."""
-        live: list[_Write] = []
-        for write in self._writes():
-            replaced = live and write.number >= live[-1].since
-            if not replaced and not self._is_own(write) and self._is_complete(write):
-                live.append(write)
-        return live
-
-    def _own_write(self) -> _Write | None:
-        """What this batch wrote on an earlier attempt, if it got that far."""
-        own = (write for write in reversed(self._writes()) if self._is_own(write))
-        return next(filter(self._is_complete, own), None)
-
-    def _is_own(self, write: _Write) -> bool:
-        return self.batch is not None and write.batch == self.batch
+        replay = self.during(state[-1].batch or None)
+        needed = {*state, *replay._state(), replay._own_version()}
+        earlier = (version for version in self._begun() if version.number < state[-1].number)
+        return sorted(self._folder(version) for version in earlier if version not in needed)
+
+    def _add(self, rows: DataFrame) -> _Version:
+        """Rewrite the delta, until doing so has cost about as much as a new base would."""
+        state = self._state()
+        if len(state) == 2:
+            base_bytes, delta_bytes = (self._size(version) for version in state)
+            if delta_bytes * (state[1].number - state[0].number) > 2 * base_bytes:
+                return self._save(rows, state)
+        return self._save(rows, state[1:], base=state[0].number if state else None)
+
+    def _save(self, rows: DataFrame, kept: list[_Version], base: int | None = None) -> _Version:
+        """Write ``rows`` over those of the ``kept`` versions, as a base or as the delta of one."""
+        number = numbered.last_number(self.spark, self.path) + 1
+        is_bucketed = self.key and not self.partition_by and base is None
+        buckets = shuffle_partitions(self.spark) if is_bucketed else 0
+        version = _Version(number, base or number, buckets, self.batch or "")
+
+        rows = rows.withColumn("_version", F.lit(number)).select(*self._stored.names)
+        rows = stack([rows.to(self._stored), *map(self._scan, kept)])
+        if self.key and kept:
+            rows = latest_per_key(rows, self.key, "_version")
+        if is_bucketed:
+            write_bucketed(rows, self._folder(version), self.key, buckets, self.sort_by)
+        else:
+            if self.sort_by:
+                rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows.write.options(**files.MARK_SUCCESS).parquet(
+                self._folder(version), partitionBy=list(self.partition_by) or None
+            )
+        return version
 
-    def _is_complete(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
+    @property
+    def _stored(self) -> StructType:
+        return schema(self.schema, _version=INT) if self.key else self.schema
+
+    def _scan(self, version: _Version) -> DataFrame:
+        folder = self._folder(version)
+        if version.buckets:
+            return read_bucketed(self.spark, self._stored, folder, self.key, version.buckets)
+        return files.read_parquet(self.spark, self._stored, folder)
+
+    def _begun(self) -> Iterator[_Version]:
+        for number, suffix in numbered.newest_first(self.spark, self.path):
+            _, base, buckets, batch = suffix.split("-", 3)
+            yield _Version(number, int(base), int(buckets), batch)
+
+    def _complete(self) -> Iterator[_Version]:
+        for version in self._begun():
+            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                yield version
+
+    def _state(self) -> list[_Version]:
+        """The base and the delta, as far as there are any, before this batch."""
+        head = next((version for version in self._complete() if version.batch != self.batch), None)
+        if head is None or head.base == head.number:
+            return [head] if head else []
+        for version in self._begun():
+            if version.number == head.base:
+                return [version, head]
+        raise FileNotFoundError(f"the table at {self.path} has lost its base, {head.base}")
+
+    def _own_version(self) -> _Version | None:
+        """What this batch wrote on an earlier attempt, if it got that far."""
+        own = takewhile(lambda version: version.batch == self.batch, self._complete())
+        return [None, *own][-1] if self.batch else None
 
-    def _size(self, write: _Write) -> int:
-        return files.size_in_bytes(self.spark, self._folder(write))
+    def _size(self, version: _Version) -> int:
+        return files.size_in_bytes(self.spark, self._folder(version))
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.name}"
+    def _folder(self, version: _Version) -> str:
+        return numbered.entry_path(self.path, version.number, version.suffix)

@@ -7,115 +7,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from alluvia.functions.numbers import MONEY, MONEY_TOTAL, money, or_zero
-from alluvia.layers.measures import with_order_time
+from alluvia.layers.gold import DAILY_SALES
+from alluvia.layers.measures import sales_by_date_and_region, with_order_time
 from alluvia.layers.silver import enrich_orders
-from alluvia.model import DATE, LONG, TEXT, schema
-from alluvia.operators.versions import latest_per_key, stack
-from alluvia.sources.scratch import cached
-from alluvia.sources.table import Table
+from alluvia.model import DATE, DOUBLE, LONG, TEXT, schema
+from alluvia.operators.versions import latest_per_key, replace_where
+from alluvia.sources.day_log import days_of
 from alluvia.streaming.runner import StreamJob
 
-_GROUP = schema(order_date=DATE, region=TEXT)
-_BUYER = schema(_GROUP, customerid=TEXT)
-_SHARE = schema(_BUYER, amount=MONEY)
-_ORDERS = schema(schema(orderid=TEXT, seq=LONG), _SHARE)
-_BUYERS = schema(_BUYER, orders=LONG)
-_DAILY = schema(_GROUP, order_count=LONG, revenue=MONEY_TOTAL, unique_customers=LONG)
+_VERSION = schema(seq=LONG, order_date=DATE, customerid=TEXT, totalamount=DOUBLE)
+_ORDERS = schema(_VERSION, orderid=TEXT, customer_region=TEXT)
+_DAILY = DAILY_SALES[:-1]
 
 
 @dataclass(frozen=True)
 class DailySalesStream(StreamJob):
-    """Adds each order's new contribution to the daily table and takes back its earlier one.
+    """Recomputes the dates on which the orders of a batch count, or ever counted.
 
-    The state is what every order last contributed, and how many orders each customer has in each
-    daily group, which keeps the distinct count exact. No date is ever recomputed. ``customers`` is
-    asked for the live customers at every batch.
+    Spark's state store knows each order's latest version and the dates it has had. A changed order
+    is filed under all of those, so each date's folder tells by itself which orders it still holds,
+    and a batch reads no other. ``customers`` is asked for the live customers at every batch.
     """
 
     customers: Callable[[], DataFrame]
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        rows = changes.select("orderid", "seq", "customerid", "orderdate", "totalamount")
-        return rows.writeStream
+        latest = F.max(F.struct(*_VERSION.names)).alias("latest")
+        days = F.collect_set(F.col("order_date").cast("string")).alias("days")
+        orders = with_order_time(changes).groupBy("orderid").agg(latest, days)
+        return orders.writeStream.outputMode("update")
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        latest = with_order_time(enrich_orders(latest_per_key(rows, "orderid"), self.customers()))
-        shares = {"region": F.col("customer_region"), "amount": money("totalamount")}
-        return latest.withColumns(shares).select(*_ORDERS.names)
+        filed = rows.select("orderid", "latest.*", F.explode("days").alias("day"))
+        return enrich_orders(filed, self.customers())
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        orders = self.table("orders", _ORDERS, "orderid", batch=batch)
-        buyers = self.table("buyers", _BUYERS, *_BUYER.names, batch=batch)
+        orders, days = self.day_log("orders", _ORDERS), days_of(rows)
+        orders.append(rows)
+        dated = F.col("order_date").cast("string")
+        current = latest_per_key(orders.read(days), ["day", "orderid"], ["seq", "customer_region"])
+        fresh = sales_by_date_and_region(current.where(dated == F.col("day")))
         daily = self.table("daily", _DAILY, batch=batch)
-        with (
-            cached(_with_earlier(rows, orders)) as accepted,
-            cached(_net_by_buyer(accepted)) as net,
-            cached(_with_order_counts(net, buyers)) as counted,
-        ):
-            daily.replace(_updated_daily(daily.read(missing_ok=True), counted))
-            buyers.upsert(counted.where(F.col("customerid").isNotNull()).where("order_count != 0"))
-            orders.upsert(accepted)
+        updated = replace_where(daily.read(missing_ok=True), fresh, dated.isin(*days))
+        daily.replace(updated.hint("rebalance"))
 
     def read(self) -> DataFrame:
-        revenue = F.col("revenue").cast("double")
-        daily = self.table("daily", _DAILY).read(missing_ok=True)
-        return daily.select(
-            *_GROUP.names,
-            "order_count",
-            revenue.alias("total_revenue"),
-            (revenue / F.col("order_count")).alias("avg_order_value"),
-            "unique_customers",
-        )
-
-
-def _with_earlier(latest: DataFrame, orders: Table) -> DataFrame:
-    """The orders that are newer than the state, each with its ``earlier`` contribution."""
-    known = orders.lookup(latest).select(
-        "orderid", F.col("seq").alias("earlier_seq"), F.struct(*_SHARE.names).alias("earlier")
-    )
-    is_newer = F.col("earlier_seq").isNull() | (F.col("seq") > F.col("earlier_seq"))
-    return latest.join(known, "orderid", "left").where(is_newer)
-
-
-def _net_by_buyer(accepted: DataFrame) -> DataFrame:
-    """The net change of orders and revenue for each customer in each daily group."""
-    signed = F.array(
-        F.struct(F.struct(*_SHARE.names).alias("share"), F.lit(1).alias("sign")),
-        F.struct(F.col("earlier").alias("share"), F.lit(-1).alias("sign")),
-    )
-    return (
-        accepted.select(F.inline(signed))
-        .select("share.*", "sign")
-        .where(F.col("order_date").isNotNull())
-        .groupBy(*_BUYER.names)
-        .agg(
-            F.sum("sign").alias("order_count"),
-            F.sum(F.col("amount") * F.col("sign")).cast(MONEY_TOTAL).alias("revenue"),
-        )
-        .where("order_count != 0 OR revenue != 0")
-    )
-
-
-def _with_order_counts(net: DataFrame, buyers: Table) -> DataFrame:
-    """Add each customer's new number of ``orders``, and whether they join or leave the group."""
-    held = buyers.lookup(net).withColumnRenamed("orders", "held")
-    before = or_zero("held")
-    after = before + F.col("order_count")
-    turnover = (after > 0).cast(LONG) - (before > 0).cast(LONG)
-    return net.join(held, _BUYER.names, "left").withColumns(
-        {
-            "orders": after,
-            "unique_customers": F.when(F.col("customerid").isNotNull(), turnover).otherwise(0),
-        }
-    )
-
-
-def _updated_daily(daily: DataFrame, changes: DataFrame) -> DataFrame:
-    totals = [name for name in _DAILY.names if name not in _GROUP.names]
-    return (
-        stack([daily, changes.select(*_DAILY.names)])
-        .groupBy(*_GROUP.names)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .where(F.col("order_count") > 0)
-    )
+        return self.table("daily", _DAILY).read(missing_ok=True)

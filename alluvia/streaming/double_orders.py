@@ -7,104 +7,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from alluvia.functions.text import id_set, is_filled
-from alluvia.functions.times import ceil_time, parse_time, seconds_between
+from alluvia.functions.numbers import or_zero
+from alluvia.functions.text import differs, id_set, is_filled
+from alluvia.functions.times import parse_time, seconds_between
 from alluvia.model import BYTES, LONG, TEXT, TIME, schema
-from alluvia.operators.joins import hot_join, may_match
 from alluvia.operators.ordered import KeyOrder, previous
-from alluvia.operators.versions import earliest_per_key
-from alluvia.sources.scratch import cached
-from alluvia.sources.table import Table
+from alluvia.operators.versions import earliest_per_key, latest_per_key
+from alluvia.sources.day_log import days_of
 from alluvia.streaming.runner import StreamJob
 
-_CELL = ["customerid", "basket", "slot"]
-_ORDERS = schema(orderid=TEXT, seq=LONG, ordered_at=TIME, customerid=TEXT, basket=BYTES, slot=TIME)
-_SUSPECTS = schema(orderid=TEXT, customerid=TEXT, previous_orderid=TEXT, gap_seconds=LONG)
+_FILED = ["day", "orderid"]
+_INSERT = schema(seq=LONG, ordered_at=TIME, customerid=TEXT, basket=BYTES)
+_SUSPECT = schema(customerid=TEXT, previous_orderid=TEXT, gap_seconds=LONG)
+_VERDICTS = schema(orderid=TEXT, revision=LONG, suspect=_SUSPECT)
 
 
 @dataclass(frozen=True)
 class DoubleOrders(StreamJob):
     """Follows the order log, in any order. An order is its insert with the least ``seq``.
 
-    A late insert can make a suspect, clear one, or slip in between two orders. So time is divided
-    into slots of length ``within``, and a batch looks again only at the slots where an order of
-    that customer and basket came or went, and at the slot after each.
+    A late insert can make a suspect, clear one, or slip in between two orders. Spark's state store
+    knows each order's insert and the days it has had, and a changed order is filed under all of
+    those. A batch pairs up only its own days and the next, and appends the verdicts that changed.
     """
 
     within: timedelta = timedelta(minutes=10)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        inserts = changes.where(F.col("event_name") == "INSERT")
-        return inserts.select("orderid", "seq", "customerid", "orderdate", "productids").writeStream
-
-    def condense(self, rows: DataFrame) -> DataFrame:
         products = id_set("productids")
         counts = is_filled("customerid") & (F.size(products) > 0)
+        day = F.col("ordered_at").cast("date").cast("string")
         return (
-            earliest_per_key(rows, "orderid")
+            changes.where(F.col("event_name") == "INSERT")
             .withColumn("basket", F.unhex(F.sha2(F.to_json(products), 256)))
             .withColumn("ordered_at", F.when(counts, parse_time("orderdate")))
-            .withColumn("slot", ceil_time(F.col("ordered_at"), self.within))
-            .select(*_ORDERS.names)
+            .groupBy("orderid")
+            .agg(F.min(F.struct(*_INSERT.names)).alias("first"), F.collect_set(day).alias("days"))
+            .writeStream.outputMode("update")
         )
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        state = self.table("orders", _ORDERS, "orderid", batch=batch)
-        suspects = self._suspects(batch)
-        with cached(_new_or_earlier(rows, state)) as changed:
-            with cached(self._with_neighbours(changed, state.read(missing_ok=True))) as nearby:
-                listed = suspects.lookup(nearby).select("orderid", F.lit(True).alias("listed"))
-                verdicts = self._pair_up(nearby).join(listed, "orderid", "left")
-                suspects.upsert(verdicts.where("listed OR previous_orderid IS NOT NULL"))
-            state.upsert(changed)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.select("orderid", "first.*", F.explode("days").alias("day"))
 
-    def read(self) -> DataFrame:
-        # An order that was cleared keeps a row without a previous order.
-        return self._suspects().read(missing_ok=True).where(F.col("previous_orderid").isNotNull())
-
-    def _with_neighbours(self, changed: DataFrame, stored: DataFrame) -> DataFrame:
-        """The changed orders, and the unchanged ones in the cells around them.
-
-        A changed order that no longer counts stays in, without a time, so that it is cleared.
-        """
-        cells = self._cells_around(changed)
-        around = hot_join(may_match(stored, cells, _CELL), cells, _CELL)
-        unchanged = around.join(changed, "orderid", "left_anti")
-        return unchanged.unionByName(changed.select(*_ORDERS.names, F.lit(True).alias("due")))
-
-    def _cells_around(self, changed: DataFrame) -> DataFrame:
-        """The slots that are ``due`` for another look, and the slot before each as context."""
-        step = F.col("step")
-        return (
-            changed.select(F.inline(F.array(F.struct(*_CELL), "former_cell")))
-            .where(F.col("slot").isNotNull())
-            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .withColumn("slot", F.col("slot") + F.lit(self.within) * step)
-            .groupBy(*_CELL)
-            .agg(F.max(step >= 0).alias("due"))
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        orders = self.day_log("orders", schema(_INSERT, orderid=TEXT))
+        orders.append(rows)
+        reach = -(self.within // timedelta(days=-1))
+        due, around = (days_of(_spread(rows, first, reach)) for first in (0, -reach))
+        suspects = self._pair_up(orders.read(around)).where(F.col("day").isin(*due))
+
+        verdicts = self.day_log("suspects", _VERDICTS)
+        stored = latest_per_key(verdicts.read(due), _FILED, "revision")
+        verdicts.append(
+            suspects.join(stored.withColumnRenamed("suspect", "stored"), _FILED, "full")
+            .where(differs("suspect", "stored"))
+            .withColumn("revision", or_zero("revision") + 1)
         )
 
-    def _pair_up(self, nearby: DataFrame) -> DataFrame:
-        paired = KeyOrder(nearby, ["customerid", "basket"], ["ordered_at", "orderid"]).scan(
-            nearby, earlier_id=previous("orderid"), earlier_at=previous("ordered_at")
+    def read(self) -> DataFrame:
+        verdicts = latest_per_key(self.day_log("suspects", _VERDICTS).read(), _FILED, "revision")
+        return verdicts.where(F.col("suspect").isNotNull()).select("orderid", "suspect.*")
+
+    def _pair_up(self, filed: DataFrame) -> DataFrame:
+        is_home = F.col("ordered_at").cast("date").cast("string") == F.col("day")
+        paired = KeyOrder(filed, ["customerid", "basket"], ["ordered_at", "orderid"]).scan(
+            earliest_per_key(filed, _FILED).where(is_home),
+            previous_orderid=previous("orderid"),
+            earlier_at=previous("ordered_at"),
         )
         gap = seconds_between(F.col("earlier_at"), F.col("ordered_at")).cast(LONG)
-        is_close = gap <= self.within.total_seconds()
-        return paired.where("due").select(
-            "orderid",
-            "customerid",
-            F.when(is_close, F.col("earlier_id")).alias("previous_orderid"),
-            F.when(is_close, gap).alias("gap_seconds"),
+        return (
+            paired.withColumn("gap_seconds", gap)
+            .where(F.col("gap_seconds") <= self.within.total_seconds())
+            .select(*_FILED, F.struct(*_SUSPECT.names).alias("suspect"))
         )
 
-    def _suspects(self, batch: str | None = None) -> Table:
-        return self.table("suspects", _SUSPECTS, "orderid", batch=batch)
-
 
-def _new_or_earlier(first: DataFrame, state: Table) -> DataFrame:
-    """The inserts that now define their order, with the ``former_cell`` of any they displace."""
-    known = state.lookup(first).select(
-        "orderid", F.col("seq").alias("former_seq"), F.struct(*_CELL).alias("former_cell")
-    )
-    is_earlier = F.col("former_seq").isNull() | (F.col("seq") < F.col("former_seq"))
-    return first.join(known, "orderid", "left").where(is_earlier)
+def _spread(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """The days from ``first`` to ``last`` days after each ``day``."""
+    step = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("step")
+    moved = F.date_add(F.col("day").cast("date"), F.col("step")).cast("string")
+    return rows.select("day", step).select(moved.alias("day"))

@@ -1,4 +1,4 @@
-"""The bronze, silver and gold jobs as streams."""
+"""The bronze and silver jobs over streams of rows."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from alluvia.functions.text import is_filled
 from alluvia.functions.times import utc_now
 from alluvia.layers.bronze import decode_batches
-from alluvia.layers.gold import REFRESH_DAYS, Gold, run_gold
 from alluvia.layers.silver import Silver, change_columns, merge, merge_stages, set_aside_keyless
 from alluvia.model import ENTITIES, Entity
 from alluvia.operators.versions import latest_per_key
 from alluvia.session import side_by_side
-from alluvia.sources.bronze_log import ChangeLog
-from alluvia.streaming.runner import start, start_batches
+from alluvia.sources.change_log import ChangeLog
+from alluvia.streaming.runner import batch_name, start, start_batches
 
 Clock = Callable[[], datetime]
 
@@ -24,8 +23,13 @@ Clock = Callable[[], datetime]
 def start_bronze(
     batches: DataFrame, change_log: ChangeLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Land a stream of deliveries. Spark's file sink commits each micro-batch exactly once."""
-    return start(change_log.sink(decode_batches(batches)), checkpoint, every)
+    """Land a stream of deliveries, each micro-batch as one commit and exactly once."""
+
+    def land(micro_batch: DataFrame, number: int) -> None:
+        change_log.append(decode_batches(micro_batch), batch_name(micro_batch, number))
+
+    change_log.ensure()
+    return start(batches.writeStream.foreachBatch(land), checkpoint, every)
 
 
 def start_silver(
@@ -53,10 +57,10 @@ def start_silver(
             if (entity.name, True) in found:
                 merge(silver, entity, due[entity].where("has_key"), now, live, newer_only=True)
 
-        for stage in merge_stages(has_live_customers=live is not None):
+        for stage in merge_stages(ENTITIES, has_live_customers=live is not None):
             side_by_side(silver.spark, merge_due, stage)
 
-    side_by_side(silver.spark, lambda entity: silver.table(entity).ensure(), ENTITIES)
+    silver.ensure()
     writer = changes.select("entity", *change_columns(*ENTITIES)).writeStream
     return start_batches(writer, _latest_changes, apply, f"{silver.path}/checkpoint", every)
 
@@ -67,19 +71,3 @@ def _latest_changes(rows: DataFrame) -> DataFrame:
     identity = {"key": key, "keyless_seq": F.when(~is_filled(key), F.col("seq"))}
     latest = latest_per_key(rows.withColumns(identity), [*identity, "entity"])
     return latest.withColumn("has_key", is_filled("key")).drop(*identity)
-
-
-def start_gold(
-    silver: Silver,
-    gold: Gold,
-    refresh_days: int | None = REFRESH_DAYS,
-    every: str | None = None,
-    clock: Clock = utc_now,
-) -> StreamingQuery:
-    """Refresh gold on every trigger. It follows the clock, since days pass without changes too."""
-
-    def refresh(_tick: DataFrame, _number: int) -> None:
-        run_gold(gold.spark, silver.path, gold.path, clock(), refresh_days)
-
-    ticks = gold.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks.writeStream.foreachBatch(refresh), f"{gold.path}/checkpoint", every)

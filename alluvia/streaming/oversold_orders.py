@@ -1,5 +1,7 @@
 """New orders for products that were out of stock at that moment."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,10 +12,12 @@ from alluvia.functions.times import moment
 from alluvia.model import DOUBLE, LONG, ORDERS, PRODUCTS, TEXT, TEXT_LIST, TIME, schema
 from alluvia.operators.joins import as_of_join
 from alluvia.operators.versions import earliest_per_key, latest_per_key, stack
+from alluvia.sources.day_log import days_of
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 from alluvia.streaming.runner import StreamJob
 
+_LINE = ["orderid", "productid"]
 _STOCK = schema(productid=TEXT, seq=LONG, landed_at=TIME, stocklevel=DOUBLE)
 _WAITING = schema(_STOCK, entity=TEXT, orderid=TEXT, basket=TEXT_LIST)
 _MATCHES = schema(orderid=TEXT, productid=TEXT, opened_at=TIME, stock_seq=LONG, stocklevel=DOUBLE)
@@ -22,71 +26,80 @@ _MATCHES = schema(orderid=TEXT, productid=TEXT, opened_at=TIME, stock_seq=LONG,
 class OversoldOrders(StreamJob):
     """Follows order and product changes, each naming its ``entity`` and in order of ``landed_at``.
 
-    Either stream may run ahead of the other. A row therefore waits until both have moved past its
-    landing time; only then is it certain which insert opened an order and what the stock was.
-    Matches among those rows are appended for good. The other state is the orders already opened and
-    each product's last settled stock.
+    Either stream may run ahead of the other, so a match is settled only once both have moved past
+    its time. Settled matches are appended for good, and the others are stored as provisional after
+    every batch. Spark's state store knows which orders were opened. The other state is each
+    product's last settled stock, and the openings and stock changes that are not settled yet.
     """
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         opens = (F.col("entity") == ORDERS.name) & (F.col("event_name") == "INSERT")
-        return (
+        rows = (
             changes.where(F.col("entity").isin(ORDERS.name, PRODUCTS.name))
             .withColumn("basket", F.when(opens, id_set("productids")))
             .select(*_WAITING.names)
-            .writeStream
         )
+        # An order's id comes through this, without an entity, in the batch of its first insert.
+        new_orders = changes.where(opens).select("orderid").dropDuplicates()
+        return stack([rows, new_orders]).writeStream
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         waiting = self.table("waiting", _WAITING, batch=batch)
-        rows = stack([rows, waiting.read(missing_ok=True)])
-        # Each stream's newest row is never settled, so the waiting rows remember both clocks.
-        clocks = [row[1] for row in rows.groupBy("entity").agg(F.max("landed_at")).collect()]
-        if len(clocks) < 2:
-            waiting.replace(rows)
-            return
-
-        is_settled = F.col("landed_at") < moment(min(clocks))
-        settled = rows.where(is_settled)
-        stock = self._stock(batch)
-        with cached(self._openings(settled, batch)) as openings:
-            self.table("matches", _MATCHES, batch=batch).append(_match(openings, settled, stock))
-            self._opened(batch).upsert(openings)
-        levels = latest_per_key(_stock_changes(settled), "productid")
-        stock.upsert(latest_per_key(stack([levels, stock.lookup(levels)]), "productid"))
-        waiting.replace(rows.where(~is_settled))
+        stock = self.table("stock", _STOCK, "productid", batch=batch)
+        with cached(stack([_news(rows), waiting.read(missing_ok=True)])) as rows:
+            # Each stream's newest row is never settled, so the waiting rows remember both clocks.
+            clocks = dict(rows.groupBy("entity").agg(F.max("landed_at")).collect())
+            bound = moment(min(clocks.values()) if len(clocks) == 2 else datetime.min)
+            with cached(_match(rows, stock)) as matches:
+                self._settle(matches.where(F.col("opened_at") < bound))
+                provisional = self.table("provisional", _MATCHES, batch=batch)
+                provisional.replace(matches.where(F.col("opened_at") >= bound))
+
+            landed = F.col("landed_at")
+            levels = latest_per_key(_stock_changes(rows.where(landed < bound)), "productid")
+            stock.upsert(latest_per_key(stack([levels, stock.lookup(levels)]), "productid"))
+            is_clock = F.col("orderid").isNull() & (F.col("entity") == ORDERS.name)
+            is_stale = is_clock & (landed < moment(clocks.get(ORDERS.name, datetime.min)))
+            waiting.replace(rows.where((landed >= bound) & ~is_stale))
 
     def settled(self) -> DataFrame:
         """The matches that nothing can change any more."""
-        return self.table("matches", _MATCHES).read(missing_ok=True)
+        return self.day_log("matches", _MATCHES).read().drop("day")
+
+    def provisional(self) -> DataFrame:
+        """The matches that hold unless a further row says otherwise."""
+        return self.table("provisional", _MATCHES).read(missing_ok=True)
 
     def read(self) -> DataFrame:
-        """:meth:`settled`, and the matches that the waiting rows give if nothing else arrives."""
-        waiting = self.table("waiting", _WAITING).read(missing_ok=True)
-        provisional = _match(self._openings(waiting), waiting, self._stock())
-        return self.settled().unionByName(provisional).dropDuplicates(["orderid", "productid"])
+        """The stored matches of both kinds. While a batch is settling one, it is in both."""
+        provisional, settled = self.provisional(), self.settled()
+        return stack([settled, provisional.join(settled, _LINE, "left_anti")])
 
-    def _openings(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """The first insert of each order that has not been opened before."""
-        inserts = rows.where(F.col("basket").isNotNull())
-        first = earliest_per_key(inserts, "orderid", ["landed_at", "seq"])
-        fresh = first.join(self._opened(batch).lookup(first), "orderid", "left_anti")
-        return fresh.select("orderid", F.col("landed_at").alias("opened_at"), "basket")
+    def _settle(self, matches: DataFrame) -> None:
+        log = self.day_log("matches", _MATCHES)
+        matches = matches.withColumn("day", F.col("opened_at").cast("date").cast("string"))
+        log.append(matches.join(log.read(days_of(matches)), _LINE, "left_anti"))
 
-    def _opened(self, batch: str | None = None) -> Table:
-        return self.table("opened", schema(orderid=TEXT), "orderid", batch=batch)
 
-    def _stock(self, batch: str | None = None) -> Table:
-        return self.table("stock", _STOCK, "productid", batch=batch)
+def _stock_changes(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("entity") == PRODUCTS.name).select(*_STOCK.names, "entity")
 
 
-def _stock_changes(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("entity") == PRODUCTS.name).select(*_STOCK.names)
+def _news(rows: DataFrame) -> DataFrame:
+    """A batch's openings and stock changes, and one row for how far its orders have come."""
+    inserts = rows.where(F.col("basket").isNotNull())
+    first = earliest_per_key(inserts, "orderid", ["landed_at", "seq"])
+    openings = first.join(rows.where(F.col("entity").isNull()), "orderid", "left_semi")
+    orders = rows.where(F.col("entity") == ORDERS.name)
+    clock = orders.groupBy("entity").agg(F.max("landed_at").alias("landed_at"))
+    return stack([openings, _stock_changes(rows), clock])
 
 
-def _match(openings: DataFrame, rows: DataFrame, stock: Table) -> DataFrame:
-    lines = openings.select("orderid", F.explode("basket").alias("productid"), "opened_at")
-    levels = stack([_stock_changes(rows), stock.lookup(lines.select("productid").distinct())])
+def _match(rows: DataFrame, stock: Table) -> DataFrame:
+    opened_at = F.col("landed_at").alias("opened_at")
+    lines = rows.select("orderid", F.explode("basket").alias("productid"), opened_at)
+    settled = stock.lookup(lines.select("productid").distinct())
+    levels = stack([_stock_changes(rows).drop("entity"), settled])
     return (
         as_of_join(lines, levels, "productid", "opened_at")
         .withColumns({"stock_seq": F.col("known.seq"), "stocklevel": F.col("known.stocklevel")})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from alluvia.session import default_setting
+from alluvia.sources.day_log import DayLog
 from alluvia.sources.scratch import cached
 from alluvia.sources.table import Table
 
@@ -22,6 +23,25 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_timer(
+    spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Call ``action`` on every trigger, or once without an interval."""
+
+    def handle(_tick: DataFrame, _number: int) -> None:
+        action()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks.writeStream.foreachBatch(handle), checkpoint, every)
+
+
+def batch_name(micro_batch: DataFrame, number: int) -> str:
+    """A name for a micro-batch that its replay gets too."""
+    # Batch numbers start over with a new checkpoint; the query's id tells the two apart.
+    query = micro_batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}.{number}"
+
+
 def start_batches(
     writer: DataStreamWriter,
     condense: Callable[[DataFrame], DataFrame],
@@ -32,13 +52,11 @@ def start_batches(
     """Condense each micro-batch once, and ``apply`` it under a name that its replay gets too."""
 
     def handle(micro_batch: DataFrame, number: int) -> None:
-        # Batch numbers start over with a new checkpoint; the query's id tells the two apart.
-        query = micro_batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(condense(micro_batch)) as rows:
             # Spark commits its own state only for a batch that was computed in full. Counting sees
             # to that even in a replay, which may skip every write.
             if rows.count():
-                apply(rows, f"{query}.{number}")
+                apply(rows, batch_name(micro_batch, number))
 
     return start(writer.foreachBatch(handle), checkpoint, every)
 
@@ -80,3 +98,6 @@ class StreamJob(ABC):
 
     def table(self, name: str, columns: StructType, *key: str, batch: str | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", columns, key).during(batch)
+
+    def day_log(self, name: str, columns: StructType) -> DayLog:
+        return DayLog(self.spark, f"{self.path}/{name}", columns)

@@ -1,10 +1,13 @@
 """Shorthand for the small inputs that tests write out by hand."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +54,22 @@ def changes(spark: SparkSession, entity: Entity, *rows: dict) -> DataFrame:
     return frame(spark, entity.log_schema, *rows)
 
 
+@contextmanager
+def failing(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect a block to stop because that call of a function fails before it does anything."""
+    function, calls = getattr(owner, name), []
+
+    def fail_once(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == call:
+            raise ConnectionError("lost on purpose")
+        return function(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost on purpose"):
+        patch.setattr(owner, name, fail_once)
+        yield
+
+
 def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 

@@ -11,9 +11,13 @@ from tests.awkward import awkward_tables, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.artifact.isolation.enabled": "false",
         # A zone with clock changes, to show that no result depends on it.
@@ -50,6 +54,8 @@ def tiny_slices(setting):
 @pytest.fixture(scope="session")
 def sample_shops() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample shops", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -53,6 +53,13 @@ EXPECTED = {
     gold.key_metrics: gold_sql.KEY_METRICS,
     gold.recent_daily_sales: gold_sql.RECENT_DAILY_SALES,
     gold.layer_sql: gold_sql.ORDERS_BY_REGION_THEN_AND_NOW,
+    bronze.bronze_schema_evolution: bronze_sql.LOGGED_ATTRIBUTES,
+    bronze.backlog_drain: bronze_sql.DRAINED_DELIVERIES,
+    silver.customer_erasure: silver_sql.ROWS_AFTER_ERASURE,
+    silver.rebuild_after_upkeep: silver_sql.SILVER_FROM_LIVE_LOG,
+    silver.onboard_source_table: silver_sql.RETURNS_WITH_ORDERS,
+    gold.gold_publish: gold_sql.PUBLISHED_FIGURES,
+    gold.cross_layer_sql: gold_sql.LAYERS_RECONCILED,
     source.latest_per_key: source_sql.LATEST_ORDERS,
     source.projected_scan: source_sql.PRICE_LIST,
     source.open_orders: source_sql.OPEN_ORDERS,

@@ -3,9 +3,10 @@
 import json
 import os
 import time
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from alluvia import cli
@@ -13,12 +14,13 @@ from alluvia import lake as lake_module
 from alluvia.lake import CATCH_UP, Cadence, Lake
 from alluvia.layers.bronze import run_bronze
 from alluvia.layers.gold import Gold
-from alluvia.model import CUSTOMERS, ORDERS, PRODUCTS
+from alluvia.model import CUSTOMERS, ORDERS, PRODUCTS, declare
 from alluvia.plans.catalog import all_queries
-from alluvia.sources.bronze_log import ChangeLog
+from alluvia.sources.change_log import ChangeLog
+from alluvia.sources.numbered import Markers
 from alluvia.sources.shop import Shop
 from tests.awkward import write_rows
-from tests.build import NOON, delivery, record
+from tests.build import NOON, delivery, failing, record
 from tests.compare import rows_of
 
 
@@ -100,7 +102,11 @@ def test_one_run_after_another(tmp_path, lake):
     for number in (0, 1):
         lake.run(deliver(tmp_path, number), NOON)
         assert_gold_after(lake.gold, number)
-    assert lake.views("bronze")["orders"].count() == 15
+        across = """SELECT count(*), max(s.totalamount), max(metric_value)
+            FROM bronze.orders JOIN silver.orders_enriched s USING (orderid)
+            JOIN gold.key_metrics ON metric_name = 'revenue_today' WHERE orderid = 'O2'"""
+        assert rows_of(lake.sql("gold", across).rows) == [[(1, 50, 170), (2, 60, 180)][number]]
+    assert lake.bronze.read(ORDERS).count() == 15
     assert rows_of(lake.sql("silver", "SELECT count(*) AS n FROM orders_enriched").rows) == [(11,)]
 
     # Three days on, the corrected order's date has left the window, so its row stays as it was.
@@ -139,7 +145,7 @@ def test_a_rerun_finishes_what_a_stop_left_undone(tmp_path, lake):
         raise ConnectionError
 
     inbox = deliver(tmp_path, 0)
-    for step in ("refresh_silver", "run_gold"):
+    for step in ("refresh_silver", "refresh_from_silver"):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(lake_module, step, fail)
             lake.run(inbox, NOON)
@@ -148,6 +154,25 @@ def test_a_rerun_finishes_what_a_stop_left_undone(tmp_path, lake):
     assert lake.bronze.read().count() == 15
 
 
+def test_a_backlog_is_taken_oldest_first_and_once_wherever_it_stops(spark, tmp_path):
+    def waiting(number: int, hours_ago: int) -> dict:
+        return delivery(number, *DELIVERIES[number], at=NOON - timedelta(hours=hours_ago))
+
+    rows = [waiting(2, 1), waiting(1, 2), waiting(0, 3), waiting(1, 2), delivery(3)]
+    write_rows(tmp_path / "inbox/first.parquet", "change_batches", rows)
+    lake, inbox = Lake(spark, str(tmp_path / "lake"), max_deliveries=2), str(tmp_path / "inbox")
+    # The markers are that of the plan, and then for each part that of its commit and its account.
+    for call in (3, 2):
+        with failing(Markers, "add", call):
+            lake.run(inbox, NOON)
+    write_rows(tmp_path / "inbox/second.parquet", "change_batches", [delivery(4)])
+    lake.start_bronze(inbox).awaitTermination()
+
+    account = lake.backlog.account().select("round_number", "batch_id", "records_landed")
+    assert rows_of(account) == [(1, 0, 15), (1, 1, 4), (2, 1, 4), (2, 2, 1), (3, 3, 0), (4, 4, 0)]
+    assert lake.bronze.read().count() == 24
+
+
 def test_catching_up_again_and_again(tmp_path, lake):
     for number in (0, 1):
         lake.start(deliver(tmp_path, number), CATCH_UP, clock=lambda: NOON)
@@ -190,11 +215,14 @@ def test_the_command_line_runs_each_layer(spark, tmp_path, command):
     log, silver, gold = (tmp_path / layer for layer in ("bronze", "silver", "gold"))
     assert command("bronze", "--batches", inbox, "--log", log)["records_written"] == 15
     assert command("silver", "--logs", log, "--silver", silver)["orders"]["records_merged"] == 11
+    command("bronze-stream", "--batches", inbox, "--log", log, "--checkpoint", tmp_path / "c")
     command("silver-stream", "--logs", log, "--silver", silver)
     assert command("compact", "--silver", silver)["superseded"]
     command("gold", "--silver", silver, "--gold", gold, "--now=2024-03-31T14:00+02:00", "--strict")
     assert_gold_after(Gold(spark, str(gold)), 0)
     assert command("sql", "--lake", tmp_path, "SELECT * FROM key_metrics")["rows"] == 5
+    published = command("published", "--gold", gold)["key_metrics"]
+    assert spark.read.parquet(published["folder"]).count() == spark.table(published["name"]).count()
     with pytest.raises(SystemExit, match="gold failed: no table at"):
         command("gold", "--silver", tmp_path / "mistyped", "--gold", gold)
 
@@ -220,10 +248,37 @@ def test_the_command_line_sorts_and_tidies(spark, tmp_path, command, awkward_sho
     inbox, rows = shop.path("change_batches"), shop.log(ORDERS).distinct().count()
     assert command("quarantine", "--batches", inbox, "--target", tmp_path / "q")["bad_payload"] > 0
 
-    options = ["--entity=orders", "--entity-log", shop.path("bronze_orders"), "--target", tmp_path]
-    assert sum(day["rows_after"] for day in command("compact-log", *options)) == rows
-    tiers = command("archive", *options)
-    assert tiers["live"] == shop.latest(ORDERS).count() == rows - tiers["archived"]
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    days = command("adopt", "--entity-logs", *shop.logs.paths.values(), "--log", log.path)["days"]
+    assert sum(day["rows_after"] for day in days if day["source"] == "orders") == rows
+    assert command("tidy", "--log", log.path)["superseded"]
+    live, archived = log.live(ORDERS).count(), log.archived(ORDERS).count()
+    assert live == shop.latest(ORDERS).count() == rows - archived
+
+
+def test_the_command_line_takes_on_a_table_that_is_declared_later(tmp_path, command):
+    declaration = {
+        "name": "reviews",
+        "word": "Review",
+        "attributes": {"ReviewID": "S", "OrderID": "S", "Stars": "N"},
+        "lookup": {"entity": "orders", "on": "orderid", "columns": ["totalamount"]},
+    }
+    (tmp_path / "reviews.json").write_text(json.dumps(declaration))
+    reviews = [(1, "R1", "O1", 2), (2, "R1", "O1", 5), (3, "R2", "unknown", 1), (4, "", "O1", 3)]
+    entity = declare(declaration)
+    sent = (record(n, "INSERT", entity, key, OrderID=on, Stars=s) for n, key, on, s in reviews)
+    write_rows(tmp_path / "inbox/reviews.parquet", "change_batches", [delivery(9, *sent)])
+
+    lake, declared = ["--lake", tmp_path / "lake"], ["--declare", tmp_path / "reviews.json"]
+    assert "reviews" not in command("run", "--batches", deliver(tmp_path, 0), *lake)["silver"]
+    report = command("run", "--batches", tmp_path / "inbox", *lake, *declared)["silver"]
+    assert (report["orders"]["records_read"], report["reviews"]["records_keyless"]) == (0, 1)
+    statement = """SELECT reviewid, s.stars, totalamount, count(*) AS logged
+        FROM silver.reviews_enriched s JOIN bronze.reviews USING (reviewid) GROUP BY ALL"""
+    result = pq.read_table(command("sql", statement, *lake, *declared)["result"]).to_pylist()
+    assert sorted(tuple(row.values()) for row in result) == [("R1", 5, 120, 2), ("R2", 1, None, 1)]
+    with pytest.raises(ValueError, match="called 'seq'"):
+        declare(declaration | {"attributes": {"ID": "S", "Seq": "N"}})
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys, awkward_shop):

@@ -9,18 +9,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from alluvia.analytics import deliveries, quality
-from alluvia.functions.times import TICK
-from alluvia.layers import bronze, gold, silver, source, sql, upkeep
+from alluvia.layers import bronze, gold, silver, source, sql
 from alluvia.layers.deletes import MergeCounts, Replica
 from alluvia.layers.silver import Silver
 from alluvia.layers.silver_runs import EntityCounts, MissingKeys, bootstrap, refresh_silver, replay
 from alluvia.model import CHANGE_BATCHES, CUSTOMERS, ENTITIES, ORDERS, PRODUCT_UPDATES, PRODUCTS
-from alluvia.sources.bronze_log import ChangeLog
-from alluvia.sources.cursor import DamagedCursor, Lookbacks
+from alluvia.sources.bronze_log import EntityLogs, UnknownLayout, landed
+from alluvia.sources.change_log import ChangeLog, MixedNumbering
+from alluvia.sources.cursor import DamagedCursor, Lookbacks, Progress
+from alluvia.sources.envelopes import change_records, is_write
 from alluvia.sources.envelopes import deliveries as unpacked
+from alluvia.sources.numbered import Markers
 from alluvia.sources.shop import Shop
 from tests.awkward import write_shop
-from tests.build import NOON, batches, changes, data_files, delivery, frame, record
+from tests.build import NOON, batches, changes, data_files, delivery, failing, frame, record
 from tests.compare import rows_of
 
 HOUR = timedelta(hours=1)
@@ -38,7 +40,7 @@ class TestBronze:
         )
         assert bronze.ingest(rows, log) == bronze.IngestReport(2, 1)
         first = {path: path.read_bytes() for path in data_files(tmp_path / "log=changes")}
-        assert [str(path.parent.relative_to(tmp_path / "log=changes")) for path in first] == [
+        assert [str(path.parents[1].relative_to(tmp_path / "log=changes")) for path in first] == [
             "source_table=shop-orders/year=2024/month=03/day=31",
             "source_table=shop-products/year=2024/month=04/day=02",
         ]
@@ -55,15 +57,68 @@ class TestBronze:
         report = bronze.ingest(only_deletes, ChangeLog(spark, str(tmp_path)))
         assert report == bronze.IngestReport(0, 0) and data_files(tmp_path) == []
 
-    def test_batch_and_stream_writers_are_kept_apart(self, spark, tmp_path):
+    def test_a_named_append_lands_once_and_a_failed_one_not_at_all(self, spark, tmp_path):
         rows = bronze.decode_batches(batches(spark, record(1, "INSERT", ORDERS, "O1")))
         log = ChangeLog(spark, str(tmp_path))
+        with failing(Markers, "add"):
+            log.append(rows, "first")
+        assert log.read().isEmpty()
+        assert log.append(rows, "first") == log.append(rows, "first")
         log.append(rows)
-        with pytest.raises(ValueError, match="appended files"):
-            log.sink(rows)
-        (tmp_path / "_spark_metadata").mkdir()
-        with pytest.raises(ValueError, match="a stream owns"):
-            log.append(rows)
+        assert log.read().count() == 2
+
+    def test_every_table_has_a_folder_of_its_own(self, spark, tmp_path):
+        names = ["orders é", "orders è", "orders" + "x" * 300, "orders" + "x" * 301, "", "a=b,{c}"]
+        sent = (record(1, "INSERT", ORDERS, "O") | {"eventSourceARN": f"t/{n}/s"} for n in names)
+        log = ChangeLog(spark, str(tmp_path))
+        bronze.ingest(batches(spark, *sent), log)
+        assert len(list(tmp_path.glob("log=changes/source_table=*"))) == len(names)
+        assert [row.table_name for row in log.read().orderBy("record_index").collect()] == names
+        assert log.read(ORDERS).count() == spark.sql(log.as_sql(ORDERS)).count() == 4
+
+    def test_a_table_that_mixes_numbered_and_unnumbered_records_is_refused(
+        self, spark, tmp_path, caplog
+    ):
+        unnumbered, numbered = (batches(spark, record(n, "MODIFY", ORDERS, "O")) for n in (None, 2))
+        log = ChangeLog(spark, str(tmp_path))
+        bronze.ingest(unnumbered, log)
+        with pytest.raises(MixedNumbering, match="shop-orders"):
+            bronze.ingest(numbered, log)
+        bronze.ingest(numbered, ChangeLog(spark, log.path, allow_mixed_numbering=True))
+        assert "shop-orders mixes" in caplog.text and log.read().count() == 2
+
+    def test_undeclared_attributes_can_be_read_by_name(self, spark, tmp_path):
+        log = ChangeLog(spark, str(tmp_path))
+        sent = [{}, {"Coupon": "X", "TotalAmount": "free"}, {"Coupon": 5, "coupon": {"SS": ["a"]}}]
+        for seq, attributes in enumerate(sent):
+            bronze.ingest(batches(spark, record(seq, "INSERT", ORDERS, "O", **attributes)), log)
+        texts = log.read(attributes={"Coupon": "S", "TotalAmount": "S"})
+        assert rows_of(texts.select("seq", "coupon", "totalamount")) == [
+            (0, None, None),
+            (1, "X", "free"),
+            (2, None, None),
+        ]
+        last = log.attribute_values().where("seq = 2").select("name", "tag", "S", "N", "written")
+        assert rows_of(last) == [
+            ("Coupon", "N", None, 5, None),
+            ("OrderID", "S", "O", None, None),
+            ("coupon", "SS", None, None, '["a"]'),
+        ]
+
+    def test_all_readers_agree_on_malformed_records(self, spark):
+        untagged, stringed, sound = (record(seq, "INSERT", ORDERS, "O") for seq in (1, 2, 3))
+        untagged["dynamodb"]["NewImage"]["Note"] = "plain"
+        stringed["dynamodb"]["NewImage"] = '{"OrderID": {"S": "O"}}'
+        sent = batches(spark, untagged, stringed, 7, None, sound)
+
+        assert rows_of(bronze.decode_batches(sent).select("seq", "orderid")) == [(1, "O"), (3, "O")]
+        assert rows_of(change_records(sent).where(is_write()).select("seq")) == [(1,), (3,)]
+        envelopes = bronze.to_envelopes(sent, NOON).select("event_id")
+        assert rows_of(envelopes) == [("shop-orders:1",), ("shop-orders:3",)]
+        usage = deliveries.attribute_usage(sent).select("attribute", "record_count", "share")
+        assert rows_of(usage) == [("OrderID", 2, 1)]
+        verdicts = deliveries.validate(sent).orderBy("record_index").collect()
+        assert [row.reason for row in verdicts] == [None, "no_image", *["bad_event"] * 2, None]
 
 
 class TestSilver:
@@ -125,20 +180,55 @@ class TestSilver:
         assert self.names(layer) == [("P1", "a")]
         assert rows_of(layer.keyless.read().select("seq")) == [(2,), (3,)]
 
-    def test_a_file_that_commits_during_a_run_is_taken_by_the_next(self, spark, tmp_path, layer):
+    def test_every_commit_is_taken_whatever_the_times_of_its_files(self, spark, tmp_path, layer):
         log = ChangeLog(spark, str(tmp_path / "log"))
-        for seq, key in enumerate(("P1", "P2"), start=1):
+        for seq, file_time in enumerate((50, 50, 10), start=1):
             earlier = set(data_files(log.path))
-            bronze.ingest(batches(spark, record(seq, "INSERT", PRODUCTS, key)), log)
-            # Both files were written long before the first run started.
+            bronze.ingest(batches(spark, record(seq, "INSERT", PRODUCTS, f"P{seq}")), log)
             for path in set(data_files(log.path)) - earlier:
-                os.utime(path, (seq, seq))
+                os.utime(path, (file_time, file_time))
+            [due] = log.due(layer.cursor.progress(), NOON)[PRODUCTS].paths
+            assert set(data_files(due)) == set(data_files(log.path)) - earlier
             assert refresh_silver(layer, log, NOON + seq * HOUR)["products"].records_read == 1
-        assert self.names(layer) == [("P1", None), ("P2", None)]
+        assert self.names(layer) == [("P1", None), ("P2", None), ("P3", None)]
+
+    def test_a_log_of_another_layout_is_an_error_and_no_empty_run(self, spark, tmp_path, layer):
+        rows = changes(spark, PRODUCTS, {"seq": 1, "landed_at": NOON, "productid": "P"})
+        rows.write.parquet(str(tmp_path / "nested/deeper"))
+        rows.drop("landed_at").write.parquet(str(tmp_path / "untimed"))
+        folders = (str(tmp_path / name) for name in ("nested", "untimed"))
+        strangers = [EntityLogs(spark, {PRODUCTS: folder}) for folder in folders]
+        for log in (*strangers, ChangeLog(spark, str(tmp_path / "nested"))):
+            with pytest.raises(UnknownLayout):
+                refresh_silver(layer, log, NOON)
+        assert layer.cursor.load() is None
+
+    def test_a_damaged_file_stops_the_run_or_waits_to_be_restored(self, spark, tmp_path, layer):
+        log = ChangeLog(spark, str(tmp_path / "a log"))
+        old = [record(n, "INSERT", PRODUCTS, f"P{n}", Name="old") for n in (1, 2)]
+        bronze.ingest(batches(spark, *old), log)
+        [victim] = data_files(log.path)
+        bronze.ingest(batches(spark, record(3, "MODIFY", PRODUCTS, "P1", Name="new")), log)
+        content = victim.read_bytes()
+        victim.write_bytes(content[: len(content) // 2])  # The damage is made up for the test.
+
+        with pytest.raises(Exception, match=victim.name):
+            refresh_silver(layer, log, NOON)
+        assert layer.cursor.load() is None
+        for files_read in (1, 0):
+            report = refresh_silver(layer, log, NOON, skip_damaged=True)["products"]
+            [skipped] = report.files_skipped
+            assert skipped.endswith(victim.name) and report.files_read == files_read
+
+        victim.write_bytes(content)
+        for files_read in (1, 0):
+            report = refresh_silver(layer, log, NOON, skip_damaged=True)["products"]
+            assert (report.files_read, report.files_skipped) == (files_read, ())
+        assert self.names(layer) == [("P1", "new"), ("P2", "old")]
 
     def test_a_damaged_cursor_stops_the_run(self, tmp_path, layer, product_log):
-        layer.cursor.save(NOON - HOUR)
-        (tmp_path / "silver/cursor/00000002.json").write_text("made-up damage")
+        layer.cursor.save(Progress(NOON - HOUR))
+        (tmp_path / "silver/cursor/00000/00000002.json").write_text("made-up damage")
         with pytest.raises(DamagedCursor):
             refresh_silver(layer, product_log((1, 1, 0, "P1", "a")), NOON)
 
@@ -147,7 +237,7 @@ class TestSilver:
         refresh_silver(layer, logs, NOON, lookbacks=Lookbacks())
         assert self.names(layer) == [("P1", "new")]
 
-        skipped = logs.landed(None, NOON - 24 * HOUR)
+        skipped = landed(layer.spark, logs, None, NOON - 24 * HOUR)
         for expected in ([("P2",)], []):
             altered = replay(layer, skipped, NOON + HOUR)[PRODUCTS]
             assert rows_of(altered.select("productid")) == expected
@@ -221,6 +311,30 @@ class TestGold:
         gold.refresh_touched_dates(layer, before, after, after, NOON)
         assert rows_of(layer.daily_sales.read().select("order_date")) == [(date(1582, 10, 10),)]
 
+    def test_one_huge_amount_is_added_like_any_other(self, spark, tmp_path, orders, products):
+        layer = gold.Gold(spark, str(tmp_path))
+        huge = orders.where("orderid = 'A'").withColumn("totalamount", F.lit(1e30))
+        gold.refresh_gold(layer, orders.union(huge), products, NOON)
+        assert rows_of(layer.daily_sales.read())[0][2:5] == (2, 1e30, 5e29)
+        assert {row.metric_value for row in layer.key_metrics.read().collect()} == {3, 1e30}
+
+    def test_another_session_sees_the_last_whole_refresh(self, spark, tmp_path, orders, products):
+        layer, reader = gold.Gold(spark, str(tmp_path), "shop_gold"), spark.newSession()
+
+        def stamps() -> list[list]:
+            tables = (reader.table(f"shop_gold.{name}") for name in layer.tables())
+            return [rows_of(table.select("computed_at").distinct()) for table in tables]
+
+        gold.refresh_gold(layer, orders, products.limit(0), NOON)
+        assert stamps() == [[(NOON,)], [], [(NOON,)]]
+        assert reader.table("shop_gold.product_performance").schema == gold.PRODUCT_PERFORMANCE
+        gold.refresh_gold(layer, orders, products, NOON + HOUR)
+        place = layer.published()["key_metrics"]
+        assert rows_of(reader.read.parquet(place.folder)) == rows_of(reader.table(place.name))
+        with failing(gold, "refresh_key_metrics"):
+            gold.refresh_gold(layer, orders, products, NOON + 2 * HOUR)
+        assert stamps() == [[(NOON + HOUR,)]] * 3
+
     def test_stops_at_the_first_failure(self, spark, tmp_path, orders, products):
         layer = gold.Gold(spark, str(tmp_path))
         with pytest.raises(gold.UnreadableDates):
@@ -249,6 +363,21 @@ class TestSql:
         assert rows_of(spark.read.parquet(saved.path)) == [(3,)]
         assert spark.catalog.listTables() == known
 
+    @pytest.mark.parametrize(
+        "statement, first_row",
+        [
+            ("SELECT count(*) AS n FROM numbers; -- total", {"n": 4}),
+            ("SELECT ';' AS a, '; -- b' AS `;`;; /* it's ; */", {"a": ";", ";": "; -- b"}),
+            (
+                "SELECT *, 7 AS n_2 FROM numbers a JOIN numbers b ON a.n = b.n + 3",
+                {"n": 3, "n_3": 0, "n_2": 7},
+            ),
+        ],
+    )
+    def test_endings_and_repeated_names(self, spark, tmp_path, views, statement, first_row):
+        saved = sql.run_statement(spark, views, statement, str(tmp_path))
+        assert saved.rows.first().asDict() == first_row
+
     @pytest.mark.parametrize(
         "statement, reason",
         [
@@ -263,58 +392,6 @@ class TestSql:
         assert data_files(tmp_path) == []
 
 
-class TestUpkeep:
-    def test_compaction_splits_by_size_and_keeps_every_column(self, spark, tmp_path):
-        rows = [
-            {"seq": n, "file_id": n % 30, "landed_at": NOON, "orderid": "O", "productids": [None]}
-            for n in range(300)
-        ]
-        log = changes(spark, ORDERS, *rows, *[rows[0]] * 200)
-        target = upkeep.compacted_log(spark, str(tmp_path), ORDERS)
-        [report] = upkeep.compact_log(log, target, log_bytes=1000, target_file_bytes=100).collect()
-        assert report[:-1] == (NOON.date(), 30, 500, 300, 0, 299)
-        assert 1 < report["files_after"] == len(data_files(tmp_path)) <= 6
-
-        [again] = upkeep.compact_log(target.read(), target, log_bytes=1000).collect()
-        assert (again["rows_before"], again["rows_after"], again["files_after"]) == (300, 300, 1)
-        assert rows_of(target.read().drop("landed_date")) == rows_of(log.distinct())
-
-    def test_a_compaction_that_loses_rows_is_not_published(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(upkeep, "_in_files", lambda log, *_: log.where("seq > 1"))
-        log = changes(spark, ORDERS, *({"seq": n, "landed_at": NOON} for n in (1, 2)))
-        target = upkeep.compacted_log(spark, str(tmp_path), ORDERS)
-        with pytest.raises(upkeep.RowCountMismatch):
-            upkeep.compact_log(log, target, log_bytes=10)
-        assert not target.exists()
-
-    def test_nightly_compaction_takes_each_closed_day_once(self, spark, tmp_path):
-        midnight = datetime(2024, 3, 31)
-        times = [midnight - 24 * HOUR, midnight - TICK, midnight, NOON, midnight + 24 * HOUR]
-        rows = [{"seq": n, "file_id": n, "landed_at": time} for n, time in enumerate(times)]
-        logs = Shop(spark, write_shop(tmp_path / "shop", {"bronze_orders": rows * 2})).logs
-        path = str(tmp_path / "compacted")
-
-        def compact(today: date) -> list[tuple]:
-            report = upkeep.compact_closed_days(logs, ORDERS, path, today)
-            return rows_of(report.select("landed_date", "rows_before", "rows_after"))
-
-        assert compact(date(2024, 3, 31)) == [(date(2024, 3, 30), 4, 2)]
-        assert compact(date(2024, 3, 31)) == []
-        assert compact(date(2024, 4, 1)) == [(date(2024, 3, 31), 4, 2)]
-        stored = upkeep.compacted_log(spark, path, ORDERS).read()
-        assert rows_of(stored.select("seq")) == [(0,), (1,), (2,), (3,)]
-        assert len(data_files(path)) == 2
-
-    def test_retention_can_be_repeated_and_moved_on(self, spark, tmp_path, awkward_shop):
-        log = Shop(spark, awkward_shop).log(ORDERS)
-        tiers = upkeep.TieredLog(spark, str(tmp_path), ORDERS)
-        for _ in range(2):
-            tiers.retain(log, date(2024, 3, 31))
-        tiers.retain(tiers.live.read(), date(2030, 1, 1))
-        assert rows_of(tiers.live.read()) == rows_of(Shop(spark, awkward_shop).latest(ORDERS))
-        assert rows_of(tiers.live.read().union(tiers.archive.read())) == rows_of(log.distinct())
-
-
 class TestSourceTables:
     def test_stock_has_a_floor_after_every_change_and_prices_round_every_time(self, spark):
         products = changes(spark, PRODUCTS, {"productid": "P", "price": 10.1, "stocklevel": 5.0})
@@ -324,6 +401,8 @@ class TestSourceTables:
 
         assert source.apply_stock_changes(products, requests).first()["stocklevel"] == 3
         assert source.apply_price_changes(products, requests).first()["price"] == 11.14
+        dear = source.apply_price_changes(products.withColumn("price", F.lit(9.9e28)), requests)
+        assert dear.first()["price"] == pytest.approx(9.9e28 * 1.05**2)
 
     def test_an_unknown_column_is_refused(self, spark):
         with pytest.raises(ValueError, match="colour"):

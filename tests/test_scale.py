@@ -15,7 +15,7 @@ from alluvia.operators.ordered import KeyOrder, position
 from alluvia.operators.versions import latest_per_key
 from alluvia.plans import audits, history, sales, source
 from alluvia.sources.bronze_files import write_day_folders
-from alluvia.sources.bronze_log import EntityLogs
+from alluvia.sources.bronze_log import EntityLogs, landed
 from alluvia.sources.shop import Shop
 from tests.build import NOON, final_plan, rows_scanned
 from tests.compare import rows_of
@@ -90,13 +90,14 @@ def test_silver_opens_only_the_day_folders_that_are_due(spark, tmp_path, small_s
     flat = Shop(spark, small_shop).logs
     write_day_folders(flat.read(ORDERS).where("landed_at > '2024-03-20'"), str(tmp_path))
     bounds = (NOON - timedelta(days=1), NOON)
-    due = EntityLogs(spark, {ORDERS: str(tmp_path)}).landed(*bounds)[ORDERS]
+    due = landed(spark, EntityLogs(spark, {ORDERS: str(tmp_path)}), *bounds)[ORDERS]
 
-    assert rows_of(due.select("seq")) == rows_of(flat.landed(*bounds)[ORDERS].select("seq"))
+    assert rows_of(due.select("seq")) == rows_of(landed(spark, flat, *bounds)[ORDERS].select("seq"))
     assert rows_scanned(due) == flat.read(ORDERS).where("landed_at >= '2024-03-30'").count()
 
 
-def test_a_refresh_window_skips_most_of_silver(spark, tmp_path):
+def test_a_refresh_window_skips_most_of_a_silver_file(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", 1)
     day = F.date_sub(F.lit(NOON.date()), (F.col("id") % 1000).cast("int"))
     columns = dict.fromkeys(ORDERS.silver_schema.names, F.lit(None))
     columns |= {"orderid": F.col("id"), "orderdate": F.concat(day, F.lit(" 10:00:00"))}

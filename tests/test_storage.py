@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from alluvia.model import FLAG, LONG, ORDERS, TEXT, schema
-from alluvia.sources import bronze_files, scratch
-from alluvia.sources.cursor import Cursor, DamagedCursor, Lookbacks
+from alluvia.model import DOUBLE, FLAG, LONG, ORDERS, TEXT, TEXT_LIST, schema
+from alluvia.sources import bronze_files, files, numbered, scratch
+from alluvia.sources.cursor import Cursor, DamagedCursor, Lookbacks, Progress
 from alluvia.sources.index import Index
-from alluvia.sources.table import MAX_LIVE_WRITES, Table
+from alluvia.sources.table import Table
+from alluvia.sources.tolerant import UnreadableFiles, read_tolerantly
 from tests.build import NOON, changes, data_files, files_opened, final_plan, frame
 from tests.compare import rows_of
 
@@ -54,23 +55,21 @@ class TestTable:
         [new_file] = set(data_files(table.path)) - set(first_files)
         assert pq.read_metadata(new_file).num_rows == 2
 
-    def test_a_filter_reaches_every_write_and_revives_no_replaced_row(self, table, pairs):
+    def test_a_filter_reaches_base_and_delta_and_revives_no_replaced_row(self, table, pairs):
         table.upsert(pairs((1, "in"), (2, "in"), (3, "out"), (4, "in")))
         table.upsert(pairs((1, "out"), (3, "in"), (5, "in")))
         table.upsert(pairs((2, "out"), (5, "out"), (6, "in")))
         wanted = table.read().where("v = 'in'")
         assert rows_of(wanted) == [(3, "in"), (4, "in"), (6, "in")]
-        assert final_plan(wanted).count("EqualTo(v,in)") == 3
+        assert final_plan(wanted).count("EqualTo(v,in)") == 2
+        assert rows_of(table.spark.sql(table.as_sql())) == rows_of(table.read())
 
     def test_a_failed_write_is_never_seen(self, table, pairs):
-        def refuse(_written):
-            raise ArithmeticError
-
         table.replace(pairs((1, "a")))
         with pytest.raises(PySparkException, match="null key"):
             table.upsert(pairs((2, "b"), (None, "c")))
-        with pytest.raises(ArithmeticError):
-            table.replace(pairs((3, "d")), refuse)
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            table.replace(pairs((0, "d")).withColumn("k", F.expr("1 DIV k")))
         assert rows_of(table.read()) == [(1, "a")]
         table.upsert(pairs((4, "e")))
         assert rows_of(table.read()) == [(1, "a"), (4, "e")]
@@ -85,20 +84,40 @@ class TestTable:
         assert rows_of(replay.upsert(pairs((1, "again")))) == [(1, "b")]
         assert rows_of(table.read()) == [(1, "b")]
 
-    def test_many_upserts_are_folded_without_rewriting_the_bulk(self, spark, table, pairs):
+    def test_after_many_upserts_one_join_reads_the_table(self, spark, setting, table, pairs):
         table.replace(spark.range(50_000).select(F.col("id").alias("k"), F.lit("").alias("v")))
         bulk, expected, draw = set(table.read().inputFiles()), {}, random.Random(1)
-        for number in range(2 * MAX_LIVE_WRITES):
+        for number in range(20):
             expected |= (batch := {draw.randrange(6): str(number)})
             table.upsert(pairs(*batch.items()))
 
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+        plan = final_plan(table.read().where("v != ''"))
+        assert plan.count("Join") == plan.count("Exchange") == 1
+        assert "Exchange" not in plan.partition("Bucketed: true")[0]
         used = set(table.read().inputFiles())
-        assert bulk < used and len({Path(name).parent for name in used}) <= MAX_LIVE_WRITES
+        assert bulk < used and len({Path(name).parent for name in used}) == 2
         assert rows_of(table.read().where("v != ''")) == sorted(expected.items())
         assert table.read().count() == 50_000
         spare = table.superseded_folders()
         assert spare and not any(folder in name for folder in spare for name in used)
 
+    def test_a_delta_that_outgrows_its_base_is_folded_into_it(self, spark, table, pairs):
+        table.upsert(pairs((1, "a"), (-1, "a")))
+        table.upsert(spark.range(5000).select(F.col("id").alias("k"), F.lit("b").alias("v")))
+        assert rows_of(table.upsert(pairs((2, "c")))) == [(2, "c")]
+        assert len(table.folders()) == 1
+        assert rows_of(table.read().where("k < 3")) == [(-1, "a"), (0, "b"), (1, "b"), (2, "c")]
+
+    def test_old_versions_are_not_listed(self, spark, tmp_path, monkeypatch, pairs):
+        monkeypatch.setattr(numbered, "BLOCK", 2)
+        table, listed, list_names = Table(spark, str(tmp_path), PAIRS), set(), files.list_names
+        for number in range(6):
+            table.replace(pairs((number, "a")))
+        monkeypatch.setattr(files, "list_names", lambda s, at: listed.add(at) or list_names(s, at))
+        assert rows_of(table.read()) == [(5, "a")]
+        assert listed == {str(tmp_path), str(tmp_path / "00003")}
+
     def test_appends_keep_repeats(self, spark, tmp_path, pairs):
         log = Table(spark, str(tmp_path), PAIRS)
         for _ in range(2):
@@ -111,9 +130,9 @@ class TestCursor:
     def test_the_last_saved_time_counts(self, spark, tmp_path):
         cursor = Cursor(spark, str(tmp_path / "cursor"))
         assert cursor.load() is None
-        assert cursor.scan_from(NOON, Lookbacks()) == NOON - timedelta(hours=24)
-        cursor.save(NOON)
-        cursor.save(NOON + timedelta(microseconds=1))
+        assert cursor.resume(NOON, Lookbacks()).time == NOON - timedelta(hours=24)
+        cursor.save(Progress(NOON))
+        cursor.save(Progress(NOON + timedelta(microseconds=1)))
         assert Cursor(spark, cursor.path).load() == NOON + timedelta(microseconds=1)
 
     # The damage is made up for the test.
@@ -122,11 +141,11 @@ class TestCursor:
         ["", "[]", '{"last_processed": "2024-', '{"last_processed": "2024-01-01"}', '{"a": 1}'],
     )
     def test_damage_is_an_error_unless_a_look_back_is_asked_for(self, spark, tmp_path, marker):
-        (tmp_path / "00000001.json").write_text(marker)
+        files.create_text(spark, numbered.entry_path(str(tmp_path), 1, ".json"), marker)
         cursor = Cursor(spark, str(tmp_path))
         with pytest.raises(DamagedCursor):
             cursor.load()
-        assert cursor.scan_from(NOON, Lookbacks()) == NOON - timedelta(hours=1)
+        assert cursor.resume(NOON, Lookbacks()).time == NOON - timedelta(hours=1)
 
 
 def test_an_index_lookup_opens_few_files(spark, tmp_path):
@@ -184,7 +203,7 @@ def test_damaged_files_are_named_and_add_no_rows(spark, tmp_path, caplog):
     pq.write_table(pa.table({"k": [1, 1]}), tmp_path / "old shape.parquet")
     pq.write_table(pa.table({"k": [2], "extra": [True]}), tmp_path / "new.parquet")
     pq.write_table(pa.table({"k": pa.array([], pa.int64())}), tmp_path / "no-rows.parquet")
-    read = bronze_files.read_tolerantly(spark, columns, str(tmp_path), strict=True)
+    read = read_tolerantly(spark, columns, str(tmp_path), strict=True)
     assert read.skipped == []
 
     # The damage is made up for the test. The last file is healthy up to its second row group.
@@ -201,12 +220,29 @@ def test_damaged_files_are_named_and_add_no_rows(spark, tmp_path, caplog):
     for name, damaged in damage.items():
         (tmp_path / name).write_bytes(damaged)
 
-    read = bronze_files.read_tolerantly(spark, columns, str(tmp_path))
-    assert rows_of(read.rows) == [(1, None), (1, None), (2, True)]
+    read = read_tolerantly(spark, columns, str(tmp_path))
+    assert rows_of(read.rows.drop("_file")) == [(1, None), (1, None), (2, True)]
     assert [Path(name).name for name in read.skipped] == sorted(damage)
     assert all(name in caplog.text for name in damage)
-    with pytest.raises(bronze_files.UnreadableFiles, match="empty.parquet"):
-        bronze_files.read_tolerantly(spark, columns, str(tmp_path), strict=True)
+    with pytest.raises(UnreadableFiles, match="empty.parquet"):
+        read_tolerantly(spark, columns, str(tmp_path), strict=True)
+
+
+def test_a_healthy_file_is_read_whatever_its_column_types(spark, tmp_path):
+    shapes = [
+        [{"k": 1, "amount": None, "ids": None}],
+        [{"k": 2, "Amount": 12, "ids": []}],
+        [{"k": 3, "amount": "1.5", "ids": ["a"]}, {"k": 4, "amount": "12,50", "ids": [None]}],
+    ]
+    for number, rows in enumerate(shapes):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{number}.parquet")
+    padded = pa.schema({"k": pa.int64()}, {"note": os.urandom(9_000_000).hex()})
+    pq.write_table(padded.empty_table(), tmp_path / "large-but-rowless.parquet")
+
+    columns = schema(k=LONG, amount=DOUBLE, ids=TEXT_LIST)
+    read = read_tolerantly(spark, columns, str(tmp_path), strict=True)
+    expected = [(1, None, None), (2, 12.0, []), (3, 1.5, ["a"]), (4, None, [None])]
+    assert rows_of(read.rows.drop("_file")) == expected
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

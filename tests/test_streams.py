@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 
@@ -14,8 +14,8 @@ from alluvia.layers.silver import Silver
 from alluvia.model import ENTITIES, ORDERS
 from alluvia.plans import bronze_sql, silver_sql, streams
 from alluvia.plans.silver import all_silver_rows
-from alluvia.sources import table as table_module
-from alluvia.sources.bronze_log import ChangeLog
+from alluvia.sources.change_log import ChangeLog
+from alluvia.sources.day_log import DayLog
 from alluvia.sources.shop import Shop
 from alluvia.sources.table import Table
 from alluvia.streaming.daily_sales import DailySalesStream
@@ -56,30 +56,35 @@ class Feed:
 
 
 def crash_after_writes(count: int, run: Callable) -> None:
-    """Call ``run`` and have its stream die right after that many table writes."""
-    save, done = Table._save, []
+    """Call ``run`` and have its stream die right after that many writes."""
+    done = []
 
-    def save_then_fail(table, *args, **kwargs):
-        done.append(save(table, *args, **kwargs))
-        if len(done) == count:
-            raise ConnectionError("lost on purpose")
-        return done[-1]
+    def then_fail(write: Callable) -> Callable:
+        def counted(*args, **kwargs):
+            done.append(result := write(*args, **kwargs))
+            if len(done) == count:
+                raise ConnectionError("lost on purpose")
+            return result
+
+        return counted
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_save", save_then_fail)
+        patch.setattr(Table, "_save", then_fail(Table._save))
+        patch.setattr(DayLog, "append", then_fail(DayLog.append))
         with pytest.raises(StreamingQueryException, match="lost on purpose"):
             run()
 
 
-# Each stream, the tables it follows, the order it relies on, and the tables a batch writes.
+# Each stream, the tables it follows, the order it relies on, and after how many writes each attempt
+# must die to get one write further. A replay skips a table's write, but appends to a day log again.
 STREAMS = [
-    (streams.stream_daily_sales, (ORDER_LOG,), None, 3),
-    (streams.stream_change_dedup, (BATCHES,), None, 1),
-    (streams.stream_ingest_windows, LOGS, None, 1),
-    (streams.stream_stock_alerts, (PRODUCT_LOG,), itemgetter("landed_at", "seq"), 2),
-    (streams.stream_overdue_orders, (ORDER_LOG,), itemgetter("landed_at"), 2),
-    (streams.stream_oversold_orders, LOGS, itemgetter("landed_at"), 4),
-    (streams.stream_double_orders, (ORDER_LOG,), None, 2),
+    (streams.stream_daily_sales, (ORDER_LOG,), None, [1, 2]),
+    (streams.stream_change_dedup, (BATCHES,), None, [1]),
+    (streams.stream_ingest_windows, LOGS, None, [1]),
+    (streams.stream_stock_alerts, (PRODUCT_LOG,), itemgetter("landed_at", "seq"), [1, 1]),
+    (streams.stream_overdue_orders, (ORDER_LOG,), itemgetter("landed_at"), [1, 1]),
+    (streams.stream_oversold_orders, LOGS, itemgetter("landed_at"), [1, 2, 2, 2]),
+    (streams.stream_double_orders, (ORDER_LOG,), None, [1, 2]),
 ]
 
 
@@ -97,9 +102,8 @@ def test_result_is_right_after_every_batch_and_crash(
     for part in range(PARTS):
         feed.advance()
         if part == 1:
-            # Each attempt skips what is already written, and so gets one write further.
-            for _ in range(writes):
-                crash_after_writes(1, run)
+            for count in writes:
+                crash_after_writes(count, run)
         assert_matches_sql(run(), EXPECTED[stream], feed.folder)
     # These are the files of the state store that lives on the heap.
     assert not list(tmp_path.glob("job/checkpoint/state/**/*.delta"))
@@ -117,6 +121,48 @@ def test_oversold_orders_wait_for_the_slower_stream(spark, tmp_path, ahead, behi
 
     assert_matches_sql(job.read(), EXPECTED[streams.stream_oversold_orders], feed.folder)
     assert set() == settled[0] < settled[1] < settled[2] <= set(rows_of(job.read()))
+    assert rows_of(job.settled().union(job.provisional())) == rows_of(job.read())
+
+
+def test_a_provisional_match_is_stored_and_can_be_withdrawn(spark, tmp_path):
+    feed, job = Feed(tmp_path / "shop", LOGS), OversoldOrders(spark, str(tmp_path / "job"))
+    opening = {"event_name": "INSERT", "orderid": "O", "productids": ["P"]}
+    feed.add(ORDER_LOG, [opening | {"seq": 1, "landed_at": NOON}])
+    steps = [(9, 0, [("O", "P", NOON, 0, 0)]), (1, 5, [])]
+    for seq, (minutes, level, expected) in enumerate(steps):
+        change = {"seq": seq, "landed_at": NOON - timedelta(minutes=minutes), "stocklevel": level}
+        feed.add(PRODUCT_LOG, [change | {"productid": "P"}])
+        job.start(Shop(spark, feed.folder).logs.stream()).awaitTermination()
+        assert rows_of(job.provisional()) == expected and job.settled().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [streams.stream_daily_sales, streams.stream_double_orders, streams.stream_oversold_orders],
+)
+def test_a_batch_reads_nothing_of_the_days_that_it_does_not_touch(spark, tmp_path, stream):
+    feed, job = Feed(tmp_path / "shop", LOGS), tmp_path / "job"
+
+    def after_orders_on(day: int) -> None:
+        times = [datetime(2024, 1, day, 12, minute) for minute in range(3)]
+        stamps = [{"seq": 60 * day + at.minute, "landed_at": at} for at in times]
+        same = {"event_name": "INSERT", "customerid": "C", "productids": ["P"], "productid": "P"}
+        own = ({"orderid": str(at), "orderdate": str(at), "stocklevel": 0} for at in times)
+        rows = [same | stamp | rest for stamp, rest in zip(stamps, own)]
+        rows[-1]["event_name"] = "MODIFY"
+        feed.add(ORDER_LOG, rows)
+        feed.add(PRODUCT_LOG, rows)
+        stream(spark, feed.folder, path=str(job))
+
+    after_orders_on(1)
+    history = {path: path.read_bytes() for path in job.glob("*/day=2024-01-01/*.parquet")}
+    for path in history:
+        path.write_bytes(b"made-up junk that would fail the batch if it were opened")
+    after_orders_on(20)
+    for path, content in history.items():
+        path.write_bytes(content)
+    result = stream(spark, feed.folder, path=str(job))
+    assert history and assert_matches_sql(result, EXPECTED[stream], feed.folder) > 1
 
 
 def test_a_late_insert_makes_moves_and_clears_suspects(spark, tmp_path):
@@ -213,9 +259,7 @@ def test_silver_stream_ignores_arrival_order_and_replays(spark, tmp_path):
     assert rows_of(stamps.distinct()) == [("2024-03-31T12:00:00.000000",)]
 
 
-def test_state_survives_being_folded_and_prefiltered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 2)
-    monkeypatch.setattr(table_module, "PREFILTER_BYTES", 0)
+def test_a_bound_on_bytes_makes_a_batch_of_each_file(spark, tmp_path):
     feed, rows = Feed(tmp_path / "shop", (ORDER_LOG,)), awkward_tables()[ORDER_LOG]
     for part in range(4):
         feed.add(ORDER_LOG, rows[part::4])
