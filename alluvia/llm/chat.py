@@ -124,9 +124,9 @@ def format_chats(
 
 def _traced(parts: pa.RecordBatch, template: Template, roles: Collection[str]) -> pa.RecordBatch:
     rows, samples = [], []
-    for row, (first, said) in enumerate(zip(parts["first"].to_pylist(), parts["turns"].to_pylist())):
-        turns = [Turn(each["role"], each["text"]) for each in said]
-        traced = trace_turns(turns, template, roles, first)
+    for row, part in enumerate(parts.to_pylist()):
+        turns = [Turn(each["role"], each["text"]) for each in part["turns"]]
+        traced = trace_turns(turns, template, roles, part["first"])
         rows += [row] * len(traced)
         samples += traced
     return pa.record_batch(

@@ -9,7 +9,7 @@ Texts are never shuffled, and the benchmark may have any size: what is broadcast
 fixed size, which only spares the join the fingerprints that cannot match.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -158,7 +158,8 @@ class _Fingerprints:
 
     def take_all(self, width: int, only_whole_texts: bool = False) -> None:
         """Choose every run of ``width`` words, which is winnowing with a window of one k-gram."""
-        places = self._bounds[:-1][self.counts == width] if only_whole_texts else self._starts(width)
+        whole_texts = self._bounds[:-1][self.counts == width]
+        places = whole_texts if only_whole_texts else self._starts(width)
         self._choose(gram_hashes(self._hashes, width), places, width, 0)
 
     def _starts(self, width: int) -> np.ndarray:

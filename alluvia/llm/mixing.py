@@ -144,6 +144,7 @@ def _targets(
 def _thresholds(units: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source and budget: the draw under which documents add up to what is missing."""
     earlier = Window.partitionBy("key", "budget").orderBy("bucket")
+    draws = F.min("draw").alias("low"), F.max("draw").alias("top")
     boundary = targets.where("missing > 0").withColumn("bucket", F.lit(0).cast("long"))
     for shift in range(_DRAW_BITS, 0, -_BUCKET_BITS):
         parents = boundary.select("key", "budget", "missing", F.col("bucket").alias("parent"))
@@ -152,7 +153,7 @@ def _thresholds(units: DataFrame, targets: DataFrame) -> DataFrame:
         boundary = written(
             hot_join(inside, parents, ["key", "parent"])
             .groupBy("key", "budget", "missing", bucket)
-            .agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("top"))
+            .agg(F.sum("size").alias("size"), *draws)
             .withColumn("missing", F.col("missing") + F.col("size") - F.sum("size").over(earlier))
             .where("missing >= 0 AND missing < size")
         )

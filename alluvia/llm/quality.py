@@ -92,7 +92,10 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.aggregate(starts, F.lit([0, 0]).cast("array<int>"), cover)[0]
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
+        def placed(value: Column, at: Column) -> Column:
+            return F.struct(value.alias("hash"), at.alias("start"))
+
+        windows = F.transform(hashes, placed)
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(bind(F.sort_array(windows), in_repeats))
 

@@ -44,7 +44,8 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the boilerplate lines that each document loses, and digest what it keeps."""
-    return without_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(or_blank("text"), 256).alias("kept_sha256")
     )
 
@@ -83,8 +84,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's languages, with a quarter of the labels held out."""
     docs, held_out = table(spark, sf_dir, "documents"), _in_fold(2, 4)
+    shares = F.to_json("languages").alias("languages")
     return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("mix")
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", shares
     )
 
 

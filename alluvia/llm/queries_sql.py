@@ -16,7 +16,8 @@ WITH RECURSIVE worded AS (
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS overlap
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
@@ -91,7 +92,8 @@ WITH parts AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 8))
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1)
 )
-SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+       length(coalesce(array_to_string(words, ''), '')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        (SELECT count(*) FROM repeats WHERE repeats.doc_id = parts.doc_id) AS n_repeat_words,

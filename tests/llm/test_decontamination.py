@@ -40,7 +40,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, window, gram):
     def excerpt() -> str:
         words = (draw.choice(items)[1] or "").split()
         start = draw.choice([0, draw.randint(0, len(words))])
-        return draw.choice([" ", ", ", "-\n"]).join(words[start : start + draw.randint(5, 25)]).upper()
+        words = words[start : start + draw.randint(5, 25)]
+        return draw.choice([" ", ", ", "-\n"]).join(words).upper()
 
     texts = [f"{excerpt()} {prose(draw, draw.choice([0, 3, 400]))} {excerpt()}" for _ in range(150)]
     texts += [*ODD_TEXTS, "la " * 3000, " ".join(draw.choices("ab", k=5000))]

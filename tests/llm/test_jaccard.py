@@ -22,7 +22,8 @@ from tests.llm.corpus import (
     words_of,
 )
 
-BLOCK = st.lists(st.sets(st.sampled_from([0, 1, 2, 3, 63, 64, 65, 127, 128])), min_size=1, max_size=9)
+ITEMS = st.sampled_from([0, 1, 2, 3, 63, 64, 65, 127, 128])
+BLOCK = st.lists(st.sets(ITEMS), min_size=1, max_size=9)
 
 
 @settings(deadline=None)
@@ -79,7 +80,7 @@ def test_links_components_and_pairs_are_those_of_brute_force(spark, width, perce
     while apart := [(a, b) for a, b in links if component[a] != component[b]]:
         for a, b in apart:
             component[a] = component[b] = min(component[a], component[b])
-    first = {doc: min(d for d in sets if sets[d] == sets[doc]) if sets[doc] else doc for doc in sets}
+    first = {doc: min(d for d in sets if d == doc or sets[d] == sets[doc] != set()) for doc in sets}
 
     docs = documents(spark, *rows)
     join = JaccardJoin(docs, width=width, threshold=percent / 100, block_sets=block_sets)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from alluvia.llm.mixing import Mixture, cycled_weights
 from tests.build import final_plan, frame
-from tests.compare import rows_of
 from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
 
 SIZED = "doc_id long, source string, tokens long"

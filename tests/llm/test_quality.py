@@ -17,7 +17,7 @@ def statistics_by_hand(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(8)}
+    repeated = {at + i for at, each in enumerate(windows) if times[each] > 1 for i in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -42,7 +42,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     sound = draw.multivariate_normal([1, 2, 3], covariance, 4000)
     vectors = np.vstack([sound, draw.normal([5, -3, 3], 0.3, (1000, 3))]).tolist()
     rows = [("spoilt", vector) for vector in vectors] + [("flat", [7.0, 0.0, 0.0])] * 9
-    estimates = robust_estimates(frame(spark, "group string, vector array<double>", *rows), [0.01] * 3)
+    groups = frame(spark, "group string, vector array<double>", *rows)
+    estimates = robust_estimates(groups, floors=[0.01] * 3)
 
     flat, spoilt = sorted(estimates.collect())
     found = np.linalg.inv(np.reshape(spoilt.precision, (3, 3)))
@@ -62,7 +63,7 @@ def test_each_document_is_judged_by_its_own_group(spark):
         "short": lambda words: " ".join(words[:19]),
         "looping": lambda words: " ".join(words * 2),
     }
-    # Each case: how many, their style, language and source, whether a fixed rule fails, and if kept.
+    # How many, their style, language and source, whether a fixed rule fails, and whether kept.
     cases = [
         (150, "plain", "aa", "web", False, True),
         (8, "table", "aa", "web", False, False),

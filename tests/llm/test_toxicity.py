@@ -67,7 +67,8 @@ def test_disguised_words_are_restored_in_their_place(model):
 
 def test_plain_and_odd_texts_are_left_as_they_read(model):
     plain = text(random.Random(2), is_toxic=True)
-    assert restored(model, plain, None, "", " \n", "...", "f", "o", "o") == [plain, *[""] * 4, *"foo"]
+    assert restored(model, plain, None, "", " \n", "...") == [plain, "", "", "", ""]
+    assert restored(model, "f", "o", "o") == ["f", "o", "o"]
     assert restored(model) == [] and len(restored(model, *ODD_TEXTS)) == len(ODD_TEXTS)
 
 
@@ -90,7 +91,8 @@ def test_held_out_texts_are_told_apart_under_disguises_never_seen(spark, model):
     rows = [(doc, text(draw, doc % 2 == 1, draw.choice(DISGUISES))) for doc in range(200)]
     docs = with_clashing_columns(documents(spark, *rows, *((0, odd) for odd in ODD_TEXTS)))
     scored = score_toxicity(docs, model)
-    assert all(row.score > 0.7 if row.doc_id % 2 else 0 <= row.score < 0.3 for row in scored.collect())
+    for row in scored.collect():
+        assert row.score > 0.7 if row.doc_id % 2 else 0 <= row.score < 0.3
     assert_clashing_columns_kept(scored)
 
 
