@@ -22,7 +22,7 @@ from alluvia.sources.scratch import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null ones too, and those in no language that the corpus labels."""
+    """Drop null texts, those without letters, and those in no language that the corpus labels."""
     return in_known_language(docs, learn_languages(docs))
 
 
