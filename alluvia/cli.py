@@ -30,6 +30,7 @@ from alluvia.sources.change_log import ChangeLog, MixedNumbering, open_bronze
 from alluvia.sources.cursor import DamagedCursor, Lookbacks
 from alluvia.sources.envelopes import follow_batches, read_batches
 from alluvia.sources.files import read_parquet, read_text
+from alluvia.sources.tolerant import UnreadableFiles
 from alluvia.streaming.layers import start_bronze, start_silver
 from alluvia.streaming.runner import start_timer
 
@@ -45,6 +46,7 @@ _REFUSALS = (
     StatementFailed,
     UnknownLayout,
     UnreadableDates,
+    UnreadableFiles,
 )
 
 

@@ -27,12 +27,11 @@ from alluvia.model import ENTITIES, LONG, ORDERS, Entity
 from alluvia.operators.versions import stack
 from alluvia.session import side_by_side
 from alluvia.sources import files
-from alluvia.sources.bronze_files import read_with_names
 from alluvia.sources.bronze_log import BronzeSource, Due, UnknownLayout, entity_label
 from alluvia.sources.change_log import open_bronze
 from alluvia.sources.cursor import Cursor, Lookbacks, Progress
 from alluvia.sources.scratch import cached
-from alluvia.sources.tolerant import TolerantRead, read_tolerantly
+from alluvia.sources.tolerant import TolerantRead, read_strictly, read_tolerantly
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +83,7 @@ def _read_due(
     def read(paths: Sequence[str]) -> TolerantRead:
         if skip_damaged:
             return read_tolerantly(spark, due.columns, *paths)
-        return TolerantRead(read_with_names(spark, due.columns, *paths), [])
+        return TolerantRead(read_strictly(spark, due.columns, *paths), [])
 
     new = read(due.paths)
     rows, skipped = new.rows.where(due.wanted), new.skipped

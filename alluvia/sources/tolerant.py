@@ -50,10 +50,7 @@ def read_tolerantly(
     decoded = written(named.mapInArrow(_decoder(outcome), outcome))
 
     # An empty file, or one that fails its checksum, never arrives.
-    # Listings write "scheme:///" where scans write "scheme:/".
-    listed = listed_files(contents).select(F.regexp_replace("file", "^([^:/]+):///", "$1:/"))
-    sound = decoded.where("_health = 'sound'").select("_file")
-    skipped = sorted(name for (name,) in listed.subtract(sound).collect())
+    skipped = _others(contents, decoded.where("_health = 'sound'").select("_file"))
     if skipped and strict:
         raise UnreadableFiles(f"unreadable files: {', '.join(skipped)}")
     for name in skipped:
@@ -66,6 +63,21 @@ def read_tolerantly(
     return TolerantRead(rows.select(*columns.names, "_file"), skipped)
 
 
+def read_strictly(spark: SparkSession, columns: StructType, *paths: str) -> DataFrame:
+    """An ordinary read, in which damage fails the job; even an empty file, which Spark ignores."""
+    if paths:
+        contents = parquet_files(spark).load(list(paths), format="binaryFile")
+        if empty := _others(contents, contents.select("_metadata.file_path")):
+            raise UnreadableFiles(f"empty files: {', '.join(empty)}")
+    return read_with_names(spark, columns, *paths)
+
+
+def _others(scan: DataFrame, names: DataFrame) -> list[str]:
+    """The files of a scan but those named. Listings write ``scheme:///`` for ``scheme:/``."""
+    listed = listed_files(scan).select(F.regexp_replace("file", "^([^:/]+):///", "$1:/"))
+    return sorted(name for (name,) in listed.exceptAll(names).collect())
+
+
 def _decoder(outcome: StructType):
     """A task's work: the rows of each file, then a row that calls it sound or partly read.
 

@@ -242,6 +242,9 @@ class _Maker:
                 image[name] = {tag: str(value) if tag == "N" else value}
         if self.chance(0.2):
             image[self.pick(["Extra", "status", "naïve.name"])] = self.pick(ODD_VALUES)
+            image["Untagged"] = "plain"
+        if "CustomerID" in image:
+            image["ReturnID"] = image["CustomerID"]
         return image
 
     def records(self, size: int) -> Rows:

@@ -210,10 +210,11 @@ class TestSilver:
         [victim] = data_files(log.path)
         bronze.ingest(batches(spark, record(3, "MODIFY", PRODUCTS, "P1", Name="new")), log)
         content = victim.read_bytes()
-        victim.write_bytes(content[: len(content) // 2])  # The damage is made up for the test.
-
-        with pytest.raises(Exception, match=victim.name):
-            refresh_silver(layer, log, NOON)
+        # The damage is made up for the test.
+        for length in (0, len(content) // 2):
+            victim.write_bytes(content[:length])
+            with pytest.raises(Exception, match=victim.name):
+                refresh_silver(layer, log, NOON)
         assert layer.cursor.load() is None
         for files_read in (1, 0):
             report = refresh_silver(layer, log, NOON, skip_damaged=True)["products"]
