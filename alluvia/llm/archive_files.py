@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from alluvia.sources.files import list_names, locate
+
 _BATCH_BYTES = 1 << 22
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -27,11 +29,15 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def for_each_file(
-    files: DataFrame, work: Callable[..., Iterable[tuple]], schema: pa.Schema
+    files: DataFrame,
+    work: Callable[..., Iterable[tuple]],
+    schema: pa.Schema,
+    on_damage: Callable[[str, str], Iterable[tuple]] | None = None,
 ) -> DataFrame:
     """The rows that ``work(stream, path, *further columns)`` yields for each file.
 
     The stream unpacks a gzipped file as it is read, and rows leave in batches of a few megabytes.
+    Damage fails the job, or ends its file with the rows of ``on_damage(path, problem)``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -41,7 +47,9 @@ def for_each_file(
                 try:
                     yield from work(_opened(content.as_buffer()), *detail.values())
                 except (ArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                    raise ArchiveError(f"{detail['path']}: {error}") from error
+                    if on_damage is None:
+                        raise ArchiveError(f"{detail['path']}: {error}") from error
+                    yield from on_damage(detail["path"], str(error))
 
     return files.mapInArrow(
         lambda batches: in_batches(rows(batches), schema), from_arrow_schema(schema)
@@ -83,11 +91,16 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return member if member[-1] == 0 else member + zlib.compress(b"", level, _GZIP)
 
 
-def write_members(members: DataFrame, folder: str) -> None:
+def write_members(members: DataFrame, folder: str, extension: str = ".gz") -> None:
     """Write each task's gzip members back to back, as one file of a new folder.
 
     Spark has no writer of raw bytes, but its text writer passes them on and only adds a separator.
-    The zero byte that ends each member serves as that. Spark names the files ``part-*.txt``.
+    The zero byte that ends each member serves as that.
     """
     body = F.expr("string(substring(member, 1, length(member) - 1))")
     members.select(body).write.option("lineSep", "\0").text(folder, compression="none")
+    spark = members.sparkSession
+    for name in list_names(spark, folder):
+        if name.endswith(".txt"):
+            system, text = locate(spark, f"{folder}/{name}")
+            system.rename(text, locate(spark, f"{folder}/{name[:-4]}{extension}")[1])

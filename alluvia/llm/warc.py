@@ -9,7 +9,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -33,6 +33,7 @@ from alluvia.sources.scratch import written
 # The name that the WARC standard gives to a revisit of an equal payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http;msgtype=response"
+_FIELDS = "application/warc-fields"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
@@ -71,6 +72,7 @@ def convert_arc(
     revisit_from_bytes: int | None = 0,
     precedence: Column | str = "date",
     gzip_level: int = 1,
+    tolerate_damage: bool = False,
 ) -> None:
     """Convert the ARC files at ``source``, plain or gzipped, into the new folder ``target``.
 
@@ -80,22 +82,29 @@ def convert_arc(
     all are stored. The stored one has the least ``precedence``, an expression over the columns of
     :func:`arc_captures`, and then the least record id. Only digests are shuffled to find it.
 
-    A damaged file fails the job with its name and the place of the damage.
+    A damaged file fails the job with its name and the place of the damage. With ``tolerate_damage``
+    it is converted up to there, and a ``metadata`` record says what was wrong. An empty file, like
+    an empty folder, gives no records.
     """
     files = archive_files(spark, source)
     if revisit_from_bytes is not None:
-        captures = arc_captures(spark, source).where(F.col("payload_bytes") >= revisit_from_bytes)
-        files = files.join(written(_revisits(written(captures), precedence)), "path", "left")
+        captures = arc_captures(spark, source, tolerate_damage)
+        captures = written(captures.where(F.col("payload_bytes") >= revisit_from_bytes))
+        files = files.join(written(_revisits(captures, precedence)), "path", "left")
 
     def convert(stream: BinaryIO, path: str, revisits: list[dict] | None = None) -> Iterator[tuple]:
         originals = {revisit["offset"]: revisit["original"] for revisit in revisits or []}
         for record in arc_records(stream):
             yield (gzip_member(_as_warc(record, path, originals.get(record.offset)), gzip_level),)
 
-    write_members(for_each_file(files, convert, MEMBERS), target)
+    def report(path: str, problem: str) -> Iterator[tuple]:
+        yield (gzip_member(_damage_record(path, problem), gzip_level),)
 
+    members = for_each_file(files, convert, MEMBERS, report if tolerate_damage else None)
+    write_members(members, target, ".warc.gz")
 
-def arc_captures(spark: SparkSession, source: str) -> DataFrame:
+
+def arc_captures(spark: SparkSession, source: str, tolerate_damage: bool = False) -> DataFrame:
     """An index of the HTTP responses in ARC files, with the ids and digests that WARC gives them.
 
     Its columns are ``path``, ``offset``, ``record_id``, ``url``, ``date``, ``http_headers``,
@@ -110,7 +119,8 @@ def arc_captures(spark: SparkSession, source: str) -> DataFrame:
                 named = _record_id(record, path, digest), _uri(record.url), _date(record.date)
                 yield path, record.offset, *named, headers.decode("latin-1"), digest, len(payload)
 
-    return for_each_file(archive_files(spark, source), index, _CAPTURE)
+    on_damage = (lambda path, problem: []) if tolerate_damage else None
+    return for_each_file(archive_files(spark, source), index, _CAPTURE, on_damage)
 
 
 def read_warc(spark: SparkSession, source: str) -> DataFrame:
@@ -180,7 +190,7 @@ def _as_warc(record: ArcRecord, path: str, original: Mapping[str, str] | None) -
         "Content-Type": _HTTP_RESPONSE if headers else record.content_type,
     }
     if record.describes_file:
-        fields |= {"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}
+        fields |= {"WARC-Type": "warcinfo", "Content-Type": _FIELDS}
         told = f"converted from {_uri(record.url)}, ARC version {record.version}"
         described = " ".join(record.block.decode(errors="replace").split())
         block = _lines({"format": "WARC File Format 1.1", "description": told, "arc": described})
@@ -199,7 +209,22 @@ def _as_warc(record: ArcRecord, path: str, original: Mapping[str, str] | None) -
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": original["date"],
         }
-    fields |= {"WARC-Block-Digest": _digest(block), "Content-Length": str(len(block))}
+    return _framed(fields, block)
+
+
+def _damage_record(path: str, problem: str) -> bytes:
+    fields = {
+        "WARC-Type": "metadata",
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, path).urn}>",
+        "WARC-Date": _date(datetime.now(UTC).replace(microsecond=0, tzinfo=None)),
+        "WARC-Target-URI": _uri(path),
+        "Content-Type": _FIELDS,
+    }
+    return _framed(fields, _lines({"conversion-stopped": problem}))
+
+
+def _framed(fields: dict[str, str | None], block: bytes) -> bytes:
+    fields = fields | {"WARC-Block-Digest": _digest(block), "Content-Length": str(len(block))}
     return b"".join([b"WARC/1.1\r\n", _lines(fields), b"\r\n", block, b"\r\n\r\n"])
 
 

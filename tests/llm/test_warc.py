@@ -101,7 +101,7 @@ def test_converted_records_have_types_digests_and_one_copy_of_a_payload(spark, t
     assert (revisit.refers_to, revisit.http_headers) == (original.record_id, HTTP.decode())
 
     # Any other tool finds one gzip member per record, framed as the standard says.
-    content, ids = b"".join(path.read_bytes() for path in tmp_path.glob("warc/part-*")), set()
+    content, ids = b"".join(path.read_bytes() for path in tmp_path.glob("warc/*.warc.gz")), set()
     while content:
         member = zlib.decompressobj(31)
         head, _, rest = member.decompress(content).partition(b"\r\n\r\n")
@@ -116,6 +116,14 @@ def test_converted_records_have_types_digests_and_one_copy_of_a_payload(spark, t
     assert sum(row.payload == TRICKY for row in again) == 2
 
 
+def test_a_damaged_file_can_be_converted_up_to_the_damage(spark, tmp_path, source):
+    (source / "one.arc").write_bytes(VERSION_1[:-9])  # Cut off for the test.
+    convert_arc(spark, str(source), str(tmp_path / "warc"), tolerate_damage=True)
+    records = read_warc(spark, str(tmp_path / "warc")).collect()
+    [note] = (row for row in records if row.record_type == "metadata")
+    assert len(records) == 7 and note.url.endswith("one.arc") and b"19 bytes" in note.payload
+
+
 def test_a_block_that_does_not_match_its_digest_names_its_file(spark, tmp_path):
     head = f"WARC/1.0\r\nWARC-Block-Digest:\r\n sha1:{'A' * 32}\r\nContent-Length: 2\r\n\r\n"
     (tmp_path / "forged.warc").write_bytes(f"{head}ab\r\n\r\n".encode())
