@@ -1,5 +1,9 @@
 """Preparing text corpora for the training of language models.
 
+Every operator reads whole texts, however long, and gives no rows for no rows. Its input may have
+further columns of any name. Where it returns the input's columns those pass through, and one that
+has the name of a result is replaced by it. Nulls, ties and repeats are described with each.
+
 Nothing else in the library depends on this package.
 """
 

@@ -93,7 +93,8 @@ def format_chats(
 
     Every row is a turn, repeats too. They go by ``turn``, null last, then by role and text. A null
     role or text is empty, and rows without ``conv_id`` are one conversation. A template whose marks
-    depend on a turn's own text cannot be traced, which is an error.
+    depend on a turn's own text cannot be traced, which is an error. Other columns are ignored, and
+    no rows give no samples.
     """
     rows = turns.select(
         "conv_id",

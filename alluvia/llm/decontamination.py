@@ -58,7 +58,9 @@ def benchmark_overlap(
     Returns per row the id, ``n_words``, ``n_hit``, the ``spans`` of hit words (``start`` from 0,
     ``stop`` excluded), the sorted distinct ``item_ids``, and ``contaminated``: whether some word
     and at least ``min_percent`` of all are hit. A null text has no words, on either side. An item
-    without an id hits words but is not listed. Rows are judged by their text alone.
+    without an id hits words but is not listed. Rows are judged by their text alone, so repeated
+    rows and those without an id each get their result. Other columns are ignored. No documents give
+    no rows, and an empty benchmark hits nothing.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     found = _overlap(texts, benchmark, window, gram, min_percent)

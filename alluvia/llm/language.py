@@ -59,7 +59,7 @@ def learn_languages(
     The model takes ``4 * 2 ** table_bits`` bytes per language and is broadcast, so more than
     ``max_languages`` labels are an error.
     """
-    rows = docs.select(F.col(label_column).alias("label"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(label_column).cast("string"), text_column).toDF("label", "text")
     rows = rows.where(F.col("label").isNotNull())
     languages = sorted(row[0] for row in rows.select("label").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
@@ -80,7 +80,8 @@ def identify_languages(
     one of those chosen. A further language must add ``penalty`` to the log-likelihood, beyond the
     Bayesian information criterion. A text that is null or has no letter is ``und`` with score 0,
     as is every text if no language was learned. A text in an unknown script gets the nearest
-    learned language and score 0. Only the text is looked at.
+    learned language and score 0; of tied languages, the first by name. Only the text is looked at,
+    so repeated rows get equal results. Other columns pass through, and no rows give no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
     chunk_bytes = CHUNK_BYTES * 8 // max(len(model.languages), 8)

@@ -102,7 +102,8 @@ class LineIndex:
         """``docs`` without the lines that the batches so far repeat.
 
         Each row gains ``n_lines``, counted before, and ``n_dropped``. A null or empty text is one
-        empty line, and stays as it is.
+        empty line, and stays as it is. Repeated rows stay repeated, other columns pass through, and
+        no rows give no rows.
         """
         return self._strip(docs, _keyed_lines(docs, self._rule))
 

@@ -86,6 +86,7 @@ class Mixture:
         """``docs`` with their source's ``source_size`` and ``target``, and their ``copies``.
 
         The budget is the greatest by default. A source that was not planned for gets no copies.
+        Other columns pass through, and no rows give no rows.
         """
         rows = self._with_copies(docs, budget)
         return unboxed(rows, source_size="source_size", target="target", copies="copies")
