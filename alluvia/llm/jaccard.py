@@ -6,6 +6,9 @@
    within the first few of both, so a set is sent only to the groups of those.
 4. A large group is cut into blocks, and each task joins two blocks through a trie.
 
+Links are as many as the square of a cluster of near copies, and counting them costs as much. For
+components alone, a group first meets a few of its members; those whom that connects need not meet.
+
 Shingles are compared by 57-bit hashes. Nothing else is approximate.
 """
 
@@ -17,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from alluvia.llm.frames import boxed, unboxed
@@ -58,20 +61,20 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._id_column = id_column
+        self._id_column, self._block_sets = id_column, block_sets
         self._rows = boxed(docs, doc=id_column, text=text_column)
         texts = self._rows.select("doc", "text").where(F.col("doc").isNotNull())
 
         self._screened = written(_screen(texts, width, self._threshold))
         sets = written(_whole_sets(texts, self._screened.where("NOT alone").select("doc"), width))
         self._members = sets.drop("shingles")
-        ordered = written(_in_global_order(sets, self._threshold))
-        self._tiles = _tiles(ordered, written(_routes(ordered)), block_sets)
+        self._ordered = written(_in_global_order(sets, self._threshold))
+        self._routes = written(_routes(self._ordered)).withColumn("open", F.lit(True))
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``one`` < ``other``, and their ``similarity``."""
         threshold = self._threshold
-        return self._tiles.applyInArrow(
+        return _tiles(self._ordered, self._routes, self._block_sets).applyInArrow(
             lambda tile: _tile_pairs(tile, threshold),
             f"one {self._id_type}, other {self._id_type}, similarity double",
         )
@@ -88,13 +91,21 @@ class JaccardJoin:
         The component is named by the least id that links lead to. Tasks count the links and keep
         only a spanning forest of them, so the pairs of a large group are never written out.
         """
-        alone = self._screened.where("alone").select("doc", "size", "doc", F.lit(0).cast("long"))
-        names = self._id_column, "n_shingles", "component_id", "n_links"
-        return self._linked().union(alone).toDF(*names)
+        forest = self._forest(self._routes)
+        found = (
+            forest.groupBy("node")
+            .agg(F.sum("links").alias("links"))
+            .join(connected_components(forest, "node", "root"), "node", "left")
+        )
+        links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+        linked = self._with_components(found).select("doc", "size", "component", links)
+        alone = self._screened.where("alone").select("doc", "size", "doc", F.lit(0))
+        return linked.union(alone).toDF(self._id_column, "n_shingles", "component_id", "n_links")
 
     def deduplicated(self) -> DataFrame:
         """One input row of each component, that of its least id, and all rows without an id."""
-        followers = self._linked().where("component != doc").select("doc", F.lit(True))
+        members = self._with_components(self._components())
+        followers = members.where("component != doc").select("doc", F.lit(True))
         repeated = self._screened.where("repeated").select("doc", F.lit(False))
         touched = followers.union(repeated).toDF("doc", "goes")
         touched = written(touched.groupBy("doc").agg(F.max("goes").alias("goes")))
@@ -121,23 +132,41 @@ class JaccardJoin:
             "doc", "size", "copies", F.coalesce("least", "doc").alias("representative")
         )
 
-    def _linked(self) -> DataFrame:
+    def _with_components(self, found: DataFrame) -> DataFrame:
+        found = found.withColumnRenamed("node", "representative")
+        members = hot_join(self._with_representatives(), found, "representative", "left")
+        return members.withColumn("component", F.coalesce("component", "representative"))
+
+    def _forest(self, routes: DataFrame) -> DataFrame:
         threshold = self._threshold
-        forest = self._tiles.applyInArrow(
+        forest = _tiles(self._ordered, routes, self._block_sets).applyInArrow(
             lambda tile: _tile_forest(tile, threshold),
             f"node {self._id_type}, root {self._id_type}, links long",
         )
-        forest = written(forest)
-        found = (
-            forest.groupBy("node")
-            .agg(F.sum("links").alias("links"))
-            .join(connected_components(forest, "node", "root"), "node", "left")
-            .withColumnRenamed("node", "representative")
-        )
-        links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        return hot_join(self._with_representatives(), found, "representative", "left").select(
-            "doc", "size", F.coalesce("component", "representative").alias("component"), links
-        )
+        return written(forest)
+
+    def _components(self) -> DataFrame:
+        """The exact components, without comparing the sets of a cluster with each other.
+
+        In a crowded group only about a block of hubs is open at first. Afterwards those outside the
+        group's largest component are, which leaves out only pairs that are connected already.
+        """
+        sizes = self._routes.groupBy("group").count()
+        crowds = written(sizes.where(F.col("count") > self._block_sets))
+        routes = hot_join(self._routes, crowds, "group", "left")
+        is_hub = F.pmod(F.xxhash64("doc", "group"), "count") < self._block_sets
+        forest = self._forest(routes.withColumn("open", F.coalesce(is_hub, F.lit(True))))
+        known = connected_components(forest, "node", "root")
+        if crowds.isEmpty():
+            return known
+
+        crowded = routes.dropna(subset="count").join(known.toDF("doc", "component"), "doc", "left")
+        crowded = written(crowded.withColumn("component", F.coalesce("component", "doc")))
+        parts = crowded.groupBy("group", "component").count()
+        largest = parts.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
+        is_outside = F.col("component") != F.col("largest.component")
+        rest = self._forest(hot_join(crowded, largest, "group").withColumn("open", is_outside))
+        return connected_components(known.union(rest.drop("links")), "node", "component")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,19 +286,31 @@ def _routes(ordered: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(ordered: DataFrame, routes: DataFrame, block_sets: int):
-    """The sets of each group by pair of blocks: enough blocks to fit a task and to occupy all."""
-    sets = F.count("*")
-    to_fit = F.greatest(sets / block_sets, F.least(F.sum("size") / _BLOCK_SHINGLES, sets))
+def _tiles(ordered: DataFrame, routes: DataFrame, block_sets: int) -> GroupedData:
+    """The sets of each group by pair of blocks: enough blocks to fit a task and to occupy all.
+
+    The ``open`` sets fill the first blocks and meet every other. The rest meet only those.
+    """
     to_occupy = math.isqrt(4 * shuffle_partitions(ordered.sparkSession))
-    blocks = F.ceil(F.greatest(to_fit, F.least(sets / _LEAST_BLOCK_SETS, F.lit(to_occupy))))
+
+    def blocks_for(side: Column) -> Column:
+        sets, shingles = F.count_if(side), F.sum(F.when(side, F.col("size")))
+        to_fit = F.greatest(sets / block_sets, F.least(shingles / _BLOCK_SHINGLES, sets))
+        return F.ceil(F.greatest(to_fit, F.least(sets / _LEAST_BLOCK_SETS, F.lit(to_occupy))))
+
+    is_open, draw = F.col("open"), F.xxhash64("doc")
+    first, rest = F.col("first_blocks"), F.col("other_blocks")
+    counts = routes.groupBy("group").agg(
+        blocks_for(is_open).alias("first_blocks"), blocks_for(~is_open).alias("other_blocks")
+    )
+    block = F.when(is_open, F.pmod(draw, first)).otherwise(first + F.pmod(draw, rest))
+    partners = F.sequence(F.lit(0), F.when(is_open, first + rest).otherwise(first) - 1)
     return (
-        hot_join(routes, routes.groupBy("group").agg(blocks.alias("blocks")), "group")
+        hot_join(routes, counts.where(first > 0), "group")
         .join(ordered.drop("size", "prefix"), "doc")
-        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .select("group", "low", "high", "block", "doc", "size", "copies", "items", "owns")
         .groupBy("group", "low", "high")
     )
 

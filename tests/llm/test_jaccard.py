@@ -91,6 +91,8 @@ def test_links_components_and_pairs_are_those_of_brute_force(spark, width, perce
     assert rows_of(join.members()) == [(doc, len(sets[doc]), first[doc]) for doc in sorted(sets)]
     expected = [(a, b, share) for (a, b), share in links.items() if (first[a], first[b]) == (a, b)]
     assert rows_of(join.pairs()) == expected and len(expected) > 100
+    kept = join.deduplicated().select("doc_id")
+    assert rows_of(kept) == [(doc,) for doc in sorted(set(component.values()))]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
