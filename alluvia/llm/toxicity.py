@@ -19,7 +19,6 @@ from alluvia.llm.characters import CharacterModel
 from alluvia.llm.deobfuscation import deobfuscated, learn_spelling, restore
 from alluvia.llm.frames import broadcast_model, digest
 from alluvia.llm.words import Words, by_chunks, chunks, owners, split_words
-from alluvia.operators.joins import hot_join, may_match
 from alluvia.sources.scratch import written
 
 _STEM_BYTES = (5, 7)
@@ -29,6 +28,7 @@ _MARKER_PURITY = 0.97
 _LEAST_LOG_ODDS = -3.0
 _BINS_PER_UNIT = 32
 _RIDGE = 0.05
+_TALLY_BYTES = 1 << 22
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -78,16 +78,18 @@ def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    max_examples: int = 500_000,
     lexicon_size: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn spelling from all of ``docs``, and toxicity from all that ``labels`` marks 0 or 1.
+    """Learn spelling from all of ``docs``, and toxicity from those that ``labels`` marks 0 or 1.
 
-    Other labels and null ids are ignored. Texts that restore alike are one example, toxic if any
-    of them is. The model keeps the ``lexicon_size`` likeliest markers. Without examples of both
-    kinds it gives every text the same score.
+    Of more than ``max_examples`` labels, a fixed sample of that many is used; they are broadcast,
+    so that no text is shuffled. Other labels and null ids are ignored. Documents with equal texts
+    are one example, toxic if any of them is. The model keeps the ``lexicon_size`` likeliest
+    markers. Without examples of both kinds it gives every text the same score.
     """
     spelling = learn_spelling(docs, text_column=text_column)
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
@@ -95,13 +97,17 @@ def learn_toxicity(
         labels.where(F.col(label_column).cast("int").isin(0, 1))
         .groupBy(F.col(id_column).cast(texts.schema["doc"].dataType).alias("doc"))
         .agg(F.max(label_column).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc"), "doc")
+        .limit(max_examples)
     )
-    examples = written(
-        deobfuscated(hot_join(may_match(texts, marks, "doc"), marks, "doc"), spelling)
-        .groupBy(digest("restored").alias("key"))
-        .agg(F.first("restored").alias("restored"), F.max("label").alias("label"))
+    chosen = (
+        texts.join(F.broadcast(marks), "doc")
+        .groupBy(digest("text").alias("key"))
+        .agg(F.min("doc").alias("doc"), F.max("label").alias("label"))
         .drop("key")
     )
+    examples = deobfuscated(texts.join(F.broadcast(written(chosen)), "doc"), spelling)
+    examples = written(examples.select("restored", "label"))
     lexicon = _learn_lexicon(examples, lexicon_size)
     return ToxicityModel(spelling, lexicon, _calibrate(examples, lexicon))
 
@@ -140,8 +146,9 @@ class _Uses:
 
 def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [_count_uses(batch[part]) for part in chunks(batch["restored"])]
+        pieces = (each[part] for each in batches for part in chunks(each["restored"], _TALLY_BYTES))
+        for piece in pieces:
+            counts = [_count_uses(piece[part]) for part in chunks(piece["restored"])]
             sums = pa.concat_tables(counts).group_by("feature", use_threads=False)
             sums = sums.aggregate([("clean", "sum"), ("toxic", "sum")])
             yield from sums.select(["feature", "clean_sum", "toxic_sum"]).to_batches()
