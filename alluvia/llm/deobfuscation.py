@@ -56,10 +56,12 @@ _CLOSING = "\"')]}>*#%&-_.,;:?! "
 _SWAP, _SEPARATOR, _DOUBLING, _STRETCHING = 2.0, 2.5, 5.0, 1.0
 _STRAY_SIGN, _STRAY_DIGIT = 2.0, 4.0
 
-_BEAM = 14.0
+# A path is given up if it costs this much more than the best, or if so many others cost less.
+_BEAM, _MAX_PATHS = 14.0, 16
 _MIN_SPACED_LETTERS = 3
 # Longer runs of characters are decoded in pieces, since every step has a fixed cost.
 _PIECE = 64
+_CHARACTERS_AT_ONCE = 1 << 17
 _SPACE = ord(" ")
 
 
@@ -185,6 +187,16 @@ def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return first
 
 
+def _leading(piece: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The ascending places of the cheapest few paths of each piece."""
+    counts = np.bincount(piece)
+    crowded = np.flatnonzero(counts[piece] > _MAX_PATHS)
+    crowded = crowded[np.lexsort((costs[crowded], piece[crowded]))]
+    counts = counts[counts > _MAX_PATHS]
+    behind = crowded[ranges(offsets(counts)[:-1] + _MAX_PATHS, counts - _MAX_PATHS)]
+    return np.delete(np.arange(len(piece)), behind)
+
+
 def _viterbi(
     lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, model: CharacterModel
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -207,11 +219,13 @@ def _viterbi(
         near = np.flatnonzero(cost <= least[piece] + _BEAM)
         ended = final[path]
         states = (history * ~ended)[near] + piece[near].astype(np.uint64) * GOLDEN
-        kept = near[_cheapest(states, cost[near])]
+        kept = np.sort(near[_cheapest(states, cost[near])])
+        kept = kept[_leading(piece[kept], cost[kept])]
 
-        steps.append((origin[path], starts[piece] + step, written, kept[ended[kept]]))
-        origin = np.sort(kept[~ended[kept]])
-        piece, history, cost = piece[origin], history[origin], cost[origin]
+        ending = np.flatnonzero(ended[kept])
+        steps.append((origin[path[kept]], starts[piece[kept]] + step, written[kept], ending))
+        origin = np.flatnonzero(~ended[kept])
+        piece, history, cost = (values[kept[origin]] for values in (piece, history, cost))
 
     on_best, places, output = np.empty(0, int), [], []
     for before, at, written, ending in reversed(steps):
@@ -231,11 +245,12 @@ def _read(spans: pa.Array, model: CharacterModel) -> pa.Array:
     doubtful = np.flatnonzero((letters > 0) & (doubled | (letters < lengths - 1)))
 
     output = np.where(lattice.letter, codes, _SPACE)
-    if len(doubtful):
-        pieces = -(-lengths[doubtful] // _PIECE)
-        span, skipped = np.repeat(doubtful, pieces), _PIECE * ranges(0 * pieces, pieces)
-        sizes = np.minimum(lengths[span] - skipped, _PIECE)
-        places, written = _viterbi(lattice, firsts[span] + skipped, sizes, model)
+    pieces = -(-lengths[doubtful] // _PIECE)
+    span, skipped = np.repeat(doubtful, pieces), _PIECE * ranges(0 * pieces, pieces)
+    starts, sizes = firsts[span] + skipped, np.minimum(lengths[span] - skipped, _PIECE)
+    turns = np.cumsum(sizes) // _CHARACTERS_AT_ONCE
+    for turn in np.unique(turns):
+        places, written = _viterbi(lattice, starts[turns == turn], sizes[turns == turn], model)
         output[places] = written
 
     output[firsts + lengths - 1] = ord("\n")
