@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alluvia.session import default_setting
+
 # For writes whose readers go by the ``_SUCCESS`` marker, which a cluster may have turned off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -100,7 +103,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Parquet under a declared schema: a column that a file lacks is null."""
-    return spark.read.schema(schema).parquet(*paths)
+    if len(paths) == 1:
+        return spark.read.schema(schema).parquet(*paths)
+    # Spark lists many folders by a job, by default with a task for each of them.
+    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def stream_parquet(
