@@ -43,9 +43,10 @@ class JaccardJoin:
     Words are split at ASCII white space, with A-Z lower-cased, and a shingle is ``width`` of them.
     A shorter text is one shingle. A null or wordless text has none, and links with nothing. Rows
     that share an id are one document, with the greatest of their texts. Rows without an id take
-    no part. A task holds two blocks of about ``block_sets`` sets at most.
+    no part. Other columns are ignored or passed through, and no rows give no rows.
 
-    Building the join does steps 1 to 3, into the shared folder.
+    A task holds two blocks of about ``block_sets`` sets at most. Building the join does steps 1 to
+    3, into the shared folder.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class JaccardJoin:
         sets = written(_whole_sets(texts, self._screened.where("NOT alone").select("doc"), width))
         self._members = sets.drop("shingles")
         self._ordered = written(_in_global_order(sets, self._threshold))
-        self._routes = written(_routes(self._ordered)).withColumn("open", F.lit(True))
+        self._routes = written(_routes(self._ordered, self._threshold))
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``one`` < ``other``, and their ``similarity``."""
@@ -148,14 +149,15 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """The exact components, without comparing the sets of a cluster with each other.
 
-        In a crowded group only about a block of hubs is open at first. Afterwards those outside the
-        group's largest component are, which leaves out only pairs that are connected already.
+        Where many sets are open, only about a block of hubs is at first. Afterwards those outside
+        the group's largest component are, which leaves out only pairs that are connected already.
         """
-        sizes = self._routes.groupBy("group").count()
+        sizes = self._routes.where("open").groupBy("group").count()
         crowds = written(sizes.where(F.col("count") > self._block_sets))
         routes = hot_join(self._routes, crowds, "group", "left")
-        is_hub = F.pmod(F.xxhash64("doc", "group"), "count") < self._block_sets
-        forest = self._forest(routes.withColumn("open", F.coalesce(is_hub, F.lit(True))))
+        draw = F.pmod(F.xxhash64("doc", "group"), "count")
+        is_hub = draw.isNull() | (draw < self._block_sets)
+        forest = self._forest(routes.withColumn("open", F.col("open") & is_hub))
         known = connected_components(forest, "node", "root")
         if crowds.isEmpty():
             return known
@@ -265,24 +267,33 @@ def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _routes(ordered: DataFrame) -> DataFrame:
+def _routes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """The groups that each set goes to, with the items of its prefix that each one ``owns``.
 
     A group per item would send a set to hundreds of groups. An item therefore belongs to the group
     of the longest prefix that holds it, which is the same for most items of a cluster of copies.
+
+    The smaller of two similar sets shares a larger part of itself, and so has their first common
+    item earlier still. A set is ``open`` in a group if it could be that smaller one.
     """
     name = F.shiftleft("prefix", 36) + F.shiftrightunsigned(F.xxhash64("doc"), 28)
-    first = F.explode(F.slice("items", 1, F.col("prefix").cast("int"))).alias("item")
-    prefixes = ordered.select("doc", "size", name.alias("name"), first)
+    first = F.posexplode(F.slice("items", 1, F.col("prefix").cast("int"))).alias("place", "item")
+    latest = F.size("items") - _least_overlap(2 * threshold / (1 + threshold))
+    prefixes = (
+        ordered.select("doc", "size", "items", "prefix", name.alias("name"), latest.alias("latest"))
+        .select("doc", "size", "name", "latest", first)
+        .withColumn("open", F.col("place") <= F.col("latest"))
+    )
+    any_open = F.max("open").alias("open")
     groups = (
         prefixes.groupBy("item")
-        .agg(F.max("name").alias("group"), F.count("*").alias("holders"))
-        .where("holders > 1")
+        .agg(F.max("name").alias("group"), F.count("*").alias("holders"), any_open)
+        .where("holders > 1 AND open")
     )
     return (
-        hot_join(prefixes, groups, "item")
+        hot_join(prefixes, groups.drop("open"), "item")
         .groupBy("group", "doc", "size")
-        .agg(F.collect_list("item").alias("owns"))
+        .agg(F.collect_list("item").alias("owns"), any_open)
     )
 
 

@@ -95,6 +95,19 @@ def test_links_components_and_pairs_are_those_of_brute_force(spark, width, perce
     assert rows_of(kept) == [(doc,) for doc in sorted(set(component.values()))]
 
 
+def test_no_bound_loses_a_pair_among_sets_of_all_sizes_near_the_threshold(spark):
+    draw = random.Random(2)
+    drawn = (frozenset(draw.sample("abcdefghijklmn", draw.randint(1, 12))) for _ in range(400))
+    sets = [each | {f"own{n}"} if n % 3 else each for n, each in enumerate(dict.fromkeys(drawn))]
+    docs = documents(spark, *enumerate(map(" ".join, sets)))
+    pairs = JaccardJoin(docs, width=1, threshold=0.7, block_sets=40).pairs()
+    assert rows_of(pairs.drop("similarity")) == [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 10 * len(sets[one] & sets[other]) >= 7 * len(sets[one] | sets[other])
+    ]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [
         (1, "a b c d e"),
