@@ -69,25 +69,37 @@ def robust_estimates(
 
 
 def _starts(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Two estimates around the medians: one scaled by the quartiles, one by the floors alone."""
+    """Two estimates around the medians: one scaled by the quartiles, one by the floors alone.
+
+    Both are read off histograms, whose bins widen with the distance from zero and so stay few.
+    """
     size = len(floors)
+    unit = F.lit([float(floor) for floor in floors])[F.col("axis")]
+    axis = Window.partitionBy("group", "axis")
+    share = F.sum("count").over(axis.orderBy("bin")) / F.sum("count").over(axis)
     quartiles = (
-        F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75]).alias(f"q{i}")
+        F.expr(f"min(value) FILTER (WHERE axis = {i} AND share >= {part}) AS {name}{i}")
         for i in range(size)
+        for name, part in (("low", 0.25), ("median", 0.5), ("high", 0.75))
     )
     inverse = (
-        f"1 / (pow(start * (q{i}[2] - q{i}[0]) / 1.349, 2) + {floors[i] ** 2}D)" if i == j else "0D"
+        f"1 / (pow(start * (high{i} - low{i}) / 1.349, 2) + {floors[i] ** 2}D)" if i == j else "0D"
         for i, j in product(range(size), repeat=2)
     )
     return (
-        rows.groupBy("group")
-        .agg(F.count("*").alias("n_rows"), *quartiles)
+        rows.select("group", F.posexplode("vector").alias("axis", "value"))
+        .withColumn("bin", F.round(F.asinh(F.col("value") / unit) * _BINS_PER_LOG_UNIT))
+        .groupBy("group", "axis", "bin")
+        .agg(F.count("*").alias("count"), F.min("value").alias("value"))
+        .withColumn("share", share)
+        .groupBy("group")
+        .agg(F.expr(f"sum(count) DIV {size} AS n_rows"), *quartiles)
         .withColumn("start", F.explode(F.lit([0, 1])))
         .selectExpr(
             "group",
             "start",
             "n_rows",
-            f"array({', '.join(f'q{i}[1]' for i in range(size))}) AS centre",
+            f"array({', '.join(f'median{i}' for i in range(size))}) AS centre",
             f"array({', '.join(inverse)}) AS precision",
             "double('inf') AS log_determinant",
         )
