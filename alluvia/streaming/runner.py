@@ -69,7 +69,8 @@ class StreamJob(ABC):
     heap. The rest is kept in tables, not in per-key callbacks: a micro-batch can then use the same
     pre-aggregating, key-splitting operators as a batch job, and no row passes through Python. Each
     table is opened for the batch at hand, so a batch that is replayed after a failure sees the
-    state it saw the first time and writes only what is missing.
+    state it saw the first time and writes only what is missing. State that grows with the orders is
+    kept by day, so that a batch reads only its own days.
     """
 
     spark: SparkSession
