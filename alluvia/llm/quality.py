@@ -115,7 +115,8 @@ def judge_quality(
 
     Rows that fail a fixed rule, as all without words do, have no distance and take no part in the
     estimates. Null is a language or source like any other, and every repeat of a row counts. If
-    even all rows together are too few for an estimate, the fixed rules alone decide.
+    even all rows together are too few for an estimate, the fixed rules alone decide. Other columns
+    are ignored, and no rows give no rows.
     """
     scopes = {
         f"scope{depth}": _scope(rules.groups[:depth]) for depth in range(len(rules.groups), -1, -1)

@@ -115,7 +115,8 @@ def learn_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, the probability that the text is toxic.
 
-    A null or empty text scores as one without a marked word. Only the text is looked at.
+    A null or empty text scores as one without a marked word. Only the text is looked at, so
+    repeated rows get equal scores. Other columns pass through, and no rows give no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
 
