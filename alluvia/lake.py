@@ -2,8 +2,9 @@
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +60,7 @@ class Lake:
     """Whether bronze only warns of a table that sends records with and without a ``seq``."""
     database: str | None = None
     """Where gold is published in the catalog."""
+    _paused: Event = field(default_factory=Event, init=False, repr=False, compare=False)
 
     @property
     def bronze(self) -> ChangeLog:
@@ -134,8 +136,11 @@ class Lake:
         """Merge the new commits of bronze on every trigger."""
         if every is not None:
             self.silver.ensure()
-        checkpoint = f"{self.silver.path}/timer"
-        return start_timer(self.spark, lambda: self._refresh_silver(clock()), checkpoint, every)
+
+        def refresh() -> None:
+            self._refresh_silver(clock())
+
+        return start_timer(self.spark, refresh, f"{self.silver.path}/timer", every, self._paused)
 
     def start_gold(
         self,
@@ -148,7 +153,24 @@ class Lake:
         def refresh() -> None:
             refresh_from_silver(self.gold, self.silver, clock(), refresh_days)
 
-        return start_timer(self.spark, refresh, f"{self.gold.path}/timer", every)
+        return start_timer(self.spark, refresh, f"{self.gold.path}/timer", every, self._paused)
+
+    def finish(self, streams: Sequence[StreamingQuery]) -> None:
+        """Stop the streams of :meth:`start` between runs, once gold has all deliveries so far."""
+        bronze, *timers = streams
+        try:
+            bronze.processAllAvailable()
+            for timer in timers:
+                # The run that is under way may have begun too early, so it takes the one after.
+                _await_batch(timer)
+                _await_batch(timer)
+            self._paused.set()
+            for timer in timers:
+                _await_batch(timer)
+        finally:
+            for stream in streams:
+                stream.stop()
+            self._paused.clear()
 
     def layers(self) -> Layers:
         """The query of every table as it stands now, by layer and name."""
@@ -179,19 +201,12 @@ class Lake:
         )
 
 
-def wait_until_caught_up(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until what was delivered by now is in gold, given the streams of :meth:`Lake.start`."""
-
-    def batches_done(stream: StreamingQuery) -> int:
+def _await_batch(stream: StreamingQuery) -> None:
+    def last_batch() -> int | None:
         if not stream.isActive:
             raise stream.exception() or RuntimeError("a layer was stopped")
-        return progress.batchId + 1 if (progress := stream.lastProgress) else 0
-
-    bronze, *timers = streams
-    bronze.processAllAvailable()
-    for timer in timers:
-        # The run that is under way may have begun too early, so it takes the one after.
-        for _ in range(2):
-            done = batches_done(timer)
-            while batches_done(timer) == done:
-                time.sleep(0.1)
+        return progress.batchId if (progress := stream.lastProgress) else None
+
+    done = last_batch()
+    while last_batch() == done:
+        time.sleep(0.1)

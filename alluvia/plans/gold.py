@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alluvia.functions.times import moment
-from alluvia.lake import Cadence, Lake, wait_until_caught_up
+from alluvia.lake import Cadence, Lake
 from alluvia.layers import gold as jobs
 from alluvia.layers import measures
 from alluvia.layers.gold import Gold
@@ -217,18 +217,11 @@ def scheduled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(spark, lambda entity: lake.silver.load(entity, shop.stored(entity)), ENTITIES)
     streams = lake.start(shop.path("change_batches"), _BRISK, clock=lambda: dates.DELIVERIES_END)
 
-    def operate() -> None:
-        try:
-            wait_until_caught_up(streams)
-        finally:
-            for stream in reversed(streams):
-                stream.stop()
-
     def watch() -> None:
         while any(stream.isActive for stream in streams):
             metrics = lake.gold.key_metrics.read(missing_ok=True).drop("computed_at")
             log.info("gold shows %s", dict(metrics.collect()))
             time.sleep(1)
 
-    side_by_side(spark, lambda role: role(), [operate, watch])
+    side_by_side(spark, lambda role: role(), [lambda: lake.finish(streams), watch])
     return _all_gold_rows(lake.gold)

@@ -37,6 +37,7 @@ from alluvia.model import (
     schema,
 )
 from alluvia.operators.versions import stack
+from alluvia.session import shuffle_partitions
 from alluvia.sources import files
 from alluvia.sources.bronze_files import DAY_FOLDERS, read_with_names
 from alluvia.sources.bronze_log import BronzeSource, Due, EntityLogs, UnknownLayout
@@ -149,7 +150,8 @@ class ChangeLog:
 
     def append_logs(self, logs: Mapping[Entity, DataFrame]) -> Commit:
         """Add rows of per-entity logs. They stay with their entity, whatever table they name."""
-        return self.append(by_source(logs).hint("rebalance", "source", "landed_date"))
+        tasks = shuffle_partitions(self.spark)
+        return self.append(by_source(logs).repartitionByRange(tasks, "landed_at", "seq"))
 
     def last_commit(self) -> int:
         if not files.exists(self.spark, self._commits.path):

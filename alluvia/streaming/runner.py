@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,12 +25,17 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def start_timer(
-    spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str | None
+    spark: SparkSession,
+    action: Callable[[], object],
+    checkpoint: str,
+    every: str | None,
+    paused: Event | None = None,
 ) -> StreamingQuery:
-    """Call ``action`` on every trigger, or once without an interval."""
+    """Call ``action`` on every trigger, or once without an interval, but not while ``paused``."""
 
     def handle(_tick: DataFrame, _number: int) -> None:
-        action()
+        if not (paused and paused.is_set()):
+            action()
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(ticks.writeStream.foreachBatch(handle), checkpoint, every)
