@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from alluvia.llm.frames import boxed, unboxed
 from alluvia.llm.hilbert import hilbert_index
-from alluvia.operators.ordered import KeyOrder, running_sum, value_ranks
+from alluvia.operators.ordered import KeyOrder, key_total, running_sum
 from alluvia.session import side_by_side
+from alluvia.sources.scratch import written
 
 _MAX_BITS = 10
 _MAX_SHARDS = 1_000_000
+# Rows may be whole documents, of which far fewer fill a task than of narrow rows.
+_MIN_SLICE_ROWS = 100
 
 
 def assign_shards(
@@ -36,7 +39,8 @@ def assign_shards(
 
     Without a ``weight`` the shards' row counts are at most one apart. With one, such as a size in
     bytes, each shard's total is within one row's weight of the mean; a weight that is null or under
-    1 counts as 1. With too few rows some shards are empty.
+    1 counts as 1. With too few rows some shards are empty, and no rows give no rows. Other columns
+    pass through.
     """
     if not 1 <= shards <= _MAX_SHARDS or not 1 <= bits <= _MAX_BITS:
         raise ValueError(f"give 1 to {_MAX_SHARDS} shards and 1 to {_MAX_BITS} bits")
@@ -48,7 +52,7 @@ def assign_shards(
     rows = rows.withColumn("index", hilbert_index([F.col(name) for name in cells], bits))
     total = rows.agg(F.sum("load")).first()[0] or 1
 
-    rows = KeyOrder(rows, [], ["index", *ties, "load"]).scan(
+    rows = KeyOrder(rows, [], ["index", *ties, "load"], _MIN_SLICE_ROWS).scan(
         rows.drop(*cells),
         place=running_sum(F.lit(1), before=True),
         filled=running_sum("load", before=True),
@@ -80,7 +84,10 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 
 def _cell(docs: DataFrame, name: str, bits: int) -> Column:
     """The cell of a column's value: the one in which the middle of the value's rows falls."""
-    ranks = value_ranks(docs.select(F.col(name).alias("value")), [], "value")
+    values = written(docs.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("equal")))
+    ranks = KeyOrder(values, [], "value", _MIN_SLICE_ROWS).scan(
+        values, lower=running_sum("equal", before=True), total=key_total("equal")
+    )
     middle = F.expr(f"int((2 * lower + equal) * {1 << bits} DIV (2 * total))").alias("cell")
     lowest = ranks.where(F.col("value").isNotNull()).groupBy(middle).agg(F.min("value"))
 
