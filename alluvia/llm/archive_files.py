@@ -2,8 +2,9 @@
 
 import gzip
 import io
+import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from alluvia.sources.files import list_names, locate
+from alluvia.sources.scratch import written
 
 _BATCH_BYTES = 1 << 22
 _GZIP = 16 + zlib.MAX_WBITS
@@ -25,7 +27,30 @@ class ArchiveError(ValueError):
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``content`` of each file in a folder or pattern. A file is under 2 GB."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+    # Only a filter on the metadata's path keeps Spark from opening the other files.
+    name = F.col("_metadata.file_path").alias("path")
+    return spark.read.format("binaryFile").load(path).select(name, "content")
+
+
+def in_waves(files: DataFrame, details: DataFrame, broadcast_bytes: int) -> list[DataFrame]:
+    """Each of :func:`archive_files` with its row of ``details``, if any, without moving a file.
+
+    ``details`` has a ``path`` and its own size in ``bytes``. The files are dealt into so many waves
+    that the details of one fill half of ``broadcast_bytes`` on average, and each wave opens only
+    its own files. A wave whose details exceed the limit all the same is left to an ordinary join.
+    """
+    count = math.ceil(2 * (details.agg(F.sum("bytes")).first()[0] or 1) / broadcast_bytes)
+    count = min(count, max(details.count(), 1))
+    wave = F.pmod(F.xxhash64("path"), F.lit(count))
+    details = written(details.withColumn("wave", wave).sort("wave"))
+    sizes = dict(details.groupBy("wave").sum("bytes").collect())
+
+    def joined(number: int) -> DataFrame:
+        own = details.where(F.col("wave") == number).drop("wave", "bytes")
+        fits = sizes.get(number, 0) <= broadcast_bytes
+        return files.where(wave == number).join(F.broadcast(own) if fits else own, "path", "left")
+
+    return [joined(number) for number in range(count)]
 
 
 def for_each_file(
@@ -91,16 +116,28 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return member if member[-1] == 0 else member + zlib.compress(b"", level, _GZIP)
 
 
-def write_members(members: DataFrame, folder: str, extension: str = ".gz") -> None:
+def write_members(
+    members: DataFrame | Sequence[DataFrame], folder: str, extension: str = ".gz"
+) -> None:
     """Write each task's gzip members back to back, as one file of a new folder.
 
+    Several frames are written in turn, and only the last marks the folder as complete.
+
     Spark has no writer of raw bytes, but its text writer passes them on and only adds a separator.
     The zero byte that ends each member serves as that.
     """
     body = F.expr("string(substring(member, 1, length(member) - 1))")
-    members.select(body).write.option("lineSep", "\0").text(folder, compression="none")
-    spark = members.sparkSession
+    waves = [members] if isinstance(members, DataFrame) else members
+    for number, wave in enumerate(waves, 1):
+        (
+            wave.select(body)
+            .write.mode("append" if number > 1 else "error")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", number == len(waves))
+            .text(folder, compression="none", lineSep="\0")
+        )
+    spark = waves[0].sparkSession
     for name in list_names(spark, folder):
         if name.endswith(".txt"):
             system, text = locate(spark, f"{folder}/{name}")
-            system.rename(text, locate(spark, f"{folder}/{name[:-4]}{extension}")[1])
+            if not system.rename(text, locate(spark, f"{folder}/{name[:-4]}{extension}")[1]):
+                raise OSError(f"{folder}/{name} could not be given the extension {extension}")

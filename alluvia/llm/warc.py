@@ -24,6 +24,7 @@ from alluvia.llm.archive_files import (
     archive_files,
     for_each_file,
     gzip_member,
+    in_waves,
     read_exactly,
     write_members,
 )
@@ -36,6 +37,8 @@ _HTTP_RESPONSE = "application/http;msgtype=response"
 _FIELDS = "application/warc-fields"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+# What a listed revisit takes in a Spark row besides its URL: an offset, a record id and a date.
+_REVISIT_BYTES = 160
 
 _CAPTURE = pa.schema(
     {
@@ -73,6 +76,7 @@ def convert_arc(
     precedence: Column | str = "date",
     gzip_level: int = 1,
     tolerate_damage: bool = False,
+    broadcast_bytes: int = 1 << 27,
 ) -> None:
     """Convert the ARC files at ``source``, plain or gzipped, into the new folder ``target``.
 
@@ -80,17 +84,19 @@ def convert_arc(
     anything else a ``resource``, in the order of the file. Of responses with equal payloads of at
     least ``revisit_from_bytes``, one is stored and the others become ``revisit`` records; with None
     all are stored. The stored one has the least ``precedence``, an expression over the columns of
-    :func:`arc_captures`, and then the least record id. Only digests are shuffled to find it.
+    :func:`arc_captures`, and then the least record id. Only digests are shuffled to find it. The
+    revisits are then sent to their files, at most ``broadcast_bytes`` of them at a time.
 
     A damaged file fails the job with its name and the place of the damage. With ``tolerate_damage``
     it is converted up to there, and a ``metadata`` record says what was wrong. An empty file, like
     an empty folder, gives no records.
     """
     files = archive_files(spark, source)
+    waves = [files]
     if revisit_from_bytes is not None:
         captures = arc_captures(spark, source, tolerate_damage)
         captures = written(captures.where(F.col("payload_bytes") >= revisit_from_bytes))
-        files = files.join(written(_revisits(captures, precedence)), "path", "left")
+        waves = in_waves(files, written(_revisits(captures, precedence)), broadcast_bytes)
 
     def convert(stream: BinaryIO, path: str, revisits: list[dict] | None = None) -> Iterator[tuple]:
         originals = {revisit["offset"]: revisit["original"] for revisit in revisits or []}
@@ -100,7 +106,8 @@ def convert_arc(
     def report(path: str, problem: str) -> Iterator[tuple]:
         yield (gzip_member(_damage_record(path, problem), gzip_level),)
 
-    members = for_each_file(files, convert, MEMBERS, report if tolerate_damage else None)
+    on_damage = report if tolerate_damage else None
+    members = [for_each_file(wave, convert, MEMBERS, on_damage) for wave in waves]
     write_members(members, target, ".warc.gz")
 
 
@@ -142,16 +149,17 @@ def read_warc(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _revisits(captures: DataFrame, precedence: Column | str) -> DataFrame:
-    """Per file: the offsets of its revisits, each with the capture that it refers to."""
+    """Per file: the offsets of its revisits, each with its original, and their size."""
     rank = (F.col(precedence) if isinstance(precedence, str) else precedence).alias("rank")
     captures = captures.withColumn("original", F.struct(rank, "record_id", "url", "date"))
     originals = captures.groupBy("payload_digest").agg(F.min("original").alias("original"))
     named = F.struct("original.record_id", "original.url", "original.date").alias("original")
+    size = F.octet_length("path") + F.sum(F.octet_length("original.url") + _REVISIT_BYTES)
     return (
         hot_join(captures.drop("original"), originals, "payload_digest")
         .where("record_id != original.record_id")
         .groupBy("path")
-        .agg(F.collect_list(F.struct("offset", named)).alias("revisits"))
+        .agg(F.collect_list(F.struct("offset", named)).alias("revisits"), size.alias("bytes"))
     )
 
 

@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from alluvia.llm.arc import arc_records
-from alluvia.llm.archive_files import ArchiveError, gzip_member
+from alluvia.llm.archive_files import ArchiveError, archive_files, gzip_member, in_waves
 from alluvia.llm.warc import convert_arc, read_warc
+from tests.build import files_opened, final_plan
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 # Not UTF-8, and it imitates a record of each format.
@@ -116,6 +117,35 @@ def test_converted_records_have_types_digests_and_one_copy_of_a_payload(spark, t
     assert sum(row.payload == TRICKY for row in again) == 2
 
 
+@pytest.fixture
+def copies(tmp_path):
+    (tmp_path / "arc").mkdir()
+    for number in range(12):
+        (tmp_path / f"arc/crawl {number}%.arc").write_bytes(VERSION_2)
+    return str(tmp_path / "arc")
+
+
+def test_waves_open_each_file_once_and_shuffle_none(spark, setting, copies):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    files = archive_files(spark, copies)
+    details = files.selectExpr("path", "100 AS bytes", "upper(path) AS detail")
+    waves = in_waves(files, details, 1200)
+    assert len(waves) == 2 and sum(map(files_opened, waves)) == 12
+    assert not any("Exchange hashpartitioning" in final_plan(wave) for wave in waves)
+
+    too_large = [row for wave in in_waves(files, details.limit(2), 99) for row in wave.collect()]
+    assert len(too_large) == 12 and sum(row.detail == row.path.upper() for row in too_large) == 2
+
+
+def test_revisits_reach_across_waves(spark, tmp_path, copies):
+    convert_arc(spark, copies, str(tmp_path / "warc"), broadcast_bytes=4000)
+    records = read_warc(spark, str(tmp_path / "warc")).collect()
+    stored = {row.record_id for row in records if row.record_type == "response"}
+    revisited = [row.refers_to for row in records if row.record_type == "revisit"]
+    assert (len(records), len(stored), len(revisited)) == (36, 2, 22) and set(revisited) == stored
+    assert (tmp_path / "warc/_SUCCESS").exists() and not list(tmp_path.glob("warc/*.txt"))
+
+
 def test_a_damaged_file_can_be_converted_up_to_the_damage(spark, tmp_path, source):
     (source / "one.arc").write_bytes(VERSION_1[:-9])  # Cut off for the test.
     convert_arc(spark, str(source), str(tmp_path / "warc"), tolerate_damage=True)
