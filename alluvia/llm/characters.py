@@ -73,6 +73,12 @@ class CharacterModel:
         symbols = symbols_of(codes)
         return self.log_probabilities(_histories(symbols, self.order), symbols)
 
+    def endings(self, codes: np.ndarray) -> np.ndarray:
+        """:meth:`along` for the spaces alone: how likely each word is to end where it does."""
+        symbols = symbols_of(codes)
+        ends = symbols == 0
+        return self.log_probabilities(_histories(symbols, self.order)[ends], symbols[ends])
+
 
 def count_characters(
     texts: DataFrame, models: int, count_words: WordCounter, *, order: int, bits: int

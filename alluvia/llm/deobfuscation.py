@@ -1,4 +1,4 @@
-"""Restoring disguised words, such as ``1d10t``, ``i d i o t`` and ``idiiiot``.
+"""Restoring disguised words, such as ``1d10t``, ``i d i o t``, ``id iot`` and ``idiiiot``.
 
 Text is taken as plain words sent through a noisy channel that swaps letters for look-alikes, puts
 separators between them and repeats them. Each observed character thus has a few readings, which
@@ -59,6 +59,8 @@ _STRAY_SIGN, _STRAY_DIGIT = 2.0, 4.0
 # A path is given up if it costs this much more than the best, or if so many others cost less.
 _BEAM, _MAX_PATHS = 14.0, 16
 _MIN_SPACED_LETTERS = 3
+# If the end of a word costs more than this, the space after it may be noise too.
+_ABRUPT_END = 4.0
 # Longer runs of characters are decoded in pieces, since every step has a fixed cost.
 _PIECE = 64
 _CHARACTERS_AT_ONCE = 1 << 17
@@ -89,7 +91,7 @@ def restore(texts: pa.Array, spelling: CharacterModel) -> pa.Array:
 
     Punctuation and numbers are left out. A null text gives an empty one.
     """
-    spans = _spans(texts)
+    spans = _spans(texts, spelling)
     distinct, places = spans.vocabulary()
     bare = _bare(distinct).dictionary_encode()
     readings = _read(bare.dictionary, spelling)
@@ -103,8 +105,11 @@ def _bare(spans: pa.Array) -> pa.Array:
     return pc.ascii_rtrim(pc.ascii_ltrim(spans, _OPENING), _CLOSING)
 
 
-def _spans(texts: pa.Array) -> Words:
-    """The units of decoding: words between white space, but a run of single characters as one."""
+def _spans(texts: pa.Array, spelling: CharacterModel | None = None) -> Words:
+    """The units of decoding: words between white space, but a run of single characters as one.
+
+    With a ``spelling``, a word that it expects to go on is decoded together with the next.
+    """
     words = split_words(pc.utf8_lower(texts))
     data = np.frombuffer(words.data, np.uint8)
     lead = data[words.starts]
@@ -119,12 +124,22 @@ def _spans(texts: pa.Array) -> Words:
     lengths = edges[1::2] - edges[0::2]
     too_short = lengths < _MIN_SPACED_LETTERS - 1
     continues[ranges(edges[0::2][too_short], lengths[too_short])] = False
+    if spelling is not None:
+        continues[1:] |= _end_abruptly(words, spelling)
+        continues[firsts] = False
 
     bounds = np.flatnonzero(~continues)
     counts = np.diff(np.searchsorted(bounds, firsts))
     return Words(words.data, words.starts[bounds[:-1]], words.ends[bounds[1:] - 1], counts)
 
 
+def _end_abruptly(words: Words, spelling: CharacterModel) -> np.ndarray:
+    distinct, places = words.vocabulary()
+    codes, lengths = code_points(distinct)
+    in_a_letter = are_letters(codes[np.cumsum(lengths) - 2])
+    return (in_a_letter & (spelling.endings(codes)[:, 0] < -_ABRUPT_END))[places]
+
+
 def _run_lengths(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each character: whether it repeats the one before, and the length of its run."""
     repeats = np.diff(codes, prepend=-1) == 0

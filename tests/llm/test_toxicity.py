@@ -65,6 +65,14 @@ def test_disguised_words_are_restored_in_their_place(model):
     ]
 
 
+def test_a_word_in_pieces_is_joined_but_not_across_texts(model):
+    pieces = ["id iot", "stu pid", "s tupid", "stupi\nd", "wor thl ess", "fo ol", "stu p1d!"]
+    whole = ["idiot", "stupid", "stupid", "stupid", "worthless", "fool", "stupid"]
+    texts = (f"ther {each} onan" for each in pieces)
+    assert restored(model, *texts) == [f"ther {word} onan" for word in whole]
+    assert restored(model, "stu", None, "pid") == ["stu", "", "pid"]
+
+
 def test_plain_and_odd_texts_are_left_as_they_read(model):
     plain = text(random.Random(2), is_toxic=True)
     assert restored(model, plain, None, "", " \n", "...") == [plain, "", "", "", ""]
