@@ -39,8 +39,8 @@ def in_waves(files: DataFrame, details: DataFrame, broadcast_bytes: int) -> list
     that the details of one fill half of ``broadcast_bytes`` on average, and each wave opens only
     its own files. A wave whose details exceed the limit all the same is left to an ordinary join.
     """
-    count = math.ceil(2 * (details.agg(F.sum("bytes")).first()[0] or 1) / broadcast_bytes)
-    count = min(count, max(details.count(), 1))
+    total, listed = details.agg(F.sum("bytes"), F.count("*")).first()
+    count = min(math.ceil(2 * total / broadcast_bytes), listed) if total else 1
     wave = F.pmod(F.xxhash64("path"), F.lit(count))
     details = written(details.withColumn("wave", wave).sort("wave"))
     sizes = dict(details.groupBy("wave").sum("bytes").collect())
