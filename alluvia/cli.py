@@ -113,6 +113,7 @@ _OPTIONS = {
     },
     "--max-batch-bytes": {"type": int, "metavar": "BYTES", "help": "input per micro-batch"},
     "--max-deliveries": {"type": int, "metavar": "COUNT", "help": "deliveries per bronze commit"},
+    "--by-arrival": _flag("shuffle deliveries by time first; for a backlog of many days"),
     "--every": _interval("keep running, e.g. '10 seconds'; default: catch up and stop"),
     "--bronze-every": _interval("default: %(default)s", Cadence.bronze),
     "--silver-every": _interval("default: %(default)s", Cadence.silver),
@@ -137,22 +138,22 @@ def _entities(spark: SparkSession, args: Arguments) -> list[Entity]:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    names = "max_batch_bytes", "max_deliveries", "skip_damaged", "allow_mixed_numbering", "database"
-    settings = {name: getattr(args, name) for name in names}
+    of_bronze = "max_batch_bytes", "max_deliveries", "by_arrival", "allow_mixed_numbering"
+    settings = {name: getattr(args, name) for name in (*of_bronze, "skip_damaged", "database")}
     return Lake(spark, args.lake, args.customers, _entities(spark, args), **settings)
 
 
 def _bronze(spark: SparkSession, args: Arguments):
     """Append deliveries to the bronze log."""
     log = ChangeLog(spark, args.log, allow_mixed_numbering=args.allow_mixed_numbering)
-    return ingest(read_batches(spark, args.batches), log)
+    return ingest(read_batches(spark, args.batches), log, args.by_arrival)
 
 
 def _bronze_stream(spark: SparkSession, args: Arguments):
     """Land deliveries in the bronze log as they arrive."""
     batches = follow_batches(spark, args.batches, args.max_batch_bytes)
     log = ChangeLog(spark, args.log, allow_mixed_numbering=args.allow_mixed_numbering)
-    start_bronze(batches, log, args.checkpoint, args.every).awaitTermination()
+    start_bronze(batches, log, args.checkpoint, args.every, args.by_arrival).awaitTermination()
 
 
 def _silver(spark: SparkSession, args: Arguments):
@@ -298,12 +299,12 @@ def _query(spark: SparkSession, args: Arguments):
         rows.show()
 
 
-_BRONZE = "--batches --log --allow-mixed-numbering"
+_BRONZE = "--batches --log --by-arrival --allow-mixed-numbering"
 _SILVER = "--logs --silver --customers"
 _LENIENCE = "--newer-only --tolerate-keyless --skip-damaged --look-back"
 _LAKE = (
     "--batches --lake --customers --declare --refresh-days --database --max-batch-bytes "
-    "--max-deliveries --skip-damaged --allow-mixed-numbering"
+    "--max-deliveries --by-arrival --skip-damaged --allow-mixed-numbering"
 )
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bronze": (_bronze, _BRONZE),

@@ -60,6 +60,8 @@ class Lake:
     """Whether bronze only warns of a table that sends records with and without a ``seq``."""
     database: str | None = None
     """Where gold is published in the catalog."""
+    by_arrival: bool = False
+    """Whether bronze first shuffles deliveries by time, as ``max_deliveries`` does in any case."""
     _paused: Event = field(default_factory=Event, init=False, repr=False, compare=False)
 
     @property
@@ -130,7 +132,7 @@ class Lake:
         checkpoint = f"{self.path}/bronze_checkpoint"
         if self.max_deliveries is not None:
             return self.backlog.start(batches, checkpoint, every)
-        return start_bronze(batches, self.bronze, checkpoint, every)
+        return start_bronze(batches, self.bronze, checkpoint, every, self.by_arrival)
 
     def start_silver(self, every: str | None = None, clock: Clock = utc_now) -> StreamingQuery:
         """Merge the new commits of bronze on every trigger."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from alluvia.functions.images import IMAGE, decode_image, undeclared_attributes
 from alluvia.functions.times import iso_stamp, iso_text
 from alluvia.model import ALL_ATTRIBUTES, TEXT, schema
+from alluvia.session import shuffle_partitions
 from alluvia.sources.change_log import TABLE_FOLDERS, ChangeLog, table_folders
 from alluvia.sources.envelopes import (
     VARIANT,
@@ -44,12 +45,19 @@ class IngestReport:
     payloads_set_aside: int
 
 
-def decode_batches(batches: DataFrame) -> DataFrame:
+def decode_batches(batches: DataFrame, by_arrival: bool = False) -> DataFrame:
     """A typed row for every insert and modification, and a row for every unreadable payload.
 
     Deletes are dropped. ``event_timestamp`` is the time of delivery, not of the change. Attributes
     without a column of their own are decoded into the list ``undeclared``.
+
+    A task writes a file for every table and day that it sees. ``by_arrival`` pays one shuffle of
+    the payloads to give each task a short stretch of time. That suits a backlog of many days which
+    is in no order, or in too few files to occupy the cluster.
     """
+    if by_arrival:
+        tasks = shuffle_partitions(batches.sparkSession)
+        batches = batches.repartitionByRange(tasks, "received_at", "batch_id")
     image = F.col("image")
     return (
         deliveries(batches, new_image=VARIANT)
@@ -66,17 +74,19 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def ingest(batches: DataFrame, change_log: ChangeLog) -> IngestReport:
+def ingest(batches: DataFrame, change_log: ChangeLog, by_arrival: bool = False) -> IngestReport:
     """Decode deliveries and append them to the log. Earlier files are never touched."""
-    commit = change_log.append(decode_batches(batches))
+    commit = change_log.append(decode_batches(batches, by_arrival))
     report = IngestReport(commit.records_written, commit.payloads_set_aside)
     log.info("landed in %s: %s", change_log.path, report)
     return report
 
 
-def run_bronze(spark: SparkSession, batches_path: str, log_path: str) -> IngestReport:
+def run_bronze(
+    spark: SparkSession, batches_path: str, log_path: str, by_arrival: bool = False
+) -> IngestReport:
     """The bronze job: land the deliveries at ``batches_path`` in the log at ``log_path``."""
-    return ingest(read_batches(spark, batches_path), ChangeLog(spark, log_path))
+    return ingest(read_batches(spark, batches_path), ChangeLog(spark, log_path), by_arrival)
 
 
 def to_envelopes(batches: DataFrame, processed_at: datetime) -> DataFrame:

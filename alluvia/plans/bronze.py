@@ -22,13 +22,15 @@ from alluvia.sources.shop import Shop
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries in a log by table and day, and read the log back."""
     log = ChangeLog(spark, new_folder(spark, "bronze"))
-    bronze.run_bronze(spark, Shop(spark, data_dir).path("change_batches"), log.path)
+    backlog = Shop(spark, data_dir).path("change_batches")
+    bronze.run_bronze(spark, backlog, log.path, by_arrival=True)
     return log.read().withColumn("productids", comma_list("productids"))
 
 
 def _streamed(shop: Shop, max_deliveries: int | None = None) -> Lake:
     """A new lake whose bronze stream has caught up with the shop's deliveries."""
-    lake = Lake(shop.spark, new_folder(shop.spark, "lake"), max_deliveries=max_deliveries)
+    folder = new_folder(shop.spark, "lake")
+    lake = Lake(shop.spark, folder, max_deliveries=max_deliveries, by_arrival=True)
     lake.start_bronze(shop.path("change_batches")).awaitTermination()
     return lake
 

@@ -201,7 +201,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the deliveries through empty bronze, silver and gold layers, and read daily sales."""
     shop = Shop(spark, data_dir)
-    lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"))
+    lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"), by_arrival=True)
     lake.run(shop.path("change_batches"), dates.DELIVERIES_END)
     return lake.gold.daily_sales.read().drop("computed_at")
 
@@ -213,7 +213,7 @@ def scheduled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     30 minutes and hour; here they fire within a second, and a reader polls gold all the while.
     """
     shop = Shop(spark, data_dir)
-    lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"))
+    lake = Lake(spark, new_folder(spark, "lake"), shop.path("source_customers"), by_arrival=True)
     side_by_side(spark, lambda entity: lake.silver.load(entity, shop.stored(entity)), ENTITIES)
     streams = lake.start(shop.path("change_batches"), _BRISK, clock=lambda: dates.DELIVERIES_END)
 

@@ -118,7 +118,7 @@ def partition_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries to a log, and count what each table and day folder then holds."""
     log = ChangeLog(spark, new_folder(spark, "bronze"))
-    bronze.ingest(Shop(spark, data_dir).batches(), log)
+    bronze.ingest(Shop(spark, data_dir).batches(), log, by_arrival=True)
     return _records_per_folder(log)
 
 
@@ -128,7 +128,7 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ChangeLog(spark, f"{folder}/log")
     batches = Shop(spark, data_dir).follow_batches()
     for _ in range(2):
-        start_bronze(batches, log, f"{folder}/checkpoint").awaitTermination()
+        start_bronze(batches, log, f"{folder}/checkpoint", by_arrival=True).awaitTermination()
     return _records_per_folder(log)
 
 

@@ -21,12 +21,16 @@ Clock = Callable[[], datetime]
 
 
 def start_bronze(
-    batches: DataFrame, change_log: ChangeLog, checkpoint: str, every: str | None = None
+    batches: DataFrame,
+    change_log: ChangeLog,
+    checkpoint: str,
+    every: str | None = None,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
     """Land a stream of deliveries, each micro-batch as one commit and exactly once."""
 
     def land(micro_batch: DataFrame, number: int) -> None:
-        change_log.append(decode_batches(micro_batch), batch_name(micro_batch, number))
+        change_log.append(decode_batches(micro_batch, by_arrival), batch_name(micro_batch, number))
 
     change_log.ensure()
     return start(batches.writeStream.foreachBatch(land), checkpoint, every)

@@ -52,6 +52,18 @@ class TestBronze:
         assert rows_of(log.read(PRODUCTS).select("productid")) == [("P1",), ("P1",)]
         assert all(path.read_bytes() == content for path, content in first.items())
 
+    def test_a_backlog_in_no_order_lands_in_fewer_files_by_arrival(self, spark, tmp_path, setting):
+        setting("spark.sql.shuffle.partitions", 4)
+        sent = (
+            delivery(seq, record(seq, "INSERT", ORDERS, f"O{seq}"), at=NOON + timedelta(seq % 4))
+            for seq in range(16)
+        )
+        backlog = frame(spark, CHANGE_BATCHES, *sent).repartitionByRange(4, "batch_id")
+        as_read, dealt = (ChangeLog(spark, str(tmp_path / name)) for name in ("as_read", "dealt"))
+        assert bronze.ingest(backlog, as_read) == bronze.ingest(backlog, dealt, by_arrival=True)
+        assert rows_of(as_read.read()) == rows_of(dealt.read())
+        assert (len(data_files(as_read.path)), len(data_files(dealt.path))) == (16, 4)
+
     def test_writes_no_file_when_nothing_is_kept(self, spark, tmp_path):
         only_deletes = batches(spark, record(1, "REMOVE", ORDERS, "O1"))
         report = bronze.ingest(only_deletes, ChangeLog(spark, str(tmp_path)))
