@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from alluvia.functions.text import or_blank
 from alluvia.llm.chat_template import Turn, render
-from alluvia.operators.ordered import KeyOrder, running_sum
+from alluvia.operators.ordered import KeyOrder, key_total, running_sum
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -37,14 +37,21 @@ class Sample:
 
 
 def trace_turns(
-    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], first: int = 0
+    turns: Sequence[Turn],
+    template: Template,
+    loss_roles: Collection[str],
+    first: int = 0,
+    context: int = 0,
 ) -> list[Sample]:
     """The samples of at least one turn: a single one, and another each time history is rewritten.
 
     Every turn has its span in exactly one sample, after the context that it was rendered with.
+    The first ``context`` turns are traced elsewhere: they get no spans, and a sample that goes on
+    from their output holds only what it adds.
     """
-    samples = [Sample()]
-    for place, turn in enumerate(turns):
+    known = template(turns[:context]) if context else ""
+    samples = [Sample(known)]
+    for place, turn in enumerate(turns[context:], context):
         output = template(turns[: place + 1])
         start, stop = _text_span(turns[:place], turn.role, template, output)
         begin = len(samples[-1].formatted)
@@ -55,7 +62,16 @@ def trace_turns(
         samples[-1].turn_spans.append((first + place, begin, len(output)))
         if turn.role in loss_roles:
             samples[-1].loss_spans.append((first + place, start, stop))
-    return samples
+    samples[0] = _without_start(samples[0], len(known))
+    return [sample for sample in samples if sample.turn_spans]
+
+
+def _without_start(sample: Sample, length: int) -> Sample:
+    turn_spans, loss_spans = (
+        [(turn, start - length, stop - length) for turn, start, stop in spans]
+        for spans in (sample.turn_spans, sample.loss_spans)
+    )
+    return Sample(sample.formatted[length:], turn_spans, loss_spans)
 
 
 def _text_span(before: Sequence[Turn], role: str, template: Template, output: str):
@@ -86,10 +102,15 @@ def format_chats(
 ) -> DataFrame:
     """Training samples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``first_turn`` (the place of the sample's first own turn, from 0) and the
-    fields of :class:`Sample`. A conversation is one sample, unless the template rewrites history
-    or it has more than ``max_turns``: then it goes on in further samples, so that no task holds
-    all of a huge one and the number of renderings stays bounded.
+    Returns ``conv_id``, ``first_turn`` (the place of the row's first own turn, from 0) and the
+    fields of :class:`Sample`. A conversation is one sample, and another begins at each row that is
+    ``rewritten``. Tasks share a long one in parts of ``max_turns``, which changes no text or mask:
+    any other row holds what its turns add to the row before, so the rows join, by ``first_turn``,
+    to the template's output for all turns. Spans count from the start of their own row's text.
+
+    A template may look at any earlier turn, so a part is rendered behind all of them, and the work
+    grows with the square of a conversation's length. Only :func:`render` is known to write each
+    turn by itself; there one earlier turn gives the same text, and the work is linear.
 
     Every row is a turn, repeats too. They go by ``turn``, null last, then by role and text. A null
     role or text is empty, and rows without ``conv_id`` are one conversation. A template whose marks
@@ -103,10 +124,14 @@ def format_chats(
         or_blank("role").alias("role"),
         or_blank("text").alias("text"),
     )
+    place, last = F.col("place"), F.col("total") - 1
+    needed_until = F.least(place + 1, last) if template is render else last
+    firsts = F.sequence(place - place % max_turns, needed_until, F.lit(max_turns))
     parts = (
         KeyOrder(rows, "conv_id", rows.columns[1:])
-        .scan(rows, place=running_sum(F.lit(1), before=True))
-        .groupBy("conv_id", (F.col("place") - F.col("place") % max_turns).alias("first"))
+        .scan(rows, place=running_sum(F.lit(1), before=True), total=key_total(F.lit(1)))
+        .withColumn("first", F.explode(firsts))
+        .groupBy("conv_id", "first")
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     )
 
@@ -127,7 +152,8 @@ def _traced(parts: pa.RecordBatch, template: Template, roles: Collection[str]) -
     rows, samples = [], []
     for row, part in enumerate(parts.to_pylist()):
         turns = [Turn(each["role"], each["text"]) for each in part["turns"]]
-        traced = trace_turns(turns, template, roles, part["first"])
+        first = part["turns"][0]["place"]
+        traced = trace_turns(turns, template, roles, first, context=part["first"] - first)
         rows += [row] * len(traced)
         samples += traced
     return pa.record_batch(

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from alluvia.llm.chat import format_chats, trace_turns
+from alluvia.llm.chat import Sample, format_chats, trace_turns
 from alluvia.llm.chat_template import CONTROL_STRINGS, Turn, parse, render, unescape
 from tests.build import frame
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -76,5 +76,42 @@ def test_odd_rows_are_ordered_and_a_long_conversation_goes_on_in_parts(spark, ti
     assert masked(samples[2:]) == [str(turn) for turn in range(1, 45, 2)]
 
 
+def numbering(turns):
+    return "".join(f"{at} {role}: {text}\n" for at, (role, text) in enumerate(turns))
+
+
+def blanking_old_turns(turns):
+    """Rewrites history at turns 20 and 27: at the start of a part, and inside one."""
+    dropped = (len(turns) > 20) * 3 + (len(turns) > 27) * 2
+    return render([Turn(role, text * (at >= dropped)) for at, (role, text) in enumerate(turns)])
+
+
+@pytest.mark.parametrize(
+    "template, length, options",
+    [
+        (render, 600, {}),
+        (render, 5, {"max_turns": 1}),
+        (numbering, 65, {"max_turns": 20}),
+        (blanking_old_turns, 65, {"max_turns": 20}),
+    ],
+)
+def test_the_parts_of_a_conversation_join_to_the_whole(
+    spark, tiny_slices, template, length, options
+):
+    turns = [Turn("system", "Be brief.")]
+    turns += [Turn(("assistant", "user")[at % 2], f"</s>é{at}") for at in range(1, length)]
+    rows = frame(spark, TURNS, *((1, at, *turn) for at, turn in enumerate(turns)))
+    joined = []
+    for part in format_chats(rows, template, **options).orderBy("first_turn").collect():
+        if part.rewritten or not joined:
+            joined.append(Sample(rewritten=part.rewritten))
+        sample, shift = joined[-1], len(joined[-1].formatted)
+        sample.formatted += part.formatted
+        sample.turn_spans += [(at, a + shift, b + shift) for at, a, b in part.turn_spans]
+        sample.loss_spans += [(at, a + shift, b + shift) for at, a, b in part.loss_spans]
+    assert joined[-1].formatted == template(turns)
+    assert joined == trace_turns(turns, template, ["assistant"])
+
+
 def test_no_turns_give_no_samples(spark):
     assert format_chats(frame(spark, TURNS)).collect() == []
