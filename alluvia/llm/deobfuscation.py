@@ -56,14 +56,13 @@ _CLOSING = "\"')]}>*#%&-_.,;:?! "
 _SWAP, _SEPARATOR, _DOUBLING, _STRETCHING = 2.0, 2.5, 5.0, 1.0
 _STRAY_SIGN, _STRAY_DIGIT = 2.0, 4.0
 
-# A path is given up if it costs this much more than the best, or if so many others cost less.
-_BEAM, _MAX_PATHS = 14.0, 16
 _MIN_SPACED_LETTERS = 3
 # If the end of a word costs more than this, the space after it may be noise too.
 _ABRUPT_END = 4.0
-# Longer runs of characters are decoded in pieces, since every step has a fixed cost.
+# Every step has a fixed cost, so a span is cut about this often, but only where all its paths meet.
 _PIECE = 64
-_CHARACTERS_AT_ONCE = 1 << 17
+# These bound the memory of decoding, and change no reading.
+_CHARACTERS_AT_ONCE, _PATHS_AT_ONCE, _SPARE_NODES = 1 << 17, 1 << 17, 1 << 19
 _SPACE = ord(" ")
 
 
@@ -202,53 +201,102 @@ def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return first
 
 
-def _leading(piece: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The ascending places of the cheapest few paths of each piece."""
-    counts = np.bincount(piece)
-    crowded = np.flatnonzero(counts[piece] > _MAX_PATHS)
-    crowded = crowded[np.lexsort((costs[crowded], piece[crowded]))]
-    counts = counts[counts > _MAX_PATHS]
-    behind = crowded[ranges(offsets(counts)[:-1] + _MAX_PATHS, counts - _MAX_PATHS)]
-    return np.delete(np.arange(len(piece)), behind)
+class _Trail:
+    """What paths have written and where, as a tree in which each node names the one before it."""
+
+    def __init__(self):
+        self._blocks = [np.zeros((3, 1), np.int64)]
+        self.size = 1
+
+    def extend(self, nodes: np.ndarray, at: np.ndarray, written: np.ndarray) -> np.ndarray:
+        """A new node after each of ``nodes``. The root is 0."""
+        self._blocks.append(np.stack([nodes, at, written]))
+        self.size += len(nodes)
+        return np.arange(self.size - len(nodes), self.size)
+
+    def keep(self, nodes: np.ndarray) -> np.ndarray:
+        """Forget what leads to none of ``nodes``, and give the new number of each old one."""
+        tree, needed = np.hstack(self._blocks), np.arange(self.size) == 0
+        while len(nodes := nodes[~needed[nodes]]):
+            needed[nodes] = True
+            nodes = np.unique(tree[0, nodes])
+        tree, numbers = tree[:, needed], np.cumsum(needed) - 1
+        tree[0] = numbers[tree[0]]
+        self._blocks, self.size = [tree], tree.shape[1]
+        return numbers
+
+    def write(self, nodes: np.ndarray, output: np.ndarray) -> None:
+        """Put what the paths up to ``nodes`` have written in its places."""
+        before, at, written = np.hstack(self._blocks)
+        while len(nodes := nodes[nodes != 0]):
+            output[at[nodes]] = written[nodes]
+            nodes = before[nodes]
+
+
+def _pieces(
+    lattice: _Lattice, firsts: np.ndarray, lengths: np.ndarray, model: CharacterModel
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, length and opening history of pieces that can be decoded each by itself.
+
+    After enough letters with one reading only, all paths through a span have the same history.
+    """
+    places, within = ranges(firsts, lengths), ranges(0 * lengths, lengths)
+    certain, index = (lattice.letter & ~lattice.repeats)[places], np.arange(len(places))
+    run = index - np.maximum.accumulate(np.where(certain, -1, index))
+    met = np.flatnonzero((run >= model.order) & (within >= _PIECE)) + 1
+    cuts = met[np.diff(met // _PIECE, prepend=-1) != 0]
+    begins = np.union1d(offsets(lengths)[:-1], cuts)
+
+    histories, is_cut = np.zeros(len(begins), np.uint64), within[begins] > 0
+    for back in range(model.order - 1, 0, -1):
+        symbols = symbols_of(lattice.codes[places[cuts] - back])
+        histories[is_cut] = model.following(histories[is_cut], symbols)
+    return places[begins], np.diff(begins, append=len(places)), histories
 
 
 def _viterbi(
-    lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, model: CharacterModel
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all characters of some pieces, and what the best path writes for each."""
-    piece = np.arange(len(starts))
-    history, cost = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
-    origin, steps = piece, []
-    for step in range(lengths.max()):
+    lattice: _Lattice,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    history: np.ndarray,
+    model: CharacterModel,
+    output: np.ndarray,
+) -> list[np.ndarray]:
+    """Put in ``output`` what the best of all paths through each piece writes.
+
+    Returns the groups of pieces that were put off, because together they had too many paths.
+    """
+    piece, cost = np.arange(len(starts)), np.zeros(len(starts))
+    node, best = np.zeros_like(piece), np.zeros_like(piece)
+    trail, room, put_off, step = _Trail(), _SPARE_NODES, [], 0
+    while len(piece):
         final = lengths[piece] == step + 1
         path, written, price = lattice.arcs(starts[piece] + step, final)
         piece, history, cost = piece[path], history[path], cost[path] + price
 
         symbols = symbols_of(written)
-        heard = np.flatnonzero((written != 0) & ((symbols != 0) | (history != 0)))
+        heard = (written != 0) & ((symbols != 0) | (history != 0))
         cost[heard] -= model.log_probabilities(history[heard], symbols[heard])[:, 0]
         history[heard] = model.following(history[heard], symbols[heard])
 
-        least = np.full(len(starts), np.inf)
-        np.minimum.at(least, piece, cost)
-        near = np.flatnonzero(cost <= least[piece] + _BEAM)
-        ended = final[path]
-        states = (history * ~ended)[near] + piece[near].astype(np.uint64) * GOLDEN
-        kept = np.sort(near[_cheapest(states, cost[near])])
-        kept = kept[_leading(piece[kept], cost[kept])]
+        ended, node = final[path], node[path]
+        kept = np.sort(_cheapest(history * ~ended + piece.astype(np.uint64) * GOLDEN, cost))
+        new = kept[heard[kept]]
+        node[new] = trail.extend(node[new], starts[piece[new]] + step, written[new])
+        done, kept = kept[ended[kept]], kept[~ended[kept]]
+        best[piece[done]] = node[done]
 
-        ending = np.flatnonzero(ended[kept])
-        steps.append((origin[path[kept]], starts[piece[kept]] + step, written[kept], ending))
-        origin = np.flatnonzero(~ended[kept])
-        piece, history, cost = (values[kept[origin]] for values in (piece, history, cost))
+        while len(kept) > _PATHS_AT_ONCE and len(going := np.unique(piece[kept])) > 1:
+            put_off.append(going[len(going) // 2 :])
+            kept = kept[piece[kept] < put_off[-1][0]]
+        piece, history, cost, node = (values[kept] for values in (piece, history, cost, node))
+        if trail.size > room:
+            numbers = trail.keep(np.concatenate([node, best]))
+            node, best, room = numbers[node], numbers[best], 2 * trail.size + _SPARE_NODES
+        step += 1
 
-    on_best, places, output = np.empty(0, int), [], []
-    for before, at, written, ending in reversed(steps):
-        on_best = np.concatenate([on_best, ending])
-        places.append(at[on_best])
-        output.append(written[on_best])
-        on_best = before[on_best]
-    return np.concatenate(places), np.concatenate(output)
+    trail.write(best, output)
+    return put_off
 
 
 def _read(spans: pa.Array, model: CharacterModel) -> pa.Array:
@@ -260,13 +308,15 @@ def _read(spans: pa.Array, model: CharacterModel) -> pa.Array:
     doubtful = np.flatnonzero((letters > 0) & (doubled | (letters < lengths - 1)))
 
     output = np.where(lattice.letter, codes, _SPACE)
-    pieces = -(-lengths[doubtful] // _PIECE)
-    span, skipped = np.repeat(doubtful, pieces), _PIECE * ranges(0 * pieces, pieces)
-    starts, sizes = firsts[span] + skipped, np.minimum(lengths[span] - skipped, _PIECE)
-    turns = np.cumsum(sizes) // _CHARACTERS_AT_ONCE
-    for turn in np.unique(turns):
-        places, written = _viterbi(lattice, starts[turns == turn], sizes[turns == turn], model)
-        output[places] = written
+    output[ranges(firsts[doubtful], lengths[doubtful])] = 0
+    starts, sizes, histories = _pieces(lattice, firsts[doubtful], lengths[doubtful], model)
+    by_size = np.argsort(sizes, kind="stable")
+    turns = np.cumsum(sizes[by_size]) // _CHARACTERS_AT_ONCE
+    waiting = [by_size[turns == turn] for turn in np.unique(turns)]
+    while waiting:
+        group = waiting.pop()
+        put_off = _viterbi(lattice, starts[group], sizes[group], histories[group], model, output)
+        waiting += [group[each] for each in put_off]
 
     output[firsts + lengths - 1] = ord("\n")
     output = output[output != 0]

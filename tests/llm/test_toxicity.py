@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from alluvia.llm import deobfuscation
+from alluvia.llm.characters import symbols_of
 from alluvia.llm.deobfuscation import restore
 from alluvia.llm.toxicity import learn_toxicity, score_toxicity
 from alluvia.llm.words import code_points
@@ -94,6 +95,43 @@ def test_the_decoder_finds_the_best_of_all_paths(model, span):
     assert restored(model, span) == [min(readings, key=readings.get)]
 
 
+def test_a_spaced_insult_is_restored_anywhere_in_a_long_spaced_passage(model):
+    leads = [["fool"] * fools + ["loser"] * losers for fools in range(5) for losers in range(3, 13)]
+    passages = [[*lead, "idiot", "stupid"] for lead in leads]
+    spaced = (" ".join("".join(words)) for words in passages)
+    assert restored(model, *spaced) == [" ".join(words) for words in passages]
+
+
+def best_reading(span: str, spelling) -> str:
+    """Viterbi over the whole span, one path at a time, with no history given up."""
+    lattice, paths = deobfuscation._Lattice(code_points(pa.array([span]))[0]), {0: (0.0, "")}
+    for at in range(len(span) + 1):
+        _, codes, prices = lattice.arcs(np.array([at]), np.array([at == len(span)]))
+        histories, reached = np.array(list(paths), np.uint64), {}
+        for code, price in zip(codes.tolist(), prices.tolist()):
+            symbols = symbols_of(np.full(len(paths), code))
+            likelihoods = spelling.log_probabilities(histories, symbols)[:, 0].tolist()
+            following = spelling.following(histories, symbols).tolist()
+            for history, likelihood, after in zip(paths, likelihoods, following):
+                cost, reading = paths[history]
+                if code and (history or chr(code) != " "):
+                    history, cost, reading = after, cost - likelihood, reading + chr(code)
+                reached[history] = min((cost + price, reading), reached.get(history, (np.inf,)))
+        paths = reached
+    return min(paths.values())[1].strip()
+
+
+@pytest.mark.parametrize("room", [None, 8])
+def test_long_and_crowded_spans_get_their_best_reading_in_any_room(model, monkeypatch, room):
+    if room:
+        monkeypatch.setattr(deobfuscation, "_PATHS_AT_ONCE", room)
+        monkeypatch.setattr(deobfuscation, "_SPARE_NODES", room)
+    draw = random.Random(4)
+    spans = ["t" + "".join(draw.choices("1*7630e$", k=10)) + "r" for _ in range(30)]
+    spans += ["-".join(draw.choices([*INSULTS, "l0$3r", "1d10t"], k=50)) for _ in range(5)]
+    assert restored(model, *spans) == [best_reading(span, model.spelling) for span in spans]
+
+
 def test_held_out_texts_are_told_apart_under_disguises_never_seen(spark, model):
     draw = random.Random(3)
     rows = [(doc, text(draw, doc % 2 == 1, draw.choice(DISGUISES))) for doc in range(200)]
