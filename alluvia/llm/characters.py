@@ -1,9 +1,10 @@
-"""Character n-gram models of words, counted over a whole corpus into tables of fixed size.
+"""Character n-gram models of words, counted over a whole corpus into tables that grow with it.
 
 A character is a 12-bit symbol, and 0 is the boundary of a word. The history of a symbol is the
 symbols before it in its word, packed into one number with the nearest in the lowest bits.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -13,15 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alluvia.llm.words import GOLDEN, chunks, code_points
+from alluvia.sources.scratch import written
+
+# The tables are broadcast, and every Python worker holds a copy.
+MAX_TABLE_BYTES = 1 << 27
 
 _SYMBOL_BITS = 12
 # How many observations the estimate of the next shorter history is worth.
 _PRIOR_WEIGHT = 8
 _UNSEEN_PROBABILITY = 1 / 256
-_TASK_CELLS = 1 << 23
+# An n-gram shares its cell with another at most once in so many times.
+_CELLS_PER_GRAM = 16
+_TASK_GRAMS = 1 << 19
 
 WordCounter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
+logger = logging.getLogger(__name__)
+
 
 def symbols_of(codes: np.ndarray) -> np.ndarray:
     """The symbols of code points, among which a space is the boundary."""
@@ -32,9 +41,14 @@ def _last_symbols(packed: np.ndarray, count: int) -> np.ndarray:
     return packed & np.uint64((1 << _SYMBOL_BITS * count) - 1)
 
 
-def _cells(packed: np.ndarray, length: int, bits: int) -> np.ndarray:
-    """Where the table keeps the count of the last ``length`` symbols."""
-    keys = (_last_symbols(packed, length) + np.uint64(length + 1 << 60)) * GOLDEN
+def _keys(packed: np.ndarray, length: int) -> np.ndarray:
+    """A number of its own for each n-gram of the last ``length`` symbols."""
+    return _last_symbols(packed, length) + np.uint64(length + 1 << 60)
+
+
+def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where the table keeps the counts of some n-grams."""
+    keys = keys * GOLDEN
     return ((keys ^ keys >> 32) * GOLDEN >> (64 - bits)).view(np.int64)
 
 
@@ -63,8 +77,9 @@ class CharacterModel:
         grams = histories << _SYMBOL_BITS | symbols
         estimate = np.float32(_UNSEEN_PROBABILITY)
         for length in range(self.order):
-            chances = self.counts.take(_cells(histories, length, bits), axis=0)
-            seen = np.minimum(self.counts.take(_cells(grams, length + 1, bits), axis=0), chances)
+            chances = self.counts.take(_cells(_keys(histories, length), bits), axis=0)
+            seen = self.counts.take(_cells(_keys(grams, length + 1), bits), axis=0)
+            seen = np.minimum(seen, chances)
             estimate = (seen + _PRIOR_WEIGHT * estimate) / (chances + _PRIOR_WEIGHT)
         return np.log(np.maximum(estimate, np.finfo(np.float32).tiny))
 
@@ -81,58 +96,94 @@ class CharacterModel:
 
 
 def count_characters(
-    texts: DataFrame, models: int, count_words: WordCounter, *, order: int, bits: int
+    texts: DataFrame,
+    models: int,
+    count_words: WordCounter,
+    *,
+    order: int,
+    bits: int,
+    max_bytes: int = MAX_TABLE_BYTES,
 ) -> CharacterModel:
     """Learn from every ``text``, for the model that its column ``model`` numbers from 0.
 
     ``count_words`` gives the distinct words of some texts and how often each occurs. Each model is
-    a table of ``2 ** bits`` cells, whatever the size of the corpus. The order is 1 to 5.
+    a hashed table of at least ``2 ** bits`` cells. The tables grow with the distinct n-grams of the
+    richest model while together they fit ``max_bytes``. If that is too little, every n-gram is
+    still counted, but more of them share cells, and a warning says so. The order is 1 to 5.
     """
     if not 1 <= order <= 5:
         raise ValueError("order must be from 1 to 5")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
+        held, size = [], 0
         for batch in batches:
             model_of = batch["model"].to_numpy()
             for model in np.unique(model_of).tolist():
-                if model not in tables:
-                    if len(tables) << bits >= _TASK_CELLS:
-                        yield from _drained(tables)
-                    tables[model] = np.zeros(1 << bits, np.int64)
                 own = batch["text"].filter(model_of == model)
                 for part in chunks(own):
-                    _add_grams(tables[model], *count_words(own[part]), order, bits)
-        yield from _drained(tables)
-
-    totals = (
+                    held.append(_longest_grams(model, *count_words(own[part]), order))
+                    size += len(held[-1])
+                    if size >= _TASK_GRAMS:
+                        yield from _all_grams(held, order)
+                        held, size = [], 0
+        if size:
+            yield from _all_grams(held, order)
+
+    grams = written(
         texts.select("model", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(tally, "model long, cell long, count long")
-        .groupBy("model", "cell")
+        .mapInArrow(tally, "model int, key long, count long")
+        .groupBy("model", "key")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
     )
+    distinct = grams.groupBy("model").count().agg(F.max("count")).first()[0] or 0
+    bits = _grown_bits(bits, distinct, models, max_bytes)
+
+    @F.arrow_udf("long")
+    def cell(keys: pa.Array) -> pa.Array:
+        return pa.array(_cells(keys.to_numpy().view(np.uint64), bits))
+
+    totals = grams.withColumn("cell", cell("key")).groupBy("model", "cell")
     counts = np.zeros((1 << bits, models), np.float32)
-    counts[totals["cell"].to_numpy(), totals["model"].to_numpy()] = totals["count"].to_numpy()
+    for batch in totals.agg(F.sum("count").cast("float")).toArrow().to_batches():
+        model_of, cells, total = (column.to_numpy() for column in batch.columns)
+        counts[cells, model_of] = total
     return CharacterModel(counts, order)
 
 
-def _add_grams(table: np.ndarray, words: pa.Array, times: np.ndarray, order: int, bits: int):
+def _grown_bits(bits: int, distinct: int, models: int, max_bytes: int) -> int:
+    while 1 << bits < distinct * _CELLS_PER_GRAM:
+        if 4 * models << (bits + 1) > max_bytes:
+            problem = "%d n-grams share %d cells, which blurs their counts; the bound is %d B"
+            logger.warning(problem, distinct, 1 << bits, max_bytes)
+            break
+        bits += 1
+    return bits
+
+
+def _summed(models: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    rows = pa.table({"model": models, "key": keys.view(np.int64), "count": counts})
+    sums = rows.group_by(["model", "key"], use_threads=False).aggregate([("count", "sum")])
+    return sums.select(["model", "key", "count_sum"]).rename_columns(rows.column_names)
+
+
+def _columns(grams: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    models, keys, counts = (column.to_numpy() for column in grams.columns)
+    return models, keys.view(np.uint64), counts
+
+
+def _longest_grams(model: int, words: pa.Array, times: np.ndarray, order: int) -> pa.Table:
     codes, lengths = code_points(words)
-    symbols, weights = symbols_of(codes), np.repeat(times, lengths)
+    symbols = symbols_of(codes)
     grams = _histories(symbols, order) << _SYMBOL_BITS | symbols
-    for length in range(1, order + 1):
-        np.add.at(table, _cells(grams, length, bits), weights)
-    # Two kinds of history end no gram: the empty one, and those at the start of a word.
-    nothing = np.zeros(1, np.uint64)
-    table[_cells(nothing, 0, bits)] += weights.sum()
-    for length in range(2, order):
-        table[_cells(nothing, length, bits)] += times.sum()
+    return _summed(np.full(len(grams), model, np.int32), grams, np.repeat(times, lengths))
 
 
-def _drained(tables: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    while tables:
-        model, table = tables.popitem()
-        cells = np.flatnonzero(table)
-        models = np.full(len(cells), model)
-        yield pa.record_batch({"model": models, "cell": cells, "count": table[cells]})
+def _all_grams(longest: list[pa.Table], order: int) -> Iterator[pa.RecordBatch]:
+    """The counts of the n-grams of every length, from those of the longest."""
+    models, grams, counts = _columns(_summed(*_columns(pa.concat_tables(longest))))
+    for length in range(order + 1):
+        yield from _summed(models, _keys(grams, length), counts).to_batches()
+    # The histories at the start of a word end no gram. There are as many as words end.
+    ends = _last_symbols(grams, 1) == 0
+    for length in range(2, order):
+        yield from _summed(models[ends], _keys(0 * grams[ends], length), counts[ends]).to_batches()

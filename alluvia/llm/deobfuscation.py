@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.llm.characters import CharacterModel, count_characters, symbols_of
+from alluvia.llm.characters import MAX_TABLE_BYTES, CharacterModel, count_characters, symbols_of
 from alluvia.llm.frames import broadcast_model
 from alluvia.llm.words import (
     GOLDEN,
@@ -67,11 +67,21 @@ _SPACE = ord(" ")
 
 
 def learn_spelling(
-    docs: DataFrame, *, order: int = 5, table_bits: int = 21, text_column: str = "text"
+    docs: DataFrame,
+    *,
+    order: int = 5,
+    table_bits: int = 21,
+    max_table_bytes: int = MAX_TABLE_BYTES,
+    text_column: str = "text",
 ) -> CharacterModel:
-    """A character model of all the words of ``docs`` that show no sign of disguise."""
+    """A character model of all the words of ``docs`` that show no sign of disguise.
+
+    Its table grows with the corpus, from ``2 ** table_bits`` cells up to ``max_table_bytes``.
+    """
     texts = docs.select(F.lit(0).alias("model"), F.col(text_column).alias("text"))
-    return count_characters(texts, 1, _count_plain_words, order=order, bits=table_bits)
+    return count_characters(
+        texts, 1, _count_plain_words, order=order, bits=table_bits, max_bytes=max_table_bytes
+    )
 
 
 def deobfuscated(docs: DataFrame, spelling: CharacterModel, text_column: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alluvia.llm.characters import CharacterModel, count_characters
+from alluvia.llm.characters import MAX_TABLE_BYTES, CharacterModel, count_characters
 from alluvia.llm.frames import boxed, broadcast_model, unboxed
 from alluvia.llm.words import (
     CHUNK_BYTES,
@@ -50,14 +50,15 @@ def learn_languages(
     *,
     order: int = 4,
     table_bits: int = 18,
+    max_table_bytes: int = MAX_TABLE_BYTES,
     max_languages: int = 256,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """Count the n-grams of every row that has a label.
 
-    The model takes ``4 * 2 ** table_bits`` bytes per language and is broadcast, so more than
-    ``max_languages`` labels are an error.
+    The model takes at least ``4 * 2 ** table_bits`` bytes per language and is broadcast, so more
+    than ``max_languages`` labels are an error. It grows with the corpus up to ``max_table_bytes``.
     """
     rows = docs.select(F.col(label_column).cast("string"), text_column).toDF("label", "text")
     rows = rows.where(F.col("label").isNotNull())
@@ -66,7 +67,12 @@ def learn_languages(
         raise ValueError(f"{label_column} holds more than {max_languages} languages")
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1
     characters = count_characters(
-        rows.withColumn("model", number), len(languages), _count_words, order=order, bits=table_bits
+        rows.withColumn("model", number),
+        len(languages),
+        _count_words,
+        order=order,
+        bits=table_bits,
+        max_bytes=max_table_bytes,
     )
     return LanguageModel(languages, characters)
 
