@@ -5,7 +5,6 @@ the archived rows of those days are written together, counted, and published by
 stop midway changes nothing. The bronze job may go on appending meanwhile.
 """
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -13,13 +12,14 @@ from itertools import groupby
 from operator import attrgetter
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alluvia.functions.text import differs, is_filled
 from alluvia.model import TEXT, schema
+from alluvia.operators import sizing
 from alluvia.operators.joins import hot_join
-from alluvia.operators.versions import stack
+from alluvia.operators.versions import earliest_per_key, stack
 from alluvia.sources import files
 from alluvia.sources.bronze_log import EntityLogs
 from alluvia.sources.change_log import (
@@ -166,8 +166,7 @@ def _rewrite(
         goes = (F.col("landed_date") < archive_before) & (F.col("seq") < F.col("newest"))
         tier = F.when(goes, "archive").otherwise(tier)
     under = f"{TIDIED}/{uuid4().hex}/"
-    folders = table_folders(F.col("source"), F.col("landed_date"))
-    laid_out = _in_files(rows.withColumn("tier", tier), before, total_files).withColumns(folders)
+    laid_out = _in_files(rows.withColumn("tier", tier), before, total_files)
     laid_out.sortWithinPartitions(*_FOLDERS, "seq").write.parquet(
         f"{log.path}/{under}", partitionBy=_FOLDERS, compression="snappy"
     )
@@ -181,29 +180,52 @@ def _rewrite(
             raise RowCountMismatch(f"the rewrite of {log.path} went wrong: {day}")
         for name, folder in day["folders"]:
             new[name].append(DayFolder(*folder))
-    return days.drop("distinct_rows", "distinct_after", "most_copies", "folders"), new
+    return days.drop("distinct_rows", "distinct_after", "most_copies", "row_bytes", "folders"), new
 
 
 def _in_files(log: DataFrame, days: DataFrame, total_files: float) -> DataFrame:
-    """The distinct rows, shuffled so that each file to be written is whole in one task."""
-    rows, most_copies = days.agg(F.sum("rows_before"), F.max("most_copies")).fillna(0).first()
-    files_per_row = total_files / max(rows, 1)
-    tasks = max(log.sparkSession.sparkContext.defaultParallelism, 2 * math.ceil(total_files))
-    log = log.select(*CHANGE.names, *_DAY, "tier")
-    # Copies meet in their file's task anyway. Only a row with enough of them to overload that task
+    """The distinct rows and their folders, with each file to be written whole in one task."""
+    plan = _plan_files(days, total_files)
+    last_task, is_crowded = plan.agg(
+        F.max(F.col("first_task") + F.col("files") - 1), F.bool_or("is_crowded")
+    ).first()
+    log = log.select(*CHANGE.names, *_DAY, "tier").join(F.broadcast(plan), _DAY)
+    # Copies meet in their file's task anyway. Only a day with enough of them to overload that task
     # is worth a shuffle of its own, which merges them where they are read.
-    if most_copies > max(rows / tasks, 1):
-        log = log.distinct()
-
-    wanted = F.least(F.ceil(F.col("distinct_rows") * files_per_row), "files_before")
-    plan = F.broadcast(days.select(*_DAY, F.greatest(wanted, F.lit(1)).alias("files")))
-    return (
-        log.join(plan, _DAY)
-        .withColumn("file", F.xxhash64(*_DAY, F.pmod(F.xxhash64("seq"), F.col("files"))))
-        .repartition(tasks, "file")
-        .distinct()
-        .drop("file", "files")
-    )
+    if is_crowded:
+        log = stack([log.where("NOT is_crowded"), log.where("is_crowded").distinct()])
+
+    columns = list(dict.fromkeys([*_FOLDERS, "seq", *CHANGE.names, *_DAY]))
+    task = F.col("first_task") + F.pmod(F.xxhash64("seq"), F.col("files"))
+    dealt = log.select(*columns, task.cast("int").alias("task"))
+    dealt = dealt.repartitionById((last_task or 0) + 1, "task")
+    # The sort that the files need also brings copies together; distinct() would hold every row in
+    # two hash tables besides.
+    return earliest_per_key(dealt, dealt.columns).select(*CHANGE.names, *_DAY, *_FOLDERS)
+
+
+def _plan_files(days: DataFrame, total_files: float) -> DataFrame:
+    """For each day its folders, and its number of ``files``, written from ``first_task`` on.
+
+    Small days share a task until it is full, so a task sorts at most its share and one more file.
+    """
+    rows, size = days.agg(F.sum("rows_before"), F.sum("row_bytes")).fillna(0).first()
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    share = min(sizing.TASK_BYTES, max(size / cores, 1))
+    per_row = F.col("row_bytes") / F.col("rows_before")
+    is_crowded = (F.col("most_copies") - 1) * per_row > share
+    held = F.when(is_crowded, F.col("distinct_rows") * per_row).otherwise(F.col("row_bytes"))
+
+    wanted = F.ceil(F.col("distinct_rows") * (total_files / max(rows, 1)))
+    count = F.greatest(F.least(wanted, "files_before"), F.lit(1))
+    tasks = F.when(count > 1, count).otherwise(F.least(held / share, F.lit(1)))
+    earlier = Window.orderBy(*_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        *_DAY,
+        count.alias("files"),
+        F.floor(F.coalesce(F.sum(tasks).over(earlier), F.lit(0))).alias("first_task"),
+        is_crowded.alias("is_crowded"),
+    ).withColumns(table_folders(F.col("source"), F.col("landed_date")))
 
 
 def _describe_log(log: DataFrame) -> DataFrame:
@@ -213,24 +235,28 @@ def _describe_log(log: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_rows"),
         F.max("count").alias("most_copies"),
     )
-    held_in = log.groupBy(*_DAY).agg(F.count_distinct("file").alias("files_before"))
+    sized = log.withColumn("row_bytes", sizing.row_bytes(CHANGE))
+    held_in = sized.groupBy(*_DAY).agg(
+        F.count_distinct("file").alias("files_before"), F.sum("row_bytes").alias("row_bytes")
+    )
     return held_in.join(counts, _DAY, "full")
 
 
 def _describe_rewritten(stored: DataFrame, under: str) -> DataFrame:
-    by_file = stored.groupBy(*_DAY, *_FOLDERS, "_metadata.file_name").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(F.struct(*_ROW)).alias("distinct_rows"),
-        F.min("seq").alias("min_seq"),
-        F.max("seq").alias("max_seq"),
+    stored = stored.withColumn("file", F.xxhash64("_metadata.file_path"))
+    by_file = stored.groupBy(*_DAY, *_FOLDERS, "file").agg(
+        F.count("*").alias("rows"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq")
     )
+    # This keeps an entry for every row, so it is counted apart, under a key of numbers alone.
+    distinct = stored.select("file", *_ROW).distinct().groupBy("file").count()
     archived = F.when(F.col("tier") == "archive", F.col("rows")).otherwise(0)
-    return by_file.groupBy(*_DAY).agg(
+    by_day = by_file.join(distinct, "file").groupBy(*_DAY)
+    return by_day.agg(
         F.sum("rows").alias("rows_after"),
         F.min("min_seq").alias("min_seq"),
         F.max("max_seq").alias("max_seq"),
         F.count("*").alias("files_after"),
         F.sum(archived).alias("rows_archived"),
-        F.sum("distinct_rows").alias("distinct_after"),
+        F.sum("count").alias("distinct_after"),
         F.collect_set(F.struct("tier", day_folder(_FOLDERS, 0, under))).alias("folders"),
     )

@@ -1,14 +1,18 @@
 """Compaction and retention, alone and between the bronze and silver jobs."""
 
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from alluvia.layers import upkeep
 from alluvia.layers.bronze import ingest
 from alluvia.layers.silver import Silver
 from alluvia.layers.silver_runs import refresh_silver
 from alluvia.model import CHANGE_BATCHES, ORDERS, PRODUCTS
+from alluvia.operators import sizing
 from alluvia.sources.change_log import ChangeLog
 from tests.build import NOON, changes, data_files, delivery, failing, frame, record
 from tests.compare import rows_of
@@ -28,6 +32,39 @@ def land(log: ChangeLog, *prices: tuple[int, int, str]) -> None:
     ingest(frame(log.spark, CHANGE_BATCHES, *rows), log)
 
 
+def long_orders(spark, days: int, per_day: int) -> DataFrame:
+    """A version a day of some orders. Each takes over 10 kB in memory, and little in a file."""
+    rows = (
+        {
+            "seq": n,
+            "file_id": n,
+            "landed_at": NOON + timedelta(n // per_day),
+            "orderid": str(n % per_day),
+            "productids": ["p" * 5000],
+            "shippingaddress": "a" * 5000,
+        }
+        for n in range(days * per_day)
+    )
+    return changes(spark, ORDERS, *rows)
+
+
+def most_rows_of_a_task(folder: str) -> int:
+    written = Counter()
+    for path in data_files(folder):
+        written[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return max(written.values())
+
+
+def test_retention_takes_more_tasks_as_the_rows_take_more_memory(spark, log, monkeypatch):
+    days = 4 * spark.sparkContext.defaultParallelism
+    log.append_logs({ORDERS: long_orders(spark, days, per_day=5)})
+    monkeypatch.setattr(sizing, "TASK_BYTES", 100_000)
+    report = upkeep.tidy_log(log, archive_before=date.max)
+    assert most_rows_of_a_task(f"{log.path}/tidied") == 10
+    assert rows_of(report.days.select("rows_after", "files_after")) == [(5, 1)] * days
+    assert (log.live().count(), log.archived().count()) == (5, 5 * (days - 1))
+
+
 def test_compaction_splits_by_size_and_keeps_every_column(spark, log):
     rows = [
         {"seq": n, "file_id": n % 30, "landed_at": NOON, "orderid": "O", "productids": [None]}
