@@ -37,6 +37,8 @@ from alluvia.sources.change_log import (
 from alluvia.sources.scratch import written
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# One task sorts all rows of a file, and those that compress well would not fit in it.
+MAX_SORT_BYTES = 1024 * 1024 * 1024
 RETENTION_DAYS = 90
 
 _DAY = ["source", "landed_date"]
@@ -66,7 +68,8 @@ def tidy_log(
 ) -> UpkeepReport:
     """Compact the days before ``closed_before``, keeping each distinct row once.
 
-    A day gets files of about the target size, but in each tier never more than it had. With
+    A day gets files of about the target size, or smaller ones if the rows of one would take more
+    than ``MAX_SORT_BYTES`` of memory, but in each tier never more files than it had. With
     ``archive_before``, a row that landed before that day is archived if its key has a row with a
     greater ``seq``, so current state can always be rebuilt from the live log.
     """
@@ -216,7 +219,8 @@ def _plan_files(days: DataFrame, total_files: float) -> DataFrame:
     is_crowded = (F.col("most_copies") - 1) * per_row > share
     held = F.when(is_crowded, F.col("distinct_rows") * per_row).otherwise(F.col("row_bytes"))
 
-    wanted = F.ceil(F.col("distinct_rows") * (total_files / max(rows, 1)))
+    by_target = F.col("distinct_rows") * (total_files / max(rows, 1))
+    wanted = F.ceil(F.greatest(by_target, held / MAX_SORT_BYTES))
     count = F.greatest(F.least(wanted, "files_before"), F.lit(1))
     tasks = F.when(count > 1, count).otherwise(F.least(held / share, F.lit(1)))
     earlier = Window.orderBy(*_DAY).rowsBetween(Window.unboundedPreceding, -1)

@@ -65,6 +65,18 @@ def test_retention_takes_more_tasks_as_the_rows_take_more_memory(spark, log, mon
     assert (log.live().count(), log.archived().count()) == (5, 5 * (days - 1))
 
 
+@pytest.mark.parametrize("copies", [0, 200])
+def test_compaction_splits_a_day_too_large_for_one_task(spark, log, monkeypatch, copies):
+    orders = long_orders(spark, days=2, per_day=60)
+    repeats = orders.where("seq = 0").crossJoin(spark.range(copies)).drop("id")
+    log.append_logs({ORDERS: orders.union(repeats)})
+    monkeypatch.setattr(upkeep, "MAX_SORT_BYTES", 200_000)
+    days = upkeep.tidy_log(log).days
+    assert rows_of(days.select("rows_after", "files_after")) == [(60, 4)] * 2
+    assert most_rows_of_a_task(f"{log.path}/tidied") < 30
+    assert rows_of(log.live().select(orders.columns)) == rows_of(orders)
+
+
 def test_compaction_splits_by_size_and_keeps_every_column(spark, log):
     rows = [
         {"seq": n, "file_id": n % 30, "landed_at": NOON, "orderid": "O", "productids": [None]}
