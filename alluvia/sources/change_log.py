@@ -12,6 +12,7 @@ and never lists an old day.
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -36,6 +37,7 @@ from alluvia.model import (
     entity_of,
     schema,
 )
+from alluvia.operators import sizing
 from alluvia.operators.versions import stack
 from alluvia.session import shuffle_partitions
 from alluvia.sources import files
@@ -150,8 +152,11 @@ class ChangeLog:
 
     def append_logs(self, logs: Mapping[Entity, DataFrame]) -> Commit:
         """Add rows of per-entity logs. They stay with their entity, whatever table they name."""
-        tasks = shuffle_partitions(self.spark)
-        return self.append(by_source(logs).repartitionByRange(tasks, "landed_at", "seq"))
+        rows = by_source(logs)
+        # Each task sorts its rows by folder, with all the columns of the files.
+        size = filled_in(rows, _STORED).agg(F.sum(sizing.row_bytes(_STORED))).first()[0] or 0
+        tasks = max(shuffle_partitions(self.spark), math.ceil(size / sizing.TASK_BYTES))
+        return self.append(rows.repartitionByRange(tasks, "landed_at", "seq"))
 
     def last_commit(self) -> int:
         if not files.exists(self.spark, self._commits.path):

@@ -55,6 +55,15 @@ def most_rows_of_a_task(folder: str) -> int:
     return max(written.values())
 
 
+def test_a_load_takes_more_tasks_as_the_rows_take_more_memory(spark, log, monkeypatch, setting):
+    setting("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 100_000)
+    orders = long_orders(spark, days=2, per_day=60)
+    log.append_logs({ORDERS: orders})
+    assert most_rows_of_a_task(log.path) <= 12
+    assert rows_of(log.live().select(orders.columns)) == rows_of(orders)
+
+
 def test_retention_takes_more_tasks_as_the_rows_take_more_memory(spark, log, monkeypatch):
     days = 4 * spark.sparkContext.defaultParallelism
     log.append_logs({ORDERS: long_orders(spark, days, per_day=5)})
