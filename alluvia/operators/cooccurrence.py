@@ -4,8 +4,12 @@ Everything starts from :func:`memberships`. Listing all the pairs in a basket co
 its width, so each operator has an exact way around it for wide baskets: ranking sums through the
 basket, partner counts take a widest basket by its size, and frequent pairs only look candidates
 up in it. What is still matched is matched in tiles, so no basket is left to one task.
+
+Spark would size those joins by the members that go in. Their tasks are counted from the pairs
+that come out instead, so that more baskets make more tasks and not larger ones.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +22,7 @@ from alluvia.sources.scratch import cached, checkpointed, written
 
 WIDE_BASKET = 16
 TILE_ITEMS = 256
+TASK_PAIRS = 500_000
 # A node and its score are two numbers, so this many make a broadcast of about 64 MB.
 BROADCAST_NODES = 2_000_000
 ITERATIONS_PER_WRITE = 5
@@ -35,21 +40,34 @@ def memberships(rows: DataFrame, items: str) -> DataFrame:
     return checkpointed(sets.select("basket", "weight", width, F.explode("items").alias("item")))
 
 
-def _meet(members: DataFrame, partners: DataFrame, group: list[str]) -> DataFrame:
+def _tasks_for(rows: DataFrame, pairs: Column | str) -> int:
+    """How many tasks it takes to hold the ``pairs`` that each of the rows stands for."""
+    return math.ceil((rows.agg(F.sum(pairs)).first()[0] or 0) / TASK_PAIRS)
+
+
+def _dealt(rows: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    """The rows by key in at least so many tasks. What fits in one is left to Spark."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
+
+
+def _meet(members: DataFrame, partners: DataFrame, group: list[str], tasks: int) -> DataFrame:
     """Join ``members`` to the rows of their group that name a ``partner``, tile by tile."""
     tiles = F.ceil(F.col("width") / TILE_ITEMS)
     visitors = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     hosts = partners.withColumn("tile", F.pmod(F.xxhash64("partner"), tiles)).drop("width")
-    return visitors.join(hosts.hint("merge"), [*group, "tile"]).drop("tile")
+    keys = [*group, "tile"]
+    visitors, hosts = (_dealt(side, tasks, keys) for side in (visitors, hosts))
+    return visitors.join(hosts.hint("merge"), keys).drop("tile")
 
 
-def _rarer_first_pairs(members: DataFrame, group: list[str]) -> DataFrame:
+def _rarer_first_pairs(members: DataFrame, group: list[str], tasks: int) -> DataFrame:
     """Each member with every ``partner`` in its group that has greater ``support``, or id."""
     partners = members.select(
         *group, "width", F.col("item").alias("partner"), F.col("support").alias("partner_support")
     )
     rarer = F.struct("support", "item") < F.struct("partner_support", "partner")
-    return _meet(members, partners, group).where(rarer)
+    return _meet(members, partners, group, tasks).where(rarer)
 
 
 _PAIR = ["item", "support", "partner", "partner_support"]
@@ -60,6 +78,8 @@ class _Pairs:
     frequent: DataFrame
     sightings: DataFrame
     """Every basket in which a frequent pair occurs, among those of some other pairs."""
+    tasks: int
+    """How many tasks the sightings take."""
 
 
 def _find_pairs(members: DataFrame, min_support: int) -> _Pairs:
@@ -80,27 +100,44 @@ def _find_pairs(members: DataFrame, min_support: int) -> _Pairs:
     marks = aside.select("item", "basket", F.lit(True).alias("aside"))
     members = checkpointed(members.join(marks, ["item", "basket"], "left"))
 
-    seen = _rarer_first_pairs(members.where("aside IS NULL"), ["basket"])
+    paired = members.where("aside IS NULL")
+    # Only a wide basket can have lost members, and so have fewer pairs than its width says.
+    by_basket = paired.groupBy(F.when(F.col("width") > WIDE_BASKET, F.col("basket")))
+    pairs = F.least(F.sum("width"), F.pow(F.count("*"), 2))
+    tasks = _tasks_for(by_basket.agg(pairs.alias("pairs")), "pairs")
+    seen = _rarer_first_pairs(paired, ["basket"], tasks)
     candidates = checkpointed(seen.groupBy(*_PAIR).agg(F.sum("weight").alias("weight")))
-    looked_up = _find_in_set_aside(candidates, members)
+    looked_up = _find_in_set_aside(candidates, members, tasks)
     totals = stack([candidates, looked_up]).groupBy(*_PAIR).agg(F.sum("weight").alias("together"))
     return _Pairs(
         frequent=totals.where(F.col("together") >= min_support),
         sightings=looked_up.unionByName(seen.select(*looked_up.columns)),
+        tasks=tasks,
     )
 
 
-def _find_in_set_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _find_in_set_aside(candidates: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
     """The baskets that one item of a candidate pair set aside and that hold the other too."""
     sides = F.array(
         F.struct(F.col("item").alias("owner"), F.col("partner").alias("other")),
         F.struct(F.col("partner").alias("owner"), F.col("item").alias("other")),
     )
-    aside = members.where("aside").select(F.col("item").alias("owner"), "basket", "weight")
     holds = members.where(F.col("width") > WIDE_BASKET).withColumnRenamed("item", "other")
+
+    # The candidates of a common item go to several lanes, and its few baskets to each of them.
+    own = F.when(F.col("owner") == F.col("item"), F.col("support"))
+    per_lane = TASK_PAIRS / WIDE_BASKET
+    lane = F.pmod(F.xxhash64("other"), F.ceil(own.otherwise(F.col("partner_support")) / per_lane))
+    asking = candidates.select(*_PAIR, F.inline(sides)).withColumn("lane", lane)
+    lanes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("support") / per_lane) - 1))
+    aside = members.where("aside").select(
+        F.col("item").alias("owner"), "basket", "weight", lanes.alias("lane")
+    )
+    owner, member = ["owner", "lane"], ["basket", "other"]
+    asked = _dealt(asking, tasks, owner).join(_dealt(aside, tasks, owner), owner)
     return (
-        hot_join(candidates.select(*_PAIR, F.inline(sides)), aside, "owner")
-        .join(holds.select("basket", "other"), ["basket", "other"], "left_semi")
+        _dealt(asked, tasks, member)
+        .join(_dealt(holds.select(*member), tasks, member), member, "left_semi")
         .select("basket", "weight", *_PAIR)
         .distinct()
     )
@@ -125,6 +162,30 @@ def _extend(pairs: DataFrame, prefix: Column) -> DataFrame:
     )
 
 
+_SET = ["prefix", "item", "lanes"]
+_LANE = [*_SET, "lane"]
+
+
+def _in_lanes(sightings: DataFrame, tasks: int) -> DataFrame:
+    """Sightings by set. Those of a set that may have too many for a task go to several lanes."""
+    lane = F.pmod(F.xxhash64("basket"), F.col("lanes"))
+    return _dealt(sightings.withColumn("lane", lane), tasks, _LANE)
+
+
+def _count_sets(sightings: DataFrame, min_support: int, tasks: int) -> DataFrame:
+    """The sets that are seen often enough. A rare one with a single lane goes no further."""
+    enough = F.col("together") >= min_support
+    by_lane = _in_lanes(sightings, tasks).groupBy(*_LANE).agg(F.sum("weight").alias("together"))
+    by_set = by_lane.where(enough | (F.col("lanes") > 1)).groupBy(*_SET)
+    return by_set.agg(F.sum("together").alias("together")).where(enough)
+
+
+def _sightings_of(frequent: DataFrame, sightings: DataFrame, tasks: int) -> DataFrame:
+    lanes = frequent.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    wanted = _dealt(lanes, tasks, _LANE).hint("merge")
+    return _in_lanes(sightings, tasks).join(wanted, _LANE).select(*sightings.columns)
+
+
 def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """Each set of two to ``max_size`` ``items`` that is ``together`` in enough baskets.
 
@@ -133,22 +194,25 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     sharing fifty items would have it list 2**50 sets.
     """
     pairs = _find_pairs(members, min_support)
-    sightings = _extend(pairs.sightings, F.array())
-    frequent = _extend(pairs.frequent, F.array()).select("prefix", "item", "together")
-
-    levels = []
-    siblings = Window.partitionBy("basket", "prefix")
+    # No set is in more baskets than its rarest item, which is its first.
+    lanes = F.ceil(F.col("support") / TASK_PAIRS)
+    sightings = _extend(pairs.sightings.withColumn("lanes", lanes), F.array())
+    frequent = _extend(pairs.frequent.withColumn("lanes", lanes), F.array())
+    frequent = frequent.select(*_SET, "together")
+
+    levels, tasks = [], pairs.tasks
+    siblings = ["basket", "prefix"]
     for _ in range(2, max_size):
         levels.append(checkpointed(frequent))
         tails = checkpointed(
-            hot_join(sightings, levels[-1], ["prefix", "item"], "left_semi")
-            .select("basket", "weight", "prefix", "item", "support")
-            .withColumn("width", F.count("*").over(siblings))
+            _dealt(_sightings_of(levels[-1], sightings, tasks), tasks, siblings)
+            .select("basket", "weight", *_SET, "support")
+            .withColumn("width", F.count("*").over(Window.partitionBy(*siblings)))
             .where("width > 1")
         )
-        sightings = _extend(_rarer_first_pairs(tails, ["basket", "prefix"]), F.col("prefix"))
-        totals = sightings.groupBy("prefix", "item").agg(F.sum("weight").alias("together"))
-        frequent = totals.where(F.col("together") >= min_support)
+        tasks = _tasks_for(tails, "width")
+        sightings = _extend(_rarer_first_pairs(tails, siblings, tasks), F.col("prefix"))
+        frequent = _count_sets(sightings, min_support, tasks)
     items = F.sort_array(F.array_append("prefix", F.col("item")))
     return stack([*levels, frequent]).select(items.alias("items"), "together")
 
@@ -168,8 +232,9 @@ def partner_counts(members: DataFrame) -> DataFrame:
         ~F.equal_null("basket", "home")
     )
     partner = F.col("item").alias("partner")
+    tasks = _tasks_for(away, "width")
     met = (
-        _meet(away, members.select("basket", "width", partner), ["basket"])
+        _meet(away, members.select("basket", "width", partner), ["basket"], tasks)
         .where("item != partner")
         .select("item", "home", "partner")
         .distinct()

@@ -201,6 +201,39 @@ class TestBaskets:
         assert max(len(items) for items, _ in expected) == max_size
         assert rows_of(cooccurrence.frequent_sets(members, min_support, max_size)) == expected
 
+    def test_sets_are_counted_exactly_across_tasks(self, monkeypatch, spark):
+        """One set is in every basket, and each of the others is just frequent or just not."""
+        monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 8)
+        monkeypatch.setattr(cooccurrence, "WIDE_BASKET", 3)
+        baskets = [["a", "b", "c", f"d{number // 3}"] for number in range(8)]
+        baskets += [["a", "b", "c", "e"], ["a", "b", "c", "e", "f"], *[["e"]] * 8]
+        counts = Counter(
+            subset
+            for basket in baskets
+            for size in (2, 3, 4)
+            for subset in combinations(basket, size)
+        )
+        expected = sorted((list(items), n) for items, n in counts.items() if n >= 3)
+        orders = frame(spark, "id int, l array<string>", *enumerate(baskets))
+        found = cooccurrence.frequent_sets(cooccurrence.memberships(orders, "l"), 3, 4)
+        assert rows_of(found) == expected
+
+    @pytest.mark.parametrize("count", [100, 400])
+    def test_more_baskets_do_not_make_larger_tasks(self, monkeypatch, spark, count):
+        checkpointed, kept = cooccurrence.checkpointed, []
+
+        def keep(rows):
+            kept.append(checkpointed(rows))
+            return kept[-1]
+
+        monkeypatch.setattr(cooccurrence, "checkpointed", keep)
+        monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 300)
+        orders = spark.range(count).selectExpr("array('a', 'b', 'c', 'd', string(id)) AS l")
+        found = cooccurrence.frequent_sets(cooccurrence.memberships(orders, "l"), 3, 3)
+        assert [together for _, together in rows_of(found)] == [count] * 10
+        held = [rows for _, rows in kept[-1].groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 5 * count and max(held) <= 300
+
     @pytest.fixture
     def links(self, baskets) -> dict[str, Counter]:
         links = defaultdict(Counter)
