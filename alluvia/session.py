stream_daily_sales: stop passing each batch through tiny files

Symptom: Over half of the stream's CPU went into writing a batch to its day folders and reading it straight back.
Evidence: Spark ignores the rebalance hint in a stream with state, so each of 12 tasks wrote a file per day. At ten times sf0.1 that write took 11 of 36 JVM CPU seconds, and reading it back took 10 more in 967 tasks.
Fix: Day logs are written with adaptive execution on, so a day gets one file and a very large day is still split. Days that a batch begins are summed from the batch; only days with earlier rows are read back. Stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1526 -> 528 s, shuffle 0.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.83 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 159 -> 118 MB; at 6 GB of input CPU 2855 -> 1563 s, shuffle 4.72 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.96 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1462 -> 497 s, shuffle 0.81 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -54,6 +54,21 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Plan a block's queries adaptively, also in a micro-batch of a stream that has state.
+
+    Spark turns that off in such a stream's session, for the sake of the stream's own plan.
+    """
+    name = "spark.sql.adaptive.enabled"
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, which is how the operator sized the job."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from alluvia.model import TEXT, schema
+from alluvia.session import adaptive_execution
 from alluvia.sources import files
 
 
@@ -23,17 +24,22 @@ class DayLog:
     columns: StructType
 
     def append(self, rows: DataFrame) -> None:
-        by_day = rows.select(*self.columns.names, "day").hint("rebalance", "day")
-        by_day.write.parquet(self.path, mode="append", partitionBy="day")
+        """Add a file to each day of the rows, or several if the day is too large for one task."""
+        # Otherwise Spark ignores the hint, and every task writes a file for every day.
+        with adaptive_execution(rows.sparkSession):
+            by_day = rows.select(*self.columns.names, "day").hint("rebalance", "day")
+            by_day.write.parquet(self.path, mode="append", partitionBy="day")
+
+    def days(self) -> set[str]:
+        """The days that have a folder."""
+        names = files.list_names(self.spark, self.path)
+        return {name.removeprefix("day=") for name in names if name.startswith("day=")}
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all. No other day's folder is even listed."""
         stored = schema(self.columns, day=TEXT)
-        folders = [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name.startswith("day=") and (days is None or name.removeprefix("day=") in days)
-        ]
+        wanted = (day for day in sorted(self.days()) if days is None or day in days)
+        folders = [f"{self.path}/day={day}" for day in wanted]
         if not folders:
             return files.no_rows(self.spark, stored)
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)

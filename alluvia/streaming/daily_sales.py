@@ -11,7 +11,7 @@ from alluvia.layers.gold import DAILY_SALES
 from alluvia.layers.measures import sales_by_date_and_region, with_order_time
 from alluvia.layers.silver import enrich_orders
 from alluvia.model import DATE, DOUBLE, LONG, TEXT, schema
-from alluvia.operators.versions import latest_per_key, replace_where
+from alluvia.operators.versions import latest_per_key, replace_where, stack
 from alluvia.sources.day_log import days_of
 from alluvia.streaming.runner import StreamJob
 
@@ -43,9 +43,12 @@ class DailySalesStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         orders, days = self.day_log("orders", _ORDERS), days_of(rows)
+        known = days & orders.days()
         orders.append(rows)
+        # A batch has one row per day and order, so a day that it begins need not be read back.
+        latest = latest_per_key(orders.read(known), ["day", "orderid"], ["seq", "customer_region"])
+        current = stack([latest, rows.where(~F.col("day").isin(*known))])
         dated = F.col("order_date").cast("string")
-        current = latest_per_key(orders.read(days), ["day", "orderid"], ["seq", "customer_region"])
         fresh = sales_by_date_and_region(current.where(dated == F.col("day")))
         daily = self.table("daily", _DAILY, batch=batch)
         updated = replace_where(daily.read(missing_ok=True), fresh, dated.isin(*days))

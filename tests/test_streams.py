@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from alluvia.functions.text import comma_list
 from alluvia.layers.silver import Silver
@@ -165,6 +166,54 @@ def test_a_batch_reads_nothing_of_the_days_that_it_does_not_touch(spark, tmp_pat
     assert history and assert_matches_sql(result, EXPECTED[stream], feed.folder) > 1
 
 
+def test_daily_sales_adds_a_file_a_day_and_reads_back_no_new_day(spark, tmp_path, monkeypatch):
+    feed, job, opened = Feed(tmp_path / "shop", (ORDER_LOG,)), tmp_path / "job", []
+    read = DayLog.read
+
+    def noted(log: DayLog, days: set[str]) -> DataFrame:
+        opened.extend((rows := read(log, days)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(DayLog, "read", noted)
+    for first, days, files_stored, files_read in [(0, (1, 2), 2, 0), (100, (2, 3), 4, 2)]:
+        rows = [
+            {"seq": n, "orderid": str(n), "orderdate": f"2024-01-0{days[n % 2]} 10:00:00"}
+            for n in range(first, first + 100)
+        ]
+        feed.add(ORDER_LOG, rows)
+        sales = streams.stream_daily_sales(spark, feed.folder, path=str(job))
+        assert_matches_sql(sales, EXPECTED[streams.stream_daily_sales], feed.folder)
+        assert (len(data_files(job / "orders")), len(opened)) == (files_stored, files_read)
+
+
+def test_daily_sales_of_odd_orders_on_new_and_known_days(spark, tmp_path):
+    feed = Feed(tmp_path / "shop", (ORDER_LOG,))
+    names = ["seq", "orderid", "orderdate", "customerid", "totalamount"]
+    early, late = NOON - timedelta(days=1), NOON
+
+    def sales_after(*versions: tuple) -> list[tuple]:
+        feed.add(ORDER_LOG, [dict(zip(names, version)) for version in versions * 2])
+        return rows_of(streams.stream_daily_sales(spark, feed.folder, path=str(tmp_path / "job")))
+
+    assert sales_after((1, "A", None, "?", 1.0), (2, "B", "soon", "?", 1.0)) == []
+    dated = [(3, "A", str(early), None, None), (4, None, str(early), "", 4.0)]
+    assert sales_after(*dated) == [(early.date(), "", 2, 4.0, 2.0, 1)]
+    assert sales_after((5, "A", str(late), "?", 5.0), (6, None, None, "", 4.0), *dated) == [
+        (late.date(), "", 1, 5.0, 5.0, 1)
+    ]
+
+
+def test_a_day_log_shares_a_large_day_among_tasks(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    numbers = spark.range(100_000, numPartitions=8)
+    log = DayLog(spark, str(tmp_path), numbers.schema)
+    log.append(numbers.selectExpr("id", "if(id % 1000 = 0, '2024-01-01', '2024-01-02') AS day"))
+    small, large = (len(data_files(tmp_path / f"day={day}")) for day in sorted(log.days()))
+    assert 1 == small < large and log.read().count() == 100_000
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+
+
 def test_a_late_insert_makes_moves_and_clears_suspects(spark, tmp_path):
     feed = Feed(tmp_path / "shop", (ORDER_LOG,))
 
