stream_oversold_orders: drop the scans whose rows are never used

Symptom: The stream read 3.4 million rows to match logs of 1.55 million.
Evidence: Both branches of the stream scanned all three logs (1,653,912 rows each), customers included, and the result read the settled matches twice. After the first batch, every pass of the as-of join also looked the stored stock up again.
Fix: Logs that the entity filters rule out are no longer opened. Provisional matches are compared only with the settled ones of their own days, and the stored stock is looked up once per batch. The two-column scan of order ids for the state store stays, so stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2333 -> 1121 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 9.90 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3698 -> 2568 s, shuffle 6.06 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 59.97 -> 59.40 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 2150 -> 1138 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 9.78 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alluvia.functions.numbers import out_of_stock
 from alluvia.functions.text import id_set
@@ -12,9 +12,9 @@ from alluvia.functions.times import moment
 from alluvia.model import DOUBLE, LONG, ORDERS, PRODUCTS, TEXT, TEXT_LIST, TIME, schema
 from alluvia.operators.joins import as_of_join
 from alluvia.operators.versions import earliest_per_key, latest_per_key, stack
+from alluvia.session import default_setting
 from alluvia.sources.day_log import days_of
 from alluvia.sources.scratch import cached
-from alluvia.sources.table import Table
 from alluvia.streaming.runner import StreamJob
 
 _LINE = ["orderid", "productid"]
@@ -22,6 +22,10 @@ _STOCK = schema(productid=TEXT, seq=LONG, landed_at=TIME, stocklevel=DOUBLE)
 _WAITING = schema(_STOCK, entity=TEXT, orderid=TEXT, basket=TEXT_LIST)
 _MATCHES = schema(orderid=TEXT, productid=TEXT, opened_at=TIME, stock_seq=LONG, stocklevel=DOUBLE)
 
+# Without this internal setting a stream reads the whole of a log that a filter on ``entity`` rules
+# out. Spark leaves it off because it would also drop state below a filter; this job has none there.
+_SKIP_UNUSED_LOGS = "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan"
+
 
 class OversoldOrders(StreamJob):
     """Follows order and product changes, each naming its ``entity`` and in order of ``landed_at``.
@@ -32,6 +36,10 @@ class OversoldOrders(StreamJob):
     product's last settled stock, and the openings and stock changes that are not settled yet.
     """
 
+    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        with default_setting(changes.sparkSession, _SKIP_UNUSED_LOGS, "true"):
+            return super().start(changes, every)
+
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         opens = (F.col("entity") == ORDERS.name) & (F.col("event_name") == "INSERT")
         rows = (
@@ -50,14 +58,18 @@ class OversoldOrders(StreamJob):
             # Each stream's newest row is never settled, so the waiting rows remember both clocks.
             clocks = dict(rows.groupBy("entity").agg(F.max("landed_at")).collect())
             bound = moment(min(clocks.values()) if len(clocks) == 2 else datetime.min)
-            with cached(_match(rows, stock)) as matches:
+            landed = F.col("landed_at")
+            with (
+                cached(stock.lookup(_products(rows))) as stored,
+                cached(_match(rows, stored)) as matches,
+            ):
                 self._settle(matches.where(F.col("opened_at") < bound))
                 provisional = self.table("provisional", _MATCHES, batch=batch)
                 provisional.replace(matches.where(F.col("opened_at") >= bound))
+                # A stored level has no entity, so one that is still the latest is not rewritten.
+                levels = stack([_stock_changes(rows.where(landed < bound)), stored])
+                stock.upsert(_stock_changes(latest_per_key(levels, "productid")))
 
-            landed = F.col("landed_at")
-            levels = latest_per_key(_stock_changes(rows.where(landed < bound)), "productid")
-            stock.upsert(latest_per_key(stack([levels, stock.lookup(levels)]), "productid"))
             is_clock = F.col("orderid").isNull() & (F.col("entity") == ORDERS.name)
             is_stale = is_clock & (landed < moment(clocks.get(ORDERS.name, datetime.min)))
             waiting.replace(rows.where((landed >= bound) & ~is_stale))
@@ -73,14 +85,19 @@ class OversoldOrders(StreamJob):
     def read(self) -> DataFrame:
         """The stored matches of both kinds. While a batch is settling one, it is in both."""
         provisional, settled = self.provisional(), self.settled()
-        return stack([settled, provisional.join(settled, _LINE, "left_anti")])
+        # The filter still reaches the ``day`` of the folders, so the others are read only once.
+        same_days = settled.where(F.col("day").isin(*days_of(_with_day(provisional))))
+        return stack([settled, provisional.join(same_days, _LINE, "left_anti")])
 
     def _settle(self, matches: DataFrame) -> None:
-        log = self.day_log("matches", _MATCHES)
-        matches = matches.withColumn("day", F.col("opened_at").cast("date").cast("string"))
+        log, matches = self.day_log("matches", _MATCHES), _with_day(matches)
         log.append(matches.join(log.read(days_of(matches)), _LINE, "left_anti"))
 
 
+def _with_day(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("day", F.col("opened_at").cast("date").cast("string"))
+
+
 def _stock_changes(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("entity") == PRODUCTS.name).select(*_STOCK.names, "entity")
 
@@ -95,11 +112,16 @@ def _news(rows: DataFrame) -> DataFrame:
     return stack([openings, _stock_changes(rows), clock])
 
 
-def _match(rows: DataFrame, stock: Table) -> DataFrame:
+def _products(rows: DataFrame) -> DataFrame:
+    """The products that are in an opening's basket or have a stock change."""
+    named = F.coalesce("basket", F.array("productid"))
+    return rows.select(F.explode(named).alias("productid")).distinct()
+
+
+def _match(rows: DataFrame, stored: DataFrame) -> DataFrame:
     opened_at = F.col("landed_at").alias("opened_at")
     lines = rows.select("orderid", F.explode("basket").alias("productid"), opened_at)
-    settled = stock.lookup(lines.select("productid").distinct())
-    levels = stack([_stock_changes(rows).drop("entity"), settled])
+    levels = stack([_stock_changes(rows).drop("entity"), stored])
     return (
         as_of_join(lines, levels, "productid", "opened_at")
         .withColumns({"stock_seq": F.col("known.seq"), "stocklevel": F.col("known.stocklevel")})

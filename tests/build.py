@@ -1,7 +1,7 @@
 """Shorthand for the small inputs that tests write out by hand."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -86,6 +86,16 @@ def files_opened(rows: DataFrame) -> int:
     return scan.selectedPartitions().totalNumberOfFiles()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the stages of ``action`` take from their inputs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows a frame without shuffles decodes from its files, before any filter."""
     rows.collect()

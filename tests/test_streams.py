@@ -23,7 +23,7 @@ from alluvia.streaming.daily_sales import DailySalesStream
 from alluvia.streaming.layers import start_bronze, start_silver
 from alluvia.streaming.oversold_orders import OversoldOrders
 from tests.awkward import awkward_tables, write_rows
-from tests.build import NOON, data_files, delivery, record
+from tests.build import NOON, data_files, delivery, record, rows_read
 from tests.compare import assert_matches_sql, rows_of
 from tests.expected import EXPECTED
 
@@ -137,6 +137,61 @@ def test_a_provisional_match_is_stored_and_can_be_withdrawn(spark, tmp_path):
         assert rows_of(job.provisional()) == expected and job.settled().isEmpty()
 
 
+def test_oversold_orders_read_no_log_or_table_more_than_they_need(spark, tmp_path):
+    feed, job = Feed(tmp_path / "shop", LOGS), OversoldOrders(spark, str(tmp_path / "job"))
+    size = 5000
+
+    def add(day: int, count: int, *names: str) -> None:
+        same = {"event_name": "INSERT", "landed_at": NOON + timedelta(day), "stocklevel": 0}
+        ids = ({"seq": day * size + n, "productid": f"P{n}"} for n in range(count))
+        rows = [
+            same | own | {"orderid": str(own["seq"]), "productids": [own["productid"]]}
+            for own in ids
+        ]
+        for name in names:
+            feed.add(name, rows)
+
+    def catch_up() -> None:
+        job.start(Shop(spark, feed.folder).logs.stream()).awaitTermination()
+
+    add(0, size, *LOGS)
+    add(1, 1, *LOGS)
+    # The orders, their ids for the state store, and the products.
+    assert rows_read(spark, catch_up) // size == 3
+    add(2, 1, *LOGS)
+    # The stored stock.
+    assert rows_read(spark, catch_up) // size == 1
+    assert rows_read(spark, lambda: job.read().collect()) // size == 1
+    assert (job.settled().count(), job.read().count()) == (size + 1, size + 2)
+
+
+def test_oversold_orders_of_odd_rows_also_while_a_batch_settles_them(spark, tmp_path):
+    feed, job = Feed(tmp_path / "shop", LOGS), OversoldOrders(spark, str(tmp_path / "job"))
+    baskets = [("A", ["P", None, "P", "Q", "?"]), ("B", []), ("C", None), ("A", ["R"])]
+    levels = [("P", 0), ("Q", None), ("R", 0)]
+
+    def add(day: int, name: str, columns: list[str], values: list[tuple]) -> None:
+        same = {"event_name": "INSERT", "landed_at": NOON + timedelta(day)}
+        rows = [same | dict(zip(columns, own), seq=n) for n, own in enumerate(values, 10 * day)]
+        feed.add(name, rows * 2)
+
+    def catch_up() -> None:
+        job.start(Shop(spark, feed.folder).logs.stream()).awaitTermination()
+
+    add(0, ORDER_LOG, ["orderid", "productids"], baskets)
+    add(0, PRODUCT_LOG, ["productid", "stocklevel"], levels)
+    catch_up()
+    add(0, "bronze_customers", ["customerid"], [("C",)])
+    catch_up()
+    add(1, ORDER_LOG, ["orderid", "productids"], [("B", ["P"])])
+    add(1, PRODUCT_LOG, ["productid", "stocklevel"], [(None, 0)])
+    crash_after_writes(1, catch_up)
+    expected = [("A", "P", NOON, 0, 0)]
+    assert rows_of(job.settled()) == rows_of(job.provisional()) == rows_of(job.read()) == expected
+    catch_up()
+    assert rows_of(job.read()) == expected and job.provisional().isEmpty()
+
+
 @pytest.mark.parametrize(
     "stream",
     [streams.stream_daily_sales, streams.stream_double_orders, streams.stream_oversold_orders],
