@@ -175,7 +175,7 @@ def _rewrite(
     )
 
     stored = files.read_parquet(log.spark, laid_out.schema, f"{log.path}/{under}")
-    days = written(before.join(_describe_rewritten(stored, under), _DAY, "full"))
+    days = written(before.join(_describe_rewritten(stored, before, under), _DAY, "full"))
     new: dict[str, list[DayFolder]] = {"live": [], "archive": []}
     # At most one row per table and calendar day.
     for day in days.withColumn("is_short", differs("distinct_rows", "distinct_after")).collect():
@@ -233,34 +233,51 @@ def _plan_files(days: DataFrame, total_files: float) -> DataFrame:
 
 
 def _describe_log(log: DataFrame) -> DataFrame:
-    rows = log.groupBy(*_DAY, *_ROW).count()
-    counts = rows.groupBy(*_DAY).agg(
-        F.sum("count").alias("rows_before"),
-        F.count("*").alias("distinct_rows"),
-        F.max("count").alias("most_copies"),
+    """Each day's files, size and rows, from one scan."""
+    # A row adds 1 to the tally of its copies, and its size to that of its file. There is an entry
+    # for every row, so both kinds share their columns to keep it narrow.
+    as_row = (F.lit(False), *_ROW, F.lit(1).cast("long"))
+    as_file = (F.lit(True), "file", F.lit(None), F.lit(None), "row_bytes")
+    key = ["is_file", "id", *_ROW[1:]]
+    tallies = (
+        log.withColumn("row_bytes", sizing.row_bytes(CHANGE))
+        .select(*_DAY, F.stack(F.lit(2), *as_row, *as_file).alias(*key, "amount"))
+        .groupBy(*_DAY, *key)
+        .agg(F.sum("amount").alias("amount"))
     )
-    sized = log.withColumn("row_bytes", sizing.row_bytes(CHANGE))
-    held_in = sized.groupBy(*_DAY).agg(
-        F.count_distinct("file").alias("files_before"), F.sum("row_bytes").alias("row_bytes")
+    is_file, amount = F.col("is_file"), F.col("amount")
+    copies = F.when(~is_file, amount)
+    return tallies.groupBy(*_DAY).agg(
+        F.count(F.when(is_file, F.col("id"))).alias("files_before"),
+        F.sum(F.when(is_file, amount)).alias("row_bytes"),
+        F.sum(copies).alias("rows_before"),
+        F.count(copies).alias("distinct_rows"),
+        F.max(copies).alias("most_copies"),
     )
-    return held_in.join(counts, _DAY, "full")
 
 
-def _describe_rewritten(stored: DataFrame, under: str) -> DataFrame:
-    stored = stored.withColumn("file", F.xxhash64("_metadata.file_path"))
-    by_file = stored.groupBy(*_DAY, *_FOLDERS, "file").agg(
-        F.count("*").alias("rows"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq")
+def _describe_rewritten(stored: DataFrame, days: DataFrame, under: str) -> DataFrame:
+    """What the files of each of ``days`` hold, from one scan. Any other file gets a null day."""
+    folder = F.xxhash64(*_FOLDERS).alias("folder")
+    # This keeps an entry for every row, so its key is of numbers alone, and the names come after.
+    by_row = stored.select(folder, F.xxhash64("_metadata.file_path").alias("file"), *_ROW)
+    by_row = by_row.groupBy(by_row.columns).count()
+    by_file = by_row.groupBy("folder", "file").agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("distinct_rows"),
+        F.min("seq").alias("min_seq"),
+        F.max("seq").alias("max_seq"),
     )
-    # This keeps an entry for every row, so it is counted apart, under a key of numbers alone.
-    distinct = stored.select("file", *_ROW).distinct().groupBy("file").count()
+    names = days.select(*_DAY, F.explode(F.lit(["live", "archive"])).alias("tier"))
+    names = names.withColumns(table_folders(F.col("source"), F.col("landed_date")))
     archived = F.when(F.col("tier") == "archive", F.col("rows")).otherwise(0)
-    by_day = by_file.join(distinct, "file").groupBy(*_DAY)
+    by_day = by_file.join(names.select("*", folder), "folder", "left").groupBy(*_DAY)
     return by_day.agg(
         F.sum("rows").alias("rows_after"),
         F.min("min_seq").alias("min_seq"),
         F.max("max_seq").alias("max_seq"),
         F.count("*").alias("files_after"),
         F.sum(archived).alias("rows_archived"),
-        F.sum("count").alias("distinct_after"),
+        F.sum("distinct_rows").alias("distinct_after"),
         F.collect_set(F.struct("tier", day_folder(_FOLDERS, 0, under))).alias("folders"),
     )

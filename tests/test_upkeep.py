@@ -13,8 +13,8 @@ from alluvia.layers.silver import Silver
 from alluvia.layers.silver_runs import refresh_silver
 from alluvia.model import CHANGE_BATCHES, ORDERS, PRODUCTS
 from alluvia.operators import sizing
-from alluvia.sources.change_log import ChangeLog
-from tests.build import NOON, changes, data_files, delivery, failing, frame, record
+from alluvia.sources.change_log import CHANGE, ChangeLog
+from tests.build import NOON, changes, data_files, delivery, failing, frame, record, rows_read
 from tests.compare import rows_of
 
 
@@ -115,6 +115,34 @@ def test_a_rewrite_that_loses_rows_or_stops_changes_nothing(log, monkeypatch):
     assert log.live_folders() == before and log.archived().isEmpty()
 
 
+def test_upkeep_reads_the_rows_once_to_plan_to_rewrite_and_to_check(spark, log):
+    rows = ({"seq": n, "landed_at": NOON, "orderid": str(n)} for n in range(1000))
+    log.append_logs({ORDERS: changes(spark, ORDERS, *rows)})
+    assert rows_read(spark, lambda: upkeep.tidy_log(log)) // 1000 == 3
+
+
+def test_the_report_counts_repeated_unnumbered_and_keyless_rows(spark, log):
+    names = ["table_name", "orderid", "seq", "record_index", "file_id"]
+    versions = [
+        ("orders", "O", 1, None, 1),
+        ("orders", "O", 1, None, 1),
+        ("orders", "O", 1, None, 2),
+        ("orders", "O", 2, None, 2),
+        ("orders", None, 2, None, 2),
+        ("odd/name", None, None, 0, 7),
+        ("odd/name", None, None, 1, 7),
+        ("", None, None, None, None),
+    ]
+    rows = (dict(zip(names, version), landed_at=NOON) for version in versions)
+    log.append(frame(spark, CHANGE, *rows))
+    days = upkeep.tidy_log(log, archive_before=date.max).days
+    assert rows_of(days.drop("landed_date")) == [
+        ("", 1, 1, 1, None, None, 1, 0),
+        ("odd/name", 1, 2, 2, None, None, 1, 0),
+        ("orders", 2, 5, 4, 1, 2, 2, 2),
+    ]
+
+
 def test_silver_is_the_same_with_upkeep_between_any_two_runs(spark, tmp_path, log):
     steady, lagging, rebuilt = (Silver(spark, str(tmp_path / name)) for name in "abc")
 
